@@ -1,5 +1,7 @@
 """Labels and numbers taken from loosely formatted text."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def whole_number(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, DECIMAL_NUMBER, 1).try_cast("bigint")
 
 
+def json_literal(value: object, schema: str) -> Column:
+    """A large list or mapping as one constant. ``lit`` would take a JVM call for each element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, safe for the dots and backticks that labels may hold."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,5 +1,7 @@
 """Vectors that travel through shuffles as sparse entries and take their final form at the end."""
 
+from collections.abc import Callable
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,16 +33,17 @@ def dense_array(entries: ColumnOrName, width: int, fill: int | None = 0) -> Colu
     return F.concat(F.flatten(F.transform(entries, up_to)), padding(F.try_element_at(entries, F.lit(-1)), F.lit(width)))
 
 
-def sparse_vector(entries: ColumnOrName, width: int) -> Column:
-    """``sparse_entries`` as an MLlib vector.
+def sparse_vector(entries: ColumnOrName, width: int, rescale: Callable[[Column], Column] | None = None) -> Column:
+    """``sparse_entries`` as an MLlib vector, with ``rescale`` applied to each value.
 
     JSON is the one conversion into that type that Spark offers without a Python function.
     """
     entries = as_column(entries)
+    values = F.transform(entries["value"], rescale) if rescale else entries["value"]
     parts = F.struct(
         F.lit(0).alias("type"),
         F.lit(width).alias("size"),
         entries["position"].alias("indices"),
-        entries["value"].alias("values"),
+        values.alias("values"),
     )
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -12,7 +12,7 @@ from clickmill.functions.vectors import dense_array, sparse_entries
 from clickmill.jobs.archive import run_archive
 from clickmill.jobs.users_items import run_users_items
 from clickmill.operators.matrix import column_labels, gather_cells, row_total, spread_cells
-from clickmill.operators.ranking import top_by_score
+from clickmill.operators.ranking import numbered_top
 from clickmill.operators.visits import flatten_visits, identified
 from clickmill.plans.scratch import materialize, work_folder
 from clickmill.plans.shaping import concurrently, with_column_once
@@ -42,15 +42,18 @@ def with_host_domain(visits: DataFrame) -> DataFrame:
     return with_column_once(visits, "domain", host_domain("url")).selectExpr("uid", "domain", "1L AS visits")
 
 
+def count_domain_visits(weblogs: DataFrame) -> DataFrame:
+    """``visits`` per ``uid`` and ``domain``, either of which may be null."""
+    return with_host_domain(flatten_visits(weblogs)).groupBy("uid", "domain").agg(F.sum("visits").alias("visits"))
+
+
 def choose_vocabulary(domain_visits: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The ``width`` most visited domains, each with its ``position`` in the vectors: its place by name.
 
     The word ``null`` is what some collectors log for a missing host, and is no site.
     """
     totals = domain_visits.where("domain != 'null'").groupBy("domain").agg(F.sum("visits").alias("visits"))
-    chosen = top_by_score(totals, "visits", "domain", width)
-    by_name = chosen.agg(F.sort_array(F.collect_list(F.struct("domain", "visits"))).alias("sites"))
-    return by_name.selectExpr("posexplode(sites) AS (position, site)").select("site.domain", "position", "site.visits")
+    return numbered_top(totals, "visits", "domain", width)
 
 
 def sparse_domain_vectors(domain_visits: DataFrame, vocabulary: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
@@ -94,11 +97,10 @@ def with_item_counts(browsing: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def build_features(weblogs: DataFrame, snapshot: Snapshot, width: int = VECTOR_WIDTH) -> tuple[DataFrame, DataFrame]:
     """The feature table, and the vocabulary that names the positions of its ``domain_features``."""
-    visits = flatten_visits(weblogs)
-    domain_visits = materialize(with_host_domain(visits).groupBy("uid", "domain").agg(F.count("*").alias("visits")))
+    domain_visits = materialize(count_domain_visits(weblogs))
     vocabulary = materialize(choose_vocabulary(domain_visits, width))
     vectors = sparse_domain_vectors(domain_visits, vocabulary, width).drop("other_visits")
-    features = with_item_counts(vectors.join(time_profiles(visits), "uid"), snapshot)
+    features = with_item_counts(vectors.join(time_profiles(flatten_visits(weblogs)), "uid"), snapshot)
     return features.withColumn("domain_features", dense_array("domain_features", width)), vocabulary
 
 

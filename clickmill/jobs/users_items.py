@@ -16,7 +16,7 @@ from clickmill.plans.shaping import concurrently
 from clickmill.sources import schemas
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.exports import Exports
-from clickmill.sources.snapshots import SnapshotStore
+from clickmill.sources.snapshots import SnapshotStore, newest_versions
 from clickmill.sources.tables import empty_table, load_table
 
 log = logging.getLogger(__name__)
@@ -132,18 +132,6 @@ def snapshot_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return run_snapshot_catalog(spark, Exports(spark, tables, "snapshot_catalog").snapshots())
 
 
-def newest_versions(snapshots: DataFrame, count: int) -> list[DataFrame]:
-    """The cells of the ``count`` greatest versions in a table of all, newest first; empty where it has fewer."""
-    dates = snapshots.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(count).collect()
-    names = [row.snapshot_date for row in dates] + [None] * (count - len(dates))
-    return [snapshots.where(F.col("snapshot_date") == F.lit(name)).drop("snapshot_date") for name in names]
-
-
-def latest_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """The cells of the newest version in the ``matrix_snapshots`` table."""
-    return newest_versions(load_table(spark, tables, "matrix_snapshots"), 1)[0]
-
-
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells whose counts differ between two versions, each ``added``, ``removed`` or ``changed``."""
     both = old.withColumnRenamed("n", "old_n").unionByName(new.withColumnRenamed("n", "new_n"), allowMissingColumns=True)

@@ -4,13 +4,12 @@ Counts are computed and shuffled as cells, one row per key and label. They becom
 label only on the way out, since nearly all of such a table is empty.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.text import quoted
+from clickmill.functions.text import json_literal, quoted
 from clickmill.functions.vectors import dense_array, sparse_entries
 from clickmill.plans.shaping import with_column_once
 
@@ -25,8 +24,7 @@ def column_labels(cells: DataFrame, label: str) -> list[str] | None:
 
 
 def _label_array(labels: Sequence[str]) -> Column:
-    # One literal that Catalyst folds; a literal per label would take a JVM call each.
-    return F.from_json(F.lit(json.dumps(list(labels))), "array<string>")
+    return json_literal(list(labels), "array<string>")
 
 
 def gather_cells(cells: DataFrame, key: str, label: str, value: str, labels: Sequence[str]) -> DataFrame:

@@ -9,9 +9,9 @@ from clickmill.functions.events import is_buy
 from clickmill.functions.measures import total, user_sketch
 from clickmill.functions.text import slug
 from clickmill.functions.times import utc_day, utc_week
-from clickmill.jobs.users_items import latest_cells
 from clickmill.operators.ranking import order_statistics
 from clickmill.plans.scratch import materialize_with, work_folder
+from clickmill.sources.snapshots import latest_cells
 from clickmill.sources.tables import load_table, write_table
 
 SCORED_MEASURES = {"recency_score": "last_ms", "frequency_score": "purchases", "money_score": "revenue"}

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from clickmill.functions.events import is_buy, is_view
 from clickmill.functions.measures import safe_ratio
 from clickmill.functions.times import DAY_MS
-from clickmill.jobs.users_items import latest_cells
 from clickmill.operators.events import cell_actions, item_actions
 from clickmill.operators.skew import HeavyKeys, join_lookup
 from clickmill.operators.timeline import look_back
 from clickmill.operators.visits import flatten_visits
+from clickmill.sources.snapshots import latest_cells
 from clickmill.sources.tables import load_table
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.measures import jaccard
-from clickmill.jobs.users_items import latest_cells
 from clickmill.operators.cooccurrence import shared_users
 from clickmill.operators.events import cell_actions
 from clickmill.operators.ranking import top_by_score, top_per_group
 from clickmill.operators.similarity import similar_sets
 from clickmill.operators.visits import flatten_visits, user_domains
 from clickmill.plans.scratch import materialize
+from clickmill.sources.snapshots import latest_cells
 from clickmill.sources.tables import load_table
 
 

@@ -1,5 +1,9 @@
 """The text and JSON files that collectors deliver, and the small reports that jobs hand out."""
 
+import json
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,3 +62,13 @@ def write_ranked_tsv(ranking: DataFrame, path: str, name: str, score: str, decim
     """Replace ``path`` with one headerless file of a top-k list, best first."""
     ordered = ranking.coalesce(1).sortWithinPartitions(F.desc(score), name)
     ordered.select(F.concat_ws("\t", name, F.format_number(score, decimals))).write.mode("overwrite").text(path)
+
+
+def write_report(spark: SparkSession, figures: Mapping[str, Any], path: str) -> None:
+    """Replace ``path`` with a few figures as one JSON object."""
+    spark.range(0, 1, 1, 1).select(F.lit(json.dumps(figures))).write.mode("overwrite").text(path)
+
+
+def read_report(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The figures that ``write_report`` stored."""
+    return json.loads(spark.read.text(path).first().value)

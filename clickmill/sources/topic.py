@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.text import json_literal
 from clickmill.sources import schemas
 from clickmill.sources.folders import Folder
 
@@ -54,7 +55,7 @@ class StartOffsets:
 
 
 def _offset_of_partition(offsets: Mapping[int, int] | Mapping[str, int]) -> Column:
-    by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string, bigint>")
+    by_partition = json_literal(dict(offsets), "map<string, bigint>")
     return F.try_element_at(by_partition, F.col("msg_partition").cast("string"))
 
 
