@@ -15,9 +15,9 @@ from clickmill.operators.visits import cohort_listings, identified, timed_visits
 from clickmill.plans.scratch import materialize, materialize_with
 from clickmill.sources.tables import load_table
 
-# A frequent-items sketch with m counters is off by at most about this many m-ths of the rows.
-SKETCH_ERROR_FACTOR = 4
-# Sketches are merged in this many groups first, so that no task merges those of all partitions.
+# With m counters, what a frequent-items sketch miscounts or leaves out is under this many m-ths of its rows.
+SKETCH_ERROR_FACTOR = 6
+# The partitions' sketches are merged in this many groups, so that no task merges them all.
 SKETCH_GROUPS = 256
 
 
@@ -97,14 +97,17 @@ def domain_reach_approx(spark: SparkSession, tables: str) -> DataFrame:
 def frequent_urls(log: DataFrame, share: float = 0.001) -> DataFrame:
     """The URLs with ``share`` of the visits or more, and none with under half of that, from one pass.
 
-    The sketch is sized so that a count is off by less than a quarter of the share.
+    Groups of partitions each fill a frequent-items sketch, and the counts that those retain are
+    added up. The sketches are sized so that a sum is off by less than a quarter of the share.
     """
     counters = math.ceil(SKETCH_ERROR_FACTOR / (share / 4))
     visits = log.where("url IS NOT NULL").select("url", (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
-    groups = visits.groupBy("group").agg(F.expr(f"approx_top_k_accumulate(url, {counters}) AS sketch"), F.count("*").alias("visits"))
-    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("visits").alias("total_visits"))
-    leaders = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (url, visits)"
-    return merged.selectExpr(leaders, "total_visits").where(F.col("visits") >= F.col("total_visits") * (share * 3 / 4))
+    leaders = F.expr(f"approx_top_k(url, {counters}, {counters}) AS leaders")
+    groups = visits.groupBy("group").agg(leaders, F.count("*").alias("visits"))
+    groups, figures = materialize_with(groups, visits=total("visits"))
+    urls = groups.selectExpr("inline(leaders) AS (url, visits)").groupBy("url").agg(F.sum("visits").alias("visits"))
+    frequent = urls.where(F.col("visits") >= figures["visits"] * share * 3 / 4)
+    return frequent.withColumn("total_visits", F.lit(figures["visits"]).cast("bigint"))
 
 
 def frequent_urls_approx(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from clickmill.session import build_session, session_settings
-from tests.support import LARGE_DATA_ROUTES
+from tests.awkward import awkward_tables
+from tests.support import LARGE_DATA_ROUTES, GrowingTopic, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,17 @@ def sample_tables():
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    """A folder with the small, troublesome tables."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def topic(spark, tmp_path):
+    return GrowingTopic(str(tmp_path / "topic"))
+
+
 @pytest.fixture(params=["small data", "large data"])
 def either_route(request, spark):
     """Runs a test twice: as is, and forced onto the routes for unbroadcastable lookups and heavy keys."""

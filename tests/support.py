@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmill.operators.skew import BROADCAST_SETTING, HEAVY_SETTING
-from clickmill.sources.schemas import TABLES
+from clickmill.sources.schemas import SHOP_TOPIC, TABLES
+from clickmill.sources.topic import StoredTopic
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -54,6 +55,14 @@ def message(offset: int, partition: int = 0, appended_ms: int = 0, **fields) ->
     return offset, partition, EPOCH + timedelta(milliseconds=appended_ms), json.dumps(fields).encode()
 
 
+class GrowingTopic(StoredTopic):
+    """A stored topic to which a test adds messages."""
+
+    def send(self, *messages: tuple) -> None:
+        folder = Path(self.path)
+        write_parquet(folder / f"{len(list(folder.glob('*')))}.parquet", list(messages), SHOP_TOPIC)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that doesn't depend on Spark's."""
     return in_order(map(tuple, result.collect()))
@@ -68,6 +77,11 @@ def lines_in(folder: Path | str) -> list[str]:
     return [line for file in sorted(Path(folder).rglob("part-*")) for line in file.read_text().splitlines()]
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file under a folder with the time it was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
