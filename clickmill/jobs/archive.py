@@ -18,13 +18,21 @@ from clickmill.sources.topic import EARLIEST, OffsetSetting, Topic, pinned_slice
 
 log = logging.getLogger(__name__)
 
+# A slice with fewer messages is regrouped by day before it is written.
+SMALL_SLICE_MESSAGES = 10_000_000
+
+
+def _for_few_files(events: DataFrame, messages: int) -> DataFrame:
+    """A small slice would leave a tiny file per task and day. A large one fills its files without a shuffle."""
+    return events.hint("rebalance", "date") if messages < SMALL_SLICE_MESSAGES else events
+
 
 def run_archive(spark: SparkSession, topic: Topic, archive: str, offset: OffsetSetting = EARLIEST) -> dict[str, int]:
     """Replace the archive with the topic's views and buys from an offset on."""
     parsed = with_date(parse_messages(topic.read(spark, offset)).select(*EVENT_FIELDS))
     # Read once, so that the count and both folders come from the same slice of a growing topic.
     events, report = materialize_with(parsed, messages_read=F.count("*"))
-    EventArchive(spark, archive).replace(events)
+    EventArchive(spark, archive).replace(_for_few_files(events, report["messages_read"]))
     log.info("archived a slice of %d messages", report["messages_read"])
     return report
 
@@ -47,12 +55,14 @@ def append_messages(archive: EventArchive, messages: DataFrame, may_repeat: bool
     ``may_repeat`` says that an interrupted attempt may have stored some of them. The days that they
     fall on are then searched for those places, and only the missing messages are added.
     """
-    events = materialize(with_date(topic_events(messages).where(is_view_or_buy()).select(*EVENT_FIELDS, *POSITION)))
+    events = with_date(topic_events(messages).where(is_view_or_buy()).select(*EVENT_FIELDS, *POSITION))
+    events, figures = materialize_with(events, count=F.count("*"), days=F.collect_set("date"))
     if may_repeat and archive.days():
-        days = [row.date for row in events.select("date").distinct().collect()]
-        stored = archive.read(days, positions=True).select(*POSITION)
-        events = materialize(events.join(stored, list(POSITION), "left_anti").select(*events.columns))
-    archive.append(events)
+        stored = archive.read([*figures["days"], None], positions=True).select(*POSITION)
+        missing = events.join(stored, list(POSITION), "left_anti").select(*events.columns)
+        archive.append(materialize(missing.hint("rebalance", "date")))
+    else:
+        archive.append(_for_few_files(events, figures["count"]))
 
 
 class ScheduledArchive:
@@ -95,7 +105,8 @@ def run_archive_merge(spark: SparkSession, topic: Topic, archive: str, offset: O
     # Every day is searched, since a record may sit under another date than its timestamp gives.
     stored = folders.read().selectExpr(*EVENT_FIELDS, "true AS stored")
     distinct = sent.unionByName(stored).groupBy(*EVENT_FIELDS).agg(F.bool_or("stored").alias("stored"))
-    missing, report = materialize_with(with_date(distinct.where("NOT stored").drop("stored")), inserted=F.count("*"))
+    missing = with_date(distinct.where("NOT stored").drop("stored")).hint("rebalance", "date")
+    missing, report = materialize_with(missing, inserted=F.count("*"))
     if report["inserted"]:
         folders.append(missing)
     log.info("inserted %d events into the archive", report["inserted"])

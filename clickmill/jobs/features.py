@@ -11,7 +11,7 @@ from clickmill.functions.urls import host_domain
 from clickmill.functions.vectors import dense_array, sparse_entries
 from clickmill.jobs.archive import run_archive
 from clickmill.jobs.users_items import run_users_items
-from clickmill.operators.matrix import column_labels, gather_cells, row_total, spread_cells
+from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, gather_cells, row_total, spread_cells
 from clickmill.operators.ranking import numbered_top
 from clickmill.operators.visits import flatten_visits, identified
 from clickmill.plans.scratch import materialize, work_folder
@@ -20,7 +20,7 @@ from clickmill.session import session_settings
 from clickmill.sources import schemas
 from clickmill.sources.exports import Exports
 from clickmill.sources.files import read_visit_log, read_weblogs
-from clickmill.sources.snapshots import EXACT_COLUMN_NAMES, Snapshot, SnapshotStore
+from clickmill.sources.snapshots import Snapshot, SnapshotStore
 from clickmill.sources.tables import empty_table, load_table, write_table
 from clickmill.sources.topic import Topic
 
@@ -106,7 +106,7 @@ def build_features(weblogs: DataFrame, snapshot: Snapshot, width: int = VECTOR_W
 
 def run_user_features(spark: SparkSession, weblogs: str, snapshot: str, output: str, width: int = VECTOR_WIDTH) -> None:
     """Write the feature table for the users of one matrix snapshot, and its vocabulary with it."""
-    with session_settings(spark, EXACT_COLUMN_NAMES):
+    with session_settings(spark, WIDE_TABLE_SETTINGS):
         features, vocabulary = build_features(read_weblogs(spark, weblogs), Snapshot(spark, snapshot), width)
         features.write.parquet(output, mode="overwrite")
     write_table(vocabulary, f"{output}/{VOCABULARY_FOLDER}")
@@ -155,10 +155,11 @@ def top_domains(spark: SparkSession, tables: str) -> DataFrame:
     return save_vocabulary(load_table(spark, tables, "weblogs", spread=True), work_folder(spark, "top_domains"))
 
 
-def vectorise_visits(visits: DataFrame, vocabulary: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Each user's dense ``domain_features`` under an existing vocabulary, and their ``other_visits``."""
+def save_domain_vectors(visits: DataFrame, vocabulary: DataFrame, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
+    """Store each user's dense ``domain_features`` under an existing vocabulary, and their ``other_visits``."""
     vectors = sparse_domain_vectors(with_host_domain(visits), vocabulary, width)
-    return vectors.withColumn("domain_features", dense_array("domain_features", width))
+    with session_settings(visits.sparkSession, WIDE_TABLE_SETTINGS):
+        return write_table(vectors.withColumn("domain_features", dense_array("domain_features", width)), path)
 
 
 def run_domain_vectors(
@@ -166,13 +167,13 @@ def run_domain_vectors(
 ) -> None:
     """Write domain vectors for the users of a new visit log, in the positions of a saved vocabulary."""
     saved = spark.read.schema(VOCABULARY_SCHEMA).parquet(vocabulary)
-    write_table(vectorise_visits(read_visit_log(spark, visit_log), saved, width), output)
+    save_domain_vectors(read_visit_log(spark, visit_log), saved, output, width)
 
 
 def domain_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The visit log's users as domain vectors that line up with the feature table's."""
-    vectors = vectorise_visits(load_table(spark, tables, "visit_log"), top_domains(spark, tables))
-    return write_table(vectors, work_folder(spark, "domain_vectors"))
+    visits, vocabulary = load_table(spark, tables, "visit_log"), top_domains(spark, tables)
+    return save_domain_vectors(visits, vocabulary, work_folder(spark, "domain_vectors"))
 
 
 def run_topic_to_features(
@@ -204,7 +205,7 @@ def topic_to_features(spark: SparkSession, tables: str) -> DataFrame:
     if version is None:
         counts = "views bigint, buys bigint, timed_visits bigint"
         return empty_table(spark, f"uid string, snapshot_date string, {counts}, web_fraction_work_hours double")
-    with session_settings(spark, EXACT_COLUMN_NAMES):
+    with session_settings(spark, WIDE_TABLE_SETTINGS):
         features = spark.read.parquet(run.path("features"))
         digest = features.select(
             "uid",

@@ -21,6 +21,7 @@ from clickmill.sources.topic import Topic, pinned_slice
 log = logging.getLogger(__name__)
 
 CLIENT_COLUMNS = ("uid", "age_cat", "gender")
+SHOP_COLUMNS = "uid string, category string"
 
 
 def banded_clients(clients: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def run_client_mart(
     """Build the client mart from its four stores and load it into the target table."""
     mart = build_mart(
         clients.read(spark, schemas.CLIENT_PROFILES),
-        shop_visits.read(spark, "uid string, category string"),
+        shop_visits.read(spark, SHOP_COLUMNS),
         weblogs.read(spark, schemas.WEBLOGS),
         domain_cats.read(spark, schemas.DOMAIN_CATS),
     )
@@ -112,8 +113,10 @@ def _client_shop_cells(events: DataFrame, clients: Store) -> DataFrame:
 
 def run_shop_counts_load(spark: SparkSession, clients: Store, shop_visits: Store, table: str) -> None:
     """Start the table of clients' shop counts from the search index, unless it exists."""
-    cells = _client_shop_cells(shop_visits.read(spark, "uid string, category string"), clients)
-    shop_count_table(spark, table).merge(0, cells.withColumn("added", F.lit(0)))
+    counts = shop_count_table(spark, table)
+    if counts.version < 0:
+        cells = _client_shop_cells(shop_visits.read(spark, SHOP_COLUMNS), clients)
+        counts.merge(0, cells.withColumn("added", F.lit(0)))
 
 
 def run_shop_counts_upsert(spark: SparkSession, clients: Store, topic: Topic, table: str) -> dict[str, int]:

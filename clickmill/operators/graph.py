@@ -7,23 +7,33 @@ from clickmill.operators.skew import Lookup, RepeatedJoin, join_lookup
 from clickmill.plans.scratch import materialize, materialize_table
 
 
+def _numbered(names: DataFrame) -> Lookup:
+    """Distinct rows with a unique ``id``. Every iteration then joins and groups on 8 bytes instead of on names."""
+    return Lookup(names.withColumn("id", F.monotonically_increasing_id()))
+
+
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each ``node``, from edges (``source``, ``target``, ``share``) whose shares sum to 1 per source.
+    """The ``score`` of each ``node`` of the edges (``source``, ``target``, ``weight``).
 
     Scores sum to 1, so whatever isn't received along an edge, the dead ends' part included, is
     shared out evenly. One number per iteration stands for all of that.
     """
-    # An edge also sends a share of 0 back, which keeps nodes that nothing points to in every result.
-    both_ways = "inline(array(struct(source, target, share), struct(target AS source, source AS target, 0D AS share)))"
-    links = RepeatedJoin(materialize(edges.selectExpr(both_ways).withColumnRenamed("source", "node")), "node")
-    state = Lookup(links.facts.select("node").distinct().withColumn("received", F.lit(0.0)))
-    nodes = max(state.count, 1)
-    even_part = 1 / nodes
-    for _ in range(iterations if state.count else 0):
-        received = F.expr(f"{damping!r}D * sum(share * (received + {even_part!r}D)) AS received")
-        state = Lookup(links.join(state).groupBy(F.expr("target AS node")).agg(received), passed=F.sum("received"))
-        even_part = (1 - state.figures["passed"]) / nodes
-    return state.rows.select("node", (F.col("received") + even_part).alias("score"))
+    edges = materialize(edges)
+    ends = edges.selectExpr("source AS node", "weight").unionByName(edges.selectExpr("target AS node", "0 AS weight"))
+    nodes = _numbered(ends.groupBy("node").agg(F.sum("weight").alias("exits")))
+    shares = join_lookup(edges.withColumnRenamed("source", "node"), nodes, "node")
+    shares = join_lookup(shares.selectExpr("id AS source", "target AS node", "weight / exits AS share"), nodes, "node")
+    # A loop that carries nothing keeps the nodes that no edge points to in every iteration's result.
+    loops = nodes.rows.selectExpr("id", "id AS target", "0D AS share")
+    links = RepeatedJoin(materialize(shares.selectExpr("source AS id", "id AS target", "share").unionByName(loops)), "id")
+
+    state, even_part = Lookup(nodes.rows.selectExpr("id", "0D AS received")), 1 / max(nodes.count, 1)
+    for _ in range(iterations if nodes.count else 0):
+        # The even part stays outside the sums, so the code that Spark compiles for the edges is reused.
+        received = F.expr(f"{damping!r}D * (sum(share * received) + sum(share) * {even_part!r}D) AS received")
+        state = Lookup(links.join(state).groupBy(F.expr("target AS id")).agg(received), passed=F.sum("received"))
+        even_part = (1 - state.figures["passed"]) / nodes.count
+    return nodes.rows.join(state.rows, "id").select("node", (F.col("received") + even_part).alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,13 +68,16 @@ def spread_scores(pairs: DataFrame, seeds: DataFrame, iterations: int = 10, rete
     In each iteration a domain takes the mean score of its users. A user then takes ``retention``
     times their mark, 1 or 0, and the rest from the mean of their domains. ``pairs`` must be distinct.
     """
-    marked = join_lookup(materialize(pairs), seeds.selectExpr("uid", "true AS is_seed"), "uid", "left")
-    marked = materialize(marked.fillna(False, ["is_seed"]))
-    by_user, by_domain = RepeatedJoin(marked, "uid"), RepeatedJoin(marked, "domain")
-    mean = F.avg("score").alias("score")
+    pairs = materialize(pairs)
+    marks = pairs.select("uid").distinct().join(seeds.selectExpr("uid", "true AS is_seed"), "uid", "left")
+    users, domains = _numbered(marks.fillna(False)), _numbered(pairs.select("domain").distinct())
+    links = join_lookup(join_lookup(pairs, users, "uid").withColumnRenamed("id", "user"), domains, "domain")
+    links = materialize(links.selectExpr("user", "is_seed", "id AS site"))
+    by_user, by_site = RepeatedJoin(links, "user"), RepeatedJoin(links, "site")
+
     blend = F.expr(f"{retention!r}D * int(is_seed) + {1 - retention!r}D * avg(score) AS score")
-    users = marked.selectExpr("uid", "is_seed", "double(is_seed) AS score").distinct()
+    scores = users.rows.selectExpr("id AS user", "double(is_seed) AS score")
     for _ in range(iterations):
-        domains = by_user.join(Lookup(users.drop("is_seed"))).groupBy("domain").agg(mean)
-        users = by_domain.join(Lookup(domains)).groupBy("uid", "is_seed").agg(blend)
-    return users
+        site_scores = by_user.join(Lookup(scores)).groupBy("site").agg(F.avg("score").alias("score"))
+        scores = by_site.join(Lookup(site_scores)).groupBy("user", "is_seed").agg(blend).drop("is_seed")
+    return users.rows.withColumnRenamed("id", "user").join(scores, "user").drop("user")

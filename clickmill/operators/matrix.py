@@ -12,9 +12,20 @@ from pyspark.sql import functions as F
 from clickmill.functions.text import json_literal, quoted
 from clickmill.functions.vectors import dense_array, sparse_entries
 from clickmill.plans.shaping import with_column_once
+from clickmill.session import session_settings
 
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
+# The settings under which wide tables are built and stored.
+WIDE_TABLE_SETTINGS = {
+    # Labels are data: two may differ only in case, and one may look like a ${variable}.
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.variable.substitute": "false",
+    # Rows grow a hundredfold after their last shuffle, so its partitions must be smaller than usual.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def column_labels(cells: DataFrame, label: str) -> list[str] | None:
     """The sorted labels that occur, or None if they are more than Spark allows a pivot to have."""
@@ -40,7 +51,8 @@ def spread_cells(rows: DataFrame, labels: Sequence[str], fill: int | None) -> Da
     columns = [f"get(cells, {position}) AS {quoted(label)}" for position, label in enumerate(labels)]
     at = rows.columns.index("cells")
     dense = with_column_once(rows, "cells", dense_array("cells", len(labels), fill))
-    return dense.selectExpr(*rows.columns[:at], *columns, *rows.columns[at + 1 :])
+    with session_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
+        return dense.selectExpr(*rows.columns[:at], *columns, *rows.columns[at + 1 :])
 
 
 def pivot_cells(
@@ -57,9 +69,10 @@ def unpivot_cells(wide: DataFrame, keys: Sequence[str], label: str, value: str,
     """
     labels = [name for name in wide.columns if name not in keys]
     counts = f"CAST(array({', '.join(map(quoted, labels))}) AS array<bigint>)"
-    rows = with_column_once(wide, "cells", F.expr(counts)).select(*keys, "cells")
+    with session_settings(wide.sparkSession, WIDE_TABLE_SETTINGS):
+        rows = wide.selectExpr(*keys, f"{counts} AS cells")
     if keep_empty:
-        rows = rows.withColumn("cells", F.expr("CASE WHEN array_max(cells) != 0 OR array_min(cells) != 0 THEN cells END"))
+        rows = rows.withColumn("cells", F.expr("IF(array_max(cells) != 0 OR array_min(cells) != 0, cells, NULL)"))
     cells = rows.select(*keys, F.posexplode_outer("cells").alias("position", value))
     filled = cells.where(f"{value} != 0 OR position IS NULL" if keep_empty else f"{value} != 0")
     return filled.select(*keys, F.get(_label_array(labels), "position").alias(label), value)

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
 from clickmill.plans.scratch import materialize_sorted, materialize_with
 
-BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES = "spark.clickmill.broadcastBytes", 64 << 20
+BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES = "spark.clickmill.broadcastBytes", 32 << 20
 HEAVY_SETTING, DEFAULT_HEAVY_ROWS = "spark.clickmill.heavyKeyRows", 50_000
 
 # A key that is just heavy is expected this often in the sample.
@@ -77,8 +77,14 @@ class Lookup:
         row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(8 + 8 * len(rows.columns)))
         self.rows, self.figures = materialize_with(rows, count=F.count("*"), bytes=F.sum(row_bytes), **figures)
         self.count = self.figures["count"]
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = (self.figures["bytes"] or 0) <= limit
+        self.is_small = (self.figures["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast; none in a session that has turned broadcast joins off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _field_bytes(field: StructField) -> Column | int:

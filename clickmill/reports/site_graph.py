@@ -16,16 +16,12 @@ def moves_in(log: DataFrame) -> DataFrame:
     return site_moves(with_domain(timed_visits(identified(log))), HeavyKeys(identified(log), "uid"))
 
 
-def _with_exit_share(edges: DataFrame) -> DataFrame:
-    edges = materialize(edges)
-    exits = edges.groupBy("from_domain").agg(F.sum("moves").alias("exits"))
-    return join_lookup(edges, exits, "from_domain").withColumn("share", F.col("moves") / F.col("exits")).drop("exits")
-
-
 def count_transitions(log: DataFrame) -> DataFrame:
-    """Per pair of sites: the ``moves`` from one to the other, their ``users``, and their ``share`` of the first's exits."""
+    """The ``moves`` from each site to each other, their ``users``, and their ``share`` of the first site's exits."""
     edges = moves_in(log).groupBy("from_domain", "to_domain")
-    return _with_exit_share(edges.agg(F.count("*").alias("moves"), F.count_distinct("uid").alias("users")))
+    edges = materialize(edges.agg(F.count("*").alias("moves"), F.count_distinct("uid").alias("users")))
+    exits = edges.groupBy("from_domain").agg(F.sum("moves").alias("exits"))
+    return join_lookup(edges, exits, "from_domain").withColumn("share", F.col("moves") / F.col("exits")).drop("exits")
 
 
 def domain_transitions(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,9 +31,8 @@ def domain_transitions(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_sites(log: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of each ``domain``, edges weighted by their moves."""
-    edges = _with_exit_share(moves_in(log).groupBy("from_domain", "to_domain").agg(F.count("*").alias("moves")))
-    scores = pagerank(edges.selectExpr("from_domain AS source", "to_domain AS target", "share"), iterations, damping)
-    return scores.withColumnRenamed("node", "domain")
+    edges = moves_in(log).groupBy("from_domain", "to_domain").count().toDF("source", "target", "weight")
+    return pagerank(edges, iterations, damping).withColumnRenamed("node", "domain")
 
 
 def domain_pagerank(spark: SparkSession, tables: str) -> DataFrame:

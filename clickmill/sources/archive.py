@@ -16,7 +16,11 @@ DAY_FOLDER_PREFIX = "p_date="
 
 
 class EventArchive:
-    """One folder per event type, each split by day. Events without a date have a folder of their own."""
+    """One folder per event type, each split by day. Events without a date have a folder of their own.
+
+    Writing doesn't shuffle: a stretch of a topic covers few days, so a task writes few files.
+    Rebalance events by ``date`` first if they have lost that order.
+    """
 
     def __init__(self, spark: SparkSession, root: str, types: Sequence[str] = (VIEW, BUY)):
         self.spark = spark
@@ -56,7 +60,6 @@ class EventArchive:
     def _write(self, events: DataFrame, mode: str, options: dict[str, str]) -> None:
         def write_type(event_type: str) -> None:
             records = events.where(F.col("event_type") == event_type).withColumn("p_date", F.col("date"))
-            writer = records.hint("rebalance", "p_date").write.partitionBy("p_date")
-            writer.options(**options).json(f"{self.root.path}/{event_type}", mode=mode)
+            records.write.partitionBy("p_date").options(**options).json(f"{self.root.path}/{event_type}", mode=mode)
 
         concurrently(self.spark, *(partial(write_type, event_type) for event_type in self.types))

@@ -61,10 +61,12 @@ class CountTable:
         return rows.dropna(subset=["wanted", *self.measures]).drop("wanted")
 
     def merge(self, version: int, changes: DataFrame, note: dict[str, Any] | None = None) -> None:
-        """Add ``changes`` to their keys' rows, inserting new keys, unless ``version`` was merged before."""
+        """Add ``changes`` to their keys' rows, inserting new keys. Repeating the last merge does nothing."""
         last, state = self.journal.latest()
-        if version <= last:
+        if version == last:
             return
+        if version < last:
+            raise ValueError(f"{self.folder.path} is past version {version}; was it built from another checkpoint?")
         parts = state.get("parts", [])
         changes = changes.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if len(parts) >= MAX_PARTS or (parts and sum(part["bytes"] for part in parts[1:]) >= parts[0]["bytes"]):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickmill.plans.shaping import with_column_once
 from clickmill.sources import schemas
 
 COHORT_FIELD = "autousers"
@@ -34,8 +35,8 @@ def stream_visit_log(spark: SparkSession, path: str) -> DataFrame:
 def _visit_fields(lines: DataFrame) -> DataFrame:
     # The CSV reader would skip records whose fields are all empty and take quotes in URLs for quoting.
     names = StructType.fromDDL(schemas.VISIT_LOG).names
-    fields = F.split("value", "\t", len(names))
-    return lines.select(*(F.nullif(F.get(fields, at), F.lit("")).alias(name) for at, name in enumerate(names)))
+    split = with_column_once(lines, "fields", F.split("value", "\t", len(names)))
+    return split.select(*(F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(names)))
 
 
 def visit_log_line() -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.matrix import column_labels, pivot_cells, unpivot_cells
+from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, pivot_cells, unpivot_cells
 from clickmill.plans.scratch import materialize
 from clickmill.session import session_settings
 from clickmill.sources.folders import Folder
@@ -16,9 +16,6 @@ CELL_COLUMNS = ["uid", "item_label", "n"]
 FINISHED_MARK = "_SUCCESS"
 FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
-# Labels are data, and two of them may differ only in case.
-EXACT_COLUMN_NAMES = {"spark.sql.caseSensitive": "true"}
-
 
 class Snapshot:
     """One stored version.
@@ -28,7 +25,7 @@ class Snapshot:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        with session_settings(spark, EXACT_COLUMN_NAMES):
+        with session_settings(spark, WIDE_TABLE_SETTINGS):
             self.rows = spark.read.parquet(path)
             self.is_wide = self.rows.columns != CELL_COLUMNS
             self.labels = [name for name in self.rows.columns if name != "uid"] if self.is_wide else []
@@ -73,7 +70,7 @@ class SnapshotStore:
         """
         path = self.path(version)
         labels = column_labels(cells, "item_label")
-        with session_settings(self.spark, EXACT_COLUMN_NAMES):
+        with session_settings(self.spark, WIDE_TABLE_SETTINGS):
             if labels is None:
                 rows = cells.select(*CELL_COLUMNS).dropna()
             else:

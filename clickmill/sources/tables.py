@@ -1,13 +1,14 @@
 """Parquet tables: the warehouse copies of the inputs, and the tables that jobs write."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.sources.folders import Folder
 from clickmill.sources.schemas import TABLES
 
-# A table is worth spreading from this size on, up to this many bytes per core.
+# Below the first size a table is parsed faster than it is shuffled; from the second on Spark splits it well.
 SPREAD_FROM_BYTES = 1 << 20
-SPREAD_BELOW_BYTES_PER_CORE = 3 << 20
+SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
 
 
 def table_path(tables: str, name: str) -> str:
@@ -16,17 +17,22 @@ def table_path(tables: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
-    """One of the ten input tables, with its declared schema.
-
-    ``spread`` is for callers that parse every row. A table that is too small for Spark to split
-    over the cores is then dealt out among them first; a larger one is never shuffled for this.
-    """
+    """One of the ten input tables, with its declared schema. Set ``spread`` if every row will be parsed."""
     path = table_path(tables, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and SPREAD_FROM_BYTES <= Folder(spark, path).size() < cores * SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    return spread_small_scan(rows, path) if spread else rows
+
+
+def spread_small_scan(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` over all cores if the scan would leave over half of them idle.
+
+    That happens to compressed files with few row groups. A large table is never shuffled for this.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, Folder(rows.sparkSession, path).size()
+    if not SPREAD_FROM_BYTES <= size < cores * SPREAD_BELOW_BYTES_PER_CORE:
+        return rows
+    is_narrow = size < cores * SPREAD_FROM_BYTES or rows.select(F.spark_partition_id()).distinct().count() < cores / 2
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.text import json_literal
 from clickmill.sources import schemas
 from clickmill.sources.folders import Folder
+from clickmill.sources.tables import spread_small_scan
 
 EARLIEST = "earliest"
 KAFKA_EARLIEST = -2
@@ -131,7 +132,8 @@ class StoredTopic:
     def read(self, spark: SparkSession, offsets: OffsetSetting = EARLIEST) -> DataFrame:
         """The messages from ``offsets`` on."""
         start = StartOffsets.parse(offsets)
-        return start.keep(spark.read.schema(schemas.SHOP_TOPIC).parquet(self.path, recursiveFileLookup=True))
+        messages = spark.read.schema(schemas.SHOP_TOPIC).parquet(self.path, recursiveFileLookup=True)
+        return spread_small_scan(start.keep(messages), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that picks up new files."""

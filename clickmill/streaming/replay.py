@@ -64,4 +64,5 @@ def replay_topic(spark: SparkSession, tables: str, purpose: str, batches: int =
 
 def replay_topic_by_day(spark: SparkSession, tables: str, purpose: str) -> Replay:
     """The ``shop_topic`` table with a batch for each UTC day on which messages were appended."""
-    return Replay(load_table(spark, tables, "shop_topic"), time_bucket(F.unix_millis("appended_at"), DAY_MS), purpose)
+    messages = load_table(spark, tables, "shop_topic", spread=True)
+    return Replay(messages, time_bucket(F.unix_millis("appended_at"), DAY_MS), purpose)

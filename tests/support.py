@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickmill.operators.skew import BROADCAST_SETTING, HEAVY_SETTING
+from clickmill.operators.skew import HEAVY_SETTING
 from clickmill.sources.schemas import SHOP_TOPIC, TABLES
 from clickmill.sources.topic import StoredTopic
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Under these settings small data takes the routes meant for large: nothing is broadcast and most keys are heavy.
-LARGE_DATA_ROUTES = {BROADCAST_SETTING: "0", HEAVY_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+LARGE_DATA_ROUTES = {HEAVY_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:

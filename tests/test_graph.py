@@ -36,7 +36,7 @@ def direct_spread(pairs, seeds, iterations):
 
 def test_pagerank_with_dead_ends_and_unreached_nodes(spark, either_route):
     edges = [("hub", f"leaf{n}", 0.125) for n in range(8)] + [("leaf0", "hub", 1.0), ("unreached", "leaf1", 1.0)]
-    scores = pagerank(frame(spark, edges, "source string, target string, share double"), iterations=3)
+    scores = pagerank(frame(spark, edges, "source string, target string, weight double"), iterations=3)
     assert_same_rows(rows_of(scores), direct_pagerank(edges, 3))
 
 

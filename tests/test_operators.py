@@ -183,10 +183,10 @@ def test_positions_follow_the_order_across_partitions(spark):
 
 @pytest.mark.parametrize("fill", [0, None])
 def test_pivot_and_back_with_odd_labels(spark, fill):
-    filled = [("a", "x.y", 1), ("a", "it`s", 2), ("b", "x.y", -3)]
+    filled = [("a", "x.y", 1), ("a", "it`s${spark.master}", 2), ("b", "x.y", -3)]
     cells = frame(spark, [*filled, ("c", None, None)], "uid string, label string, n bigint")
     wide = pivot_cells(cells, "uid", "label", "n", column_labels(cells, "label"), fill)
-    assert wide.columns == ["uid", "it`s", "x.y"]
+    assert wide.columns == ["uid", "it`s${spark.master}", "x.y"]
     assert rows_of(wide) == [("a", 2, 1), ("b", fill, -3), ("c", fill, fill)]
     assert rows_of(unpivot_cells(wide, ["uid"], "label", "n")) == in_order(filled)
     assert rows_of(unpivot_cells(wide, ["uid"], "label", "n", keep_empty=True)) == rows_of(cells)

@@ -117,11 +117,13 @@ def test_journal_refuses_a_second_writer(spark, tmp_path):
 def test_count_table_applies_each_version_once_and_compacts(spark, tmp_path):
     table, schema = CountTable(spark, str(tmp_path), "key string", ["n"]), "key string, n bigint"
     assert rows_of(table.read()) == []
-    for version in (0, 1, 1, 2, 0, 3):
+    for version in (0, 1, 1, 2, 3, 3):
         table.merge(version, frame(spark, [(None, 1), (f"k{version}", 5)], schema), note={"at": version})
     assert rows_of(table.read()) == [(None, 4), ("k0", 5), ("k1", 5), ("k2", 5), ("k3", 5)]
     assert rows_of(table.rows_for(frame(spark, [(None,), ("k1",), ("absent",)], "key string"))) == [(None, 4), ("k1", 5)]
     assert (table.version, table.note, len(table.superseded())) == (3, {"at": 3}, 2)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.merge(0, frame(spark, [("from a new checkpoint", 1)], schema))
 
 
 def test_count_table_is_unchanged_by_a_merge_that_stops(spark, tmp_path, monkeypatch):
@@ -148,7 +150,7 @@ def test_work_folders_lie_in_the_sessions_shared_folder(spark, tmp_path):
             assert work_folder(spark, "job").startswith(f"{tmp_path}/")
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host.test:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host.test:7077", "k8s://https://host.test"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
