@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this test is pushed down into the scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def replace_each(text: ColumnOrName, replacements: dict[str, str]) -> Column:
     """Apply plain-text replacements one after another."""
     for old, new in replacements.items():

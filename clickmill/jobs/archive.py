@@ -46,7 +46,8 @@ def archive_events(spark: SparkSession, tables: str) -> DataFrame:
 
 def summarise_archive(events: DataFrame) -> DataFrame:
     """Records and distinct users per type and day folder."""
-    return events.groupBy("event_type", "p_date").agg(F.count("*").alias("events"), F.count_distinct("uid").alias("users"))
+    by_folder = events.groupBy("event_type", "p_date")
+    return by_folder.agg(F.count("*").alias("events"), F.count_distinct("uid").alias("users"))
 
 
 def append_messages(archive: EventArchive, messages: DataFrame, may_repeat: bool) -> None:
@@ -98,7 +99,9 @@ def run_archive_increment(spark: SparkSession, topic: Topic, archive: str) -> di
     return offsets
 
 
-def run_archive_merge(spark: SparkSession, topic: Topic, archive: str, offset: OffsetSetting = EARLIEST) -> dict[str, int]:
+def run_archive_merge(
+    spark: SparkSession, topic: Topic, archive: str, offset: OffsetSetting = EARLIEST
+) -> dict[str, int]:
     """Insert, once each, the topic's events whose six fields no archived record has."""
     folders = EventArchive(spark, archive)
     sent = topic_events(topic.read(spark, offset)).where(is_view_or_buy()).selectExpr(*EVENT_FIELDS, "false AS stored")
@@ -118,8 +121,8 @@ def archive_merge_events(spark: SparkSession, tables: str) -> DataFrame:
     run = Exports(spark, tables, "archive_merge_events")
     archive = run.archive()
     run_archive_merge(spark, run.topic(), archive)
-    before = load_table(spark, tables, "event_archive").where(is_view_or_buy()).selectExpr("event_type", "date", "true AS old")
-    after = EventArchive(spark, archive).read().selectExpr("event_type", "date", "false AS old")
+    before = load_table(spark, tables, "event_archive").where(is_view_or_buy()).withColumn("old", F.lit(True))
+    after = EventArchive(spark, archive).read().drop("p_date").withColumn("old", F.lit(False))
     by_day = before.unionByName(after).groupBy("event_type", "date")
     return by_day.agg(F.count_if("old").alias("rows_before"), F.count_if(~F.col("old")).alias("rows_after"))
 
@@ -128,13 +131,15 @@ def reconcile(archived: DataFrame, indexed: DataFrame, unmatched: str) -> DataFr
     """Match the archive's views and buys with the index's, store the surplus of either, and sum up by day."""
     event = ["event_type", "uid", "item_id", "timestamp"]
     archived = archived.withColumn("timestamp", whole_number("timestamp")).selectExpr(*event, "true AS archived")
-    sides = archived.unionByName(indexed.selectExpr(*event, "false AS archived")).where(is_view_or_buy())
     in_archive, in_index = F.count_if("archived"), F.count_if(~F.col("archived"))
     copies = materialize(
-        sides.groupBy(*event).agg(F.least(in_archive, in_index).alias("matched"), (in_archive - in_index).alias("excess"))
+        archived.unionByName(indexed.selectExpr(*event, "false AS archived"))
+        .where(is_view_or_buy())
+        .groupBy(*event)
+        .agg(F.least(in_archive, in_index).alias("matched"), (in_archive - in_index).alias("excess"))
     )
-    surplus = copies.where("excess != 0")
-    write_table(surplus.selectExpr(*event, "IF(excess > 0, 'archive', 'index') AS side", "abs(excess) AS surplus"), unmatched)
+    side = "IF(excess > 0, 'archive', 'index') AS side"
+    write_table(copies.where("excess != 0").selectExpr(*event, side, "abs(excess) AS surplus"), unmatched)
     return copies.groupBy("event_type", utc_day("timestamp").alias("day")).agg(
         F.sum("matched").alias("matched"),
         F.expr("sum(greatest(excess, 0)) AS only_archive"),

@@ -13,7 +13,7 @@ from clickmill.jobs.archive import run_archive
 from clickmill.jobs.users_items import run_users_items
 from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, gather_cells, row_total, spread_cells
 from clickmill.operators.ranking import numbered_top
-from clickmill.operators.visits import flatten_visits, identified
+from clickmill.operators.visits import identified, visit_times, visit_urls
 from clickmill.plans.scratch import materialize, work_folder
 from clickmill.plans.shaping import concurrently, with_column_once
 from clickmill.session import session_settings
@@ -44,7 +44,7 @@ def with_host_domain(visits: DataFrame) -> DataFrame:
 
 def count_domain_visits(weblogs: DataFrame) -> DataFrame:
     """``visits`` per ``uid`` and ``domain``, either of which may be null."""
-    return with_host_domain(flatten_visits(weblogs)).groupBy("uid", "domain").agg(F.sum("visits").alias("visits"))
+    return with_host_domain(visit_urls(weblogs)).groupBy("uid", "domain").agg(F.sum("visits").alias("visits"))
 
 
 def choose_vocabulary(domain_visits: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
@@ -100,7 +100,7 @@ def build_features(weblogs: DataFrame, snapshot: Snapshot, width: int = VECTOR_W
     domain_visits = materialize(count_domain_visits(weblogs))
     vocabulary = materialize(choose_vocabulary(domain_visits, width))
     vectors = sparse_domain_vectors(domain_visits, vocabulary, width).drop("other_visits")
-    features = with_item_counts(vectors.join(time_profiles(flatten_visits(weblogs)), "uid"), snapshot)
+    features = with_item_counts(vectors.join(time_profiles(visit_times(weblogs)), "uid"), snapshot)
     return features.withColumn("domain_features", dense_array("domain_features", width)), vocabulary
 
 
@@ -137,12 +137,12 @@ def user_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_time_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """When each user browses, also those whom the feature table leaves out for never having shopped."""
-    return time_profiles(flatten_visits(load_table(spark, tables, "weblogs")))
+    return time_profiles(visit_times(load_table(spark, tables, "weblogs")))
 
 
 def save_vocabulary(weblogs: DataFrame, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Choose the vocabulary from browsing histories, store it and return it as stored."""
-    return write_table(choose_vocabulary(with_host_domain(flatten_visits(weblogs)), width), path)
+    return write_table(choose_vocabulary(with_host_domain(visit_urls(weblogs)), width), path)
 
 
 def run_top_domains(spark: SparkSession, weblogs: str, output: str, width: int = VECTOR_WIDTH) -> DataFrame:

@@ -27,7 +27,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     user_id, film, rating, time = (F.trim(F.get("fields", at)) for at in range(4))
     fault = F.when(F.size("fields") != 4, "bad_shape").when(~rating.isin(*map(str, RATING_SCALE)), "bad_rating")
     fields = {"user_id": user_id, "film": film, "rating": F.when(fault.isNull(), rating).cast("int"), "time": time}
-    return with_column_once(lines, "fields", F.split("line", "\t")).withColumns({**fields, "fault": fault}).drop("fields")
+    split = with_column_once(lines, "fields", F.split("line", "\t"))
+    return split.withColumns({**fields, "fault": fault}).drop("fields")
 
 
 def valid_ratings(lines: DataFrame) -> DataFrame:
@@ -96,4 +97,4 @@ def profile_films(ratings: DataFrame) -> DataFrame:
 
 def film_rating_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Every film's rating histogram, mean and number of raters."""
-    return profile_films(valid_ratings(load_table(spark, tables, "rating_lines")))
+    return profile_films(valid_ratings(load_table(spark, tables, "rating_lines", spread=True)))

@@ -29,8 +29,9 @@ def _tag_visits(log: DataFrame, users: DataFrame | Lookup) -> DataFrame:
 
 def count_cohort_visits(log: DataFrame, members: DataFrame | Lookup) -> DataFrame:
     """``visits`` and ``cohort_visits`` per domain. A member with n ``listings`` weighs n times in both."""
+    weight = F.coalesce("listings", F.lit(1))
     by_domain = _tag_visits(log, members).groupBy("domain")
-    return by_domain.agg(F.sum(F.coalesce("listings", F.lit(1))).alias("visits"), total("listings").alias("cohort_visits"))
+    return by_domain.agg(F.sum(weight).alias("visits"), total("listings").alias("cohort_visits"))
 
 
 def rank_domains(counts: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
@@ -74,7 +75,8 @@ def rank_domains_by_segment(log: DataFrame, clients: DataFrame, size: int = RANK
     # Two genders and five bands make ten segments, whatever the size of the data.
     scored = counts.join(F.broadcast(segment_totals), segment).join(domain_totals, "domain")
     relevance = relevance_score("visits", "domain_visits", "segment_visits").alias("relevance")
-    return top_per_group(scored.select(*segment, "domain", relevance), segment, "relevance", "domain", size).drop("place")
+    ranked = top_per_group(scored.select(*segment, "domain", relevance), segment, "relevance", "domain", size)
+    return ranked.drop("place")
 
 
 def segment_domain_relevance(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,9 @@ CATALOG_SCHEMA = (
 )
 
 
-def add_snapshot(events: DataFrame, store: SnapshotStore, update: bool = True, earlier_only: bool = False) -> str | None:
+def add_snapshot(
+    events: DataFrame, store: SnapshotStore, update: bool = True, earlier_only: bool = False
+) -> str | None:
     """Count ``events`` into a snapshot named for their last date, and return that; None if none has a date.
 
     With ``update``, the previous version's counts are added, so the events must be new to it. A
@@ -134,7 +136,8 @@ def snapshot_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells whose counts differ between two versions, each ``added``, ``removed`` or ``changed``."""
-    both = old.withColumnRenamed("n", "old_n").unionByName(new.withColumnRenamed("n", "new_n"), allowMissingColumns=True)
+    old, new = old.withColumnRenamed("n", "old_n"), new.withColumnRenamed("n", "new_n")
+    both = old.unionByName(new, allowMissingColumns=True)
     cells = both.groupBy("uid", "item_label").agg(total("old_n").alias("old_n"), total("new_n").alias("new_n"))
     kind = F.expr("CASE WHEN old_n = 0 THEN 'added' WHEN new_n = 0 THEN 'removed' ELSE 'changed' END")
     return cells.where("old_n != new_n").withColumn("change_kind", kind)

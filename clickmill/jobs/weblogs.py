@@ -41,7 +41,8 @@ def weblog_visits_flat(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_visits(weblogs: DataFrame, log: DataFrame) -> DataFrame:
     """Each complete visit of either input once; ``is_new`` where only the log has it."""
-    known, logged = flatten_visits(weblogs).selectExpr("*", "false AS is_new"), timed_visits(log).selectExpr("*", "true AS is_new")
+    known = flatten_visits(weblogs).withColumn("is_new", F.lit(False))
+    logged = timed_visits(log).withColumn("is_new", F.lit(True))
     return known.unionByName(logged).dropna().groupBy("uid", "ms", "url").agg(F.bool_and("is_new").alias("is_new"))
 
 

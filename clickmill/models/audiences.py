@@ -27,7 +27,8 @@ def behaviour_signals(weblogs: DataFrame, cells: DataFrame) -> DataFrame:
     """
     sites = F.array(F.concat(F.lit("site:"), lowercase_domain("url")), F.concat(F.lit("time:"), daypart("ms")))
     browsed = flatten_visits(identified(weblogs)).select("uid", F.explode(sites).alias("signal"), F.lit(1).alias("n"))
-    shopped = cell_actions(cells).selectExpr("uid", "concat('shop:', regexp_replace(item, '_[0-9]+$', '')) AS signal", "n")
+    kind = F.concat(F.lit("shop:"), F.regexp_replace("item", "_[0-9]+$", ""))
+    shopped = cell_actions(cells).select("uid", kind.alias("signal"), "n")
     browsers = weblogs.where(F.size("visits.timestamp") > 0).select("uid").distinct()
     signals = browsed.unionByName(join_lookup(shopped, browsers, "uid", "left_semi"))
     return signals.groupBy("uid", "signal").agg(F.sum("n").alias("n"))

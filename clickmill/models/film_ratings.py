@@ -1,9 +1,11 @@
 """Predicting film ratings: the overall mean, a bias per film and per user, and latent tastes on top."""
 
+import operator
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.jobs.ratings import RATING_SCALE, valid_ratings
@@ -24,8 +26,9 @@ RATERS_PER_SHARD = 1_000_000
 RATINGS_PER_BLOCK = 5_000_000
 
 
-def _shard() -> Column:
-    return F.expr("int(pmod(hash(user_id), shards))")
+def _with_shard(rows: DataFrame) -> DataFrame:
+    """Add the ``shard`` of the row's film that its user belongs to."""
+    return rows.withColumn("shard", F.pmod(F.hash("user_id"), "shards"))
 
 
 @dataclass
@@ -38,51 +41,61 @@ class RatingModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, raters_per_shard: int = RATERS_PER_SHARD) -> "RatingModel":
-        """Learn from one ``rating`` per ``user_id`` and ``film``."""
+        """Learn from one ``rating`` per ``user_id`` and ``film``. Each step explains the ``rest`` of the one before."""
         ratings, figures = materialize_with(ratings, count=F.count("*"), mean=F.avg("rating"))
-        mean = figures["mean"] or sum(RATING_SCALE) / len(RATING_SCALE)
-        bias = F.sum("rating") / (F.count("*") + BIAS_SHRINKAGE)
-
-        rest = ratings.withColumn("rating", F.col("rating") - mean)
-        films = Lookup(rest.groupBy("film").agg(bias.alias("film_bias"), F.ceil(F.count("*") / raters_per_shard).cast("int").alias("shards")))
-        rest = join_lookup(rest, films, "film").select("user_id", "film", _shard().alias("shard"), F.expr("rating - film_bias AS rating"))
-        (users, _), (shards, _) = concurrently(
-            ratings.sparkSession,
-            lambda: with_position(rest.groupBy("user_id").agg(bias.alias("user_bias"))),
-            lambda: with_position(films.rows.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")),
+        mean = figures["mean"] or fmean(RATING_SCALE)
+        bias = F.sum("rest") / (F.count("*") + BIAS_SHRINKAGE)
+        shard_count = F.ceil(F.count("*") / raters_per_shard).cast("int")
+
+        centred = ratings.withColumn("rest", F.col("rating") - mean)
+        films = Lookup(centred.groupBy("film").agg(bias.alias("film_bias"), shard_count.alias("shards")))
+        personal = _with_shard(join_lookup(centred, films, "film"))
+        personal = personal.selectExpr("user_id", "film", "shard", "rest - film_bias AS rest")
+
+        users, _ = with_position(personal.groupBy("user_id").agg(bias.alias("user_bias")))
+        shards, _ = with_position(films.rows.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"))
+        users, shards = users.withColumnRenamed("position", "user"), shards.withColumnRenamed("position", "item")
+        numbered = join_lookup(join_lookup(personal, users, "user_id"), shards, ["film", "shard"])
+        residuals = numbered.selectExpr("user", "item", "rest - user_bias AS rating")
+
+        user_tastes, film_tastes = _factorise(residuals, figures["count"])
+        return cls(
+            mean,
+            users.join(user_tastes.toDF("user", "user_tastes"), "user").drop("user"),
+            shards.join(film_tastes.toDF("item", "film_tastes"), "item").drop("item"),
         )
-        rest = join_lookup(rest, users.withColumnRenamed("position", "user"), "user_id")
-        rest = join_lookup(rest, shards, ["film", "shard"]).selectExpr("user", "position AS item", "rating - user_bias AS rating")
-
-        user_tastes, film_tastes = _factorise(rest, figures["count"])
-        users = users.join(user_tastes.toDF("position", "user_tastes"), "position").drop("position")
-        return cls(mean, users, shards.join(film_tastes.toDF("position", "film_tastes"), "position").drop("position"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``predicted`` rating to rows of ``user_id`` and ``film``. What is unknown about either counts as 0."""
-        rows = join_lookup(pairs, self.users, "user_id", "left")
-        rows = join_lookup(rows, self.films.where("shard = 0").select("film", "film_bias", "shards"), "film", "left")
-        rows = join_lookup(rows.withColumn("shard", _shard()), self.films.select("film", "shard", "film_tastes"), ["film", "shard"], "left")
-        liking = "aggregate(zip_with(user_tastes, film_tastes, (u, f) -> u * f), 0D, (total, part) -> total + part)"
-        estimate = f"{self.mean!r}D + nvl(user_bias, 0) + nvl(film_bias, 0) + nvl({liking}, 0)"
-        return rows.selectExpr(*pairs.columns, f"least(greatest({estimate}, {RATING_SCALE[0]}), {RATING_SCALE[-1]}) AS predicted")
-
-    def save(self, spark: SparkSession, path: str) -> "RatingModel":
+        """Add the ``predicted`` rating to rows of ``user_id`` and ``film``. Unknown biases and tastes count as 0."""
+        biases = self.films.where("shard = 0").select("film", "film_bias", "shards")
+        tastes = self.films.select("film", "shard", "film_tastes")
+        rows = join_lookup(join_lookup(pairs, self.users, "user_id", "left"), biases, "film", "left")
+        rows = join_lookup(_with_shard(rows), tastes, ["film", "shard"], "left")
+
+        liking = F.aggregate(F.zip_with("user_tastes", "film_tastes", operator.mul), F.lit(0.0), operator.add)
+        estimate = self.mean + F.zeroifnull("user_bias") + F.zeroifnull("film_bias") + F.zeroifnull(liking)
+        on_scale = F.least(F.greatest(estimate, F.lit(RATING_SCALE[0])), F.lit(RATING_SCALE[-1]))
+        return rows.select(*pairs.columns, on_scale.alias("predicted"))
+
+    def save(self, path: str) -> "RatingModel":
         """Store the model and return it as stored."""
-        _, users, films = concurrently(
+        spark = self.users.sparkSession
+        users, films, _ = concurrently(
             spark,
-            lambda: write_report(spark, {"mean": self.mean}, f"{path}/mean"),
             lambda: write_table(self.users, f"{path}/users"),
             lambda: write_table(self.films, f"{path}/films"),
+            lambda: write_report(spark, {"mean": self.mean}, f"{path}/settings"),
         )
         return RatingModel(self.mean, users, films)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
-        return cls(read_report(spark, f"{path}/mean")["mean"], spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/films"))
+        users, films = spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/films")
+        return cls(read_report(spark, f"{path}/settings")["mean"], users, films)
 
 
 def _factorise(residuals: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The taste vectors of the numbered users and of the numbered film shards."""
     if not count:
         nothing = empty_table(residuals.sparkSession, "id int, features array<float>")
         return nothing, nothing
@@ -97,7 +110,7 @@ def predict_ratings(ratings: DataFrame, output: str) -> DataFrame:
     spark = ratings.sparkSession
     held_out = F.substring("time", -1, 1).isin("0", "1").alias("held_out")
     pairs = materialize(ratings.groupBy("user_id", "film", held_out).agg(F.avg("rating").alias("rating")))
-    model = RatingModel.fit(pairs.where("NOT held_out")).save(spark, f"{output}/model")
+    model = RatingModel.fit(pairs.where("NOT held_out")).save(f"{output}/model")
     predictions, quality = materialize_with(
         model.predict(pairs.where("held_out").selectExpr("user_id", "film", "rating AS actual")),
         tested=F.count("*"),
@@ -110,4 +123,5 @@ def predict_ratings(ratings: DataFrame, output: str) -> DataFrame:
 
 def film_rating_model(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted beside actual ratings for the ratings that the model didn't see."""
-    return predict_ratings(valid_ratings(load_table(spark, tables, "rating_lines")), work_folder(spark, "film_rating_model"))
+    ratings = valid_ratings(load_table(spark, tables, "rating_lines", spread=True))
+    return predict_ratings(ratings, work_folder(spark, "film_rating_model"))

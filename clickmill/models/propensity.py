@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_buy
+from clickmill.functions.text import all_present
 from clickmill.functions.times import DAY_MS, WEEK_MS
 from clickmill.models.classifiers import UserClassifier
 from clickmill.models.evaluation import ranking_quality, report_quality
@@ -13,7 +14,7 @@ from clickmill.sources.tables import load_table
 
 
 def shoppers_at(events: DataFrame, moment_ms: int, horizon_ms: int = WEEK_MS) -> DataFrame:
-    """Each user seen before the moment: a map of figures of their ``history``, and whether they ``bought`` from then on."""
+    """Each user seen before the moment: a map of figures of their ``history``, and whether they then ``bought``."""
     marked = events.select("uid", is_buy().alias("buy"), (moment_ms - F.col("timestamp")).alias("age"))
     history = f"""map(
         'events', count_if(age > 0),
@@ -22,8 +23,8 @@ def shoppers_at(events: DataFrame, moment_ms: int, horizon_ms: int = WEEK_MS) ->
         'recent_buys', count_if(age BETWEEN 1 AND {horizon_ms} AND buy),
         'idle_days', min(age) FILTER (WHERE age > 0) / {DAY_MS}
     ) AS history"""
-    users = marked.groupBy("uid").agg(F.expr(history), F.expr("bool_or(age <= 0 AND buy) AS bought"), F.max("age").alias("age"))
-    return users.where("age > 0").drop("age")
+    users = marked.groupBy("uid").agg(F.expr(history), F.expr("bool_or(age <= 0 AND buy) AS bought"))
+    return users.where("history['events'] > 0")
 
 
 def history_signals(shoppers: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def predict_purchases(shop_visits: DataFrame, output: str, horizon_ms: int = WEE
     The model learns the same question one horizon earlier, where the answers are already known.
     """
     spark = shop_visits.sparkSession
-    events = shop_visits.where("uid IS NOT NULL AND timestamp IS NOT NULL")
+    events = shop_visits.where(all_present("uid", "timestamp"))
     cutoff = (events.agg(F.max("timestamp")).first()[0] or 0) - horizon_ms
     earlier, current = concurrently(
         spark,

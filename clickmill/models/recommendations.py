@@ -21,7 +21,7 @@ WEIGHT_UNIT = 1_000_000
 
 
 def item_neighbours(seen: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """The model: for each ``item`` its nearest ``neighbour`` items, weighted by the share of its users who have them."""
+    """The model: each ``item``'s nearest ``neighbour`` items, weighted by the share of its users who have them."""
     pairs = shared_users(seen.withColumnRenamed("item", "name")).selectExpr(
         "name AS item", "other_name AS neighbour", f"shared_users * {WEIGHT_UNIT} div (users + {SHRINKAGE}) AS weight"
     )

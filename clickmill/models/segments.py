@@ -25,33 +25,44 @@ def segment_users(weblogs: DataFrame, domain_cats: DataFrame, output: str, segme
 
     ``<output>/segments`` gets each segment's number of users and its mean share of every category.
     """
-    categories, width = with_position(domain_categories(domain_cats).select("category").distinct().orderBy("category"))
-    categories = Lookup(categories)
-    counts = join_lookup(web_category_visits(weblogs, domain_cats), categories, "category")
-    shares = counts.selectExpr("*", "visits / sum(visits) OVER (PARTITION BY uid) AS share").groupBy("uid")
-    users = shares.agg(F.sum("visits").alias("visits"), sparse_entries("position", "share").alias("features"))
-    users, figures = materialize_with(users.withColumn("features", sparse_vector("features", width)), count=F.count("*"))
+    names = domain_categories(domain_cats).select("category").distinct()
+    categories = Lookup(with_position(names.orderBy("category"))[0])
+    users, figures = materialize_with(_category_shares(weblogs, domain_cats, categories), count=F.count("*"))
     if not figures["count"]:
         return empty_table(weblogs.sparkSession, "uid string, visits bigint, segment int, distance double")
 
-    assigned = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=1e-3, seed=0).fit(users).transform(users)
+    model = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=1e-3, seed=0).fit(users)
+    assigned = model.transform(users)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     means = materialize(assigned.groupBy("segment").agg(F.count("*").alias("users"), mean))
     profiles = means.selectExpr("segment", "users", "posexplode(mean) AS (position, share)")
-    write_table(join_lookup(profiles, categories, "position").select("segment", "users", "category", "share"), f"{output}/segments")
+    write_table(join_lookup(profiles, categories, "position").drop("position"), f"{output}/segments")
 
     gaps = F.zip_with(vector_to_array("features"), "mean", lambda own, usual: (own - usual) ** 2)
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap).alias("distance")
     return assigned.join(F.broadcast(means), "segment").select("uid", "visits", "segment", distance)
 
 
+def _category_shares(weblogs: DataFrame, domain_cats: DataFrame, categories: Lookup) -> DataFrame:
+    """Each user's categorised ``visits``, and as ``features`` each category's share of them."""
+    return (
+        join_lookup(web_category_visits(weblogs, domain_cats), categories, "category")
+        .selectExpr("*", "visits / sum(visits) OVER (PARTITION BY uid) AS share")
+        .groupBy("uid")
+        .agg(F.sum("visits").alias("visits"), sparse_entries("position", "share").alias("features"))
+        .withColumn("features", sparse_vector("features", categories.count))
+    )
+
+
 def user_segments(spark: SparkSession, tables: str) -> DataFrame:
     """The users in eight segments, by the mix of web categories that they visit."""
     weblogs, domain_cats = load_table(spark, tables, "weblogs", spread=True), load_table(spark, tables, "domain_cats")
     return segment_users(weblogs, domain_cats, work_folder(spark, "user_segments"))
 
 
-def learn_topics(weblogs: DataFrame, output: str, topics: int = 10, sites: int = 10, width: int = VECTOR_WIDTH) -> DataFrame:
+def learn_topics(
+    weblogs: DataFrame, output: str, topics: int = 10, sites: int = 10, width: int = VECTOR_WIDTH
+) -> DataFrame:
     """Topics of the feature table's domain vectors, by latent Dirichlet allocation.
 
     Rows of ``kind`` ``site`` name a topic's leading domains with their probability in it. Rows of
@@ -71,10 +82,14 @@ def learn_topics(weblogs: DataFrame, output: str, topics: int = 10, sites: int =
     # Inference takes far longer per byte than Spark assumes when it sizes partitions.
     users = materialize(users.repartition(max(cores, figures["count"] // TOPIC_USERS_PER_TASK), "uid"))
     batch = min(cores * TOPIC_BATCH_USERS_PER_CORE / figures["count"], 1.0)
-    model = LDA(k=topics, maxIter=20, subsamplingRate=batch, learningOffset=1.0, optimizeDocConcentration=False, seed=0).fit(users)
-    leading = model.describeTopics(sites).selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (position, weight)")
-    leading = join_lookup(leading, vocabulary, "position").select("topic", "domain", "weight")
-    mixes = model.transform(users).select("uid", F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "weight"))
+    lda = LDA(k=topics, maxIter=20, subsamplingRate=batch, learningOffset=1.0, optimizeDocConcentration=False, seed=0)
+    model = lda.fit(users)
+
+    terms = "inline(arrays_zip(termIndices, termWeights)) AS (position, weight)"
+    leading = join_lookup(model.describeTopics(sites).selectExpr("topic", terms), vocabulary, "position")
+    leading = leading.select("topic", "domain", "weight")
+    mix = F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "weight")
+    mixes = model.transform(users).select("uid", mix)
     leading, mixes, *_ = concurrently(
         spark,
         lambda: write_table(leading, f"{output}/topic_sites"),

@@ -20,15 +20,21 @@ def audience_votes(audiences: DataFrame, sites: Lookup, labelled: DataFrame) ->
     A user's one vote is split over the categories of their ``labelled`` domains. A category wins by
     its votes beyond those expected, in standard deviations, so the common ones don't win everywhere.
     """
+    # The list of categories bounds the rows of a user here, and of a domain below.
     counts = join_lookup(audiences, labelled, "domain").groupBy("uid", "category").count()
-    # The list of categories bounds a user's rows.
-    votes = Lookup(counts.selectExpr("uid", "category", "count / sum(count) OVER (PARTITION BY uid) AS vote"), cast=F.sum("vote"))
-    usual = votes.rows.groupBy("category").agg((F.sum("vote") / F.lit(votes.figures["cast"])).alias("usual"))
-    tallies = join_lookup(join_lookup(audiences, sites, "domain", "left_semi"), votes, "uid").groupBy("domain", "category")
-    tallies = join_lookup(tallies.agg(F.sum("vote").alias("votes")), usual, "category")
-    expected = tallies.selectExpr("*", "usual * sum(votes) OVER (PARTITION BY domain) AS expected")
-    winner = "max_by(category, struct((votes - expected) / sqrt(expected), category)) AS predicted_category"
-    return expected.groupBy("domain").agg(F.expr(winner))
+    shares = counts.selectExpr("uid", "category", "count / sum(count) OVER (PARTITION BY uid) AS vote")
+    votes = Lookup(shares, voters=F.sum("vote"))
+    usual = votes.rows.groupBy("category").agg((F.sum("vote") / F.lit(votes.figures["voters"])).alias("usual"))
+
+    visitors = join_lookup(audiences, sites, "domain", "left_semi")
+    tallies = join_lookup(visitors, votes, "uid").groupBy("domain", "category").agg(F.sum("vote").alias("votes"))
+    return (
+        join_lookup(tallies, usual, "category")
+        .selectExpr("*", "usual * sum(votes) OVER (PARTITION BY domain) AS expected")
+        .selectExpr("*", "(votes - expected) / sqrt(expected) AS surprise")
+        .groupBy("domain")
+        .agg(F.max_by("category", F.struct("surprise", "category")).alias("predicted_category"))
+    )
 
 
 def predict_categories(log: DataFrame, domain_cats: DataFrame, output: str, min_users: int = 20) -> DataFrame:
@@ -41,10 +47,15 @@ def predict_categories(log: DataFrame, domain_cats: DataFrame, output: str, min_
     labelled = listed.where(~_is_held_out()).select("domain", "category")
     sites = Lookup(audiences.groupBy("domain").agg(F.count("*").alias("users")).where(F.col("users") >= min_users))
     commonest = labelled.agg(F.mode("category", deterministic=True)).first()[0]
-    known = listed.groupBy("domain").agg(F.expr("IF(count(*) = 1, min(category), NULL) AS known_category"), F.lit(True).alias("listed"))
+    only_category = F.expr("IF(count(*) = 1, min(category), NULL) AS known_category")
+    known = listed.groupBy("domain").agg(only_category, F.lit(True).alias("listed"))
 
-    rows = sites.rows.join(known, "domain", "left").join(audience_votes(audiences, sites, labelled), "domain", "left")
-    rows = rows.withColumns({"held_out": _is_held_out(), "predicted_category": F.coalesce("predicted_category", F.lit(commonest))})
+    rows = (
+        sites.rows.join(known, "domain", "left")
+        .join(audience_votes(audiences, sites, labelled), "domain", "left")
+        .withColumn("held_out", _is_held_out())
+        .withColumn("predicted_category", F.coalesce("predicted_category", F.lit(commonest)))
+    )
     correct = F.expr("IF(held_out, int(predicted_category = known_category), NULL)")
     rows, quality = materialize_with(rows, tested=F.count(correct), accuracy=F.avg(correct))
     write_table(rows.where("listed IS NULL").select("domain", "predicted_category", "users"), f"{output}/suggestions")

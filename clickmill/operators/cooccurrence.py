@@ -19,31 +19,53 @@ from clickmill.plans.scratch import materialize
 TILE_WIDTH = 2048
 
 
+def shared_users(members: DataFrame, others: DataFrame | None = None, tile_width: int = TILE_WIDTH) -> DataFrame:
+    """A row for each ``name`` of ``members`` and ``other_name`` of ``others`` that have a user in common.
+
+    It holds their ``shared_users`` and the ``users`` and ``other_users`` of each. Both inputs have
+    distinct (``uid``, ``name``) rows and are read more than once. Without ``others``, the names of
+    ``members`` are paired with one another, in both orders.
+    """
+    within_members = others is None
+    others = members if within_members else others
+    rows = _audiences(members)
+    columns = _tiled_columns(rows if within_members else _audiences(others), tile_width)
+
+    stripes = materialize(
+        join_lookup(members, _baskets(others, columns), "uid")
+        .groupBy("name", "tile")
+        .agg(vector_to_array(Summarizer.numNonZeros(F.col("basket"))).alias("counts"))
+    )
+    cells = (
+        join_lookup(stripes, rows, "name")
+        .select("name", "users", "tile", F.posexplode_outer("counts").alias("position", "shared"))
+        .where("shared > 0")
+    )
+    pairs = join_lookup(cells, columns, ["tile", "position"]).selectExpr(
+        "name", "other_name", "bigint(shared) AS shared_users", "users", "other_users"
+    )
+    return pairs.where("name != other_name") if within_members else pairs
+
+
 def _audiences(members: DataFrame) -> Lookup:
     return Lookup(members.groupBy("name").agg(F.count("*").alias("users")))
 
 
-def shared_users(members: DataFrame, others: DataFrame | None = None, tile_width: int = TILE_WIDTH) -> DataFrame:
-    """For each ``name`` of ``members`` and ``other_name`` of ``others`` that have a user in common:
-    ``shared_users``, ``users`` and ``other_users``.
-
-    Both inputs hold distinct (``uid``, ``name``) rows and are read more than once. Without
-    ``others``, the names of ``members`` are paired with one another, in both orders.
-    """
-    row_names = _audiences(members)
-    column_names = row_names if others is None else _audiences(others)
-    tiles = max(math.ceil(column_names.count / tile_width), 1)
-    columns = column_names.rows.selectExpr("name AS other_name", "users AS other_users", f"pmod(hash(name), {tiles}) AS tile")
+def _tiled_columns(audiences: Lookup, tile_width: int) -> Lookup:
+    """Give each name a ``tile``, by hash so that each gets about ``tile_width``, and a ``position`` in it."""
+    tiles = max(math.ceil(audiences.count / tile_width), 1)
+    columns = audiences.rows.selectExpr(
+        "name AS other_name", "users AS other_users", f"pmod(hash(name), {tiles}) AS tile"
+    )
     position = F.row_number().over(Window.partitionBy("tile").orderBy("other_name")) - 1
-    columns = Lookup(columns.withColumn("position", position), last=F.max("position"))
-
-    held = (members if others is None else others).withColumnRenamed("name", "other_name")
-    baskets = join_lookup(held, columns, "other_name").groupBy("uid", "tile").agg(sparse_entries("position", F.lit(1)).alias("held"))
-    baskets = baskets.withColumn("held", sparse_vector("held", (columns.figures["last"] or 0) + 1))
-    stripes = join_lookup(members, baskets, "uid").groupBy("name", "tile").agg(Summarizer.numNonZeros(F.col("held")).alias("counts"))
-
-    stripes = join_lookup(materialize(stripes), row_names, "name")
-    cells = stripes.select("name", "users", "tile", F.posexplode_outer(vector_to_array("counts")).alias("position", "shared"))
-    pairs = join_lookup(cells.where("shared > 0"), columns, ["tile", "position"])
-    pairs = pairs.selectExpr("name", "other_name", "CAST(shared AS bigint) AS shared_users", "users", "other_users")
-    return pairs.where("name != other_name") if others is None else pairs
+    return Lookup(columns.withColumn("position", position), width=F.max("position") + 1)
+
+
+def _baskets(members: DataFrame, columns: Lookup) -> DataFrame:
+    """Per user and tile, the 0/1 vector of the names that the user has in it."""
+    return (
+        join_lookup(members.withColumnRenamed("name", "other_name"), columns, "other_name")
+        .groupBy("uid", "tile")
+        .agg(sparse_entries("position", F.lit(1)).alias("basket"))
+        .withColumn("basket", sparse_vector("basket", columns.figures["width"] or 1))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_view_or_buy, parse_event
-from clickmill.functions.text import item_label, slug, whole_number
+from clickmill.functions.text import all_present, item_label, slug, whole_number
 from clickmill.functions.times import HOUR_MS, day_key, event_time
 from clickmill.plans.shaping import with_column_once
 
@@ -46,7 +46,7 @@ def with_date(events: DataFrame) -> DataFrame:
 
 def item_events(events: DataFrame) -> DataFrame:
     """The views and buys that name a user and an item, with the ``item_label`` of their matrix column."""
-    counted = events.where(is_view_or_buy()).where("uid IS NOT NULL AND item_id IS NOT NULL")
+    counted = events.where(is_view_or_buy()).where(all_present("uid", "item_id"))
     return counted.withColumn("item_label", item_label("event_type", "item_id"))
 
 
@@ -64,5 +64,5 @@ def cell_actions(cells: DataFrame) -> DataFrame:
 
 def item_actions(shop_visits: DataFrame) -> DataFrame:
     """The index's views and buys that have a user, an ``item`` and a time ``ms``."""
-    complete = shop_visits.where(is_view_or_buy()).where("uid IS NOT NULL AND item_id IS NOT NULL AND timestamp IS NOT NULL")
+    complete = shop_visits.where(is_view_or_buy()).where(all_present("uid", "item_id", "timestamp"))
     return complete.select("doc_id", "uid", "event_type", slug("item_id").alias("item"), F.col("timestamp").alias("ms"))

@@ -25,7 +25,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     shares = join_lookup(shares.selectExpr("id AS source", "target AS node", "weight / exits AS share"), nodes, "node")
     # A loop that carries nothing keeps the nodes that no edge points to in every iteration's result.
     loops = nodes.rows.selectExpr("id", "id AS target", "0D AS share")
-    links = RepeatedJoin(materialize(shares.selectExpr("source AS id", "id AS target", "share").unionByName(loops)), "id")
+    shares = shares.selectExpr("source AS id", "id AS target", "share").unionByName(loops)
+    links = RepeatedJoin(materialize(shares), "id")
 
     state, even_part = Lookup(nodes.rows.selectExpr("id", "0D AS received")), 1 / max(nodes.count, 1)
     for _ in range(iterations if nodes.count else 0):
@@ -45,23 +46,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings: list[Lookup] = []
     edges = materialize_table(edges.select("a", "b"))
     while not renamings or not edges.isEmpty():
-        lesser = f"IF(xxhash64(a, {len(renamings)}) < xxhash64(b, {len(renamings)}), a, b) AS component"
-        offers = edges.selectExpr("explode(array(a, b)) AS node", lesser)
-        best = F.min_by("component", F.xxhash64("component", F.lit(len(renamings)))).alias("component")
-        renamings.append(Lookup(offers.groupBy("node").agg(best)))
-        for _ in "ab":
-            renamed = join_lookup(edges.withColumnRenamed("a", "node"), renamings[-1], "node")
-            edges = renamed.selectExpr("b AS a", "component AS b")
-        edges = materialize_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        renamings.append(_least_neighbours(edges, seed=len(renamings)))
+        edges = materialize_table(_contract(edges, renamings[-1]))
 
+    # Chain the renamings from the last and smallest back to the first, which has every node.
     final = renamings.pop()
-    while renamings:
-        earlier = renamings.pop().rows.selectExpr("node AS member", "component AS node")
-        merged = join_lookup(earlier, final, "node", "left")
+    for renaming in reversed(renamings):
+        merged = join_lookup(renaming.rows.selectExpr("node AS member", "component AS node"), final, "node", "left")
         final = Lookup(merged.selectExpr("member AS node", "coalesce(component, node) AS component"))
     return final.rows
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> Lookup:
+    """Each ``node`` with, as its ``component``, whichever of itself and its neighbours has the least hash."""
+    lesser = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS component"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", lesser)
+    return Lookup(offers.groupBy("node").agg(F.expr(f"min_by(component, xxhash64(component, {seed})) AS component")))
+
+
+def _contract(edges: DataFrame, renaming: Lookup) -> DataFrame:
+    """The edges with both ends renamed, without the loops and repeats that this makes."""
+    half = join_lookup(edges.selectExpr("a AS node", "b"), renaming, "node").selectExpr("component AS a", "b AS node")
+    renamed = join_lookup(half, renaming, "node").where("a != component")
+    return renamed.selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct()
+
+
 def spread_scores(pairs: DataFrame, seeds: DataFrame, iterations: int = 10, retention: float = 0.5) -> DataFrame:
     """Spread a mark from the ``seeds`` (distinct ``uid``) to the users who share a ``domain`` with them.
 

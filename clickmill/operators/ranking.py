@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.text import json_literal
 from clickmill.plans.scratch import materialize
 
 # The rank error, as a share of the rows, of the sketch that brackets an order statistic.
@@ -19,18 +20,22 @@ def top_by_score(rows: DataFrame, score: str, name: str, k: int) -> DataFrame:
 
 def numbered_top(rows: DataFrame, score: str, name: str, k: int) -> DataFrame:
     """A vocabulary: the ``k`` names with the highest score, each with its ``position`` from 0 in name order."""
-    chosen = top_by_score(rows, score, name, k).agg(F.sort_array(F.collect_list(F.struct(name, score))).alias("entries"))
-    return chosen.selectExpr("posexplode(entries) AS (position, entry)").select(f"entry.{name}", "position", f"entry.{score}")
+    return (
+        top_by_score(rows, score, name, k)
+        .agg(F.sort_array(F.collect_list(F.struct(name, score))).alias("entries"))
+        .selectExpr("posexplode(entries) AS (position, entry)")
+        .select(f"entry.{name}", "position", f"entry.{score}")
+    )
 
 
 def with_position(rows: DataFrame) -> tuple[DataFrame, int]:
     """Any number of rows with a ``position`` from 0, in their order if they are sorted, and their count."""
-    # The generated id is the partition's number followed by 33 bits that count its rows.
     stored = materialize(rows.withColumn("position", F.monotonically_increasing_id()))
-    sizes = dict(stored.groupBy(F.expr("shiftright(position, 33)")).count().collect())
-    starts = [0, *accumulate(sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1))]
-    position = f"array({', '.join(f'{start}L' for start in starts)})[int(shiftright(position, 33))] + (position & {(1 << 33) - 1})"
-    return stored.withColumn("position", F.expr(position)), starts[-1]
+    # The generated id is the partition's number followed by 33 bits that count its rows.
+    partition, within = F.shiftright("position", 33).cast("int"), F.col("position") % (1 << 33)
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    return stored.withColumn("position", F.get(json_literal(starts, "array<bigint>"), partition) + within), starts[-1]
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], score: str, name: str, k: int) -> DataFrame:

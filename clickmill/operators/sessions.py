@@ -39,8 +39,11 @@ def browsing_sessions(visits: DataFrame, heavy: HeavyKeys, gap_ms: int = SESSION
     sessions = _summarise(with_session_start(spans, gap_ms))
     if not heavy.found:
         return sessions
+    # A heavy user's sessions are found from one row per interval, and then joined back to the sites.
     stays = materialize(fold_into_spans(crowded, gap_ms, "domain", visits=F.count("*")))
-    intervals = stays.groupBy("uid", "interval").agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    intervals = stays.groupBy("uid", "interval").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+    )
     starts = with_session_start(intervals, gap_ms).select("uid", "interval", "start_ms")
     return sessions.unionByName(_summarise(join_lookup(stays, starts, ["uid", "interval"])))
 

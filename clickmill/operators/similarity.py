@@ -12,7 +12,7 @@ Three facts narrow the search, and none of them loses a pair:
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.measures import jaccard
@@ -20,7 +20,8 @@ from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.plans.scratch import materialize
 
 PART_SIZE = 32
-BITMAP_WORDS = 2
+# The columns of a part's 128-bit hash bitmap.
+BITMAP_WORDS = ("low_bits", "high_bits")
 
 
 def _share_of(count: str, share: Fraction) -> str:
@@ -39,19 +40,15 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, part_s
         raise ValueError("the threshold must be above 0 and at most 1")
     parts = Lookup(_cut_into_parts(materialize(members), least, min_size, part_size))
     candidates = materialize(_candidate_pairs(_signatures(parts.rows, least), least))
-
-    first = join_lookup(candidates.withColumnRenamed("uid_a", "uid"), parts, ["uid", "level"])
-    first = first.selectExpr("uid AS uid_a", "uid_b AS uid", "level", "part", "elements AS theirs", "set_size AS size_a")
-    pairs = join_lookup(first, parts, ["uid", "level", "part"]).groupBy("uid_a", "uid", "size_a", "set_size")
-    pairs = pairs.agg(F.sum(F.size(F.array_intersect("theirs", "elements"))).alias("shared"))
-    similar = pairs.where(f"shared >= {_share_of('(size_a + set_size - shared)', least)}")
-    return similar.select("uid_a", F.col("uid").alias("uid_b"), "shared", jaccard("shared", "size_a", "set_size").alias("jaccard"))
+    similar = _with_overlap(candidates, parts).where(f"shared >= {_share_of('(size_a + size_b - shared)', least)}")
+    return similar.select("uid_a", "uid_b", "shared", jaccard("shared", "size_a", "size_b").alias("jaccard"))
 
 
 def _cut_into_parts(members: DataFrame, least: Fraction, min_size: int, part_size: int) -> DataFrame:
     """Each set in 2 ** ``level`` parts with their ``elements``, rarest first.
 
-    Two sets meet at the smaller one's level, so a set is also cut at the levels of its smaller partners.
+    A set is ``at_home`` at the level that its size calls for. Two sets meet at the smaller one's,
+    so a set is also cut at the levels of its possible smaller partners.
     """
 
     def level(size: str) -> str:
@@ -73,29 +70,49 @@ def _signatures(parts: DataFrame, least: Fraction) -> DataFrame:
     ``as_smaller`` marks the fewer couples that remain if the other part is at least as large. A part
     so small that one shared element may do also gets each element coupled with itself.
     """
-    bitmap = [
-        f"aggregate(elements, 0L, (bits, e) -> bits | IF(pmod(hash(e) >> 6, {BITMAP_WORDS}) = {word}, 1L << (hash(e) & 63), 0L))"
-        f" AS bits_{word}"
-        for word in range(BITMAP_WORDS)
-    ]
     overlap, overlap_as_smaller = _share_of("size", least), _share_of("size", 2 * least / (1 + least))
     return (
-        parts.selectExpr("*", "size(elements) AS size", *bitmap)
+        parts.withColumn("size", F.size("elements"))
+        .withColumns({name: _bitmap_word(word) for word, name in enumerate(BITMAP_WORDS)})
         .selectExpr("*", f"posexplode(slice(elements, 1, size - {overlap} + 2)) AS (place, second)")
         .selectExpr("*", f"explode(slice(elements, 1, place + int({overlap} < 2))) AS first")
-        .selectExpr("*", "xxhash64(level, first, second) AS signature", f"place < size - {overlap_as_smaller} + 2 AS as_smaller")
-        .select("signature", "uid", "level", "size", "at_home", "as_smaller", *(f"bits_{word}" for word in range(BITMAP_WORDS)))
+        .withColumn("signature", F.xxhash64("level", "first", "second"))
+        .withColumn("as_smaller", F.expr(f"place < size - {overlap_as_smaller} + 2"))
+        .select("signature", "as_smaller", "uid", "level", "size", "at_home", *BITMAP_WORDS)
     )
 
 
+def _bitmap_word(word: int) -> Column:
+    """One 64-bit word of the bitmap in which each of the ``elements`` sets the bit that its hash names."""
+    bit = f"pmod(hash(element), {64 * len(BITMAP_WORDS)})"
+    mask = f"IF({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"
+    return F.expr(f"aggregate(elements, 0L, (bits, element) -> bits | {mask})")
+
+
 def _candidate_pairs(signatures: DataFrame, least: Fraction) -> DataFrame:
     """The pairs with a signature in common whose sizes and bitmaps allow them to be similar."""
-    details = ["uid", "size", "at_home", *(f"bits_{word}" for word in range(BITMAP_WORDS))]
-    smaller = signatures.where("as_smaller").selectExpr("signature", *(f"{name} AS other_{name}" for name in details))
-    differing_bits = " + ".join(f"bit_count(bits_{word} ^ other_bits_{word})" for word in range(BITMAP_WORDS))
+    details = (f"{name} AS other_{name}" for name in ("uid", "size", "at_home", *BITMAP_WORDS))
+    smaller = signatures.where("as_smaller").selectExpr("signature", *details)
+    differing_bits = " + ".join(f"bit_count({word} ^ other_{word})" for word in BITMAP_WORDS)
+    # Similar parts differ in at most this share of their summed sizes.
     slack = (1 - least) / (1 + least)
-    met = join_lookup(signatures, smaller, "signature").where(
-        f"greatest({differing_bits}, size - other_size) * {slack.denominator} <= (size + other_size) * {slack.numerator}"
-        " AND (at_home OR other_at_home) AND (other_size < size OR other_size = size AND other_uid < uid)"
+    allowed = f"(size + other_size) * {slack.numerator} div {slack.denominator}"
+    return (
+        join_lookup(signatures, smaller, "signature")
+        .where(f"greatest({differing_bits}, size - other_size) <= {allowed}")
+        .where("(at_home OR other_at_home) AND (other_size < size OR other_size = size AND other_uid < uid)")
+        .selectExpr("least(uid, other_uid) AS uid_a", "greatest(uid, other_uid) AS uid_b", "level")
+        .distinct()
+    )
+
+
+def _with_overlap(candidates: DataFrame, parts: Lookup) -> DataFrame:
+    """Each candidate pair's sizes and exact number of ``shared`` elements, counted part by part."""
+    one_side = join_lookup(candidates.withColumnRenamed("uid_a", "uid"), parts, ["uid", "level"]).selectExpr(
+        "uid AS uid_a", "set_size AS size_a", "elements AS elements_a", "uid_b AS uid", "level", "part"
+    )
+    return (
+        join_lookup(one_side, parts, ["uid", "level", "part"])
+        .groupBy("uid_a", F.col("uid").alias("uid_b"), "size_a", F.col("set_size").alias("size_b"))
+        .agg(F.sum(F.size(F.array_intersect("elements_a", "elements"))).alias("shared"))
     )
-    return met.selectExpr("least(uid, other_uid) AS uid_a", "greatest(uid, other_uid) AS uid_b", "level").distinct()

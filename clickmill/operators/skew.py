@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from clickmill.plans.scratch import materialize_sorted, materialize_with
 
@@ -88,16 +88,12 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _field_bytes(field: StructField) -> Column | int:
-    """What a value takes beyond its fixed slot in the row."""
+    """What a value takes beyond its fixed slot in the row. Nested values are estimated from their JSON."""
     if isinstance(field.dataType, StringType | BinaryType):
-        size = F.octet_length(field.name)
-    elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-        size = F.size(field.name) * 8
-    elif field.dataType.typeName() in ("array", "map", "struct"):
-        size = F.octet_length(F.to_json(field.name))
-    else:
+        return F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, AtomicType):
         return 0
-    return F.coalesce(size, F.lit(0))
+    return 2 * F.octet_length(F.to_json(F.struct(field.name)))
 
 
 def join_lookup(

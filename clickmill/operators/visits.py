@@ -16,6 +16,16 @@ def flatten_visits(weblogs: DataFrame) -> DataFrame:
     return weblogs.selectExpr("uid", "explode(visits) AS visit").selectExpr("uid", "visit.timestamp AS ms", "visit.url")
 
 
+def visit_times(weblogs: DataFrame) -> DataFrame:
+    """``flatten_visits`` without the URLs. Picking the field before exploding lets the scan skip the other."""
+    return weblogs.selectExpr("uid", "explode(visits.timestamp) AS ms")
+
+
+def visit_urls(weblogs: DataFrame) -> DataFrame:
+    """``flatten_visits`` without the times."""
+    return weblogs.selectExpr("uid", "explode(visits.url) AS url")
+
+
 def timed_visits(log: DataFrame) -> DataFrame:
     """The log rows whose ``ts`` is numeric, as ``uid``, ``ms`` and ``url``."""
     return with_column_once(log, "ms", whole_number("ts")).where("ms IS NOT NULL").select("uid", "ms", "url")
@@ -45,7 +55,7 @@ def domain_categories(domain_cats: DataFrame) -> DataFrame:
 
 def web_category_visits(weblogs: DataFrame, domain_cats: DataFrame) -> DataFrame:
     """``visits`` per ``uid`` and web ``category``. A visit counts once for each lookup row of its domain."""
-    visits = with_domain(flatten_visits(identified(weblogs)))
+    visits = with_domain(visit_urls(identified(weblogs)))
     categorised = join_lookup(visits, domain_categories(domain_cats), "domain")
     return categorised.groupBy("uid", "category").agg(F.sum("listings").alias("visits"))
 

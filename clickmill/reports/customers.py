@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_buy
 from clickmill.functions.measures import total, user_sketch
-from clickmill.functions.text import slug
+from clickmill.functions.text import all_present, slug
 from clickmill.functions.times import utc_day, utc_week
 from clickmill.operators.ranking import order_statistics
 from clickmill.plans.scratch import materialize_with, work_folder
@@ -23,9 +23,12 @@ def score_buyers(shop_visits: DataFrame, levels: int = 5) -> DataFrame:
     A score is 1 + floor(levels * share of buyers with a smaller value). That comes down to comparing
     the value with a few exact cut points, so the buyers are never ranked one by one.
     """
-    buys = shop_visits.where(is_buy()).where("uid IS NOT NULL AND timestamp IS NOT NULL")
-    measures = [F.max("timestamp").alias("last_ms"), F.count("*").alias("purchases"), total("item_price").alias("revenue")]
-    buyers, figures = materialize_with(buys.groupBy("uid").agg(*measures), count=F.count("*"))
+    buyers = (
+        shop_visits.where(is_buy() & all_present("uid", "timestamp"))
+        .groupBy("uid")
+        .agg(F.max("timestamp").alias("last_ms"), F.count("*").alias("purchases"), total("item_price").alias("revenue"))
+    )
+    buyers, figures = materialize_with(buyers, count=F.count("*"))
     count = figures["count"]
     ranks = [(count * level + levels - 1) // levels for level in range(1, levels)]
     cuts = order_statistics(buyers, list(SCORED_MEASURES.values()), ranks, count) if count and ranks else {}
@@ -43,7 +46,7 @@ def buyer_value_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def retention_by_week(shop_visits: DataFrame) -> DataFrame:
     """Of the users first seen in a week, how many are active so many weeks later."""
-    events = shop_visits.where("uid IS NOT NULL AND timestamp IS NOT NULL")
+    events = shop_visits.where(all_present("uid", "timestamp"))
     # The calendar bounds a user's weeks, and the rows of each window below.
     users = events.groupBy("uid").agg(F.collect_set(utc_week("timestamp")).alias("weeks"))
     active = users.selectExpr("array_min(weeks) AS first_week", "explode(weeks) AS week")
@@ -60,7 +63,8 @@ def weekly_retention(spark: SparkSession, tables: str) -> DataFrame:
 def count_by_source(**sources: DataFrame) -> DataFrame:
     """Users per combination of the sources that have their ``uid``, with a flag named after each source."""
     tagged = (rows.selectExpr("uid", f"{1 << bit} AS source") for bit, rows in enumerate(sources.values()))
-    users = reduce(DataFrame.unionByName, tagged).where("uid IS NOT NULL").groupBy("uid").agg(F.bit_or("source").alias("known"))
+    sightings = reduce(DataFrame.unionByName, tagged).where("uid IS NOT NULL")
+    users = sightings.groupBy("uid").agg(F.bit_or("source").alias("known"))
     flags = [F.expr(f"getbit(known, {bit}) = 1 AS {name}") for bit, name in enumerate(sources)]
     return users.groupBy(*flags).agg(F.count("*").alias("users"))
 
@@ -77,7 +81,7 @@ def user_source_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_visitor_summaries(shop_visits: DataFrame) -> DataFrame:
     """Per day and category: the number of events and a fixed-size sketch of their users."""
-    events = shop_visits.where("uid IS NOT NULL AND category IS NOT NULL AND timestamp IS NOT NULL")
+    events = shop_visits.where(all_present("uid", "category", "timestamp"))
     by_day = events.groupBy(utc_day("timestamp").alias("day"), slug("category").alias("category"))
     return by_day.agg(F.count("*").alias("events"), user_sketch("uid").alias("sketch"))
 

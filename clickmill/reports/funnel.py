@@ -5,21 +5,21 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_buy, is_view
 from clickmill.functions.measures import safe_ratio
+from clickmill.functions.text import all_present
 from clickmill.functions.times import DAY_MS
 from clickmill.operators.events import cell_actions, item_actions
 from clickmill.operators.skew import HeavyKeys, join_lookup
 from clickmill.operators.timeline import look_back
-from clickmill.operators.visits import flatten_visits
+from clickmill.operators.visits import visit_times
 from clickmill.sources.snapshots import latest_cells
 from clickmill.sources.tables import load_table
 
 
 def conversion_by_item(shop_visits: DataFrame) -> DataFrame:
     """Per item: its viewers, its buyers, and the viewers who bought it at or after their first view."""
-    by_user = item_actions(shop_visits).groupBy("item", "uid")
-    by_user = by_user.agg(
-        F.min(F.when(is_view(), F.col("ms"))).alias("first_view"), F.max(F.when(is_buy(), F.col("ms"))).alias("last_buy")
-    )
+    first_view = F.min(F.when(is_view(), F.col("ms"))).alias("first_view")
+    last_buy = F.max(F.when(is_buy(), F.col("ms"))).alias("last_buy")
+    by_user = item_actions(shop_visits).groupBy("item", "uid").agg(first_view, last_buy)
     items = by_user.groupBy("item").agg(
         F.count("first_view").alias("viewers"),
         F.count("last_buy").alias("buyers"),
@@ -38,8 +38,10 @@ def attribute_purchases(shop_visits: DataFrame) -> DataFrame:
     keys = ["uid", "item"]
     actions = item_actions(shop_visits)
     buys, views = (actions.where(kind).select(*keys, "ms", "doc_id") for kind in (is_buy(), is_view()))
-    linked = look_back(buys, views, keys).selectExpr("doc_id", "latest.doc_id AS view_doc_id", "ms - latest.ms AS wait_ms")
-    incomplete = shop_visits.where(is_buy()).where("uid IS NULL OR item_id IS NULL OR timestamp IS NULL")
+    linked = look_back(buys, views, keys).selectExpr(
+        "doc_id", "latest.doc_id AS view_doc_id", "ms - latest.ms AS wait_ms"
+    )
+    incomplete = shop_visits.where(is_buy() & ~all_present("uid", "item_id", "timestamp"))
     return linked.unionByName(incomplete.select("doc_id"), allowMissingColumns=True)
 
 
@@ -66,7 +68,7 @@ def viewed_not_bought(spark: SparkSession, tables: str) -> DataFrame:
 def browsing_before_buys(shop_visits: DataFrame, weblogs: DataFrame, span_ms: int = DAY_MS) -> DataFrame:
     """For each buy, the buyer's web visits strictly before it and at most ``span_ms`` earlier, and the last of them."""
     buys = shop_visits.where(is_buy()).selectExpr("uid", "timestamp - 1 AS ms", "doc_id").dropna()
-    visits = flatten_visits(weblogs).select("uid", "ms").dropna()
+    visits = visit_times(weblogs).dropna()
     counted = look_back(buys, visits, ["uid"], span_ms - 1)
     return counted.selectExpr("doc_id", "matches AS visits", "latest.ms AS last_visit_ms")
 

@@ -10,7 +10,7 @@ from clickmill.functions.events import is_buy
 from clickmill.functions.text import slug
 from clickmill.functions.urls import strip_www
 from clickmill.operators.cooccurrence import shared_users
-from clickmill.operators.visits import flatten_visits, identified, web_category_visits, with_domain
+from clickmill.operators.visits import identified, visit_urls, web_category_visits, with_domain
 from clickmill.plans.scratch import materialize_with
 from clickmill.sources.tables import empty_table, load_table
 
@@ -21,13 +21,12 @@ def _browsing_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataF
 
 def missing_from_lookup(weblogs: DataFrame, domain_cats: DataFrame) -> DataFrame:
     """The visited domains without a category; ``near_match`` if a lookup row only spells one untidily."""
-    visits = with_domain(flatten_visits(identified(weblogs)))
+    visits = with_domain(visit_urls(identified(weblogs)))
     traffic = visits.groupBy("domain").agg(F.count("*").alias("visits"), F.count_distinct("uid").alias("users"))
     listed = domain_cats.where("category IS NOT NULL").select("domain")
     tidied = listed.select(strip_www(F.lower(F.trim("domain")), leading_only=True).alias("domain")).distinct()
-    missing = traffic.join(tidied.withColumn("near_match", F.lit(True)), "domain", "left").fillna(False, ["near_match"])
-    # Not an anti join, which Catalyst would move in front of the count, where one domain can hold most rows.
-    return missing.join(listed.distinct().selectExpr("domain", "true AS listed"), "domain", "left").where("listed IS NULL").drop("listed")
+    missing = traffic.join(listed, "domain", "left_anti")
+    return missing.join(tidied.withColumn("near_match", F.lit(True)), "domain", "left").fillna(False, ["near_match"])
 
 
 def uncategorised_domains(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from clickmill.operators.cooccurrence import shared_users
 from clickmill.operators.events import cell_actions
 from clickmill.operators.ranking import top_by_score, top_per_group
 from clickmill.operators.similarity import similar_sets
-from clickmill.operators.visits import flatten_visits, user_domains
+from clickmill.operators.visits import user_domains, visit_urls
 from clickmill.plans.scratch import materialize
 from clickmill.sources.snapshots import latest_cells
 from clickmill.sources.tables import load_table
@@ -46,7 +46,7 @@ def domain_audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 def lookalike_pairs(weblogs: DataFrame, threshold: float = 0.4, min_domains: int = 5) -> DataFrame:
     """The pairs of users whose sets of visited domains have a Jaccard index of ``threshold`` or more."""
-    members = user_domains(flatten_visits(weblogs)).withColumnRenamed("domain", "element")
+    members = user_domains(visit_urls(weblogs)).withColumnRenamed("domain", "element")
     return similar_sets(members, threshold, min_domains).withColumnRenamed("shared", "shared_domains")
 
 

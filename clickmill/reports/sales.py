@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_buy, is_view, is_view_or_buy
 from clickmill.functions.measures import age_band, total
-from clickmill.functions.text import slug, whole_number
+from clickmill.functions.text import all_present, slug, whole_number
 from clickmill.functions.times import utc_week
 from clickmill.operators.ranking import top_per_group
 from clickmill.sources.tables import load_table
@@ -58,9 +58,11 @@ def segment_sales_cube(spark: SparkSession, tables: str) -> DataFrame:
 
 def weekly_best_sellers(shop_visits: DataFrame, places: int = 5) -> DataFrame:
     """The items with most revenue in each week and category."""
-    buys = shop_visits.where(is_buy()).dropna(subset=["category", "item_id", "timestamp"])
-    items = buys.groupBy(utc_week("timestamp").alias("week"), slug("category").alias("category"), slug("item_id").alias("item"))
-    sales = items.agg(total("item_price").alias("revenue"), F.count("*").alias("purchases"))
+    sales = (
+        shop_visits.where(is_buy() & all_present("category", "item_id", "timestamp"))
+        .groupBy(utc_week("timestamp").alias("week"), slug("category").alias("category"), slug("item_id").alias("item"))
+        .agg(total("item_price").alias("revenue"), F.count("*").alias("purchases"))
+    )
     best = top_per_group(sales, ["week", "category"], "revenue", "item", places)
     return best.select("week", "category", "place", "item", "revenue", "purchases")
 
@@ -72,7 +74,7 @@ def top_items_per_category(spark: SparkSession, tables: str) -> DataFrame:
 
 def price_quantiles(shop_visits: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Each category's purchases and price percentiles, from mergeable sketches instead of a sort."""
-    buys = shop_visits.where(is_buy()).dropna(subset=["category", "item_price"])
+    buys = shop_visits.where(is_buy() & all_present("category", "item_price"))
     prices = F.percentile_approx("item_price", list(PRICE_QUANTILES.values()), accuracy)
     return buys.groupBy(slug("category").alias("category")).agg(
         F.count("*").alias("purchases"), *(prices[at].alias(name) for at, name in enumerate(PRICE_QUANTILES))

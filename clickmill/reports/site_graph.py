@@ -50,8 +50,10 @@ def site_families(log: DataFrame, min_moves: int = 2, one_in: int = 20) -> DataF
     pairs = materialize(moves_in(log).groupBy(*ends).agg(F.count("*").alias("moves")))
     sides = pairs.selectExpr("*", "explode(array(a, b)) AS domain")
     traffic = sides.groupBy("domain").agg(F.sum("moves").alias("traffic"))
-    weighty = join_lookup(sides.where(F.col("moves") >= min_moves), traffic, "domain").where(f"moves * {one_in} >= traffic")
-    members = connected_components(weighty.groupBy("a", "b").count().where("count = 2"))
+    candidates = join_lookup(sides.where(F.col("moves") >= min_moves), traffic, "domain")
+    # A pair is a link if it weighs enough for both of its ends.
+    links = candidates.where(f"moves * {one_in} >= traffic").groupBy("a", "b").count().where("count = 2")
+    members = connected_components(links)
     families = members.groupBy("component").agg(F.min("node").alias("family"), F.count("*").alias("family_size"))
     return join_lookup(members, families, "component").selectExpr("node AS domain", "family", "family_size")
 

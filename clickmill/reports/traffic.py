@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.measures import total, user_sketch
+from clickmill.functions.text import json_literal
 from clickmill.functions.times import MINUTE_MS, utc_day
 from clickmill.operators.ranking import top_by_score
 from clickmill.operators.sessions import SESSION_GAP_MS, browsing_sessions
@@ -33,12 +34,17 @@ def web_sessions(spark: SparkSession, tables: str) -> DataFrame:
 
 def fast_visitors(log: DataFrame, visits: int = 20, within_ms: int = MINUTE_MS) -> DataFrame:
     """The users who ever made ``visits`` or more within ``within_ms``, with their peak and their share of the log."""
-    timed = timed_visits(identified(log)).drop("url")
+    log = identified(log)
     order = Window.partitionBy("uid", "slice").orderBy("ms")
-    so_far, expired = (F.sum("copies").over(order.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -within_ms))
-    rates = with_time_slices(timed, HeavyKeys(identified(log), "uid"), within_ms)
-    rates = rates.withColumn("recent", so_far - F.coalesce(expired, F.lit(0))).where("NOT is_context")
-    users = rates.groupBy("uid").agg(F.expr("max(struct(recent, -ms AS earliness)) AS peak"), F.sum("copies").alias("visits"))
+    so_far = F.sum("copies").over(order.rangeBetween(Window.unboundedPreceding, 0))
+    expired = F.sum("copies").over(order.rangeBetween(Window.unboundedPreceding, -within_ms))
+    users = (
+        with_time_slices(timed_visits(log).drop("url"), HeavyKeys(log, "uid"), within_ms)
+        .withColumn("recent", so_far - F.coalesce(expired, F.lit(0)))
+        .where("NOT is_context")
+        .groupBy("uid")
+        .agg(F.expr("max(struct(recent, -ms AS earliness)) AS peak"), F.sum("copies").alias("visits"))
+    )
     users, figures = materialize_with(users, log_visits=total("visits"))
     return users.where(F.col("peak.recent") >= visits).selectExpr(
         "uid",
@@ -55,22 +61,24 @@ def robot_suspects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_series(log: DataFrame, sites: int = 1000, trailing_days: int = 7) -> DataFrame:
-    """For the most visited domains and each day of the log: ``visits``, and the distinct users of the trailing days."""
+    """For the most visited domains and each day of the log: visits, and the distinct users of the trailing days."""
     visits = with_domain(timed_visits(log)).groupBy("domain", "uid", utc_day("ms").alias("day"))
     # The calendar bounds the list of days, and ``sites`` the broadcast domains.
     daily, figures = materialize_with(visits.agg(F.count("*").alias("visits")), days=F.collect_set(F.unix_date("day")))
-    top = materialize(top_by_score(daily.groupBy("domain").agg(F.sum("visits").alias("visits")), "visits", "domain", sites))
+    totals = daily.groupBy("domain").agg(F.sum("visits").alias("visits"))
+    top = materialize(top_by_score(totals, "visits", "domain", sites).select("domain"))
 
     # A user's day counts for the trailing days, or only until their next day, which then takes over.
     next_day = F.lead("day").over(Window.partitionBy("domain", "uid").orderBy("day"))
-    covered = F.least(F.datediff(next_day, "day"), F.lit(trailing_days))
-    active = daily.join(F.broadcast(top), "domain", "left_semi").withColumn("covered", covered)
-    reached = active.selectExpr("*", "explode(sequence(0, covered - 1)) AS ahead").groupBy("domain", F.expr("day + ahead AS day"))
-    counts = reached.agg(F.expr("sum(IF(ahead = 0, visits, 0)) AS visits"), F.count("uid").alias(f"users_{trailing_days}d"))
-
-    days = f"CAST(array({', '.join(map(str, figures['days']))}) AS array<int>)"
-    grid = top.selectExpr("domain", f"explode({days}) AS day").withColumn("day", F.date_from_unix_date("day"))
-    return grid.join(counts, ["domain", "day"], "left").fillna(0)
+    counts = (
+        daily.join(F.broadcast(top), "domain", "left_semi")
+        .withColumn("covered", F.least(F.datediff(next_day, "day"), F.lit(trailing_days)))
+        .selectExpr("*", "explode(sequence(0, covered - 1)) AS ahead")
+        .groupBy("domain", F.date_add("day", "ahead").alias("day"))
+        .agg(F.expr("sum(IF(ahead = 0, visits, 0)) AS visits"), F.count("uid").alias(f"users_{trailing_days}d"))
+    )
+    grid = top.withColumn("day", F.explode(json_literal(list(figures["days"]), "array<int>")))
+    return grid.withColumn("day", F.date_from_unix_date("day")).join(counts, ["domain", "day"], "left").fillna(0)
 
 
 def domain_daily_series(spark: SparkSession, tables: str) -> DataFrame:

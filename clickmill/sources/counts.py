@@ -47,7 +47,8 @@ class CountTable:
 
     def summed(self, entries: DataFrame) -> DataFrame:
         """One row per key of ``entries``."""
-        totals = entries.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in entries.drop(*self.keys).columns))
+        sums = (F.sum(name).alias(name) for name in entries.columns if name not in self.keys)
+        totals = entries.groupBy(*self.keys).agg(*sums)
         return totals.where(" OR ".join(f"{name} != 0" for name in self.measures)) if self.drop_zeros else totals
 
     def read(self) -> DataFrame:

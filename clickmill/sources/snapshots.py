@@ -14,6 +14,7 @@ from clickmill.sources.tables import load_table
 
 CELL_COLUMNS = ["uid", "item_label", "n"]
 FINISHED_MARK = "_SUCCESS"
+FINISHED_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -75,7 +76,7 @@ class SnapshotStore:
                 rows = cells.select(*CELL_COLUMNS).dropna()
             else:
                 rows = pivot_cells(cells, *CELL_COLUMNS, sorted({*labels, *keep_labels}))
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
+            rows.write.option(FINISHED_MARK_OPTION, "true").parquet(path, mode="overwrite")
 
 
 def newest_versions(snapshots: DataFrame, count: int) -> list[DataFrame]:

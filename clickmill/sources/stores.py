@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from clickmill.functions.text import quoted
 from clickmill.sources.folders import Folder
@@ -55,13 +55,11 @@ def fit_columns(rows: DataFrame, target: StructType) -> DataFrame:
     misfits = [column.name for column in rows.schema if kinds.get(column.name) != _kind(column.dataType)]
     if misfits:
         raise ColumnMismatch(f"the target lacks these columns, or has them with another type: {', '.join(misfits)}")
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(quoted(name) if name in present else f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in kinds.items())
-    )
+    nulls = {name: f"CAST(NULL AS {kinds[name]}) AS {quoted(name)}" for name in kinds.keys() - rows.columns}
+    return rows.selectExpr(*(nulls.get(name, quoted(name)) for name in kinds))
 
 
-def _kind(data_type) -> str:
+def _kind(data_type: DataType) -> str:
     return "string" if isinstance(data_type, StringType) else data_type.simpleString()
 
 

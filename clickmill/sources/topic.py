@@ -94,7 +94,8 @@ class KafkaTopic:
         if self.partitions and start != StartOffsets():
             offsets = {p: start.by_partition.get(p, start.default) or KAFKA_EARLIEST for p in range(self.partitions)}
             seek = json.dumps({self.name: offsets})
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": seek, **self.options}
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": seek}
+        return {**source, **self.options}
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
@@ -151,7 +152,8 @@ class MessageFolder:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Every message, parsed with ``schema``, and the number of its ``batch``."""
-        return spark.read.schema(f"{schema}, batch bigint").json([self.path] if Folder(spark, self.path).exists() else [])
+        paths = [self.path] if Folder(spark, self.path).exists() else []
+        return spark.read.schema(f"{schema}, batch bigint").json(paths)
 
 
 Topic = KafkaTopic | StoredTopic

@@ -16,4 +16,5 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The statement of that name as one self-contained query."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda inner: f"(\n{statement(inner[1])})", _FILES[name].read_text(encoding="utf-8"))
+    text = _FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda inner: f"(\n{statement(inner[1])})", text)

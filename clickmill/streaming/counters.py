@@ -51,8 +51,8 @@ def start_users_items(
 
 def users_items_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The cells of the newest snapshot with the whole topic streamed into them."""
-    exports = Exports(spark, tables, "users_items_stream")
-    replay, snapshots = concurrently(spark, lambda: replay_topic(spark, tables, "users_items_stream"), exports.snapshots)
+    exports = Exports(spark, tables, "users_items")
+    replay, snapshots = concurrently(spark, lambda: replay_topic(spark, tables, "users_items"), exports.snapshots)
     replay.play(start_users_items(spark, replay.topic, snapshots, replay.path("counts"), replay.checkpoint, AT_ONCE))
     return matrix_table(spark, replay.path("counts")).read()
 
@@ -66,7 +66,12 @@ def sales_by_segment(events: DataFrame, clients: Lookup) -> DataFrame:
 
 
 def start_segment_sales(
-    spark: SparkSession, topic: Topic, clients: Store, sink: MessageSink, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    spark: SparkSession,
+    topic: Topic,
+    clients: Store,
+    sink: MessageSink,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Publish each day's sales per gender and age band whenever a purchase changes them."""
     segments = Lookup(banded_clients(clients.read(spark, schemas.CLIENT_PROFILES)))
@@ -120,5 +125,6 @@ def domain_relevance_stream(spark: SparkSession, tables: str) -> DataFrame:
     delivery = F.pmod(F.hash("value"), F.lit(REPLAY_BATCHES))
     exports = Exports(spark, tables, "relevance_stream")
     replay, cohort = concurrently(spark, lambda: Replay(lines, delivery, "relevance_stream", "text"), exports.cohort)
-    replay.play(start_domain_relevance(spark, replay.inbox.path, cohort, replay.path("ranking"), replay.checkpoint, AT_ONCE))
+    ranking = replay.path("ranking")
+    replay.play(start_domain_relevance(spark, replay.inbox.path, cohort, ranking, replay.checkpoint, AT_ONCE))
     return rank_domains(domain_count_table(spark, replay.checkpoint).read())

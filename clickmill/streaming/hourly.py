@@ -9,7 +9,14 @@ from clickmill.functions.measures import user_sketch
 from clickmill.functions.text import slug
 from clickmill.functions.times import utc_day
 from clickmill.jobs.hourly_sales import HOUR_SECONDS, SALES_SCHEMA, hourly_sales, window_totals
-from clickmill.operators.events import ALLOWED_DELAY_MS, POSITION, is_on_time, parse_messages, topic_events, with_event_time
+from clickmill.operators.events import (
+    ALLOWED_DELAY_MS,
+    POSITION,
+    is_on_time,
+    parse_messages,
+    topic_events,
+    with_event_time,
+)
 from clickmill.operators.ranking import latest_per_key
 from clickmill.sources.tables import write_table
 from clickmill.sources.topic import MessageFolder, MessageSink, Topic
@@ -72,7 +79,12 @@ def hourly_sales_revisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def start_closed_hours(
-    spark: SparkSession, topic: Topic, sink: MessageSink, set_aside: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    spark: SparkSession,
+    topic: Topic,
+    sink: MessageSink,
+    set_aside: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
 ) -> list[StreamingQuery]:
     """Publish each hour's sales once, when it is final, and store the messages that weren't on time.
 
@@ -106,7 +118,8 @@ def start_unique_visitors(
 ) -> StreamingQuery:
     """Publish each hour's events with a user and its distinct users, which a fixed-size sketch estimates."""
     hours = with_event_time(topic_events(topic.stream(spark))).groupBy(F.window("time", "1 hour"))
-    counts = hours.agg(F.count("uid").alias("visitors"), F.hll_sketch_estimate(user_sketch("uid")).alias("unique_visitors"))
+    unique = F.hll_sketch_estimate(user_sketch("uid"))
+    counts = hours.agg(F.count("uid").alias("visitors"), unique.alias("unique_visitors"))
     return _publish(counts.select(_window_start("hour_ts"), "visitors", "unique_visitors"), sink, checkpoint, trigger)
 
 
@@ -115,7 +128,8 @@ def hourly_unique_visitors_stream(spark: SparkSession, tables: str) -> DataFrame
     replay = replay_topic(spark, tables, "unique_visitors")
     sink = MessageFolder(replay.path("messages"))
     replay.play(start_unique_visitors(spark, replay.topic, sink, replay.checkpoint, AT_ONCE))
-    return latest_per_key(sink.read(spark, "hour_ts bigint, visitors bigint, unique_visitors bigint"), ["hour_ts"], "batch")
+    published = sink.read(spark, "hour_ts bigint, visitors bigint, unique_visitors bigint")
+    return latest_per_key(published, ["hour_ts"], "batch")
 
 
 def start_trending_categories(
@@ -123,7 +137,7 @@ def start_trending_categories(
 ) -> StreamingQuery:
     """Publish the views and buys per category of every hour that begins on a quarter hour, as they change."""
     events = with_event_time(topic_events(topic.stream(spark)).where(is_view_or_buy() & F.isnotnull("category")))
-    windows = events.withColumn("category", slug("category")).groupBy(F.window("time", "1 hour", "15 minutes"), "category")
+    windows = events.groupBy(F.window("time", "1 hour", "15 minutes"), slug("category").alias("category"))
     counts = windows.agg(F.count_if(is_view()).alias("views"), F.count_if(is_buy()).alias("buys"))
     return _publish(counts.select(_window_start("window_ts"), "category", "views", "buys"), sink, checkpoint, trigger)
 

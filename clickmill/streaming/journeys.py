@@ -1,12 +1,19 @@
 """Streams that follow each user over time: shopping sessions, and the views before a buy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.events import is_buy, is_view, is_view_or_buy, json_message
 from clickmill.functions.times import HOUR_MS
-from clickmill.operators.events import ALLOWED_DELAY_MS, POSITION, is_on_time, timed_events, topic_events, with_event_time
+from clickmill.operators.events import (
+    ALLOWED_DELAY_MS,
+    POSITION,
+    is_on_time,
+    timed_events,
+    topic_events,
+    with_event_time,
+)
 from clickmill.operators.ranking import latest_per_key
 from clickmill.operators.sessions import SESSION_GAP_MS, fold_into_spans, with_session_start
 from clickmill.operators.skew import Lookup, join_lookup
@@ -23,7 +30,8 @@ from clickmill.streaming.runner import DEFAULT_TRIGGER, start_query
 
 def session_table(spark: SparkSession, path: str) -> CountTable:
     """The stored shopping sessions with their numbers of events and purchases."""
-    return CountTable(spark, path, "uid string, start_ms bigint, end_ms bigint", ["events", "purchases"], drop_zeros=True)
+    keys = "uid string, start_ms bigint, end_ms bigint"
+    return CountTable(spark, path, keys, ["events", "purchases"], drop_zeros=True)
 
 
 def session_changes(events: DataFrame, table: CountTable, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -31,14 +39,21 @@ def session_changes(events: DataFrame, table: CountTable, gap_ms: int = SESSION_
 
     Only the batch's users are looked up, and only their sessions that end late enough to be reached.
     """
-    spans = fold_into_spans(timed_events(identified(events)), gap_ms, events=F.count("*"), purchases=F.count_if(is_buy()))
-    fresh = Lookup(spans.drop("interval"), earliest=F.min("first_ms"))
+    counts = {"events": F.count("*"), "purchases": F.count_if(is_buy())}
+    fresh = fold_into_spans(timed_events(identified(events)), gap_ms, **counts).drop("interval")
+    fresh = Lookup(fresh, earliest=F.min("first_ms"))
     recent = table.entries().where(F.col("end_ms") >= F.lit(fresh.figures["earliest"]) - gap_ms)
     stored = table.summed(join_lookup(recent, fresh, "uid", "left_semi"))
-    stored = stored.selectExpr("uid", "start_ms AS first_ms", "end_ms AS last_ms", "events", "purchases", "true AS stored")
-    spans = with_session_start(fresh.rows.selectExpr("*", "false AS stored").unionByName(stored), gap_ms)
-    spans = spans.selectExpr("*", "max(last_ms) OVER (PARTITION BY uid, start_ms) AS end_ms")
-    moved = spans.where("NOT stored OR first_ms != start_ms OR last_ms != end_ms")
+
+    moved = (
+        stored.withColumnsRenamed({"start_ms": "first_ms", "end_ms": "last_ms"})
+        .withColumn("stored", F.lit(True))
+        .unionByName(fresh.rows.withColumn("stored", F.lit(False)))
+        .transform(with_session_start, gap_ms)
+        .withColumn("end_ms", F.max("last_ms").over(Window.partitionBy("uid", "start_ms")))
+        .where("NOT stored OR first_ms != start_ms OR last_ms != end_ms")
+    )
+    # Every span is added to its new session, and a stored one is also taken from its old bounds.
     entries = moved.selectExpr("*", "explode(IF(stored, array(1, -1), array(1))) AS sign").selectExpr(
         "uid",
         "IF(sign > 0, start_ms, first_ms) AS start_ms",
@@ -90,11 +105,15 @@ def start_view_to_buy(
     together with the events that the batch before left open, and passes on only what can still match.
     """
 
+    def left_open_by(batch_id: int) -> str:
+        # Two folders take turns, so a repeated batch still finds what the one before it left.
+        return f"{checkpoint}/open/{batch_id % 2}"
+
     def match(batch: DataFrame, batch_id: int) -> None:
         events = with_event_time(topic_events(batch).where(is_view_or_buy())).where(is_on_time())
         events = events.select(*POSITION, "event_type", "uid", "item_id", "ms", "appended_at").dropna()
         if batch_id:
-            events = events.unionByName(spark.read.schema(events.schema).parquet(f"{checkpoint}/open/{(batch_id - 1) % 2}"))
+            events = events.unionByName(spark.read.schema(events.schema).parquet(left_open_by(batch_id - 1)))
         events, figures = materialize_with(events, now=F.unix_millis(F.max("appended_at")))
         # No event to come lies before the horizon, so older buys are final and views a span older are of no use.
         horizon = F.lit(figures["now"]) - ALLOWED_DELAY_MS
@@ -102,8 +121,7 @@ def start_view_to_buy(
         concurrently(
             spark,
             lambda: sink.publish(match_views(events, span_ms).select(json_message()), batch_id),
-            # Two folders take turns, so a repeated batch still finds what the one before it left.
-            lambda: write_table(still_open, f"{checkpoint}/open/{batch_id % 2}"),
+            lambda: write_table(still_open, left_open_by(batch_id)),
         )
 
     return start_query(topic.stream(spark), match, checkpoint, trigger, mode="append")

@@ -15,7 +15,9 @@ AVAILABLE_NOW = "available-now"
 STATE_BY_TIME = {"spark.sql.shuffle.partitions": "2"}
 # State keyed by user or event outgrows the heap.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -24,7 +24,8 @@ from clickmill.streaming.runner import DEFAULT_TRIGGER, STATE_ON_DISK, start_que
 
 
 def _category_signals(events: DataFrame) -> DataFrame:
-    return identified(events).where(is_view_or_buy()).select("uid", slug("category").alias("signal"), F.lit(1).alias("n"))
+    counted = identified(events).where(is_view_or_buy())
+    return counted.select("uid", slug("category").alias("signal"), F.lit(1).alias("n"))
 
 
 def train_on_shop_events(events: DataFrame, clients: DataFrame) -> UserClassifier:
@@ -57,7 +58,9 @@ def gender_scoring_stream(spark: SparkSession, tables: str) -> DataFrame:
     archived, clients = load_table(spark, tables, "event_archive"), load_table(spark, tables, "client_profiles")
     model = work_folder(spark, "shop_gender_model")
     replay, _ = concurrently(
-        spark, lambda: replay_topic(spark, tables, "gender_scoring"), lambda: train_on_shop_events(archived, clients).save(model)
+        spark,
+        lambda: replay_topic(spark, tables, "gender_scoring"),
+        lambda: train_on_shop_events(archived, clients).save(model),
     )
     sink = MessageFolder(replay.path("predictions"))
     replay.play(start_gender_scoring(spark, replay.topic, model, sink, replay.checkpoint, AT_ONCE))

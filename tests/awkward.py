@@ -13,9 +13,15 @@ from tests.support import EPOCH, ms
 START = ms("2024-03-04T00:00")
 USERS = [f"user-{number:x}" for number in range(16)] + ["USER-1", " user-2", "üser-3"]
 SITES = [f"site{number}.test" for number in range(12)]
+LISTED_SITES = [*SITES[:9], None, " WWW.Site10.test"]
 CATEGORIES = ["Garden-tools", "garden tools", "Cables 3.0", "САМОВАРЫ", "a`b", "unknown", "", None]
 ITEMS = ["A-1", "a 1", "B.2", "Décor-3", "it's`x", "view_buy", None]
 TYPES = ["view"] * 5 + ["buy"] * 3 + ["cart", "BUY", " view", None]
+PRICES = [None, 0, -5, 10, 10, 99, 2_000_000_000]
+AGES = [None, -1, 17, 18, 24, 25, 54, 55]
+GENDERS = ["F", "M"] * 3 + ["f", "", None]
+FILMS = ["98", " 98 ", "098", "7"]
+COHORT_LISTS = [("a.json", USERS[:6]), ("a.json", [None, USERS[4], "stranger"]), ("b.json", None), ("b.json", [])]
 ODD_URLS = [
     None,
     "-",
@@ -58,15 +64,18 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return pick([f"http://{site}", f"https://www.{site}/a?b=1", f"https%3A%2F%2F{site}%2Fa", pick(ODD_URLS)])
 
     def as_text(number):
-        return pick([None, "n/a", f"{number}.75", f"{number},5"]) if number is None or draw.random() < 0.1 else str(number)
+        if number is None or draw.random() < 0.1:
+            return pick([None, "n/a", f"{number}.75", f"{number},5"])
+        return str(number)
 
     def event(moment):
-        return pick(TYPES), pick(CATEGORIES), pick(ITEMS), pick([None, 0, -5, 10, 10, 99, 2_000_000_000]), moment, user()
+        return pick(TYPES), pick(CATEGORIES), pick(ITEMS), pick(PRICES), moment, user()
 
     def archived():
         kind, category, item, price, moment, uid = event(any_time())
         day = (EPOCH + timedelta(milliseconds=moment or 0)).strftime("%Y%m%d")
-        return kind or "view", category, item, as_text(price), as_text(moment), uid, pick([day] * 8 + [None, "20240231"])
+        fields = kind or "view", category, item, as_text(price), as_text(moment), uid
+        return *fields, pick([day] * 8 + [None, "20240231"])
 
     def value(appended):
         delay = pick([0, 0, 1, -1, HOUR_MS, HOUR_MS + 1, 2 * HOUR_MS, 2 * HOUR_MS + 1, DAY_MS, appended + 1])
@@ -85,16 +94,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     values = [pick(BROKEN_MESSAGES) if draw.random() < 0.08 else value(moment) for moment in appended]
     values = [pick(values[: at + 1]) if draw.random() < 0.1 else sent for at, sent in enumerate(values)]
     labels = ["view_a_1", "buy_a_1", "view_b.2", "view_B.2", "buy_décor_3", "view_retired", "cart_a_1"]
-    ratings = [f"{draw.randrange(6)}\t{pick(['98', ' 98 ', '098', '7'])}\t{draw.randrange(7)}\t{at}" for at in range(120)]
+    ratings = [f"{draw.randrange(6)}\t{pick(FILMS)}\t{draw.randrange(7)}\t{at}" for at in range(120)]
     return {
         "visit_log": with_copies([(user(), as_text(any_time()), url()) for _ in range(600)])
         + [(None, None, None)]
         + [(USERS[5], str(START + step // 2 * 6000), url()) for step in range(30)],
         "weblogs": with_copies([(user(), pick([None] + [history()] * 9)) for _ in range(90)]),
-        "cohort_lists": [("a.json", USERS[:6]), ("a.json", [None, USERS[4], "stranger"]), ("b.json", None), ("b.json", [])],
-        "client_profiles": [(uid, pick([None, -1, 17, 18, 24, 25, 54, 55]), pick(["F", "M"] * 3 + ["f", "", None])) for uid in USERS[2:]]
-        + [("idle", 40, "F")],
-        "domain_cats": with_copies([(pick([*SITES[:9], None, " WWW.Site10.test"]), pick(CATEGORIES)) for _ in range(16)]),
+        "cohort_lists": COHORT_LISTS,
+        "client_profiles": [(uid, pick(AGES), pick(GENDERS)) for uid in USERS[2:]] + [("idle", 40, "F")],
+        "domain_cats": with_copies([(pick(LISTED_SITES), pick(CATEGORIES)) for _ in range(16)]),
         "shop_visits": [
             (doc_id, category, kind, *rest)
             for doc_id, (kind, category, *rest) in enumerate(with_copies([event(any_time()) for _ in range(400)]))

@@ -37,8 +37,9 @@ def test_store_settings_take_secrets_from_the_environment(tmp_path, monkeypatch)
 
 def test_jobs_chain_through_their_folders(spark, tmp_path, topic, capsys):
     topic.send(*(message(offset, event_type="buy", uid="u", item_id="x", timestamp=0) for offset in range(3)))
-    cli.main(["archive", "--topic", topic.path, "--archive", f"{tmp_path}/archive", "--offset", "1"], spark)
-    cli.main(["users-items", "--archive", f"{tmp_path}/archive", "--output", f"{tmp_path}/matrix", "--no-update"], spark)
+    archive = str(tmp_path / "archive")
+    cli.main(["archive", "--topic", topic.path, "--archive", archive, "--offset", "1"], spark)
+    cli.main(["users-items", "--archive", archive, "--output", f"{tmp_path}/matrix", "--no-update"], spark)
     assert capsys.readouterr().out.splitlines() == ['{"messages_read": 2}', '"19700101"']
     assert rows_of(spark.read.parquet(f"{tmp_path}/matrix/19700101")) == [("u", 2)]
 

@@ -91,6 +91,6 @@ def test_frequent_urls(spark, tables):
 
 
 def test_frequent_urls_among_far_more_than_the_sketch_holds(spark):
-    url = "CASE WHEN id % 1000 = 0 THEN 'even' WHEN id < 1002 THEN 'burst' WHEN id % 2500 = 1 THEN 'rare' ELSE string(id) END"
+    url = "IF(id % 1000 = 0, 'even', IF(id < 1002, 'burst', IF(id % 2500 = 1, 'rare', string(id))))"
     result = frequent_urls(spark.range(0, 1_000_000, 1, 5).selectExpr(f"{url} AS url"))
     assert_frequent(rows_of(result), {"even": 1000, "burst": 1000, "rare": 399}, 1_000_000)

@@ -103,7 +103,8 @@ def test_calendar_fields_are_utc(spark):
 
 
 def test_absurd_times_give_null_instead_of_failing(spark):
-    check(spark, dict.fromkeys([2**63 - 1, -(2**63)], (None, None)), "bigint", times.utc_day("x"), times.event_time("x"))
+    cases = dict.fromkeys([2**63 - 1, -(2**63)], (None, None))
+    check(spark, cases, "bigint", times.utc_day("x"), times.event_time("x"))
 
 
 def test_age_bands(spark):

@@ -62,7 +62,8 @@ def test_cohort_affinity_spread(spark, awkward):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, either_route):
     chain = list(range(300))
     random.Random(6).shuffle(chain)
-    edges = [*zip(chain, chain[1:], strict=False), *((1000, 1001 + n) for n in range(20)), (2000, 2000), (-1, -2), (-2, -1)]
+    star = [(1000, 1001 + n) for n in range(20)]
+    edges = [*zip(chain, chain[1:], strict=False), *star, (2000, 2000), (-1, -2), (-2, -1)]
     groups = defaultdict(list)
     for node, component in rows_of(connected_components(frame(spark, edges, "a int, b int"))):
         groups[component].append(node)

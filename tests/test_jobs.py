@@ -127,7 +127,8 @@ def test_upsert_applies_each_message_once(spark, clients, shop_visits, topic, ou
     assert [run_shop_counts_upsert(spark, clients, topic, out()) for _ in range(2)] == [{"0": 9}] * 2
     topic.send(message(1, partition=3, uid="u2", category="Yarn"))
     assert run_shop_counts_upsert(spark, clients, topic, out()) == {"0": 9, "3": 2}
-    assert rows_of(shop_count_table(spark, out()).read()) == [("u1", "shop_mobile_phones", 3, 1), ("u2", "shop_yarn", 1, 1)]
+    expected = [("u1", "shop_mobile_phones", 3, 1), ("u2", "shop_yarn", 1, 1)]
+    assert rows_of(shop_count_table(spark, out()).read()) == expected
 
 
 def test_backfill_leaves_null_fields_out(spark, out):

@@ -62,8 +62,8 @@ def test_age_band_model(spark, data):
     assert [row[:1] for row in rows] == data.sql(BROWSERS)
     assert all(band in audiences.BANDS and 0.2 <= confidence <= 1 for *_, band, confidence in rows)
     if data.learnable:
-        adults = f"SELECT uid, age_cat FROM ({statement('banded_clients')}) JOIN client_profiles USING (uid) WHERE age >= 18"
-        bands = dict(data.sql(adults))
+        adults = "SELECT uid FROM client_profiles WHERE age >= 18"
+        bands = dict(data.sql(f"SELECT uid, age_cat FROM ({statement('banded_clients')}) WHERE uid IN ({adults})"))
         tested = [(bands[uid], band) for uid, held_out, band, _ in rows if held_out and uid in bands]
         best_guess = max(Counter(true for true, _ in tested).values())
         assert sum(true == band for true, band in tested) - best_guess >= 0.15 * len(tested)
@@ -87,7 +87,8 @@ def test_gender_scoring_stream(spark, data):
         male = dict(data.sql("SELECT uid, gender = 'M' FROM client_profiles WHERE gender IN ('F', 'M')"))
         assert area_under_roc((p, male[uid]) for uid, held_out, _, p in rows if held_out and uid in male) >= 0.78
     else:
-        archived, clients, topic = (load_table(spark, data.tables, name) for name in ("event_archive", "client_profiles", "shop_topic"))
+        names = ("event_archive", "client_profiles", "shop_topic")
+        archived, clients, topic = (load_table(spark, data.tables, name) for name in names)
         at_once = scoring.running_predictions(topic_events(topic), scoring.train_on_shop_events(archived, clients))
         assert [p for *_, p in rows] == pytest.approx([p for *_, p in rows_of(at_once)], abs=1e-5)
 
@@ -130,14 +131,15 @@ def test_the_last_week_does_not_reach_the_propensity_model(spark, awkward, tmp_p
     events = load_table(spark, awkward, "shop_visits").dropna(subset=["uid"])
     late = F.col("timestamp") >= events.agg(F.max("timestamp")).first()[0] - WEEK_MS
     altered = events.withColumn("event_type", F.when(late, "view").otherwise(F.col("event_type")))
-    first, second = ([p for *_, p in rows_of(propensity.predict_purchases(rows, str(tmp_path)))] for rows in (events, altered))
-    assert first == pytest.approx(second, abs=1e-5)
+    first, second = (rows_of(propensity.predict_purchases(rows, str(tmp_path))) for rows in (events, altered))
+    assert [p for *_, p in first] == pytest.approx([p for *_, p in second], abs=1e-5)
 
 
 def test_item_recommendations(spark, data):
     seen, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for uid, item, early in data.sql(f"""
-        SELECT uid, translate(lower(item_id), ' -', '__'), timestamp < max(timestamp) OVER () - {WEEK_MS} FROM shop_visits
+        SELECT uid, translate(lower(item_id), ' -', '__'), timestamp < max(timestamp) OVER () - {WEEK_MS}
+        FROM shop_visits
         WHERE event_type IN ('view', 'buy') AND uid IS NOT NULL AND item_id IS NOT NULL AND timestamp IS NOT NULL"""):
         (seen if early else later)[uid].add(item)
     for uid, place, item in rows_of(recommendations.item_recommendations(spark, data.tables)):
@@ -157,7 +159,8 @@ def test_item_recommendations(spark, data):
 
 def test_film_rating_model(spark, data):
     rows = rows_of(film_ratings.film_rating_model(spark, data.tables))
-    valid = f"(SELECT *, right(time, 1) IN ('0', '1') AS held_out FROM ({statement('checked_rating_lines')}) WHERE rating > 0)"
+    lines = statement("checked_rating_lines")
+    valid = f"(SELECT *, right(time, 1) IN ('0', '1') AS held_out FROM ({lines}) WHERE rating > 0)"
     expected = data.sql(f"SELECT user_id, film, avg(rating) FROM {valid} WHERE held_out GROUP BY ALL")
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(1 <= predicted <= 5 for *_, predicted in rows)
@@ -170,7 +173,7 @@ def test_film_rating_model(spark, data):
 def test_a_sharded_rating_model_learns_tastes_and_survives_saving(spark, tmp_path):
     ratings = [(f"u{user}", f"f{film}", 5.0 if (user + film) % 2 else 1.0) for user in range(40) for film in range(6)]
     taught = frame(spark, ratings[2:], "user_id string, film string, rating double")
-    film_ratings.RatingModel.fit(taught, raters_per_shard=15).save(spark, str(tmp_path))
+    film_ratings.RatingModel.fit(taught, raters_per_shard=15).save(str(tmp_path))
     model = film_ratings.RatingModel.load(spark, str(tmp_path))
     pairs = frame(spark, [("new", "new"), ("u0", "f0"), ("u0", "f1")], "user_id string, film string")
     assert model.films.count() == 18

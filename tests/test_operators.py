@@ -75,7 +75,8 @@ def test_look_back(spark, either_route, span):
     for key, at, number in probes:
         found = [(t, tag) for k, t, tag in events if k == key and t <= at and (span is None or at - t <= span)]
         expected.append((key, at, number, len(found), max(found, default=None)))
-    probes, events = frame(spark, probes, "key int, ms bigint, id int"), frame(spark, events, "key int, ms bigint, tag int")
+    probes = frame(spark, probes, "key int, ms bigint, id int")
+    events = frame(spark, events, "key int, ms bigint, tag int")
     assert rows_of(look_back(probes, events, ["key"], span)) == in_order(expected)
 
 

@@ -23,7 +23,8 @@ def test_visit_log_fields_come_through_untouched(spark, tmp_path):
 
 def test_rating_lines_name_their_file(spark, tmp_path):
     (tmp_path / "day 1+é.tsv").write_text("1\t98\t5\t0\n\n")
-    assert rows_of(files.read_rating_lines(spark, str(tmp_path))) == [("day 1+é.tsv", ""), ("day 1+é.tsv", "1\t98\t5\t0")]
+    expected = [("day 1+é.tsv", ""), ("day 1+é.tsv", "1\t98\t5\t0")]
+    assert rows_of(files.read_rating_lines(spark, str(tmp_path))) == expected
 
 
 def test_cohort_may_be_listed_under_another_field(spark, tmp_path):
@@ -55,7 +56,8 @@ def test_kafka_is_given_an_offset_for_every_partition():
     assert seek("earliest", 2) == seek(17, None) == "earliest"
     assert json.loads(seek(17, 2)) == {"shop": {"0": 17, "1": 17}}
     assert json.loads(seek({1: 17}, 2)) == {"shop": {"0": -2, "1": 17}}
-    assert KafkaTopic("broker.test:9092", "out").write_options() == {"kafka.bootstrap.servers": "broker.test:9092", "topic": "out"}
+    sink = KafkaTopic("broker.test:9092", "out")
+    assert sink.write_options() == {"kafka.bootstrap.servers": "broker.test:9092", "topic": "out"}
 
 
 def test_kafka_records_take_the_topic_schema(spark):
@@ -67,7 +69,8 @@ def test_kafka_records_take_the_topic_schema(spark):
 
 def test_store_options():
     # The hosts and the password are made up for the test.
-    database = stores.store_from_settings({"kind": "jdbc", "url": "jdbc:postgresql://db.test/x", "table": "t", "password": "hush"})
+    settings = {"kind": "jdbc", "url": "jdbc:postgresql://db.test/x", "table": "t", "password": "hush"}
+    database = stores.store_from_settings(settings)
     assert (database.format, database.options["dbtable"], database.options["password"]) == ("jdbc", "t", "hush")
     assert "hush" not in repr(database)
     assert stores.cassandra("shop", "clients", "cassandra.test").options == {
@@ -89,7 +92,8 @@ def test_store_options():
 
 def test_a_connectors_columns_are_picked_by_name_and_cast(spark):
     session = MagicMock()
-    session.read.format().options().load.return_value = frame(spark, [("x", 30, "a")], "extra string, age bigint, uid string")
+    stored = frame(spark, [("x", 30, "a")], "extra string, age bigint, uid string")
+    session.read.format().options().load.return_value = stored
     clients = stores.cassandra("shop", "clients", "cassandra.test").read(session, "uid string, age int")
     assert (clients.dtypes, rows_of(clients)) == ([("uid", "string"), ("age", "int")], [("a", 30)])
 
@@ -120,14 +124,16 @@ def test_count_table_applies_each_version_once_and_compacts(spark, tmp_path):
     for version in (0, 1, 1, 2, 3, 3):
         table.merge(version, frame(spark, [(None, 1), (f"k{version}", 5)], schema), note={"at": version})
     assert rows_of(table.read()) == [(None, 4), ("k0", 5), ("k1", 5), ("k2", 5), ("k3", 5)]
-    assert rows_of(table.rows_for(frame(spark, [(None,), ("k1",), ("absent",)], "key string"))) == [(None, 4), ("k1", 5)]
+    keys = frame(spark, [(None,), ("k1",), ("absent",)], "key string")
+    assert rows_of(table.rows_for(keys)) == [(None, 4), ("k1", 5)]
     assert (table.version, table.note, len(table.superseded())) == (3, {"at": 3}, 2)
     with pytest.raises(ValueError, match="checkpoint"):
         table.merge(0, frame(spark, [("from a new checkpoint", 1)], schema))
 
 
 def test_count_table_is_unchanged_by_a_merge_that_stops(spark, tmp_path, monkeypatch):
-    table, changes = CountTable(spark, str(tmp_path), "key string", ["n"]), frame(spark, [("a", 1)], "key string, n bigint")
+    table = CountTable(spark, str(tmp_path), "key string", ["n"])
+    changes = frame(spark, [("a", 1)], "key string, n bigint")
     table.merge(0, changes)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Journal, "record", MagicMock(side_effect=OSError))

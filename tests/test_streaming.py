@@ -112,7 +112,8 @@ def test_a_repeated_batch_is_counted_once(spark, tmp_path, run, topic):
         run(counters.start_users_items, topic, store.root.path, table)
     run.forget_last_batch()
     run(counters.start_users_items, topic, store.root.path, table)
-    assert rows_of(counters.matrix_table(spark, table).read()) == [("u", "buy_x", 1), ("u", "view_x", 6), ("v", "buy_y", 1)]
+    expected = [("u", "buy_x", 1), ("u", "view_x", 6), ("v", "buy_y", 1)]
+    assert rows_of(counters.matrix_table(spark, table).read()) == expected
 
 
 def test_only_changed_segments_are_published(tmp_path, run, topic):

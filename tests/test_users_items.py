@@ -37,7 +37,8 @@ def stored(store, version):
 
 def test_matrix_is_wide_and_named_for_the_last_counted_date(store, events):
     views = [("u1", "view", "A-1", "20200101"), ("u1", "view", "A-1", None), ("u1", "view", "a 1", "20200102")]
-    assert add_snapshot(events(*views, ("u2", "buy", "B", "20200101"), (None, "view", "C", "20200109")), store) == "20200102"
+    others = [("u2", "buy", "B", "20200101"), (None, "view", "C", "20200109")]
+    assert add_snapshot(events(*views, *others), store) == "20200102"
     assert stored(store, "20200102") == (["uid", "buy_b", "view_a_1"], [("u1", 0, 3), ("u2", 1, 0)])
 
 
@@ -78,8 +79,8 @@ def test_weeks_run_from_monday_across_the_new_year():
 
 def test_catching_up_redoes_only_the_week_that_did_not_finish(spark, tmp_path, store, events):
     archive = str(tmp_path / "archive")
-    days = ["20240304", "20240310", "20240312", "20240231", None]
-    EventArchive(spark, archive).replace(events(*(("u1", "view", "a", day) for day in days), (None, "buy", "a", "20240320")))
+    views = [("u1", "view", "a", day) for day in ("20240304", "20240310", "20240312", "20240231", None)]
+    EventArchive(spark, archive).replace(events(*views, (None, "buy", "a", "20240320")))
     assert run_users_items_catch_up(spark, archive, store.root.path) == ["20240310", "20240312"]
     (tmp_path / "matrix" / "20240312" / "_SUCCESS").unlink()
     assert run_users_items_catch_up(spark, archive, store.root.path) == ["20240312"]
@@ -112,7 +113,10 @@ def test_feature_table_and_vectors_for_a_new_log(spark, tmp_path, store, shoppin
     run_user_features(spark, weblogs, store.path(add_snapshot(shopping, store)), output, width=4)
     columns = ["uid", "buy_b", "`view_a.1`", "item_events", "domain_features", "web_day_wed", "web_hour_9"]
     features = spark.read.parquet(output).select(*columns, "web_fraction_work_hours", "web_fraction_evening_hours")
-    assert rows_of(features) == [("u1", 0, 1, 1, [1, 2, 0, 0], 4, 1, 0.5, 0.25), ("u2", 1, 0, 1, [0] * 4, 0, 0, 0.0, 0.0)]
+    assert rows_of(features) == [
+        ("u1", 0, 1, 1, [1, 2, 0, 0], 4, 1, 0.5, 0.25),
+        ("u2", 1, 0, 1, [0, 0, 0, 0], 0, 0, 0.0, 0.0),
+    ]
 
     (tmp_path / "log.tsv").write_text("new\t\thttp://B.com\nnew\t1\thttp://c.com\n")
     vectors = str(tmp_path / "vectors")
@@ -134,7 +138,7 @@ def test_a_matrix_too_wide_for_columns_loses_nothing(spark, tmp_path, store, eve
 def test_the_whole_chain_can_be_rerun(spark, tmp_path, store, shopping, weblogs, topic):
     add_snapshot(shopping, store)
     topic.send(message(1, event_type="buy", item_id="B", uid="u2", timestamp=ms("2020-01-05T12:00")))
-    output = str(tmp_path / "features")
+    archive, output = str(tmp_path / "archive"), str(tmp_path / "features")
     for _ in range(2):
-        assert run_topic_to_features(spark, topic, str(tmp_path / "archive"), store.root.path, weblogs, output) == "20200105"
+        assert run_topic_to_features(spark, topic, archive, store.root.path, weblogs, output) == "20200105"
         assert rows_of(spark.read.parquet(output).select("uid", "buy_b")) == [("u1", 0), ("u2", 2)]
