@@ -94,6 +94,9 @@ COMMANDS: dict[str, Callable] = {
     "browsing-before-buys": funnel.browsing_before_buys,
     "buyer-scores": customers.score_buyers,
     "retention": customers.retention_by_week,
+    "source-coverage": customers.source_coverage,
+    "daily-visitor-summaries": customers.daily_visitor_summaries,
+    "weekly-visitors": customers.weekly_visitors,
     "sessions": traffic.sessions_of,
     "robots": traffic.fast_visitors,
     "daily-series": traffic.daily_series,
@@ -161,6 +164,7 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ratings": lambda spark, path: ratings.valid_ratings(files.read_rating_lines(spark, path)),
     "messages": lambda spark, address: PARSERS["topic"](address).read(spark),
     "archived": lambda spark, root: EventArchive(spark, root).read(),
+    "summaries": lambda spark, path: spark.read.parquet(path, recursiveFileLookup=True),
     "clients": _store_reader(schemas.CLIENT_PROFILES),
     "domain_cats": _store_reader(schemas.DOMAIN_CATS),
     **dict.fromkeys(["shop_visits", "indexed"], _store_reader(schemas.SHOP_VISITS)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.measures import total
 from clickmill.operators.events import item_events
-from clickmill.plans.scratch import materialize, materialize_with
+from clickmill.plans.scratch import materialize_with
 from clickmill.plans.shaping import concurrently
 from clickmill.sources import schemas
 from clickmill.sources.archive import EventArchive
@@ -36,16 +36,15 @@ def add_snapshot(
     version of the same date is never the previous one, which makes a rerun harmless. With
     ``earlier_only``, neither is a later one.
     """
-    counted, figures = materialize_with(item_events(events).select("uid", "item_label", "date"), last=F.max("date"))
-    version = figures["last"]
+    # One pass gives the cells and, in rows of their own, the dates.
+    groups = item_events(events).groupingSets([["uid", "item_label"], ["date"]], "uid", "item_label", "date")
+    counts, figures = materialize_with(groups.agg(F.count("*").alias("n")), last_date=F.max("date"))
+    version = figures["last_date"]
     if version is None:
         log.info("no dated events, so no snapshot")
         return None
-    cells, labels = counted.selectExpr("uid", "item_label", "1L AS n"), []
-    if update and (previous := store.previous(version, earlier_only)):
-        snapshot = store.read(previous)
-        cells, labels = cells.unionByName(snapshot.cells(keep_users=True)), snapshot.labels
-    store.write(version, materialize(cells.groupBy("uid", "item_label").agg(F.sum("n").alias("n"))), labels)
+    previous = store.previous(version, earlier_only) if update else None
+    store.write(version, counts.where("uid IS NOT NULL").drop("date"), store.read(previous) if previous else None)
     log.info("saved snapshot %s", version)
     return version
 

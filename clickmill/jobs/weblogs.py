@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import HOUR_MS, daypart, time_bucket, utc_day, utc_hour, weekday_name
+from clickmill.functions.times import daypart, utc_day, utc_hour, weekday_name
 from clickmill.functions.urls import host_domain
+from clickmill.operators.ranking import with_position
 from clickmill.operators.skew import HeavyKeys
 from clickmill.operators.visits import flatten_visits, timed_visits
 from clickmill.plans.scratch import materialize, work_folder
@@ -47,15 +48,19 @@ def distinct_visits(weblogs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def nest_visits(visits: DataFrame, per_record: int = VISITS_PER_RECORD) -> DataFrame:
-    """Histories in the weblogs schema, by time and then URL, with at most ``per_record`` visits in a record.
-
-    A heavy user's records also end with each hour, so that many tasks share that user's visits.
-    """
-    period = F.when(HeavyKeys(visits, "uid").matches, time_bucket("ms", HOUR_MS)).otherwise(0)
-    order = Window.partitionBy("uid", "period").orderBy("ms", "url")
-    numbered = visits.withColumn("period", period).withColumn("record", F.ceil(F.row_number().over(order) / per_record))
-    history = F.sort_array(F.collect_list(F.struct(F.col("ms").alias("timestamp"), "url")))
-    return numbered.groupBy("uid", "period", "record").agg(history.alias("visits")).select("uid", "visits")
+    """Distinct visits as histories in the weblogs schema, by time and then URL, at most ``per_record`` in a record."""
+
+    def records(numbered: DataFrame) -> DataFrame:
+        history = F.sort_array(F.collect_list(F.struct(F.col("ms").alias("timestamp"), "url")))
+        by_record = numbered.groupBy("uid", F.expr(f"position div {per_record}"))
+        return by_record.agg(history.alias("visits")).select("uid", "visits")
+
+    heavy = HeavyKeys(visits, "uid")
+    ordinary, crowded = heavy.split(visits)
+    position = F.row_number().over(Window.partitionBy("uid").orderBy("ms", "url")) - 1
+    nested = records(ordinary.withColumn("position", position))
+    # A heavy user's visits are numbered by a sort that many tasks share.
+    return nested.unionByName(records(with_position(crowded.orderBy("uid", "ms", "url")))) if heavy.found else nested
 
 
 def merge_into_histories(weblogs: DataFrame, log: DataFrame, output: str) -> DataFrame:

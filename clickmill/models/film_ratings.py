@@ -52,8 +52,8 @@ class RatingModel:
         personal = _with_shard(join_lookup(centred, films, "film"))
         personal = personal.selectExpr("user_id", "film", "shard", "rest - film_bias AS rest")
 
-        users, _ = with_position(personal.groupBy("user_id").agg(bias.alias("user_bias")))
-        shards, _ = with_position(films.rows.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"))
+        users = with_position(personal.groupBy("user_id").agg(bias.alias("user_bias")))
+        shards = with_position(films.rows.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"))
         users, shards = users.withColumnRenamed("position", "user"), shards.withColumnRenamed("position", "item")
         numbered = join_lookup(join_lookup(personal, users, "user_id"), shards, ["film", "shard"])
         residuals = numbered.selectExpr("user", "item", "rest - user_bias AS rating")

@@ -30,7 +30,7 @@ def item_neighbours(seen: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
 
 def popular_offers(seen: DataFrame, places: int) -> DataFrame:
     """For each user the items with most users, enough that ``places`` of them are new; scores fall from -1."""
-    charts, _ = with_position(seen.groupBy("item").count().orderBy(F.desc("count"), "item"))
+    charts = with_position(seen.groupBy("item").count().orderBy(F.desc("count"), "item"))
     depths = seen.groupBy("uid").count().selectExpr("uid", f"explode(sequence(0L, count + {places - 1})) AS position")
     return join_lookup(depths, charts.drop("count"), "position").selectExpr("uid", "item", "-1 - position AS score")
 

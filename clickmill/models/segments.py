@@ -26,7 +26,7 @@ def segment_users(weblogs: DataFrame, domain_cats: DataFrame, output: str, segme
     ``<output>/segments`` gets each segment's number of users and its mean share of every category.
     """
     names = domain_categories(domain_cats).select("category").distinct()
-    categories = Lookup(with_position(names.orderBy("category"))[0])
+    categories = Lookup(with_position(names.orderBy("category")))
     users, figures = materialize_with(_category_shares(weblogs, domain_cats, categories), count=F.count("*"))
     if not figures["count"]:
         return empty_table(weblogs.sparkSession, "uid string, visits bigint, segment int, distance double")

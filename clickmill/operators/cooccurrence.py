@@ -17,6 +17,7 @@ from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.plans.scratch import materialize
 
 TILE_WIDTH = 2048
+NARROWEST_TILE = 16
 
 
 def shared_users(members: DataFrame, others: DataFrame | None = None, tile_width: int = TILE_WIDTH) -> DataFrame:
@@ -52,8 +53,13 @@ def _audiences(members: DataFrame) -> Lookup:
 
 
 def _tiled_columns(audiences: Lookup, tile_width: int) -> Lookup:
-    """Give each name a ``tile``, by hash so that each gets about ``tile_width``, and a ``position`` in it."""
-    tiles = max(math.ceil(audiences.count / tile_width), 1)
+    """Give each name a ``tile`` by hash, and a ``position`` in it.
+
+    Up to ``tile_width`` names share one tile. The more there are beyond that, the sparser the matrix
+    is and the narrower the tiles get, since a stripe takes room for its zeros too.
+    """
+    names = max(audiences.count, 1)
+    tiles = math.ceil(min((names / tile_width) ** 2, names / NARROWEST_TILE))
     columns = audiences.rows.selectExpr(
         "name AS other_name", "users AS other_users", f"pmod(hash(name), {tiles}) AS tile"
     )

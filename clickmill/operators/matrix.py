@@ -27,11 +27,12 @@ WIDE_TABLE_SETTINGS = {
 }
 
 
-def column_labels(cells: DataFrame, label: str) -> list[str] | None:
-    """The sorted labels that occur, or None if they are more than Spark allows a pivot to have."""
+def column_labels(cells: DataFrame, label: str, also: Sequence[str] = ()) -> list[str] | None:
+    """The labels that occur and ``also`` those, sorted; None if they are more than Spark allows a pivot to have."""
     widest = int(cells.sparkSession.conf.get(WIDTH_SETTING))
-    labels = cells.select(label).dropna().distinct().orderBy(label).limit(widest + 1).collect()
-    return [row[0] for row in labels] if len(labels) <= widest else None
+    found = cells.select(label).dropna().distinct().orderBy(label).limit(widest + 1).collect()
+    labels = sorted({*(row[0] for row in found), *also})
+    return labels if len(labels) <= widest else None
 
 
 def _label_array(labels: Sequence[str]) -> Column:

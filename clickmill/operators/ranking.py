@@ -28,14 +28,14 @@ def numbered_top(rows: DataFrame, score: str, name: str, k: int) -> DataFrame:
     )
 
 
-def with_position(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Any number of rows with a ``position`` from 0, in their order if they are sorted, and their count."""
+def with_position(rows: DataFrame) -> DataFrame:
+    """Any number of rows with a ``position`` from 0, in their order if they are sorted."""
     stored = materialize(rows.withColumn("position", F.monotonically_increasing_id()))
     # The generated id is the partition's number followed by 33 bits that count its rows.
     partition, within = F.shiftright("position", 33).cast("int"), F.col("position") % (1 << 33)
     sizes = dict(stored.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
-    return stored.withColumn("position", F.get(json_literal(starts, "array<bigint>"), partition) + within), starts[-1]
+    return stored.withColumn("position", F.get(json_literal(starts, "array<bigint>"), partition) + within)
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], score: str, name: str, k: int) -> DataFrame:

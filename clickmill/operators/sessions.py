@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.times import MINUTE_MS, time_bucket
 from clickmill.operators.skew import HeavyKeys, join_lookup
-from clickmill.operators.timeline import with_time_slices
+from clickmill.operators.timeline import with_row_slices
 from clickmill.plans.scratch import materialize
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -60,7 +60,7 @@ def _summarise(spans: DataFrame) -> DataFrame:
 def site_moves(visits: DataFrame, heavy: HeavyKeys, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One row (``uid``, ``from_domain``, ``to_domain``) for each change of site within a session."""
     order = Window.partitionBy("uid", "slice").orderBy("ms", "domain")
-    steps = with_time_slices(visits, heavy, gap_ms).withColumns(
+    steps = with_row_slices(visits, heavy, "ms", "domain").withColumns(
         {"from_domain": F.lag("domain").over(order), "from_ms": F.lag("ms").over(order)}
     )
     moves = steps.where(f"NOT is_context AND from_domain != domain AND ms - from_ms <= {gap_ms}")

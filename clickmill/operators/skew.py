@@ -28,12 +28,12 @@ class HeavyKeys:
     def __init__(self, rows: DataFrame, *keys: str):
         self.rows = rows
         self.keys = keys
+        self.threshold = int(rows.sparkSession.conf.get(HEAVY_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
     @cached_property
     def _hashes(self) -> list[int]:
-        heavy_rows = int(self.rows.sparkSession.conf.get(HEAVY_SETTING, str(DEFAULT_HEAVY_ROWS)))
-        hits = min(SAMPLE_HITS, heavy_rows)
-        sample = self.rows.select(*self.keys).sample(hits / heavy_rows, seed=0)
+        hits = min(SAMPLE_HITS, self.threshold)
+        sample = self.rows.select(*self.keys).sample(hits / self.threshold, seed=0)
         counts = sample.groupBy(F.xxhash64(*self.keys)).count().where(F.col("count") >= hits)
         return [row[0] for row in counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()]
 

@@ -1,7 +1,7 @@
 """Looking back along a key's timeline without pairing up its rows.
 
-An ordinary key's rows are sorted once, in one window. A heavy key's rows are first folded per
-millisecond and then cut into slices of time, so no task gets more than a slice of them.
+An ordinary key's rows are sorted once, in one window. A heavy key's copies are first folded together
+and its timeline is cut into slices, whose size is bounded however many rows the key has.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import HOUR_MS, time_bucket
+from clickmill.operators.ranking import with_position
 from clickmill.operators.skew import HeavyKeys, join_lookup
 from clickmill.plans.scratch import materialize
 
@@ -33,6 +34,22 @@ def with_time_slices(rows: DataFrame, heavy: HeavyKeys, reach_ms: int) -> DataFr
     return whole.unionByName(sliced.withColumn("is_context", F.col("slice") != own))
 
 
+def with_row_slices(rows: DataFrame, heavy: HeavyKeys, *order: str) -> DataFrame:
+    """Prepare rows for a window over their key and ``slice`` that looks back one row in ``order``.
+
+    A heavy key's distinct rows are cut into slices of equal length. Each also gets the last row of
+    the slice before, marked ``is_context``; drop those rows after the window.
+    """
+    ordinary, crowded = heavy.split(rows)
+    whole = ordinary.selectExpr("*", "0L AS slice", "false AS is_context")
+    if not heavy.found:
+        return whole
+    own, reached = (F.expr(f"(position + {ahead}) div {heavy.threshold}") for ahead in (0, 1))
+    numbered = with_position(crowded.distinct().orderBy(*heavy.keys, *order))
+    sliced = numbered.withColumn("slice", F.explode(F.sequence(own, reached)))
+    return whole.unionByName(sliced.withColumn("is_context", F.col("slice") != own).drop("position"))
+
+
 def look_back(
     probes: DataFrame,
     events: DataFrame,

@@ -60,23 +60,25 @@ def weekly_retention(spark: SparkSession, tables: str) -> DataFrame:
     return retention_by_week(load_table(spark, tables, "shop_visits"))
 
 
-def count_by_source(**sources: DataFrame) -> DataFrame:
-    """Users per combination of the sources that have their ``uid``, with a flag named after each source."""
-    tagged = (rows.selectExpr("uid", f"{1 << bit} AS source") for bit, rows in enumerate(sources.values()))
-    sightings = reduce(DataFrame.unionByName, tagged).where("uid IS NOT NULL")
-    users = sightings.groupBy("uid").agg(F.bit_or("source").alias("known"))
-    flags = [F.expr(f"getbit(known, {bit}) = 1 AS {name}") for bit, name in enumerate(sources)]
-    return users.groupBy(*flags).agg(F.count("*").alias("users"))
+def source_coverage(clients: DataFrame, shop_visits: DataFrame, weblogs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Users per combination of the four sources that know them."""
+    browsers = weblogs.where(F.size("visits.timestamp") > 0)
+    sources = {"is_client": clients, "in_shop": shop_visits, "in_weblogs": browsers, "in_matrix": cells}
+    tagged = (rows.select("uid", F.lit(flag).alias("source")) for flag, rows in sources.items())
+    return (
+        reduce(DataFrame.unionByName, tagged)
+        .where("uid IS NOT NULL")
+        .groupBy("uid")
+        .agg(*(F.bool_or(F.col("source") == flag).alias(flag) for flag in sources))
+        .groupBy(*sources)
+        .agg(F.count("*").alias("users"))
+    )
 
 
 def user_source_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Users by the stores that know them, which shows whom the mart and the feature table leave out."""
-    return count_by_source(
-        is_client=load_table(spark, tables, "client_profiles"),
-        in_shop=load_table(spark, tables, "shop_visits"),
-        in_weblogs=load_table(spark, tables, "weblogs").where(F.size("visits.timestamp") > 0),
-        in_matrix=latest_cells(spark, tables),
-    )
+    stores = (load_table(spark, tables, name) for name in ("client_profiles", "shop_visits", "weblogs"))
+    return source_coverage(*stores, latest_cells(spark, tables))
 
 
 def daily_visitor_summaries(shop_visits: DataFrame) -> DataFrame:

@@ -19,11 +19,21 @@ class CountTable:
 
     A merge writes only its own changes, so its cost follows the batch and not the table. It takes
     effect with one journal record, so a merge that stops halfway leaves the table as it was. With
-    ``drop_zeros``, merging a row's negated measures removes it.
+    ``drop_zeros``, merging a row's negated measures removes it. With ``sort_by``, files are sorted
+    by that key, so that a filter on it skips most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, measures: Sequence[str], drop_zeros: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: str,
+        measures: Sequence[str],
+        drop_zeros: bool = False,
+        sort_by: str | None = None,
+    ):
         self.spark = spark
+        self.sort_by = sort_by
         self.drop_zeros = drop_zeros
         self.folder = Folder(spark, path)
         self.journal = Journal(spark, f"{self.folder.path}/_journal")
@@ -74,7 +84,7 @@ class CountTable:
             changes, parts = self.summed(self._read_parts(parts).unionByName(changes)), []
         name = f"{version:012d}-{uuid.uuid4().hex[:8]}"
         part = self.folder / name
-        changes.write.parquet(part.path)
+        (changes.sortWithinPartitions(self.sort_by) if self.sort_by else changes).write.parquet(part.path)
         self.journal.record(version, {"parts": [*parts, {"name": name, "bytes": part.size()}], "note": note or {}})
 
     def superseded(self) -> list[str]:

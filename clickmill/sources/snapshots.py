@@ -1,7 +1,6 @@
 """Dated versions of the users-by-items matrix: Parquet folders ``<root>/<yyyyMMdd>/``."""
 
 import re
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,18 +63,21 @@ class SnapshotStore:
     def read(self, version: str) -> Snapshot:
         return Snapshot(self.spark, self.path(version))
 
-    def write(self, version: str, cells: DataFrame, keep_labels: Collection[str] = ()) -> None:
-        """Store ``cells`` as ``version``, replacing it. They are read twice, first for their labels.
+    def write(self, version: str, cells: DataFrame, base: Snapshot | None = None) -> None:
+        """Store ``cells``, added to those of ``base``, as ``version``, replacing it.
 
-        ``keep_labels`` get a column even if no cell has them.
+        The cells are read twice, first for their labels. The base's users and columns all stay.
         """
         path = self.path(version)
-        labels = column_labels(cells, "item_label")
+        named = cells.unionByName(base.cells()) if base and not base.is_wide else cells
+        labels = column_labels(named, "item_label", also=base.labels if base else ())
+        if base:
+            both = cells.unionByName(base.cells(keep_users=True))
+            # The width bounds a user's cells, so one shuffle by user can serve the sum and the pivot.
+            both = both.repartition("uid") if labels else both
+            cells = both.groupBy("uid", "item_label").agg(F.sum("n").alias("n"))
         with session_settings(self.spark, WIDE_TABLE_SETTINGS):
-            if labels is None:
-                rows = cells.select(*CELL_COLUMNS).dropna()
-            else:
-                rows = pivot_cells(cells, *CELL_COLUMNS, sorted({*labels, *keep_labels}))
+            rows = pivot_cells(cells, *CELL_COLUMNS, labels) if labels else cells.select(*CELL_COLUMNS).dropna()
             rows.write.option(FINISHED_MARK_OPTION, "true").parquet(path, mode="overwrite")
 
 

@@ -17,6 +17,8 @@ from clickmill.sources.tables import spread_small_scan
 
 EARLIEST = "earliest"
 KAFKA_EARLIEST = -2
+# Left alone, Spark would read each partition of a topic in one task, however large it is.
+MESSAGES_PER_TASK = 1_000_000
 
 OffsetSetting = str | int | Mapping[int, int] | Mapping[str, int]
 
@@ -95,7 +97,7 @@ class KafkaTopic:
             offsets = {p: start.by_partition.get(p, start.default) or KAFKA_EARLIEST for p in range(self.partitions)}
             seek = json.dumps({self.name: offsets})
         source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": seek}
-        return {**source, **self.options}
+        return {**source, "maxRecordsPerPartition": str(MESSAGES_PER_TASK), **self.options}
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}

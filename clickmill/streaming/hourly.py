@@ -21,11 +21,12 @@ from clickmill.operators.ranking import latest_per_key
 from clickmill.sources.tables import write_table
 from clickmill.sources.topic import MessageFolder, MessageSink, Topic
 from clickmill.streaming.replay import AT_ONCE, replay_topic, replay_topic_by_day
-from clickmill.streaming.runner import DEFAULT_TRIGGER, STATE_BY_TIME, start_query
+from clickmill.streaming.runner import DEFAULT_TRIGGER, start_query, state_by_time
 
 
 def _publish(rows: DataFrame, sink: MessageSink, checkpoint: str, trigger: str, mode: str = "update") -> StreamingQuery:
-    return start_query(rows.select(json_message()), sink.publish, checkpoint, trigger, mode, STATE_BY_TIME)
+    state = state_by_time(rows.sparkSession)
+    return start_query(rows.select(json_message()), sink.publish, checkpoint, trigger, mode, state)
 
 
 def _window_start(name: str) -> Column:

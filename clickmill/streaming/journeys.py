@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.events import is_buy, is_view, is_view_or_buy, json_message
-from clickmill.functions.times import HOUR_MS
+from clickmill.functions.times import HOUR_MS, WEEK_MS, time_bucket
 from clickmill.operators.events import (
     ALLOWED_DELAY_MS,
     POSITION,
@@ -27,23 +27,39 @@ from clickmill.sources.topic import MessageFolder, MessageSink, Topic
 from clickmill.streaming.replay import AT_ONCE, replay_topic
 from clickmill.streaming.runner import DEFAULT_TRIGGER, start_query
 
+# A batch that touches more weeks than this looks for stored sessions in the whole stretch that they span.
+MAX_PERIODS = 20
+
 
 def session_table(spark: SparkSession, path: str) -> CountTable:
     """The stored shopping sessions with their numbers of events and purchases."""
     keys = "uid string, start_ms bigint, end_ms bigint"
-    return CountTable(spark, path, keys, ["events", "purchases"], drop_zeros=True)
+    return CountTable(spark, path, keys, ["events", "purchases"], drop_zeros=True, sort_by="end_ms")
+
+
+def _near_weeks(weeks: list[int], margin_ms: int) -> str:
+    """SQL for whether a session comes within the margin of one of the sorted weeks.
+
+    A single bound would not do, since one event dated 1970 would have the whole table read.
+    """
+    periods = [(week, week) for week in weeks] if len(weeks) <= MAX_PERIODS else [(weeks[0], weeks[-1])]
+    tests = [
+        f"end_ms >= {first * WEEK_MS - margin_ms} AND start_ms <= {(last + 1) * WEEK_MS + margin_ms}"
+        for first, last in periods
+    ]
+    return " OR ".join(tests) or "false"
 
 
 def session_changes(events: DataFrame, table: CountTable, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """What ``events`` do to the session table: the sessions they make, and those they supersede, negated.
 
-    Only the batch's users are looked up, and only their sessions that end late enough to be reached.
+    Only the batch's users are looked up, and only their sessions around the weeks that it touches.
     """
     counts = {"events": F.count("*"), "purchases": F.count_if(is_buy())}
     fresh = fold_into_spans(timed_events(identified(events)), gap_ms, **counts).drop("interval")
-    fresh = Lookup(fresh, earliest=F.min("first_ms"))
-    recent = table.entries().where(F.col("end_ms") >= F.lit(fresh.figures["earliest"]) - gap_ms)
-    stored = table.summed(join_lookup(recent, fresh, "uid", "left_semi"))
+    fresh = Lookup(fresh, weeks=F.collect_set(time_bucket("first_ms", WEEK_MS)))
+    nearby = table.entries().where(_near_weeks(sorted(fresh.figures["weeks"]), margin_ms=2 * gap_ms))
+    stored = table.summed(join_lookup(nearby, fresh, "uid", "left_semi"))
 
     moved = (
         stored.withColumnsRenamed({"start_ms": "first_ms", "end_ms": "last_ms"})

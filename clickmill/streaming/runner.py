@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.session import session_settings
@@ -11,8 +11,6 @@ DEFAULT_TRIGGER = "15 seconds"
 # Work off what is there and then stop, for streams that a scheduler starts.
 AVAILABLE_NOW = "available-now"
 
-# State keyed by time grows with the calendar, not with the traffic, and is summed up before the shuffle.
-STATE_BY_TIME = {"spark.sql.shuffle.partitions": "2"}
 # State keyed by user or event outgrows the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +20,11 @@ STATE_ON_DISK = {
 }
 
 
+def state_by_time(spark: SparkSession) -> dict[str, str]:
+    """Few state partitions, each a file per batch, for state that grows with the calendar and not the traffic."""
+    return {"spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism // 32, 2))}
+
+
 def start_query(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],

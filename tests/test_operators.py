@@ -15,8 +15,8 @@ from clickmill.operators.matrix import column_labels, pivot_cells, unpivot_cells
 from clickmill.operators.ranking import order_statistics, with_position
 from clickmill.operators.sessions import browsing_sessions, site_moves
 from clickmill.operators.similarity import similar_sets
-from clickmill.operators.skew import BROADCAST_SETTING, HeavyKeys, Lookup, RepeatedJoin, join_lookup
-from clickmill.operators.timeline import look_back, with_time_slices
+from clickmill.operators.skew import BROADCAST_SETTING, DEFAULT_HEAVY_ROWS, HeavyKeys, Lookup, RepeatedJoin, join_lookup
+from clickmill.operators.timeline import look_back, with_row_slices, with_time_slices
 from clickmill.reports.traffic import fast_visitors
 from clickmill.session import session_settings
 from tests.support import LARGE_DATA_ROUTES, assert_same_rows, frame, in_order, physical_plan, rows_of
@@ -63,6 +63,12 @@ def test_time_slices_cut_up_heavy_keys_only(spark):
     assert groups.agg(F.max("count"), F.count_if(F.expr("key != 0 AND slice != 0"))).first() == (1667 + 1, 0)
 
 
+def test_row_slices_are_bounded_even_if_a_key_has_all_its_rows_at_one_time(spark):
+    facts = skewed_facts(spark).selectExpr("key", "0 AS ms", "ms AS domain")
+    groups = with_row_slices(facts, HeavyKeys(facts, "key"), "ms", "domain").groupBy("key", "slice").count()
+    assert groups.agg(F.max("count")).first()[0] == DEFAULT_HEAVY_ROWS + 1
+
+
 @pytest.mark.parametrize("span", [None, 0, 5_400_000])
 def test_look_back(spark, either_route, span):
     draw = random.Random(2)
@@ -178,8 +184,8 @@ def test_order_statistics_are_exact_where_the_sketch_is_not(spark):
 
 def test_positions_follow_the_order_across_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        numbered, count = with_position(spark.range(1000).orderBy(F.desc("id")))
-    assert (count, rows_of(numbered)) == (1000, [(number, 999 - number) for number in range(1000)])
+        numbered = with_position(spark.range(1000).orderBy(F.desc("id")))
+    assert rows_of(numbered) == [(number, 999 - number) for number in range(1000)]
 
 
 @pytest.mark.parametrize("fill", [0, None])
