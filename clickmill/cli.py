@@ -163,7 +163,7 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cohort_lists": files.read_cohort,
     "ratings": lambda spark, path: ratings.valid_ratings(files.read_rating_lines(spark, path)),
     "messages": lambda spark, address: PARSERS["topic"](address).read(spark),
-    "archived": lambda spark, root: EventArchive(spark, root).read(),
+    "archived": lambda spark, root: EventArchive.existing(spark, root).read(),
     "summaries": lambda spark, path: spark.read.parquet(path, recursiveFileLookup=True),
     "clients": _store_reader(schemas.CLIENT_PROFILES),
     "domain_cats": _store_reader(schemas.DOMAIN_CATS),

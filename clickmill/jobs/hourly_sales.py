@@ -9,7 +9,6 @@ from clickmill.functions.text import whole_number
 from clickmill.operators.events import with_event_time
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.exports import Exports
-from clickmill.sources.folders import Folder
 
 HOUR_SECONDS = 3600
 SALES_SCHEMA = "start_ts bigint, revenue bigint, visitors bigint, purchases bigint, end_ts bigint, aov double"
@@ -43,7 +42,7 @@ def hourly_sales(
 
 def run_hourly_sales_backfill(spark: SparkSession, archive: str, output: str) -> None:
     """Write the hourly sales messages for everything in the archive, replacing earlier ones."""
-    events = EventArchive(spark, archive, types=Folder(spark, archive).names()).read()
+    events = EventArchive.existing(spark, archive, all_types=True).read()
     hourly_sales(events).select(json_message()).write.mode("overwrite").text(output)
 
 

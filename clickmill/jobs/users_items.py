@@ -53,7 +53,7 @@ def run_users_items(
     spark: SparkSession, archive: str, output: str, update: bool = True, days: Collection[str] | None = None
 ) -> str | None:
     """Count the archived events, or those of some days, into a new snapshot of the matrix."""
-    return add_snapshot(EventArchive(spark, archive).read(days), SnapshotStore(spark, output), update)
+    return add_snapshot(EventArchive.existing(spark, archive).read(days), SnapshotStore(spark, output), update)
 
 
 def _stored_cells(spark: SparkSession, root: str, version: str | None) -> DataFrame:
@@ -93,7 +93,7 @@ def run_users_items_catch_up(spark: SparkSession, archive: str, output: str, unt
     Each step opens only its week's folders and the snapshot before. A step that was interrupted
     left no finished snapshot, so running this again resumes with that week.
     """
-    folders, store = EventArchive(spark, archive), SnapshotStore(spark, output)
+    folders, store = EventArchive.existing(spark, archive), SnapshotStore(spark, output)
     reached = max(store.versions(), default="")
     backlog = weeks_of(day for day in folders.days() if reached < day and (until is None or day <= until))
     versions = [add_snapshot(folders.read(days), store, earlier_only=True) for days in backlog]

@@ -11,6 +11,7 @@ from clickmill.functions.events import BUY, VIEW
 from clickmill.plans.shaping import concurrently
 from clickmill.sources import schemas
 from clickmill.sources.folders import Folder
+from clickmill.sources.tables import empty_table
 
 DAY_FOLDER_PREFIX = "p_date="
 
@@ -27,6 +28,14 @@ class EventArchive:
         self.root = Folder(spark, root)
         self.types = tuple(types)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str, all_types: bool = False) -> "EventArchive":
+        """An archive to read from, so that a wrong path is an error and not an archive without events."""
+        folder = Folder(spark, root)
+        if not folder.exists():
+            raise FileNotFoundError(f"there is no event archive at {root}")
+        return cls(spark, root, folder.names()) if all_types else cls(spark, root)
+
     def days(self) -> list[str]:
         """The names of the day folders, found by listing alone."""
         names = {name for event_type in self.types for name in (self.root / event_type).names()}
@@ -42,7 +51,7 @@ class EventArchive:
         schema = f"{schemas.EVENT_ARCHIVE}{extra}, p_date string"
         folders = [folder for event_type in self.types if (folder := self.root / event_type).exists()]
         parts = [self.spark.read.schema(schema).json(folder.path) for folder in folders]
-        events = reduce(DataFrame.unionByName, parts) if parts else self.spark.read.schema(schema).json([])
+        events = reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, schema)
         if days is None:
             return events
         wanted = F.col("p_date").isin([day for day in days if day is not None])

@@ -45,8 +45,11 @@ def visit_log_line() -> Column:
 
 
 def read_cohort(spark: SparkSession, path: str, field: str = COHORT_FIELD) -> DataFrame:
-    """JSON documents that list a cohort's ids in the array ``field``; the column is always ``autousers``."""
-    return spark.read.schema(f"`{field}` array<string>").json(path).toDF(COHORT_FIELD)
+    """JSON lines that list a cohort's ids in the array ``field``; the column is always ``autousers``.
+
+    A line that can't be read is an error, since it might hold most of the cohort.
+    """
+    return spark.read.schema(f"`{field}` array<string>").json(path, mode="FAILFAST").toDF(COHORT_FIELD)
 
 
 def read_weblogs(spark: SparkSession, path: str) -> DataFrame:

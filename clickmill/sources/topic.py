@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.text import json_literal
 from clickmill.sources import schemas
 from clickmill.sources.folders import Folder
-from clickmill.sources.tables import spread_small_scan
+from clickmill.sources.tables import empty_table, spread_small_scan
 
 EARLIEST = "earliest"
 KAFKA_EARLIEST = -2
@@ -154,8 +154,10 @@ class MessageFolder:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Every message, parsed with ``schema``, and the number of its ``batch``."""
-        paths = [self.path] if Folder(spark, self.path).exists() else []
-        return spark.read.schema(f"{schema}, batch bigint").json(paths)
+        schema = f"{schema}, batch bigint"
+        if not Folder(spark, self.path).exists():
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).json(self.path)
 
 
 Topic = KafkaTopic | StoredTopic

@@ -36,7 +36,8 @@ def train_on_shop_events(events: DataFrame, clients: DataFrame) -> UserClassifie
 
 def run_shop_gender_training(spark: SparkSession, archive: str, clients: Store, model: str) -> None:
     """Train the scoring stream's model on the event archive and save it."""
-    train_on_shop_events(EventArchive(spark, archive).read(), clients.read(spark, schemas.CLIENT_PROFILES)).save(model)
+    events = EventArchive.existing(spark, archive).read()
+    train_on_shop_events(events, clients.read(spark, schemas.CLIENT_PROFILES)).save(model)
 
 
 def running_predictions(events: DataFrame, model: UserClassifier) -> DataFrame:

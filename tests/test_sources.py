@@ -8,6 +8,7 @@ import pytest
 from clickmill.plans.scratch import CHECKPOINT_SETTING, shared_root, work_folder
 from clickmill.session import session_settings
 from clickmill.sources import files, schemas, stores
+from clickmill.sources.archive import EventArchive
 from clickmill.sources.counts import CountTable
 from clickmill.sources.folders import Journal
 from clickmill.sources.snapshots import SnapshotStore
@@ -32,6 +33,18 @@ def test_cohort_may_be_listed_under_another_field(spark, tmp_path):
     assert files.read_cohort(spark, str(tmp_path), field="cyclists").first().autousers == ["a", None]
 
 
+def test_an_unreadable_cohort_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "cohort.json").write_text(json.dumps({"autousers": ["a"]}, indent=1))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        files.read_cohort(spark, str(tmp_path)).collect()
+
+
+def test_a_missing_archive_is_not_taken_for_an_empty_one(spark, tmp_path):
+    assert EventArchive.existing(spark, str(tmp_path)).read().count() == 0
+    with pytest.raises(FileNotFoundError):
+        EventArchive.existing(spark, str(tmp_path / "typo"))
+
+
 @pytest.mark.parametrize(
     ("setting", "expected"),
     [("earliest", 9), (6, 6), ("7", 3), ({0: 7, 1: 6}, 6), ('{"2": 99}', 6), ({}, 9)],
