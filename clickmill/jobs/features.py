@@ -17,7 +17,6 @@ from clickmill.operators.visits import identified, visit_times, visit_urls
 from clickmill.plans.scratch import materialize, work_folder
 from clickmill.plans.shaping import concurrently, with_column_once
 from clickmill.session import session_settings
-from clickmill.sources import schemas
 from clickmill.sources.exports import Exports
 from clickmill.sources.files import read_visit_log, read_weblogs
 from clickmill.sources.snapshots import Snapshot, SnapshotStore
@@ -35,6 +34,14 @@ VOCABULARY_FOLDER = "_vocabulary/domains"
 DAY_COLUMNS = [f"web_day_{day}" for day in WEEKDAYS]
 HOUR_COLUMNS = [f"web_hour_{hour}" for hour in range(24)]
 SHARE_COLUMNS = {"web_fraction_work_hours": WORK_HOURS, "web_fraction_evening_hours": EVENING_HOURS}
+# The columns of the feature table that don't depend on the items.
+FIXED_SCHEMA = ", ".join(
+    [
+        "uid string, item_events bigint, domain_features array<int>",
+        *(f"{name} bigint" for name in DAY_COLUMNS + HOUR_COLUMNS),
+        *(f"{name} double" for name in SHARE_COLUMNS),
+    ]
+)
 
 
 def with_host_domain(visits: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ def count_domain_visits(weblogs: DataFrame) -> DataFrame:
 def choose_vocabulary(domain_visits: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The ``width`` most visited domains, each with its ``position`` in the vectors: its place by name.
 
-    The word ``null`` is what some collectors log for a missing host, and is no site.
+    A host that is just the word ``null`` is taken for a missing one.
     """
     totals = domain_visits.where("domain != 'null'").groupBy("domain").agg(F.sum("visits").alias("visits"))
     return numbered_top(totals, "visits", "domain", width)
@@ -85,7 +92,8 @@ def with_item_counts(browsing: DataFrame, snapshot: Snapshot) -> DataFrame:
     A matrix that is too wide for a column per label comes as the one map column ``item_counts``.
     """
     if snapshot.is_wide:
-        return snapshot.rows.withColumn("item_events", row_total(snapshot.labels)).join(browsing, "uid")
+        # Its zeros compress so well that Spark would take a large matrix for small enough to broadcast.
+        return snapshot.rows.withColumn("item_events", row_total(snapshot.labels)).hint("merge").join(browsing, "uid")
     cells = snapshot.cells()
     browsing = cells.groupBy("uid").agg(total("n").alias("item_events")).join(browsing, "uid")
     labels = snapshot.labels or column_labels(cells, "item_label")
@@ -113,26 +121,15 @@ def run_user_features(spark: SparkSession, weblogs: str, snapshot: str, output:
     log.info("saved the feature table")
 
 
-def _snapshot_or_empty(run: Exports, store: SnapshotStore, version: str | None) -> str:
-    if version:
-        return store.path(version)
-    write_table(empty_table(run.spark, schemas.MATRIX_CELLS), run.path("no_snapshot"))
-    return run.path("no_snapshot")
-
-
 def user_features(spark: SparkSession, tables: str) -> DataFrame:
     """The stored feature table of the newest snapshot's users, its item columns summed up as ``item_events``."""
     run = Exports(spark, tables, "user_features")
     weblogs, root = concurrently(spark, run.weblogs, run.snapshots)
     store = SnapshotStore(spark, root)
-    snapshot = _snapshot_or_empty(run, store, max(store.versions(), default=None))
-    run_user_features(spark, weblogs, snapshot, run.path("features"))
-    columns = [
-        "uid string, item_events bigint, domain_features array<int>",
-        *(f"{name} bigint" for name in DAY_COLUMNS + HOUR_COLUMNS),
-        *(f"{name} double" for name in SHARE_COLUMNS),
-    ]
-    return spark.read.schema(", ".join(columns)).parquet(run.path("features"))
+    if not (versions := store.versions()):
+        return empty_table(spark, FIXED_SCHEMA)
+    run_user_features(spark, weblogs, store.path(versions[-1]), run.path("features"))
+    return spark.read.schema(FIXED_SCHEMA).parquet(run.path("features"))
 
 
 def user_time_profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -191,6 +188,7 @@ def run_topic_to_features(
 
 
 def _events_under(features: DataFrame, prefix: str) -> Column:
+    """The sum of a feature table's item counts whose labels begin with ``prefix``."""
     if "item_counts" not in features.columns:
         return row_total([name for name in features.columns if name.startswith(prefix)])
     counts = F.map_values(F.map_filter("item_counts", lambda label, _: label.startswith(prefix)))

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from clickmill.functions.measures import age_band
 from clickmill.functions.text import category_label
 from clickmill.operators.events import topic_events
-from clickmill.operators.matrix import WIDTH_SETTING, column_labels, gather_cells, spread_cells, unpivot_cells
+from clickmill.operators.matrix import (
+    WIDE_TABLE_SETTINGS,
+    WIDTH_SETTING,
+    column_labels,
+    gather_cells,
+    spread_cells,
+    unpivot_cells,
+)
 from clickmill.operators.visits import identified, web_category_visits
 from clickmill.plans.scratch import materialize, materialize_with
+from clickmill.session import session_settings
 from clickmill.sources import schemas, stores
 from clickmill.sources.counts import CountTable
 from clickmill.sources.exports import Exports
@@ -60,9 +68,10 @@ def run_client_mart(
         weblogs.read(spark, schemas.WEBLOGS),
         domain_cats.read(spark, schemas.DOMAIN_CATS),
     )
-    # Complete before the target is emptied, so that a failing source leaves the old mart in place.
-    mart, report = materialize_with(mart, mart_rows=F.count("*"))
-    target.replace_rows(mart)
+    with session_settings(spark, WIDE_TABLE_SETTINGS):
+        # Complete before the target is emptied, so that a failing source leaves the old mart in place.
+        mart, report = materialize_with(mart, mart_rows=F.count("*"))
+        target.replace_rows(mart)
     log.info("loaded %d clients into the mart", report["mart_rows"])
     return report
 

@@ -12,21 +12,29 @@ from pyspark.sql import functions as F
 from clickmill.functions.text import json_literal, quoted
 from clickmill.functions.vectors import dense_array, sparse_entries
 from clickmill.plans.shaping import with_column_once
-from clickmill.session import session_settings
 
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
 # The settings under which wide tables are built and stored.
 WIDE_TABLE_SETTINGS = {
-    # Labels are data: two may differ only in case, and one may look like a ${variable}.
+    # Labels are data, and two of them may differ only in case.
     "spark.sql.caseSensitive": "true",
-    "spark.sql.variable.substitute": "false",
     # Rows grow a hundredfold after their last shuffle, so its partitions must be smaller than usual.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 
+def column_of(label: str) -> str:
+    """The column name of a label. Spark and Hadoop would both replace a ``${name}`` in it by that setting's value."""
+    return label.replace("${", "$ {")
+
+
+def label_of(column: str) -> str:
+    """The label of a column. Labels have no spaces of their own."""
+    return column.replace("$ {", "${")
+
+
 def column_labels(cells: DataFrame, label: str, also: Sequence[str] = ()) -> list[str] | None:
     """The labels that occur and ``also`` those, sorted; None if they are more than Spark allows a pivot to have."""
     widest = int(cells.sparkSession.conf.get(WIDTH_SETTING))
@@ -49,11 +57,10 @@ def gather_cells(cells: DataFrame, key: str, label: str, value: str, labels: Seq
 
 def spread_cells(rows: DataFrame, labels: Sequence[str], fill: int | None) -> DataFrame:
     """Put a column per label where ``cells`` stands, ``fill`` in the empty ones. Null ``cells`` give nulls."""
-    columns = [f"get(cells, {position}) AS {quoted(label)}" for position, label in enumerate(labels)]
+    columns = [f"get(cells, {position}) AS {quoted(column_of(label))}" for position, label in enumerate(labels)]
     at = rows.columns.index("cells")
     dense = with_column_once(rows, "cells", dense_array("cells", len(labels), fill))
-    with session_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
-        return dense.selectExpr(*rows.columns[:at], *columns, *rows.columns[at + 1 :])
+    return dense.selectExpr(*rows.columns[:at], *columns, *rows.columns[at + 1 :])
 
 
 def pivot_cells(
@@ -68,10 +75,10 @@ def unpivot_cells(wide: DataFrame, keys: Sequence[str], label: str, value: str,
 
     ``DataFrame.unpivot`` compiles a projection per column, which is far slower on hundreds of them.
     """
-    labels = [name for name in wide.columns if name not in keys]
-    counts = f"CAST(array({', '.join(map(quoted, labels))}) AS array<bigint>)"
-    with session_settings(wide.sparkSession, WIDE_TABLE_SETTINGS):
-        rows = wide.selectExpr(*keys, f"{counts} AS cells")
+    names = [name for name in wide.columns if name not in keys]
+    labels = [label_of(name) for name in names]
+    counts = f"CAST(array({', '.join(map(quoted, names))}) AS array<bigint>)"
+    rows = wide.selectExpr(*keys, f"{counts} AS cells")
     if keep_empty:
         rows = rows.withColumn("cells", F.expr("IF(array_max(cells) != 0 OR array_min(cells) != 0, cells, NULL)"))
     cells = rows.select(*keys, F.posexplode_outer("cells").alias("position", value))

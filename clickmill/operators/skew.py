@@ -58,8 +58,9 @@ class HeavyKeys:
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add a ``salt`` that deals the rows of heavy keys over all partitions; other keys get 0."""
-        # Unlike a random number, the input partition is the same when a task is retried.
-        return rows.withColumn("salt", F.when(self.matches, F.spark_partition_id() % self._salts).otherwise(0))
+        # Unlike a random number, this is the same when a task is retried. The partition separates equal rows.
+        dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self._salts))
+        return rows.withColumn("salt", F.when(self.matches, dealt).otherwise(0))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``salt`` that its key can have."""

@@ -4,6 +4,8 @@ Exporting changes no row. It lets a job run end to end, through its real readers
 from nothing but a folder of Parquet tables.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.events import is_view_or_buy
@@ -65,7 +67,7 @@ class Exports:
         self._load("matrix_snapshots").write.partitionBy("snapshot_date").parquet(split.path)
         store.root.create()
         for name in split.names():
-            version = Folder(self.spark, store.path(name.partition("=")[2]))
+            version = Folder(self.spark, store.path(unquote(name.partition("=")[2])))
             (split / name).move_to(version)
             version.write_text(FINISHED_MARK, "")
         return store.root.path

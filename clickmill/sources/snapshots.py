@@ -1,11 +1,11 @@
 """Dated versions of the users-by-items matrix: Parquet folders ``<root>/<yyyyMMdd>/``."""
 
-import re
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, pivot_cells, unpivot_cells
+from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, label_of, pivot_cells, unpivot_cells
 from clickmill.plans.scratch import materialize
 from clickmill.session import session_settings
 from clickmill.sources.folders import Folder
@@ -14,7 +14,6 @@ from clickmill.sources.tables import load_table
 CELL_COLUMNS = ["uid", "item_label", "n"]
 FINISHED_MARK = "_SUCCESS"
 FINISHED_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
 class Snapshot:
@@ -25,11 +24,14 @@ class Snapshot:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        if not (Folder(spark, path) / FINISHED_MARK).exists():
+            raise FileNotFoundError(f"there is no finished snapshot at {path}")
         with session_settings(spark, WIDE_TABLE_SETTINGS):
             self.rows = spark.read.parquet(path)
             self.is_wide = self.rows.columns != CELL_COLUMNS
-            self.labels = [name for name in self.rows.columns if name != "uid"] if self.is_wide else []
+            self.labels = [label_of(name) for name in self.rows.columns if name != "uid"] if self.is_wide else []
             if len({label.lower() for label in self.labels}) < len(self.labels):
+                # Later plans may ignore case, and could not tell these columns apart.
                 self.rows, self.is_wide = materialize(self.cells(keep_users=True)), False
 
     def cells(self, keep_users: bool = False) -> DataFrame:
@@ -45,15 +47,15 @@ class SnapshotStore:
         self.root = Folder(spark, root)
 
     def path(self, version: str) -> str:
-        """The folder of a version. The name comes from data, so it must not be able to point elsewhere."""
-        if not FOLDER_NAME.fullmatch(version):
-            raise ValueError(f"{version!r} can't name a snapshot folder")
-        return f"{self.root.path}/{version}"
+        """The folder of a version. The name comes from data, so it is escaped and can't point elsewhere."""
+        if not version:
+            raise ValueError("a snapshot folder needs a name")
+        name = quote(version, safe="").replace(".", "%2E").replace("_", "%5F")
+        return f"{self.root.path}/{name}"
 
     def versions(self) -> list[str]:
         """The finished versions, oldest first, found by listing alone."""
-        names = filter(FOLDER_NAME.fullmatch, self.root.names())
-        return [name for name in names if (self.root / f"{name}/{FINISHED_MARK}").exists()]
+        return sorted(unquote(name) for name in self.root.names() if (self.root / name / FINISHED_MARK).exists())
 
     def previous(self, version: str, earlier_only: bool = False) -> str | None:
         """The greatest version other than ``version``, or the greatest before it."""

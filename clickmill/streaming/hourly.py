@@ -34,10 +34,19 @@ def _window_start(name: str) -> Column:
 
 
 def start_hourly_sales(
-    spark: SparkSession, topic: Topic, sink: MessageSink, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    spark: SparkSession,
+    topic: Topic,
+    sink: MessageSink,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    watermark: str | None = None,
 ) -> StreamingQuery:
-    """Publish each hour's sales as a JSON message, and again whenever an event changes them."""
-    return _publish(hourly_sales(topic_events(topic.stream(spark))), sink, checkpoint, trigger)
+    """Publish each hour's sales as a JSON message, and again whenever an event changes them.
+
+    With a ``watermark`` such as ``7 days``, hours that far behind the latest event are no longer revised.
+    """
+    sales = hourly_sales(topic_events(topic.stream(spark)), watermark=watermark)
+    return _publish(sales, sink, checkpoint, trigger)
 
 
 def current_hourly_sales(spark: SparkSession, sink: MessageFolder) -> DataFrame:

@@ -14,8 +14,8 @@ START = ms("2024-03-04T00:00")
 USERS = [f"user-{number:x}" for number in range(16)] + ["USER-1", " user-2", "üser-3"]
 SITES = [f"site{number}.test" for number in range(12)]
 LISTED_SITES = [*SITES[:9], None, " WWW.Site10.test"]
-CATEGORIES = ["Garden-tools", "garden tools", "Cables 3.0", "САМОВАРЫ", "a`b", "unknown", "", None]
-ITEMS = ["A-1", "a 1", "B.2", "Décor-3", "it's`x", "view_buy", None]
+CATEGORIES = ["Garden-tools", "garden tools", "Cables 3.0", "САМОВАРЫ", "a`${spark.master}", "unknown", "", None]
+ITEMS = ["A-1", "a 1", "B.2", "Décor-3", "it's`${user.name}", "view_buy", None]
 TYPES = ["view"] * 5 + ["buy"] * 3 + ["cart", "BUY", " view", None]
 PRICES = [None, 0, -5, 10, 10, 99, 2_000_000_000]
 AGES = [None, -1, 17, 18, 24, 25, 54, 55]

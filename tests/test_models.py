@@ -213,6 +213,16 @@ def test_user_segments(spark, data):
         assert users.distance.sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_browsing_topics(spark, awkward):
+    rows = segments.browsing_topics(spark, awkward).toPandas()
+    visits = run_sql(f"SELECT uid, host FROM ({statement('weblog_visits')}) WHERE host <> 'null'", awkward)[1]
+    sites, users = rows[rows.kind == "site"], rows[rows.kind == "user"]
+    assert sites.groupby("topic").size().to_dict() == dict.fromkeys(range(10), 10)
+    assert set(sites.name) <= {host for _, host in visits}
+    assert set(users.name) == {uid for uid, _ in visits} - {None}
+    assert np.allclose(users.groupby("name").weight.sum(), 1)
+
+
 def test_topics_recover_planted_interests(spark, tmp_path):
     histories = [
         (f"{theme}{user}", [{"timestamp": None, "url": f"http://{theme}{(user + n) % 6}.test"} for n in range(4)] * 3)

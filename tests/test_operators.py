@@ -19,6 +19,7 @@ from clickmill.operators.skew import BROADCAST_SETTING, DEFAULT_HEAVY_ROWS, Heav
 from clickmill.operators.timeline import look_back, with_row_slices, with_time_slices
 from clickmill.reports.traffic import fast_visitors
 from clickmill.session import session_settings
+from clickmill.sources.tables import write_table
 from tests.support import LARGE_DATA_ROUTES, assert_same_rows, frame, in_order, physical_plan, rows_of
 
 
@@ -189,11 +190,12 @@ def test_positions_follow_the_order_across_partitions(spark):
 
 
 @pytest.mark.parametrize("fill", [0, None])
-def test_pivot_and_back_with_odd_labels(spark, fill):
+def test_pivot_and_back_with_odd_labels(spark, tmp_path, fill):
     filled = [("a", "x.y", 1), ("a", "it`s${spark.master}", 2), ("b", "x.y", -3)]
     cells = frame(spark, [*filled, ("c", None, None)], "uid string, label string, n bigint")
     wide = pivot_cells(cells, "uid", "label", "n", column_labels(cells, "label"), fill)
-    assert wide.columns == ["uid", "it`s${spark.master}", "x.y"]
+    wide = write_table(wide, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).columns == ["uid", "it`s$ {spark.master}", "x.y"]
     assert rows_of(wide) == [("a", 2, 1), ("b", fill, -3), ("c", fill, fill)]
     assert rows_of(unpivot_cells(wide, ["uid"], "label", "n")) == in_order(filled)
     assert rows_of(unpivot_cells(wide, ["uid"], "label", "n", keep_empty=True)) == rows_of(cells)

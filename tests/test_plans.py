@@ -5,10 +5,12 @@ import re
 import pytest
 
 from clickmill.catalog import table_queries
+from clickmill.jobs.features import with_item_counts
 from clickmill.jobs.relevance import count_cohort_visits
 from clickmill.operators.events import item_cells, topic_events
 from clickmill.operators.visits import cohort_listings
 from clickmill.sources.archive import EventArchive
+from clickmill.sources.snapshots import SnapshotStore
 from clickmill.sources.tables import load_table
 from tests.support import physical_plan
 
@@ -51,6 +53,13 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of):
     assert "TakeOrderedAndProject(limit=200" in plan_of("domain_relevance")
 
 
+def test_a_wide_snapshot_is_never_broadcast(spark, awkward, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    store.write("20240101", item_cells(load_table(spark, awkward, "event_archive")))
+    users = spark.range(10**9).selectExpr("string(id) AS uid")
+    assert "Broadcast" not in physical_plan(with_item_counts(users, store.read("20240101")))
+
+
 def test_reading_some_days_prunes_the_other_folders(spark, awkward, tmp_path):
     archive = EventArchive(spark, str(tmp_path))
     archive.replace(load_table(spark, awkward, "event_archive"))

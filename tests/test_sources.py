@@ -156,10 +156,16 @@ def test_count_table_is_unchanged_by_a_merge_that_stops(spark, tmp_path, monkeyp
     assert rows_of(table.read()) == [("a", 2)]
 
 
-@pytest.mark.parametrize("version", ["", ".", "..", "../x", "a/b", "*", "_hidden"])
-def test_a_date_from_data_cannot_name_another_folder(spark, tmp_path, version):
+def test_a_date_from_data_cannot_name_another_folder(spark, tmp_path):
+    store, versions = SnapshotStore(spark, str(tmp_path / "matrix")), ["*", ".", "..", "../x", "_hidden", "a/b"]
+    cells = frame(spark, [("u", "view_a", 1)], schemas.MATRIX_CELLS)
+    for version in versions:
+        store.write(version, cells)
     with pytest.raises(ValueError, match="snapshot folder"):
-        SnapshotStore(spark, str(tmp_path)).path(version)
+        store.write("", cells)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["matrix"]
+    assert store.versions() == versions
+    assert all(rows_of(store.read(version).cells()) == [("u", "view_a", 1)] for version in versions)
 
 
 def test_work_folders_lie_in_the_sessions_shared_folder(spark, tmp_path):

@@ -1,6 +1,7 @@
 """The streams batch by batch: what they publish, and how they take late events, restarts and repeated batches."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -66,6 +67,15 @@ def test_a_late_event_revises_its_hour_after_a_restart(spark, run, topic):
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_watermark_ends_the_revisions_of_old_hours(run, topic):
+    start = partial(hourly.start_hourly_sales, watermark="1 day")
+    topic.send(action(1, "view", 0), action(2, "view", 900 * HOUR_MS))
+    run(start, topic, run.sink)
+    topic.send(action(3, "view", 0), action(4, "view", 899 * HOUR_MS))
+    run(start, topic, run.sink)
+    assert sorted(json.loads(line)["start_ts"] // 3600 for line in lines_in(run.sink.path)) == [0, 899, 900]
+
+
 def test_an_hour_is_published_once_and_then_forgotten(spark, tmp_path, run, topic):
     set_aside = str(tmp_path / "set_aside")
     topic.send(action(1, "buy", 10, item_price=5), action(2, "view", 3 * HOUR_MS - 1))

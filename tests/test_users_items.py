@@ -70,6 +70,8 @@ def test_only_finished_folders_are_versions(tmp_path, store):
     assert store.previous("20200103") == "20200104"
     assert store.previous("20200103", earlier_only=True) == "20200101"
     assert store.previous("20200101", earlier_only=True) is None
+    with pytest.raises(FileNotFoundError):
+        store.read("20200102")
 
 
 def test_weeks_run_from_monday_across_the_new_year():
