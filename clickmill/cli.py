@@ -82,6 +82,7 @@ COMMANDS: dict[str, Callable] = {
     "compare-domain-rules": compare_domain_rules,
     "demographics": mart.count_demographics,
     "topic-counts": topic_audit.count_records,
+    "event-delays": topic_audit.count_delays,
     "snapshot-catalog": users_items.run_snapshot_catalog,
     "snapshot-changes": users_items.changed_cells,
     "daily-sales": sales.sales_by_day_and_category,

@@ -100,15 +100,28 @@ def run_archive_increment(spark: SparkSession, topic: Topic, archive: str) -> di
 
 
 def run_archive_merge(
-    spark: SparkSession, topic: Topic, archive: str, offset: OffsetSetting = EARLIEST
+    spark: SparkSession, topic: Topic, archive: str, offset: OffsetSetting = EARLIEST, trust_folders: bool = False
 ) -> dict[str, int]:
-    """Insert, once each, the topic's events whose six fields no archived record has."""
+    """Insert, once each, the topic's events whose six fields no archived record has.
+
+    Only records whose timestamps fall on the topic's days are shuffled. They are looked for in every
+    folder, unless ``trust_folders`` says that no record sits under another day than its timestamp's.
+    """
     folders = EventArchive(spark, archive)
-    sent = topic_events(topic.read(spark, offset)).where(is_view_or_buy()).selectExpr(*EVENT_FIELDS, "false AS stored")
-    # Every day is searched, since a record may sit under another date than its timestamp gives.
-    stored = folders.read().selectExpr(*EVENT_FIELDS, "true AS stored")
-    distinct = sent.unionByName(stored).groupBy(*EVENT_FIELDS).agg(F.bool_or("stored").alias("stored"))
-    missing = with_date(distinct.where("NOT stored").drop("stored")).hint("rebalance", "date")
+    sent = with_date(topic_events(topic.read(spark, offset)).where(is_view_or_buy()).select(*EVENT_FIELDS))
+    sent, figures = materialize_with(sent, days=F.collect_set("date"))
+    days = list(figures["days"])
+    stored = with_date(folders.read([*days, None] if trust_folders else None).select(*EVENT_FIELDS))
+    stored = stored.where(F.col("date").isin(days) | F.isnull("date"))
+    missing = (
+        sent.withColumn("stored", F.lit(False))
+        .unionByName(stored.withColumn("stored", F.lit(True)))
+        .groupBy(*sent.columns)
+        .agg(F.bool_or("stored").alias("stored"))
+        .where("NOT stored")
+        .drop("stored")
+        .hint("rebalance", "date")
+    )
     missing, report = materialize_with(missing, inserted=F.count("*"))
     if report["inserted"]:
         folders.append(missing)

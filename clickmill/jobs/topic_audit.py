@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_buy, is_view
+from clickmill.functions.measures import total
 from clickmill.functions.text import DECIMAL_NUMBER, whole_number
-from clickmill.functions.times import event_time
-from clickmill.operators.events import POSITION, parse_messages
+from clickmill.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, event_time
+from clickmill.operators.events import POSITION, parse_messages, timed_events, topic_events
 from clickmill.plans.scratch import materialize_with
 from clickmill.plans.shaping import concurrently
 from clickmill.sources.exports import Exports
@@ -18,6 +19,14 @@ from clickmill.sources.topic import EARLIEST, OffsetSetting, Topic
 log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = "msg_partition bigint, msg_offset bigint, reason string, value binary"
+# The greatest delay of each band, in milliseconds.
+DELAY_BANDS = {
+    "ahead": -1,
+    "up to 1 minute": MINUTE_MS,
+    "up to 15 minutes": 15 * MINUTE_MS,
+    "up to 2 hours": 2 * HOUR_MS,
+    "up to 1 day": DAY_MS,
+}
 
 
 def count_records(messages: DataFrame) -> DataFrame:
@@ -43,6 +52,22 @@ def topic_record_counts(spark: SparkSession, tables: str) -> DataFrame:
     return count_records(load_table(spark, tables, "shop_topic", spread=True))
 
 
+def count_delays(messages: DataFrame) -> DataFrame:
+    """Timed events, purchases and revenue by how long after the event its message reached the broker."""
+    events = timed_events(topic_events(messages)).withColumn("late_ms", F.unix_millis("appended_at") - F.col("ms"))
+    bands = (F.when(F.col("late_ms") <= limit, name) for name, limit in DELAY_BANDS.items())
+    return events.groupBy(F.coalesce(*bands, F.lit("longer")).alias("delay")).agg(
+        F.count("*").alias("events"),
+        F.count_if(is_buy()).alias("purchases"),
+        total(F.when(is_buy(), whole_number("item_price"))).alias("revenue"),
+    )
+
+
+def event_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How late events arrive, and so how much revenue a watermark would leave out of the hourly sales."""
+    return count_delays(load_table(spark, tables, "shop_topic", spread=True))
+
+
 def rejection_reason() -> Column:
     """The first rule that a parsed message breaks, or null."""
 

@@ -15,7 +15,9 @@ from clickmill.plans.scratch import materialize, materialize_with, work_folder
 from clickmill.plans.shaping import concurrently
 from clickmill.sources.tables import empty_table, load_table, write_table
 
-# Online LDA learns from a random batch of about this many users per core, then describes them all.
+# Online LDA learns from this many random batches. They add up to one pass over the users, or to
+# several if a batch would otherwise have fewer than the given number of users per core.
+TOPIC_BATCHES = 20
 TOPIC_BATCH_USERS_PER_CORE = 250
 TOPIC_USERS_PER_TASK = 200_000
 
@@ -81,9 +83,14 @@ def learn_topics(
     cores = spark.sparkContext.defaultParallelism
     # Inference takes far longer per byte than Spark assumes when it sizes partitions.
     users = materialize(users.repartition(max(cores, figures["count"] // TOPIC_USERS_PER_TASK), "uid"))
-    batch = min(cores * TOPIC_BATCH_USERS_PER_CORE / figures["count"], 1.0)
-    lda = LDA(k=topics, maxIter=20, subsamplingRate=batch, learningOffset=1.0, optimizeDocConcentration=False, seed=0)
-    model = lda.fit(users)
+    model = LDA(
+        k=topics,
+        maxIter=TOPIC_BATCHES,
+        subsamplingRate=min(max(1 / TOPIC_BATCHES, cores * TOPIC_BATCH_USERS_PER_CORE / figures["count"]), 1.0),
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=0,
+    ).fit(users)
 
     terms = "inline(arrays_zip(termIndices, termWeights)) AS (position, weight)"
     leading = join_lookup(model.describeTopics(sites).selectExpr("topic", terms), vocabulary, "position")

@@ -41,7 +41,7 @@ def is_on_time(delay_ms: int = ALLOWED_DELAY_MS) -> Column:
 
 def with_date(events: DataFrame) -> DataFrame:
     """Add the event's UTC ``date`` as ``yyyyMMdd``, null where its time is unusable."""
-    return events.withColumn("ms", whole_number("timestamp")).withColumn("date", day_key("ms")).drop("ms")
+    return with_column_once(events.withColumn("ms", whole_number("timestamp")), "date", day_key("ms")).drop("ms")
 
 
 def item_events(events: DataFrame) -> DataFrame:

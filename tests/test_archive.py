@@ -75,17 +75,26 @@ def test_a_run_that_stopped_halfway_is_completed_without_doubles(spark, tmp_path
     assert [uid for uid, *_ in archived(spark, root)] == ["a", "b", "c", "d"]
 
 
-def test_merging_inserts_once_and_leaves_other_days_alone(spark, tmp_path, topic):
+@pytest.mark.parametrize("trust_folders", [False, True])
+def test_merging_inserts_once_and_leaves_other_days_alone(spark, tmp_path, topic, trust_folders):
     root = tmp_path / "archive"
     topic.send(event(1, None), event(2, None))
     run_archive(spark, topic, str(root))
     untouched = files_in(root / "view" / "p_date=20200101")
     topic.send(event(3, "b", DAY_2), event(4, "b", DAY_2))
-    assert [run_archive_merge(spark, topic, str(root))["inserted"] for _ in range(2)] == [1, 0]
+    for inserted in (1, 0):
+        assert run_archive_merge(spark, topic, str(root), trust_folders=trust_folders) == {"inserted": inserted}
     assert archived(spark, root) == [(None, "view", "20200101")] * 2 + [("b", "view", "20200102")]
     assert files_in(root / "view" / "p_date=20200101") == untouched
 
 
+def test_merging_recognises_misfiled_and_undated_records(spark, tmp_path, topic):
+    records = [("view", None, None, None, timestamp, "a", "19990101") for timestamp in (str(DAY_1), None)]
+    EventArchive(spark, str(tmp_path / "archive")).replace(frame(spark, records, schemas.EVENT_ARCHIVE))
+    topic.send(event(1, "a"), event(2, "a", None))
+    assert run_archive_merge(spark, topic, str(tmp_path / "archive")) == {"inserted": 0}
+
+
 def test_unmatched_events_are_stored_with_side_and_surplus(spark, tmp_path):
     in_archive = frame(spark, [("view", None, "x", None, "5.9", None, None)] * 3, schemas.EVENT_ARCHIVE)
     indexed = [(1, None, "view", "x", None, 5, None), (2, None, "buy", "x", None, None, "a")]

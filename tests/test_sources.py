@@ -111,7 +111,11 @@ def test_a_connectors_columns_are_picked_by_name_and_cast(spark):
     assert (clients.dtypes, rows_of(clients)) == ([("uid", "string"), ("age", "int")], [("a", 30)])
 
 
-def test_reloading_keeps_the_tables_columns_and_checks_them_first(spark, tmp_path):
+@pytest.mark.parametrize("as_database", [False, True])
+def test_reloading_keeps_the_tables_columns_and_checks_them_first(spark, tmp_path, monkeypatch, as_database):
+    if as_database:
+        # The folder stands in for a table that can be reached only through Spark's reader and writer.
+        monkeypatch.setattr(stores, "FILE_FORMATS", ())
     target, schema = stores.parquet(str(tmp_path / "mart")), "uid string, `a.b` bigint, c bigint"
     target.replace_rows(frame(spark, [("old", 1, 2)], schema))
     target.replace_rows(frame(spark, [(3, "new")], "c bigint, uid string"))
