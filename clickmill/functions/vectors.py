@@ -20,6 +20,11 @@ def sparse_entries(position: ColumnOrName, value: ColumnOrName) -> Column:
     return F.sort_array(F.collect_list(F.when(position.isNotNull(), entry)))
 
 
+def array_total(counts: ColumnOrName) -> Column:
+    """The sum of an array of counts."""
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+
 def dense_array(entries: ColumnOrName, width: int, fill: int | None = 0) -> Column:
     """An array of ``width`` values, ``fill`` wherever ``sparse_entries`` has none."""
     entries = as_column(entries)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.measures import total
 from clickmill.functions.times import EVENING_HOURS, WEEKDAYS, WORK_HOURS, utc_hour, weekday_number
 from clickmill.functions.urls import host_domain
-from clickmill.functions.vectors import dense_array, sparse_entries
+from clickmill.functions.vectors import array_total, dense_array, sparse_entries
 from clickmill.jobs.archive import run_archive
 from clickmill.jobs.users_items import run_users_items
 from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, gather_cells, row_total, spread_cells
@@ -63,12 +63,18 @@ def choose_vocabulary(domain_visits: DataFrame, width: int = VECTOR_WIDTH) -> Da
     return numbered_top(totals, "visits", "domain", width)
 
 
-def sparse_domain_vectors(domain_visits: DataFrame, vocabulary: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Per user: ``domain_features`` as sparse entries, and the ``other_visits`` outside the vocabulary."""
+def with_vocabulary_position(domain_visits: DataFrame, vocabulary: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """The rows that name a user, with their domain's ``position``, null outside the vocabulary."""
     # Positions are unique, so the vector's width bounds what is broadcast.
     positions = F.broadcast(vocabulary.where(F.col("position") < width).select("domain", "position"))
-    placed = identified(domain_visits).join(positions, "domain", "left")
-    counts = placed.groupBy("uid", "position").agg(F.sum("visits").alias("visits"))
+    return identified(domain_visits).join(positions, "domain", "left")
+
+
+def sparse_domain_vectors(counts: DataFrame) -> DataFrame:
+    """Per user: ``domain_features`` as sparse entries, and the ``other_visits`` outside the vocabulary.
+
+    ``counts`` has one row of ``visits`` per user and position, and any number for a null position.
+    """
     return counts.groupBy("uid").agg(
         sparse_entries("position", F.least("visits", F.lit(LARGEST_INT)).cast("int")).alias("domain_features"),
         total(F.when(F.isnull("position"), F.col("visits"))).alias("other_visits"),
@@ -92,22 +98,23 @@ def with_item_counts(browsing: DataFrame, snapshot: Snapshot) -> DataFrame:
     A matrix that is too wide for a column per label comes as the one map column ``item_counts``.
     """
     if snapshot.is_wide:
+        item_events = row_total([name for name in snapshot.rows.columns if name != "uid"])
         # Its zeros compress so well that Spark would take a large matrix for small enough to broadcast.
-        return snapshot.rows.withColumn("item_events", row_total(snapshot.labels)).hint("merge").join(browsing, "uid")
+        return snapshot.rows.withColumn("item_events", item_events).hint("merge").join(browsing, "uid")
     cells = snapshot.cells()
-    browsing = cells.groupBy("uid").agg(total("n").alias("item_events")).join(browsing, "uid")
     labels = snapshot.labels or column_labels(cells, "item_label")
     if labels is None:
         counts = F.map_from_entries(F.collect_list(F.struct("item_label", "n"))).alias("item_counts")
-        return cells.groupBy("uid").agg(counts).join(browsing, "uid")
-    return spread_cells(gather_cells(cells, "uid", "item_label", "n", labels).join(browsing, "uid"), labels, fill=0)
+        return cells.groupBy("uid").agg(counts, total("n").alias("item_events")).join(browsing, "uid")
+    items = gather_cells(cells, "uid", "item_label", "n", labels).withColumn("item_events", array_total("cells.value"))
+    return spread_cells(items.join(browsing, "uid"), labels, fill=0)
 
 
 def build_features(weblogs: DataFrame, snapshot: Snapshot, width: int = VECTOR_WIDTH) -> tuple[DataFrame, DataFrame]:
     """The feature table, and the vocabulary that names the positions of its ``domain_features``."""
     domain_visits = materialize(count_domain_visits(weblogs))
     vocabulary = materialize(choose_vocabulary(domain_visits, width))
-    vectors = sparse_domain_vectors(domain_visits, vocabulary, width).drop("other_visits")
+    vectors = sparse_domain_vectors(with_vocabulary_position(domain_visits, vocabulary, width)).drop("other_visits")
     features = with_item_counts(vectors.join(time_profiles(visit_times(weblogs)), "uid"), snapshot)
     return features.withColumn("domain_features", dense_array("domain_features", width)), vocabulary
 
@@ -154,7 +161,8 @@ def top_domains(spark: SparkSession, tables: str) -> DataFrame:
 
 def save_domain_vectors(visits: DataFrame, vocabulary: DataFrame, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Store each user's dense ``domain_features`` under an existing vocabulary, and their ``other_visits``."""
-    vectors = sparse_domain_vectors(with_host_domain(visits), vocabulary, width)
+    placed = with_vocabulary_position(with_host_domain(visits), vocabulary, width)
+    vectors = sparse_domain_vectors(placed.groupBy("uid", "position").agg(F.sum("visits").alias("visits")))
     with session_settings(visits.sparkSession, WIDE_TABLE_SETTINGS):
         return write_table(vectors.withColumn("domain_features", dense_array("domain_features", width)), path)
 
@@ -191,8 +199,7 @@ def _events_under(features: DataFrame, prefix: str) -> Column:
     """The sum of a feature table's item counts whose labels begin with ``prefix``."""
     if "item_counts" not in features.columns:
         return row_total([name for name in features.columns if name.startswith(prefix)])
-    counts = F.map_values(F.map_filter("item_counts", lambda label, _: label.startswith(prefix)))
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda events, n: events + n)
+    return array_total(F.map_values(F.map_filter("item_counts", lambda label, _: label.startswith(prefix))))
 
 
 def topic_to_features(spark: SparkSession, tables: str) -> DataFrame:

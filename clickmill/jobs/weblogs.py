@@ -7,7 +7,7 @@ from clickmill.functions.times import daypart, utc_day, utc_hour, weekday_name
 from clickmill.functions.urls import host_domain
 from clickmill.operators.ranking import with_position
 from clickmill.operators.skew import HeavyKeys
-from clickmill.operators.visits import flatten_visits, timed_visits
+from clickmill.operators.visits import flatten_visits, identified, timed_visits, visit_times
 from clickmill.plans.scratch import materialize, work_folder
 from clickmill.sources.files import read_visit_log, read_weblogs, write_json_lines
 from clickmill.sources.tables import load_table, write_table
@@ -40,36 +40,44 @@ def weblog_visits_flat(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(visits, work_folder(spark, "weblog_visits_flat"), split_by="day")
 
 
-def distinct_visits(weblogs: DataFrame, log: DataFrame) -> DataFrame:
-    """Each complete visit of either input once; ``is_new`` where only the log has it."""
+def pooled_visits(weblogs: DataFrame, log: DataFrame) -> DataFrame:
+    """The complete visits of both inputs, those of the log marked ``is_new``."""
     known = flatten_visits(weblogs).withColumn("is_new", F.lit(False))
     logged = timed_visits(log).withColumn("is_new", F.lit(True))
-    return known.unionByName(logged).dropna().groupBy("uid", "ms", "url").agg(F.bool_and("is_new").alias("is_new"))
+    return known.unionByName(logged).dropna()
 
 
-def nest_visits(visits: DataFrame, per_record: int = VISITS_PER_RECORD) -> DataFrame:
-    """Distinct visits as histories in the weblogs schema, by time and then URL, at most ``per_record`` in a record."""
+def nest_visits(visits: DataFrame, heavy: HeavyKeys, per_record: int = VISITS_PER_RECORD) -> DataFrame:
+    """Histories with each visit once, by time and then URL, and at most ``per_record`` visits in a record.
+
+    ``added`` counts a record's visits all of whose copies are marked ``is_new``.
+    """
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("uid", "ms", "url").agg(F.bool_and("is_new").alias("is_new"))
 
     def records(numbered: DataFrame) -> DataFrame:
         history = F.sort_array(F.collect_list(F.struct(F.col("ms").alias("timestamp"), "url")))
-        by_record = numbered.groupBy("uid", F.expr(f"position div {per_record}"))
-        return by_record.agg(history.alias("visits")).select("uid", "visits")
+        by_record = numbered.groupBy("uid", F.expr(f"position div {per_record} AS record"))
+        return by_record.agg(history.alias("visits"), F.count_if("is_new").alias("added")).drop("record")
 
-    heavy = HeavyKeys(visits, "uid")
     ordinary, crowded = heavy.split(visits)
     position = F.row_number().over(Window.partitionBy("uid").orderBy("ms", "url")) - 1
-    nested = records(ordinary.withColumn("position", position))
+    nested = records(once(ordinary.repartition("uid")).withColumn("position", position))
+    if not heavy.found:
+        return nested
     # A heavy user's visits are numbered by a sort that many tasks share.
-    return nested.unionByName(records(with_position(crowded.orderBy("uid", "ms", "url")))) if heavy.found else nested
+    return nested.unionByName(records(with_position(once(crowded).orderBy("uid", "ms", "url"))))
 
 
 def merge_into_histories(weblogs: DataFrame, log: DataFrame, output: str) -> DataFrame:
     """Store the histories with the log folded in, and sum up per user what is stored."""
-    visits = materialize(distinct_visits(weblogs, log))
-    write_json_lines(nest_visits(visits), output)
-    stored = flatten_visits(read_weblogs(weblogs.sparkSession, output)).groupBy("uid")
+    visitors = identified(visit_times(weblogs).select("uid").unionByName(log.select("uid")))
+    histories = materialize(nest_visits(pooled_visits(weblogs, log), HeavyKeys(visitors, "uid")))
+    write_json_lines(histories.drop("added"), output)
+    stored = visit_times(read_weblogs(weblogs.sparkSession, output)).groupBy("uid")
     stored = stored.agg(F.count("*").alias("visits"), F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
-    added = visits.groupBy("uid").agg(F.count_if("is_new").alias("added"))
+    added = histories.groupBy("uid").agg(F.sum("added").alias("added"))
     return stored.join(added, "uid").select("uid", "visits", "added", "first_ms", "last_ms")
 
 

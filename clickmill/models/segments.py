@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.vectors import sparse_entries, sparse_vector
-from clickmill.jobs.features import VECTOR_WIDTH, choose_vocabulary, count_domain_visits, sparse_domain_vectors
+from clickmill.jobs.features import (
+    VECTOR_WIDTH,
+    choose_vocabulary,
+    count_domain_visits,
+    sparse_domain_vectors,
+    with_vocabulary_position,
+)
 from clickmill.operators.ranking import with_position
 from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.operators.visits import domain_categories, web_category_visits
@@ -74,7 +80,8 @@ def learn_topics(
     spark = weblogs.sparkSession
     domain_visits = materialize(count_domain_visits(weblogs))
     vocabulary = Lookup(choose_vocabulary(domain_visits, width))
-    users = sparse_domain_vectors(domain_visits, vocabulary.rows, width).where("size(domain_features) > 0")
+    placed = with_vocabulary_position(domain_visits, vocabulary.rows, width)
+    users = sparse_domain_vectors(placed).where("size(domain_features) > 0")
     features = sparse_vector("domain_features", vocabulary.count, lambda visits: F.log2(visits + 1.0))
     users, figures = materialize_with(users.select("uid", features.alias("features")), count=F.count("*"))
     if not figures["count"]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.text import json_literal, quoted
-from clickmill.functions.vectors import dense_array, sparse_entries
+from clickmill.functions.vectors import array_total, dense_array, sparse_entries
 from clickmill.plans.shaping import with_column_once
 
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
@@ -88,4 +88,4 @@ def unpivot_cells(wide: DataFrame, keys: Sequence[str], label: str, value: str,
 
 def row_total(columns: Sequence[str]) -> Column:
     """The sum across many count columns, without the deep expression that chained ``+`` would build."""
-    return F.expr(f"aggregate(array({', '.join(['0L', *map(quoted, columns)])}), 0L, (total, n) -> total + n)")
+    return array_total(F.expr(f"array({', '.join(['0L', *map(quoted, columns)])})"))

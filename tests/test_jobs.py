@@ -18,6 +18,7 @@ from clickmill.jobs.relevance import run_domain_relevance
 from clickmill.jobs.topic_audit import run_topic_quarantine
 from clickmill.jobs.visit_log import run_visit_log_clean
 from clickmill.jobs.weblogs import nest_visits, run_weblog_flatten, run_weblog_merge
+from clickmill.operators.skew import HeavyKeys
 from clickmill.sources import schemas, stores
 from clickmill.sources.archive import EventArchive
 from tests.support import EPOCH, frame, lines_in, message, rows_of, write_parquet
@@ -155,7 +156,8 @@ def test_merging_a_log_again_adds_nothing(spark, text_file, out):
 
 def test_a_long_history_spans_records_that_do_not_overlap(spark, either_route):
     visits = [(step * 400_000, url) for step in range(25) for url in "ab"]
-    rows = frame(spark, [("u", *visit) for visit in reversed(visits)], "uid string, ms bigint, url string")
-    records = sorted(row.visits for row in nest_visits(rows, per_record=7).collect())
+    twice = [("u", *visit, True) for visit in reversed(visits)] * 2
+    rows = frame(spark, twice, "uid string, ms bigint, url string, is_new boolean")
+    records = sorted(row.visits for row in nest_visits(rows, HeavyKeys(rows, "uid"), per_record=7).collect())
     assert max(map(len, records)) == 7
     assert [visit for record in records for visit in record] == visits
