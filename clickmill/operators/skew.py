@@ -69,7 +69,7 @@ class HeavyKeys:
 
 
 class Lookup:
-    """A side table with few rows per key, computed once and measured in the same pass.
+    """A side table with few rows per key, computed once and measured.
 
     ``figures`` are further aggregates to take along; they are kept under the same names.
     """

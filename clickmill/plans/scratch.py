@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clickmill.session import session_settings
 
@@ -16,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="clickmill-")
     if context.getCheckpointDir() is None:
@@ -36,10 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize`` and a few aggregates over the same rows, in one pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-    return stored, observation.get
+    """``materialize`` and a few aggregates over the stored rows.
+
+    An ``Observation`` would save reading them back, but it leaves the session unserialisable, which
+    breaks MLlib models that the caller fits afterwards.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(*(figure.alias(name) for name, figure in figures.items())).collect()[0].asDict()
 
 
 def materialize_sorted(rows: DataFrame, *keys: str) -> DataFrame:
@@ -57,3 +61,8 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     path = work_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose steps give back their shuffle files as they end, not at some later garbage collection."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
