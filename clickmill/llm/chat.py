@@ -64,7 +64,7 @@ def _merged_runs(turns: Column) -> Column:
 
 
 def _rendered(template: ChatTemplate) -> Column:
-    """A part's ``runs`` as one entry per turn: the markers that ``lead`` to it, its ``text``, and if it is ``trained``."""
+    """A part's ``runs`` turn by turn: the markers that ``lead`` to it, its ``text``, and if it is ``trained``."""
 
     def render(run: Column, number: Column) -> Column:
         header = F.concat(F.lit(template.opening), template.escape(run["role"]), F.lit(template.body))
@@ -146,7 +146,7 @@ def read_turns(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     def turns_of(run: Column, number: Column) -> Column:
         # Whatever precedes a part's first opening goes on with the previous part's last role.
         texts = F.split(run, f"{body}|{next_turn}")
-        role = template.unescape(F.when(number == 0, F.col("open_role")).otherwise(F.substring_index(run, template.body, 1)))
+        role = template.unescape(F.when(number == 0, F.col("open_role")).otherwise(texts[0]))
         said = F.filter(texts, lambda _, at: at > 0)
         return F.transform(said, lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")))
 

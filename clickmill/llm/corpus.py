@@ -53,7 +53,11 @@ def copy_groups(digests: DataFrame) -> DataFrame:
 
 
 def with_running_total(
-    rows: DataFrame, key: Sequence[str], within: Sequence[str] = (), first: Sequence[str] = (), weight: str | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    within: Sequence[str] = (),
+    first: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``before``: the number of rows, or their ``weight``, that precede each row ``within`` its group.
 

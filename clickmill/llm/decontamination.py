@@ -141,8 +141,8 @@ class BenchmarkIndex:
 def _search_batches(index: BenchmarkIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words(batch["text"], WORD_RULE)
-        spans, item_ids = index.search(words)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "spans": spans, "item_ids": item_ids})
+        spans, items = index.search(words)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "spans": spans, "item_ids": items})
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:

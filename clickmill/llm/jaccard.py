@@ -143,16 +143,19 @@ def _indexed_pairs(suspects: DataFrame, components: Lookup, shingling: Shingling
     visits = join_lookup(probes, sketches, "doc_id").selectExpr(*INDEX_KEY, pages, *sketches.rows.columns, "component")
 
     differing_bits = " + ".join(f"bit_count(bitmap[{at}] ^ other.bitmap[{at}])" for at in range(BITMAP_WORDS))
+    least_difference = F.expr(f"greatest(size - other.size, {differing_bits})")
     return (
         join_lookup(visits, listed, [*INDEX_KEY, "page"])
         .where("component != other.component AND (size > other.size OR size = other.size AND doc_id > other.doc_id)")
-        .where(F.greatest(F.expr("size - other.size"), F.expr(differing_bits)) <= greatest_difference(bands, "other.size"))
+        .where(least_difference <= greatest_difference(bands, "other.size"))
         .selectExpr("doc_id AS a", "other.doc_id AS b")
         .distinct()
     )
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles`` and the ``component_id``: the least id that links lead to from it.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text's set is its distinct runs of
@@ -177,8 +180,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, t
         if not bridges.isEmpty():
             stars = components.rows.where("doc_id != component").toDF("a", "b")
             components = _components(stars.unionByName(bridges.select("a", "b")), members)
-    by_first = join_lookup(sets.selectExpr("doc_id AS member", "size", "first_id AS doc_id"), components, "doc_id", "left")
-    return by_first.selectExpr("member AS doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id")
+    by_first = sets.selectExpr("doc_id AS member", "size", "first_id AS doc_id")
+    return join_lookup(by_first, components, "doc_id", "left").selectExpr(
+        "member AS doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
+    )
 
 
 def similar_pairs(

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.llm.corpus import load_corpus_table, one_row_per_id, or_empty
+from clickmill.llm.corpus import load_corpus_table, one_row_per_id, or_empty, text_digest
 from clickmill.llm.license_notices import common_notices
 from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.plans.scratch import materialize_table
@@ -42,17 +42,34 @@ def _banded(sets: DataFrame, key: str, rows_per_band: int) -> DataFrame:
     """For each set of ``shingles``, one ``bucket`` per band: a hash of that band's MinHash values."""
     minima = (f"array_min(transform(hashes, value -> xxhash64(value, band, {row})))" for row in range(rows_per_band))
     hashed = sets.selectExpr(key, "stride", "bands", "transform(shingles, shingle -> xxhash64(shingle)) AS hashes")
-    by_band = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), "bands")))
-    return with_column_once(by_band, "bucket", F.expr(f"xxhash64(stride, band, {', '.join(minima)})")).select(key, "bucket")
+    buckets = f"transform(sequence(1, bands), band -> xxhash64(stride, band, {', '.join(minima)}))"
+    return with_column_once(hashed, "hashes", F.col("hashes")).selectExpr(key, f"explode_outer({buckets}) AS bucket")
 
 
 def _prepared(templates: DataFrame, shingle_words: int) -> DataFrame:
     """Each distinct ``template`` with its ``license``, its ``shingles`` and the ``stride`` of its windows."""
-    named = templates.where("license IS NOT NULL").select(F.struct("license", F.xxhash64("license", "text").alias("template")).alias("name"), "text")
-    sets = _shingles(named, "name", shingle_words).groupBy("name")
+    name = F.struct("license", F.xxhash64("license", "text").alias("template"))
+    shingles = _shingles(templates.where("license IS NOT NULL").withColumn("name", name), "name", shingle_words)
     # The next power of two above five quarters of the length, which leaves room for inserted words.
     stride = F.expr("shiftleft(1, length(bin((max(at) + 1) * 5 div 4))) AS stride")
-    return materialize_table(sets.agg(F.collect_set("shingle").alias("shingles"), stride).select("name.*", "shingles", "stride"))
+    sets = shingles.groupBy("name").agg(F.collect_set("shingle").alias("shingles"), stride)
+    return materialize_table(sets.select("name.*", "shingles", "stride"))
+
+
+def _windows(shingles: DataFrame, templates: DataFrame, strides: Lookup) -> DataFrame:
+    """The windows with enough of the templates' ``shingles``, where each was ``found``, and a ``content`` digest."""
+    vocabulary = templates.selectExpr("explode(shingles) AS shingle", "stride").distinct()
+    window = F.expr("explode(array(at div stride - 1, at div stride))")
+    return (
+        join_lookup(shingles, vocabulary, "shingle")
+        .withColumn("window", window)
+        .groupBy("doc_id", "stride", "window")
+        .agg(F.collect_list(F.struct("at", "shingle")).alias("found"))
+        .withColumn("shingles", F.sort_array(F.array_distinct("found.shingle")))
+        .transform(join_lookup, strides, "stride")
+        .where("size(shingles) >= least_shared")
+        .withColumn("content", text_digest(F.to_json(F.struct("stride", "shingles"))))
+    )
 
 
 def find_licenses(
@@ -86,26 +103,22 @@ def find_licenses(
             bands_needed(F.min(least_similarity), rows_per_band, miss_probability).alias("bands"),
         )
     )
-    vocabulary = templates.selectExpr("explode(shingles) AS shingle", "stride").distinct()
-    known = join_lookup(_shingles(one_row_per_id(docs), "doc_id", shingle_words), vocabulary, "shingle")
-    in_windows = known.withColumn("window", F.expr("explode(array(at div stride - 1, at div stride))"))
-    windows = in_windows.groupBy("doc_id", "stride", "window").agg(F.collect_list(F.struct("at", "shingle")).alias("found"))
-    windows = join_lookup(windows.withColumn("shingles", F.sort_array(F.array_distinct("found.shingle"))), strides, "stride")
-    content = F.unhex(F.sha2(F.to_json(F.struct("stride", "shingles")), 256))
-    windows = materialize_table(windows.where("size(shingles) >= least_shared").withColumn("content", content))
+    windows = materialize_table(_windows(_shingles(one_row_per_id(docs), "doc_id", shingle_words), templates, strides))
 
     # Notices are boilerplate, so each distinct content is signed and verified only once.
     contents = materialize_table(windows.select("content", "stride", "bands", "shingles").distinct())
     buckets = _banded(join_lookup(templates, strides, "stride"), "template", rows_per_band)
     retrieved = join_lookup(_banded(contents, "content", rows_per_band), buckets, "bucket").drop("bucket").distinct()
     wanted = templates.selectExpr("template", "license", "shingles AS wanted")
-    verified = join_lookup(retrieved.join(contents, "content"), wanted, "template").selectExpr(
-        "content", "license", "array_intersect(shingles, wanted) AS shared", "size(shared) / size(wanted) AS containment"
+    verified = (
+        join_lookup(retrieved.join(contents, "content"), wanted, "template")
+        .withColumn("shared", F.array_intersect("shingles", "wanted"))
+        .selectExpr("content", "license", "shared", "size(shared) / size(wanted) AS containment")
+        .where(F.col("containment") >= containment)
     )
-    matches = join_lookup(windows, verified.where(F.col("containment") >= containment), "content")
-    return matches.withColumn("places", F.expr("filter(found, one -> array_contains(shared, one.shingle)).at")).selectExpr(
-        "doc_id", "license", "array_min(places) AS start", f"array_max(places) + {shingle_words} AS end", "containment"
-    ).distinct()
+    places = F.expr("filter(found, one -> array_contains(shared, one.shingle)).at")
+    start, end = F.array_min(places).alias("start"), (F.array_max(places) + shingle_words).alias("end")
+    return join_lookup(windows, verified, "content").select("doc_id", "license", start, end, "containment").distinct()
 
 
 def best_matches(matches: DataFrame) -> DataFrame:

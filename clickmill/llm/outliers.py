@@ -56,24 +56,22 @@ class RobustScatter:
         return f"array({', '.join(entry.format(i=i, j=j, floor=f'{floor!r}D') for i, j, floor in cells)})"
 
     def _inverted(self, estimates: DataFrame) -> DataFrame:
-        """Add the ``precision`` and ``log_determinant`` of each ``covariance``, by sweeping every pivot in turn."""
-        size = self.dimension
-        pivot, in_row, in_column = f"s.m[k * {size + 1}]", f"s.m[at - at % {size} + k]", f"s.m[k * {size} + at % {size}]"
+        """The ``precision`` and ``log_determinant`` in place of each ``covariance``, by sweeping every pivot."""
+        d = self.dimension
         sweep = f"""
-            aggregate(sequence(0, {size - 1}), named_struct('m', covariance, 'log', 0D), (s, k) -> named_struct(
+            aggregate(sequence(0, {d - 1}), named_struct('m', covariance, 'log', 0D), (s, k) -> named_struct(
                 'm', transform(s.m, (value, at) -> CASE
-                    WHEN at = k * {size + 1} THEN -1 / value
-                    WHEN at div {size} = k OR at % {size} = k THEN value / {pivot}
-                    ELSE value - {in_row} * {in_column} / {pivot} END),
-                'log', s.log + ln({pivot})))"""
-        swept = estimates.withColumn("swept", F.expr(sweep))
-        return swept.selectExpr("* EXCEPT (swept)", "transform(swept.m, x -> -x) AS precision", "swept.log AS log_determinant")
+                    WHEN at = k * {d + 1} THEN -1 / value
+                    WHEN at div {d} = k OR at % {d} = k THEN value / s.m[k * {d + 1}]
+                    ELSE value - s.m[at - at % {d} + k] * s.m[k * {d} + at % {d}] / s.m[k * {d + 1}] END),
+                'log', s.log + ln(s.m[k * {d + 1}])))"""
+        return estimates.withColumn("swept", F.expr(sweep)).selectExpr(
+            "* EXCEPT (swept, covariance)", "transform(swept.m, x -> -x) AS precision", "swept.log AS log_determinant"
+        )
 
     def _squared_distance(self) -> Column:
-        terms = (
-            f"{1 if i == j else 2} * precision[{i * self.dimension + j}] * (point[{i}] - centre[{i}]) * (point[{j}] - centre[{j}])"
-            for i, j in self.pairs
-        )
+        gaps = [f"(point[{i}] - centre[{i}])" for i in self.axes]
+        terms = (f"{1 + (i < j)} * precision[{i * self.dimension + j}] * {gaps[i]} * {gaps[j]}" for i, j in self.pairs)
         return F.expr(f"greatest({' + '.join(terms)}, 0D)")
 
     def _moments(self) -> list[Column]:
@@ -94,7 +92,8 @@ class RobustScatter:
     def _shells(self, estimates: Lookup) -> DataFrame:
         """The moments of each ``shell``, with the number of points ``inside`` it and the stratum's ``total``."""
         shell = F.floor(F.log1p(self._squared_distance()) * SHELLS_PER_UNIT).alias("shell")
-        shells = self.by_stratum.join(estimates).groupBy("stratum", "start", F.expr("log_determinant AS earlier"), shell)
+        earlier = F.col("log_determinant").alias("earlier")
+        shells = self.by_stratum.join(estimates).groupBy("stratum", "start", earlier, shell)
         group = Window.partitionBy("stratum", "start")
         return shells.agg(*self._moments()).withColumns(
             {"inside": F.sum("n").over(group.orderBy("shell")) - F.col("n"), "total": F.sum("n").over(group)}
@@ -112,19 +111,20 @@ class RobustScatter:
         ball = halves.groupBy("stratum", F.lit("median").alias("start")).agg(
             F.expr(f"array({medians}) AS centre"), F.expr(self._matrix("{floor}") + " AS covariance")
         )
-        return Lookup(self._inverted(plain.unionByName(ball)).drop("covariance"))
+        return Lookup(self._inverted(plain.unionByName(ball)))
 
     def concentrated(self) -> DataFrame:
         """Per ``stratum``, the ``centre``, ``precision`` and ``log_determinant`` of its tightest share."""
         estimates = self._starts()
-        wanted = f"greatest(ceil({self.support!r} * total), total div 2 + 1)"
+        wanted = f"greatest(ceil({self.support!r}D * total), total div 2 + 1)"
+        # The shell in which the share is reached counts in part, so points at equal distance are treated alike.
+        weight = f"greatest(least(({wanted} - inside) / n, 1), 0)"
         for _ in range(MAX_STEPS):
-            # The shell in which the share is reached counts in part, so points at equal distance are treated alike.
-            nearest = self._estimate(self._shells(estimates), f"greatest(least(({wanted} - inside) / n, 1), 0)", "earlier")
-            estimates = Lookup(self._inverted(nearest).drop("covariance"), change=F.expr("max(abs(earlier - log_determinant))"))
+            nearest = self._inverted(self._estimate(self._shells(estimates), weight, "earlier"))
+            estimates = Lookup(nearest, change=F.expr("max(abs(earlier - log_determinant))"))
             if (estimates.figures["change"] or 0) <= TOLERANCE:
                 break
-        best = F.expr("min_by(struct(start, centre, precision, log_determinant), struct(log_determinant, start)) AS best")
+        best = F.min(F.struct("log_determinant", "start", "centre", "precision")).alias("best")
         return estimates.rows.groupBy("stratum").agg(best).select("stratum", "best.*")
 
     def reweighted(self) -> DataFrame:
@@ -132,11 +132,12 @@ class RobustScatter:
 
         Distances are first scaled so that their median is a normal sample's.
         """
-        widening = chi_square_quantile(REWEIGHTING_QUANTILE, self.dimension) / chi_square_quantile(0.5, self.dimension)
-        shells = self._shells(Lookup(self.concentrated())).withColumn("outer", F.expr(f"expm1((shell + 1) / {SHELLS_PER_UNIT})"))
-        median = F.max(F.when(2 * F.col("inside") < F.col("total"), F.col("outer"))).over(Window.partitionBy("stratum", "start"))
-        within = f"IF(outer <= greatest({widening!r} * median, {self.dimension}), 1, 0)"
-        return self._inverted(self._estimate(shells.withColumn("median", median), within))
+        edge, middle = (chi_square_quantile(share, self.dimension) for share in (REWEIGHTING_QUANTILE, 0.5))
+        radius = F.expm1((F.col("shell") + 1) / SHELLS_PER_UNIT)
+        median = F.max(F.when(F.expr("2 * inside < total"), radius)).over(Window.partitionBy("stratum", "start"))
+        within = radius <= F.greatest(median * edge / middle, F.lit(self.dimension))
+        shells = self._shells(Lookup(self.concentrated())).withColumn("within", within)
+        return self._inverted(self._estimate(shells, "int(within)"))
 
     def distances(self) -> DataFrame:
         """The points with their ``distance`` under their stratum's ``reweighted`` estimate."""

@@ -18,7 +18,7 @@ from clickmill.llm.words import slices
 from clickmill.plans.scratch import materialize
 
 TRAINING_EXAMPLES = 4096
-TRAINING_STEPS = 300
+TRAINING_STEPS = 400
 TEXT_BYTES_AT_ONCE = 4 << 20
 
 FINDINGS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
@@ -36,15 +36,15 @@ def train_tagger(labelled: DataFrame, examples: int = TRAINING_EXAMPLES, steps:
     excerpts = texts.selectExpr("*", "explode_outer(spans) AS span").selectExpr(
         f"int(greatest(span.start - pmod(hash(text, span), {slack}), 0)) AS skip",
         f"substring(text, skip + 1, {EXAMPLE_CHARACTERS}) AS excerpt",
-        f"filter(spans, span -> span.end > skip AND span.start < skip + length(excerpt)) AS spans",
+        """transform(
+            filter(coalesce(spans, array()), one -> one.end > skip AND one.start < skip + length(excerpt)),
+            one -> (one.kind, greatest(one.start - skip, 0), least(one.end - skip, length(excerpt)))) AS spans""",
     )
-    excerpts = materialize(excerpts.withColumn("draw", F.xxhash64("*")))
+    excerpts = materialize(excerpts.drop("skip").withColumn("draw", F.xxhash64("*")))
     likely = excerpts.where(F.pmod("draw", F.lit(max(excerpts.count(), 1))) < 2 * examples)
     sample = [
-        (text, [Span(max(start - skip, 0), KINDS.index(kind), min(end - skip, len(text))) for kind, start, end in spans])
-        for skip, text, spans in likely.orderBy("draw").limit(examples).selectExpr(
-            "skip", "excerpt", "transform(coalesce(spans, array()), span -> (span.kind, span.start, span.end))"
-        ).collect()
+        (text, [Span(start, KINDS.index(kind), end) for kind, start, end in spans])
+        for text, spans, _ in likely.orderBy("draw").limit(examples).collect()
     ]
     if not sample:
         raise ValueError("there are no labelled texts to learn from")

@@ -78,10 +78,10 @@ def _invent(shape: str, words: list[str], draw: random.Random) -> str:
     return "".join(fillers[mark]() if mark in fillers else mark for mark in shape)
 
 
-def _augmented(excerpt: str, draw: random.Random) -> tuple[str, list[Span]]:
+def _planted(excerpt: str, spans: list[Span], words: list[str], draw: random.Random) -> tuple[str, list[Span]]:
     """The excerpt with an invented value between two of its words, and the spans of both."""
-    spans, kind = pattern_spans(excerpt), draw.choice([*SHAPES, "email", "phone", None, None])
-    value = _invent(draw.choice(SHAPES[kind]), re.findall("[A-Za-z]{2,}", excerpt) or ["example"], draw)
+    kind = draw.choice([*SHAPES, "email", "phone", None, None])
+    value = _invent(draw.choice(SHAPES[kind]), words, draw)
     inserted = value + draw.choice([" ", " ", " ", ". ", ", ", "\n"])
     gaps = [0, *(gap.end() for gap in re.finditer(r"\s", excerpt[: EXAMPLE_CHARACTERS - len(inserted)]))]
     at = draw.choice([gap for gap in gaps if not any(span.start < gap < span.end for span in spans)])
@@ -93,6 +93,14 @@ def _augmented(excerpt: str, draw: random.Random) -> tuple[str, list[Span]]:
     return excerpt[:at] + inserted + excerpt[at:], moved + planted
 
 
+def _augmented(excerpt: str, draw: random.Random) -> tuple[str, list[Span]]:
+    """The labelled excerpt with one invented value, or two as in a signature or a table."""
+    words, example = re.findall("[A-Za-z]{2,}", excerpt) or ["example"], (excerpt, pattern_spans(excerpt))
+    for _ in range(draw.randint(1, 2)):
+        example = _planted(*example, words, draw)
+    return example
+
+
 def _label_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
     for batch in batches:

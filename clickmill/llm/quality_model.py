@@ -206,6 +206,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, width: int = FOURIER_FEATU
 def corpus_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality, learnt from the labels of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
-    scores = score_quality(load_corpus_table(spark, tables), load_corpus_table(spark, tables, "labels").where(~held_out))
+    labels = load_corpus_table(spark, tables, "labels").where(~held_out)
+    scores = score_quality(load_corpus_table(spark, tables), labels)
     predicted = (F.col("score") >= ACCEPTED_FROM).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

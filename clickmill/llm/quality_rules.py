@@ -43,9 +43,10 @@ _SORTED_WINDOWS = """
     IF(size(array_distinct(windows)) = size(windows), array(),
         sort_array(transform(windows, (run, at) -> named_struct('key', hash(run), 'run', run, 'at', at))))"""
 _REPEAT_STARTS = """
-    sort_array(filter(sorted, (one, at) -> one.run = get(sorted, at - 1).run OR one.run = get(sorted, at + 1).run).at)"""
+    sort_array(filter(sorted, (one, at) -> one.run IN (get(sorted, at - 1).run, get(sorted, at + 1).run)).at)"""
 _REPEAT_WORDS = f"""
-    aggregate(transform(starts, (start, at) -> least(get(starts, at + 1) - start, {REPEAT_WINDOW})), 0L, (a, b) -> a + b)"""
+    aggregate(transform(starts, (start, at) -> least(get(starts, at + 1) - start, {REPEAT_WINDOW})),
+        0L, (total, added) -> total + added)"""
 
 
 def text_counts(docs: DataFrame, *kept: str) -> DataFrame:

@@ -26,6 +26,8 @@ BAND_MASK = 63
 # Bands have this many segments per necessary one, so that a set can avoid its empty and commonplace ones.
 SEGMENT_SURPLUS = Fraction(9, 8)
 BITMAP_WORDS = 16
+# A task that has forgotten a common signature merely sends it once more.
+REMEMBERED_SIGNATURES = 1 << 15
 
 
 class SizeBands:
@@ -168,11 +170,12 @@ class Shingling:
             signatures = batch["signature"].to_numpy()
             distinct, first, which, counts = np.unique_all(signatures)
             told = np.isin(distinct, common, assume_unique=True)
-            common = np.concatenate([distinct[told | (counts > 1)], np.setdiff1d(common, distinct, True)])[: 1 << 15]
-            scattered = signatures ^ (mix(batch["doc_id"].to_numpy().view(np.uint64) + GOLDEN_RATIO) << 6).view(np.int64)
+            shared = told | (counts > 1)
+            common = np.concatenate([distinct[shared], np.setdiff1d(common, distinct, True)])[:REMEMBERED_SIGNATURES]
+            noise = mix(batch["doc_id"].to_numpy().view(np.uint64) + GOLDEN_RATIO).view(np.int64)
+            scattered = signatures ^ (noise & ~BAND_MASK)
             scattered[first[~told]] = distinct[~told]
-            shared = (told | (counts > 1))[which]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "signature": scattered, "shared": shared})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "signature": scattered, "shared": shared[which]})
 
     def neighbourhoods(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every segment's signature, and ``shortened`` ones for each way to delete one shingle from it."""

@@ -95,7 +95,8 @@ class Level:
         if self.length >= self.window:
             return starts
         seed = self.first(self.window).length
-        least = window_hashes(passages.tokens, passages.left, seed) << 32 | np.arange(len(passages.left), dtype=np.uint64)
+        hashes = window_hashes(passages.tokens, passages.left, seed)
+        least = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
         reached, choices = 1, self.window - seed + 1
         while reached < choices:
             step = min(reached, choices - reached)
@@ -198,7 +199,8 @@ def _levels(docs: DataFrame, originals: DataFrame, window: int, longest: int | N
         candidates = survivors.where(f"exists(spans, span -> span.end - span.start >= {level.span})").drop("removed")
         if level.length > max(longest or level.length, window) or candidates.isEmpty():
             return
-        judged = candidates.join(_verdicts(candidates, level).hint("merge"), "doc_id", "left").where("unique IS NOT TRUE")
+        verdicts = _verdicts(candidates, level).hint("merge")
+        judged = candidates.join(verdicts, "doc_id", "left").where("unique IS NOT TRUE")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, longest: int | None = None) -> DataFrame:
