@@ -1,5 +1,7 @@
 """Reading shop events from JSON messages, and writing rows as messages."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ _EVENT = "struct<" + ", ".join(f"{field}: string" for field in EVENT_FIELDS) + "
 _ENVELOPE = f"values array<{_EVENT}>, broken string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-# A field value that is a JSON number but no plain integer. A quote after a word character always ends a string.
-_FRACTIONAL_VALUE = (
-    r'"(?<=\w")(\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)"
-    r"(?=\s*+[,}])"
+# Text that no message can know, to tell what parsing adds from what was sent.
+_MARK = secrets.token_hex(8)
+
+# From the last match on: strings, plain integers and punctuation, and then a value that is another kind of number.
+_NEXT_FRACTION = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+    r"(?=\s*+[,}\]])"
 )
 
 
@@ -24,18 +29,25 @@ def parse_event(value: ColumnOrName) -> Column:
     """A message's six event fields as text; null unless the message is exactly one JSON object in UTF-8.
 
     ``from_json`` alone would not do. It re-prints numbers (``1711919804190.5`` as ``1.7119198041905E12``),
-    so those are quoted first. It also ignores whatever follows the first value, so the message is
-    parsed inside an array that must end in the null put after it.
+    so those travel through it as marked strings. It also ignores whatever follows the first value, so
+    the message is parsed inside an array that must end in the marked value put after it.
     """
-    text = F.regexp_replace(F.try_validate_utf8(as_column(value).cast("string")), _FRACTIONAL_VALUE, '"$1"$2"')
-    envelope = F.from_json(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), _ENVELOPE, _STRICT_JSON)
+    text = F.regexp_replace(F.try_validate_utf8(as_column(value).cast("string")), _NEXT_FRACTION, f'$1"{_MARK}$2"')
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"uid":"{_MARK}"}}]}}'))
     # The lambda gives the parsed value a name, so that it is parsed once however often it is looked at.
-    return F.transform(F.array(envelope), _only_value)[0]
+    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)), _only_value)[0]
 
 
 def _only_value(envelope: Column) -> Column:
     values = envelope["values"]
-    return F.when(envelope["broken"].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    is_whole = envelope["broken"].isNull() & (F.size(values) == 2) & (F.get(values, 1)["uid"] == _MARK)
+    event = F.get(values, 0)
+    fields = (_unmarked(event[name]).alias(name) for name in EVENT_FIELDS)
+    return F.when(is_whole & event.isNotNull(), F.struct(*fields))
+
+
+def _unmarked(field: Column) -> Column:
+    return F.when(field.contains(_MARK), F.regexp_replace(field, f'"?{_MARK}([^"]*)"?', "$1")).otherwise(field)
 
 
 def is_view() -> Column:

@@ -9,12 +9,12 @@ from clickmill.functions.events import EVENT_FIELDS, is_view_or_buy
 from clickmill.functions.text import whole_number
 from clickmill.functions.times import utc_day
 from clickmill.operators.events import POSITION, parse_messages, topic_events, with_date
-from clickmill.plans.scratch import materialize, materialize_with, work_folder
+from clickmill.plans.scratch import materialize, materialize_table, materialize_with, work_folder
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.exports import Exports
 from clickmill.sources.folders import Journal
 from clickmill.sources.tables import load_table, write_table
-from clickmill.sources.topic import EARLIEST, OffsetSetting, Topic, pinned_slice
+from clickmill.sources.topic import EARLIEST, OffsetSetting, StartOffsets, Topic
 
 log = logging.getLogger(__name__)
 
@@ -22,19 +22,44 @@ log = logging.getLogger(__name__)
 SMALL_SLICE_MESSAGES = 10_000_000
 
 
-def _for_few_files(events: DataFrame, messages: int) -> DataFrame:
-    """A small slice would leave a tiny file per task and day. A large one fills its files without a shuffle."""
-    return events.hint("rebalance", "date") if messages < SMALL_SLICE_MESSAGES else events
+class StagedSlice:
+    """Messages that are read once, so that their count, their offsets and every folder come from the same slice.
+
+    The ``events`` are the views and buys, stored by type. Of any other message only the position is kept.
+    """
+
+    def __init__(self, messages: DataFrame):
+        parsed = with_date(parse_messages(messages).select(*EVENT_FIELDS, *POSITION))
+        fields = (F.when(is_view_or_buy(), F.col(name)).alias(name) for name in (*EVENT_FIELDS, "date"))
+        stored = materialize_table(parsed.select(*fields, *POSITION), split_by="event_type")
+        figures = F.count("*").alias("messages"), F.max("msg_offset").alias("last"), F.collect_set("date").alias("days")
+        partitions = stored.groupBy("msg_partition").agg(*figures).collect()
+        self.count = sum(row.messages for row in partitions)
+        self.next_offsets = {row.msg_partition: row.last + 1 for row in partitions}
+        self.days = {day for row in partitions for day in row.days}
+        self.events = stored.where(is_view_or_buy())
+
+    def for_few_files(self) -> DataFrame:
+        """A small slice would leave a tiny file per task and day. A large one fills its files without a shuffle."""
+        return self.events.hint("rebalance", "date") if self.count < SMALL_SLICE_MESSAGES else self.events
+
+    def reached_from(self, start: StartOffsets) -> StartOffsets:
+        """Where the next slice begins, if this one began at ``start``."""
+        return StartOffsets(start.default, {**start.by_partition, **self.next_offsets})
 
 
 def run_archive(spark: SparkSession, topic: Topic, archive: str, offset: OffsetSetting = EARLIEST) -> dict[str, int]:
-    """Replace the archive with the topic's views and buys from an offset on."""
-    parsed = with_date(parse_messages(topic.read(spark, offset)).select(*EVENT_FIELDS))
-    # Read once, so that the count and both folders come from the same slice of a growing topic.
-    events, report = materialize_with(parsed, messages_read=F.count("*"))
-    EventArchive(spark, archive).replace(_for_few_files(events, report["messages_read"]))
-    log.info("archived a slice of %d messages", report["messages_read"])
-    return report
+    """Replace the archive with the topic's views and buys from an offset on.
+
+    The offsets reached are recorded, so that scheduled runs go on from there.
+    """
+    start, scheduled = StartOffsets.parse(offset), ScheduledArchive(spark, archive)
+    staged = StagedSlice(topic.read(spark, start))
+    scheduled.record(start, "replacing")
+    scheduled.archive.replace(staged.for_few_files().drop(*POSITION))
+    scheduled.confirm(staged.reached_from(start))
+    log.info("archived a slice of %d messages", staged.count)
+    return {"messages_read": staged.count}
 
 
 def archive_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,20 +75,18 @@ def summarise_archive(events: DataFrame) -> DataFrame:
     return by_folder.agg(F.count("*").alias("events"), F.count_distinct("uid").alias("users"))
 
 
-def append_messages(archive: EventArchive, messages: DataFrame, may_repeat: bool) -> None:
-    """Add the views and buys among ``messages`` to the archive, each with its place in the topic.
+def append_slice(archive: EventArchive, staged: StagedSlice, may_repeat: bool) -> None:
+    """Add a slice's views and buys to the archive, each with its place in the topic.
 
     ``may_repeat`` says that an interrupted attempt may have stored some of them. The days that they
     fall on are then searched for those places, and only the missing messages are added.
     """
-    events = with_date(topic_events(messages).where(is_view_or_buy()).select(*EVENT_FIELDS, *POSITION))
-    events, figures = materialize_with(events, count=F.count("*"), days=F.collect_set("date"))
     if may_repeat and archive.days():
-        stored = archive.read([*figures["days"], None], positions=True).select(*POSITION)
-        missing = events.join(stored, list(POSITION), "left_anti").select(*events.columns)
+        stored = archive.read([*staged.days, None], positions=True).select(*POSITION)
+        missing = staged.events.join(stored, list(POSITION), "left_anti").select(*staged.events.columns)
         archive.append(materialize(missing.hint("rebalance", "date")))
     else:
-        archive.append(_for_few_files(events, figures["count"]))
+        archive.append(staged.for_few_files())
 
 
 class ScheduledArchive:
@@ -74,29 +97,38 @@ class ScheduledArchive:
         self.archive = EventArchive(spark, root)
         self.progress = Journal(spark, f"{self.archive.root.path}/_progress")
 
-    def append_new(self, topic: Topic) -> dict[str, int] | None:
+    def record(self, offsets: StartOffsets, *activities: str) -> None:
+        """Note where reading goes on, and any ``activities`` that have begun and not ended."""
+        state = {"next_offsets": dict(offsets.by_partition), "default_offset": offsets.default}
+        self.progress.record(self.progress.latest()[0] + 1, state | dict.fromkeys(activities, True))
+
+    def append_new(self, topic: Topic) -> StartOffsets | None:
         """Archive what has arrived and return the offsets reached, or None if nothing has."""
-        number, state = self.progress.latest()
-        done = state.get("next_offsets", {})
-        messages, reached = pinned_slice(topic.read(self.spark, done))
-        if not reached:
+        _, state = self.progress.latest()
+        if state.get("replacing"):
+            raise RuntimeError(f"a full run on {self.archive.root.path} did not finish; repeat it first")
+        done = StartOffsets.parse(state.get("next_offsets", {})).by_partition
+        start = StartOffsets(state.get("default_offset", 0), done)
+        staged = StagedSlice(topic.read(self.spark, start))
+        if not staged.count:
             return None
-        self.progress.record(number + 1, {"next_offsets": done, "writing": True})
-        append_messages(self.archive, messages, may_repeat=state.get("writing", False))
-        return done | reached
+        self.record(start, "writing")
+        append_slice(self.archive, staged, may_repeat=state.get("writing", False))
+        return staged.reached_from(start)
 
-    def confirm(self, offsets: dict[str, int]) -> None:
+    def confirm(self, offsets: StartOffsets) -> None:
         """Record that everything before ``offsets`` is archived."""
-        self.progress.record(self.progress.latest()[0] + 1, {"next_offsets": offsets, "writing": False})
+        self.record(offsets)
 
 
 def run_archive_increment(spark: SparkSession, topic: Topic, archive: str) -> dict[str, int] | None:
     """Append the messages that arrived since the last run. A failed run can simply be repeated."""
     scheduled = ScheduledArchive(spark, archive)
-    offsets = scheduled.append_new(topic)
-    if offsets:
-        scheduled.confirm(offsets)
-    return offsets
+    reached = scheduled.append_new(topic)
+    if reached is None:
+        return None
+    scheduled.confirm(reached)
+    return {str(partition): offset for partition, offset in reached.by_partition.items()}
 
 
 def run_archive_merge(

@@ -87,7 +87,10 @@ def rejection_reason() -> Column:
 def run_topic_quarantine(
     spark: SparkSession, topic: Topic, accepted: str, rejected: str, offset: OffsetSetting = EARLIEST
 ) -> dict[str, int]:
-    """Store the valid events with typed price and time, and quarantine the other messages with a reason."""
+    """Store the valid events with typed price and time, and quarantine the other messages with a reason.
+
+    The typed price has 22 digits and 6 decimal places; ``price_as_sent`` keeps whatever that can't hold.
+    """
     judged = parse_messages(topic.read(spark, offset)).withColumn("reason", rejection_reason())
     judged = judged.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
     judged, report = materialize_with(judged, messages_read=F.count("*"))
@@ -100,6 +103,7 @@ def run_topic_quarantine(
         price.alias("item_price"),
         event_time(whole_number("timestamp")).alias("event_time"),
         "uid",
+        F.col("item_price").alias("price_as_sent"),
     )
     faulty = judged.where("reason IS NOT NULL").select(*POSITION, "reason", "value")
     report["accepted"], report["rejected"] = concurrently(

@@ -53,14 +53,16 @@ def materialize_sorted(rows: DataFrame, *keys: str) -> DataFrame:
         return materialize(rows.repartition(*keys).sortWithinPartitions(*keys))
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet, for loops that join a result with itself.
+def materialize_table(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """``materialize`` as Parquet, so that a step reads only its columns, and only its values of ``split_by``.
 
-    A checkpoint keeps its plan's size estimate, which such a loop raises to a power each time.
+    It also suits loops that join a result with itself. A checkpoint keeps its plan's size estimate,
+    which such a loop raises to a power each time.
     """
     path = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if split_by else stored
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

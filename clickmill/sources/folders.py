@@ -62,18 +62,29 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON records in a folder. The record with the highest number is the current state."""
+    """Numbered JSON records in a folder. The record with the highest number is the current state.
+
+    The folder is listed on first use, and again only if another writer has added the next record. So
+    the cost of a call doesn't grow with the journal's age.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._head: tuple[int, str] | None = None
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:012d}.json"
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The last record and its number; ``(-1, {})`` before the first."""
-        names = self.folder.names()
-        if not names:
-            return -1, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self.folder.read_text(names[-1]))
+        if self._head is None or (self.folder / self._name(self._head[0] + 1)).exists():
+            last = max(self.folder.names(), default=None)
+            self._head = (int(last.removesuffix(".json")), self.folder.read_text(last)) if last else (-1, "{}")
+        return self._head[0], json.loads(self._head[1])
 
     def record(self, number: int, state: dict[str, Any]) -> None:
         """Add a record. A number that is taken means a second writer, and fails."""
-        self.folder.write_text(f"{number:012d}.json", json.dumps(state, sort_keys=True))
+        text = json.dumps(state, sort_keys=True)
+        self.folder.write_text(self._name(number), text)
+        self._head = number, text

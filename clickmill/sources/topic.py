@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.text import json_literal
+from clickmill.plans.scratch import materialize_table
 from clickmill.sources import schemas
 from clickmill.sources.folders import Folder
 from clickmill.sources.tables import empty_table, spread_small_scan
@@ -31,8 +32,10 @@ class StartOffsets:
     by_partition: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def parse(cls, setting: OffsetSetting) -> "StartOffsets":
+    def parse(cls, setting: "OffsetSetting | StartOffsets") -> "StartOffsets":
         """Accept ``earliest``, one number, or a number per partition (a mapping, or JSON like ``{"0": 17}``)."""
+        if isinstance(setting, StartOffsets):
+            return setting
         if setting == EARLIEST:
             return cls()
         try:
@@ -57,7 +60,7 @@ class StartOffsets:
         )
 
 
-def _offset_of_partition(offsets: Mapping[int, int] | Mapping[str, int]) -> Column:
+def _offset_of_partition(offsets: Mapping[int, int]) -> Column:
     by_partition = json_literal(dict(offsets), "map<string, bigint>")
     return F.try_element_at(by_partition, F.col("msg_partition").cast("string"))
 
@@ -69,13 +72,13 @@ def _natural(value: object) -> int:
 
 
 def pinned_slice(messages: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """``messages`` cut off where they end now, and the next offset of each partition among them.
+    """``messages`` fetched once and stored, and the next offset of each partition among them.
 
     A live topic grows between two actions on it; the slice is the same for all of them.
     """
-    ends = messages.groupBy("msg_partition").agg(F.max("msg_offset")).collect()
-    reached = {str(partition): last + 1 for partition, last in ends}
-    return messages.where(F.col("msg_offset") < _offset_of_partition(reached)), reached
+    stored = materialize_table(messages)
+    ends = stored.groupBy("msg_partition").agg(F.max("msg_offset")).collect()
+    return stored, {str(partition): last + 1 for partition, last in ends}
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ class KafkaTopic:
     """A live topic. It needs Spark's ``spark-sql-kafka-0-10`` package.
 
     Kafka seeks only when it is given an offset for every partition, so set ``partitions`` to their
-    number. Without it, a read from an offset fetches the earlier messages too and then skips them.
+    number. Without it a read from an offset is refused, since it would fetch the whole topic.
     """
 
     servers: str
@@ -93,7 +96,9 @@ class KafkaTopic:
 
     def read_options(self, start: StartOffsets) -> dict[str, str]:
         seek = EARLIEST
-        if self.partitions and start != StartOffsets():
+        if start != StartOffsets():
+            if not self.partitions:
+                raise ValueError(f"to read {self.name} from an offset, say how many partitions it has")
             offsets = {p: start.by_partition.get(p, start.default) or KAFKA_EARLIEST for p in range(self.partitions)}
             seek = json.dumps({self.name: offsets})
         source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": seek}
@@ -102,7 +107,7 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def read(self, spark: SparkSession, offsets: OffsetSetting = EARLIEST) -> DataFrame:
+    def read(self, spark: SparkSession, offsets: OffsetSetting | StartOffsets = EARLIEST) -> DataFrame:
         """The messages from ``offsets`` to the present end of the topic."""
         start = StartOffsets.parse(offsets)
         return start.keep(kafka_messages(spark.read.format("kafka").options(**self.read_options(start)).load()))
@@ -132,7 +137,7 @@ class StoredTopic:
 
     path: str
 
-    def read(self, spark: SparkSession, offsets: OffsetSetting = EARLIEST) -> DataFrame:
+    def read(self, spark: SparkSession, offsets: OffsetSetting | StartOffsets = EARLIEST) -> DataFrame:
         """The messages from ``offsets`` on."""
         start = StartOffsets.parse(offsets)
         messages = spark.read.schema(schemas.SHOP_TOPIC).parquet(self.path, recursiveFileLookup=True)

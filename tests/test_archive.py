@@ -62,6 +62,21 @@ def test_scheduled_runs_take_only_what_is_new(spark, tmp_path, topic):
     assert archived(spark, root) == [("a", "view", "20200101")] * 2 + [("b", "view", "20200102")]
 
 
+def test_scheduled_runs_go_on_from_a_full_run(spark, tmp_path, topic, monkeypatch):
+    root = str(tmp_path / "archive")
+    topic.send(event(5, "a"), event(1, "skipped", partition=1))
+    run_archive(spark, topic, root, offset=3)
+    assert run_archive_increment(spark, topic, root) is None
+    topic.send(event(6, "b"), event(3, "c", partition=1))
+    run_archive_increment(spark, topic, root)
+    assert [uid for uid, *_ in archived(spark, root)] == ["a", "b", "c"]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(EventArchive, "replace", MagicMock(side_effect=OSError))
+        run_archive(spark, topic, root)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        run_archive_increment(spark, topic, root)
+
+
 def test_a_run_that_stopped_halfway_is_completed_without_doubles(spark, tmp_path, topic, monkeypatch):
     root = tmp_path / "archive"
     topic.send(event(1, "a"), event(2, "b", None), event(3, "c", event_type="buy"))

@@ -129,6 +129,9 @@ def test_event_fields_keep_their_text(spark):
         b'{"item_price":"{\\"a\\":1.50}"}': '{"a":1.50}',
         b'{"item_price":""}': "",
         b'{"nested":{"item_price":1.5}}': None,
+        b'{"item_price":{"a":1.50,"b":[2,-0.10,"3.0"]}}': '{"a":1.50,"b":[2,-0.10,"3.0"]}',
+        b'{"uid":"1.5,\\\\","a b":-7,"item_price":0.10}': "0.10",
+        b'{"long":[' + b'"\\"",1,' * 50_000 + b'0],"item_price":2.0E1}': "2.0E1",
     }
     check(spark, cases, "binary", parse_event("x")["item_price"])
 
@@ -137,6 +140,7 @@ def test_only_one_complete_object_is_an_event(spark):
     # The broken messages are made up for the test.
     broken = [None, b"", b" ", b"null", b"7", b"[]", b"[{}]", b'{"uid":"a"', b"{} x", b"{}{}", b"{},{}", b"{}]", b"{}}"]
     broken += [b"{'uid':'a'}", b'{"uid":NaN}', b'{"uid":01.5}', b'{"uid":"\xff"}', b'{"uid":"a\t}', b'{},"x":1']
+    broken += [b'{"event_type":"buy"},null]} junk', b'{},{"uid":"0"}]}', b"{1.5:2}", b'{"uid":1.}', b'{"uid":-}']
     cases = dict.fromkeys(broken, False) | dict.fromkeys([b"{}", b' \n{"broken": "no"}\n'], True)
     check(spark, cases, "binary", parse_event("x").isNotNull())
 

@@ -90,8 +90,8 @@ def test_quarantine_keeps_the_original_bytes_and_types_the_rest(spark, topic, ou
     report = run_topic_quarantine(spark, topic, out("accepted"), out("rejected"))
     assert report == {"messages_read": 2, "accepted": 1, "rejected": 1}
     assert rows_of(spark.read.parquet(out("rejected"))) == [(0, 2, "not_json", b"\xff{")]
-    typed = spark.read.parquet(out("accepted")).selectExpr("item_price", "unix_millis(event_time)")
-    assert rows_of(typed) == [(Decimal("12.75"), 5000)]
+    typed = spark.read.parquet(out("accepted")).selectExpr("item_price", "price_as_sent", "unix_millis(event_time)")
+    assert rows_of(typed) == [(Decimal("12.75"), "12.75", 5000)]
 
 
 @pytest.fixture
