@@ -1,6 +1,7 @@
 """The per-user feature table: item counts, visits to the top domains, and when the user browses."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +14,25 @@ from clickmill.jobs.archive import run_archive
 from clickmill.jobs.users_items import run_users_items
 from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, gather_cells, row_total, spread_cells
 from clickmill.operators.ranking import numbered_top
-from clickmill.operators.visits import identified, visit_times, visit_urls
+from clickmill.operators.skew import join_lookup
+from clickmill.operators.visits import flatten_visits, identified, visit_times, visit_urls
 from clickmill.plans.scratch import materialize, work_folder
 from clickmill.plans.shaping import concurrently, with_column_once
 from clickmill.session import session_settings
 from clickmill.sources.exports import Exports
 from clickmill.sources.files import read_visit_log, read_weblogs
-from clickmill.sources.snapshots import Snapshot, SnapshotStore
+from clickmill.sources.snapshots import WIDE, Snapshot, SnapshotStore, is_wide_layout
 from clickmill.sources.tables import empty_table, load_table, write_table
-from clickmill.sources.topic import Topic
+from clickmill.sources.topic import EARLIEST, OffsetSetting, Topic
 
 log = logging.getLogger(__name__)
 
 VECTOR_WIDTH = 1000
 LARGEST_INT = 2**31 - 1
 VOCABULARY_SCHEMA = "domain string, position int, visits bigint"
-# Kept inside the feature table's folder, under a name that readers of the table skip.
+# Kept inside the feature table's folder, under names that readers of the table skip.
 VOCABULARY_FOLDER = "_vocabulary/domains"
+ITEM_CELLS_FOLDER = "_items/cells"
 
 DAY_COLUMNS = [f"web_day_{day}" for day in WEEKDAYS]
 HOUR_COLUMNS = [f"web_hour_{hour}" for hour in range(24)]
@@ -44,9 +47,10 @@ FIXED_SCHEMA = ", ".join(
 )
 
 
-def with_host_domain(visits: DataFrame) -> DataFrame:
+def with_host_domain(visits: DataFrame, leading_only: bool = False) -> DataFrame:
     """Each visit's ``uid`` and ``domain``, null where its URL has no host, counting for one of ``visits``."""
-    return with_column_once(visits, "domain", host_domain("url")).selectExpr("uid", "domain", "1L AS visits")
+    with_domains = with_column_once(visits, "domain", host_domain("url", leading_only))
+    return with_domains.selectExpr("uid", "domain", "1L AS visits")
 
 
 def count_domain_visits(weblogs: DataFrame) -> DataFrame:
@@ -74,64 +78,94 @@ def sparse_domain_vectors(counts: DataFrame) -> DataFrame:
     """Per user: ``domain_features`` as sparse entries, and the ``other_visits`` outside the vocabulary.
 
     ``counts`` has one row of ``visits`` per user and position, and any number for a null position.
+    The vectors hold 32-bit integers, so a greater count is an error.
     """
+    overflow = F.raise_error(F.format_string("the visits of %s to a domain don't fit a 32-bit integer", "uid"))
+    visits = F.when(F.isnotnull("position") & (F.col("visits") > LARGEST_INT), overflow).otherwise(F.col("visits"))
     return counts.groupBy("uid").agg(
-        sparse_entries("position", F.least("visits", F.lit(LARGEST_INT)).cast("int")).alias("domain_features"),
+        sparse_entries("position", visits.try_cast("int")).alias("domain_features"),
         total(F.when(F.isnull("position"), F.col("visits"))).alias("other_visits"),
     )
 
 
-def time_profiles(visits: DataFrame) -> DataFrame:
-    """Per user: visits by weekday and by hour, and the shares of all visits in work and evening hours."""
-    timed = identified(visits).select("uid", weekday_number("ms").alias("weekday"), utc_hour("ms").alias("hour"))
-    figures = [
-        *(f"count_if(weekday = {number}) AS {name}" for number, name in enumerate(DAY_COLUMNS)),
-        *(f"count_if(hour = {number}) AS {name}" for number, name in enumerate(HOUR_COLUMNS)),
-        *(f"count_if(hour BETWEEN {a} AND {b}) / count(*) AS {name}" for name, (a, b) in SHARE_COLUMNS.items()),
-    ]
-    return timed.groupBy("uid").agg(*map(F.expr, figures))
+def _week_hour() -> Column:
+    return (24 * weekday_number("ms") + utc_hour("ms")).cast("int").alias("week_hour")
 
 
-def with_item_counts(browsing: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The users who are in the snapshot too, with its item columns and their sum ``item_events`` in front.
+def time_profiles(counts: DataFrame) -> DataFrame:
+    """Per user: visits by weekday and by hour, and the shares of all visits in work and evening hours.
 
-    A matrix that is too wide for a column per label comes as the one map column ``item_counts``.
+    ``counts`` has ``visits`` by ``uid`` and ``week_hour``, which is null for those without a time.
     """
+
+    def visits(part: str, first: int, last: int) -> str:
+        return f"sum(IF(week_hour {part} BETWEEN {first} AND {last}, visits, 0L))"
+
+    figures = [
+        *(f"{visits('div 24', number, number)} AS {name}" for number, name in enumerate(DAY_COLUMNS)),
+        *(f"{visits('% 24', number, number)} AS {name}" for number, name in enumerate(HOUR_COLUMNS)),
+        *(f"{visits('% 24', *hours)} / sum(visits) AS {name}" for name, hours in SHARE_COLUMNS.items()),
+    ]
+    return identified(counts).groupBy("uid").agg(*map(F.expr, figures))
+
+
+def with_item_counts(browsing: DataFrame, snapshot: Snapshot, layout: str = WIDE) -> DataFrame:
+    """The users who are in the snapshot too, with the sum ``item_events`` and, if wide, a column per label."""
+    if not is_wide_layout(layout):
+        return snapshot.entries().groupBy("uid").agg(total("n").alias("item_events")).join(browsing, "uid")
     if snapshot.is_wide:
         item_events = row_total([name for name in snapshot.rows.columns if name != "uid"])
         # Its zeros compress so well that Spark would take a large matrix for small enough to broadcast.
         return snapshot.rows.withColumn("item_events", item_events).hint("merge").join(browsing, "uid")
-    cells = snapshot.cells()
-    labels = snapshot.labels or column_labels(cells, "item_label")
-    if labels is None:
-        counts = F.map_from_entries(F.collect_list(F.struct("item_label", "n"))).alias("item_counts")
-        return cells.groupBy("uid").agg(counts, total("n").alias("item_events")).join(browsing, "uid")
-    items = gather_cells(cells, "uid", "item_label", "n", labels).withColumn("item_events", array_total("cells.value"))
-    return spread_cells(items.join(browsing, "uid"), labels, fill=0)
+    labels = column_labels(snapshot.entries(), "item_label")
+    items = gather_cells(snapshot.entries(), "uid", "item_label", "n", labels)
+    return spread_cells(items.withColumn("item_events", array_total("cells.value")).join(browsing, "uid"), labels, 0)
 
 
-def build_features(weblogs: DataFrame, snapshot: Snapshot, width: int = VECTOR_WIDTH) -> tuple[DataFrame, DataFrame]:
+def build_features(
+    weblogs: DataFrame, snapshot: Snapshot, width: int = VECTOR_WIDTH, layout: str = WIDE, leading_only: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The feature table, and the vocabulary that names the positions of its ``domain_features``."""
-    domain_visits = materialize(count_domain_visits(weblogs))
+    visits = flatten_visits(weblogs).select("uid", host_domain("url", leading_only).alias("domain"), _week_hour())
+    # One pass over the histories gives each user's counts by domain and, in rows of their own, by time.
+    groups = visits.groupingSets([["uid", "domain"], ["uid", "week_hour"]], *visits.columns)
+    counts = materialize(groups.agg(F.count("*").alias("visits"), (F.grouping("domain") == 1).alias("by_time")))
+    domain_visits = counts.where("NOT by_time")
     vocabulary = materialize(choose_vocabulary(domain_visits, width))
     vectors = sparse_domain_vectors(with_vocabulary_position(domain_visits, vocabulary, width)).drop("other_visits")
-    features = with_item_counts(vectors.join(time_profiles(visit_times(weblogs)), "uid"), snapshot)
+    features = with_item_counts(vectors.join(time_profiles(counts.where("by_time")), "uid"), snapshot, layout)
     return features.withColumn("domain_features", dense_array("domain_features", width)), vocabulary
 
 
-def run_user_features(spark: SparkSession, weblogs: str, snapshot: str, output: str, width: int = VECTOR_WIDTH) -> None:
-    """Write the feature table for the users of one matrix snapshot, and its vocabulary with it."""
+def run_user_features(
+    spark: SparkSession,
+    weblogs: str,
+    snapshot: str,
+    output: str,
+    width: int = VECTOR_WIDTH,
+    layout: str = WIDE,
+    leading_only: bool = False,
+) -> None:
+    """Write the feature table for the users of one matrix snapshot, and its vocabulary with it.
+
+    In the ``cells`` layout the item counts are a long table beside the features, not columns of them.
+    With ``leading_only``, a host loses a leading ``www.`` but no other.
+    """
     with session_settings(spark, WIDE_TABLE_SETTINGS):
-        features, vocabulary = build_features(read_weblogs(spark, weblogs), Snapshot(spark, snapshot), width)
+        matrix = Snapshot(spark, snapshot)
+        features, vocabulary = build_features(read_weblogs(spark, weblogs), matrix, width, layout, leading_only)
         features.write.parquet(output, mode="overwrite")
     write_table(vocabulary, f"{output}/{VOCABULARY_FOLDER}")
+    if not is_wide_layout(layout):
+        users = spark.read.schema("uid string").parquet(output)
+        write_table(join_lookup(matrix.cells(), users, "uid", "left_semi"), f"{output}/{ITEM_CELLS_FOLDER}")
     log.info("saved the feature table")
 
 
 def user_features(spark: SparkSession, tables: str) -> DataFrame:
     """The stored feature table of the newest snapshot's users, its item columns summed up as ``item_events``."""
     run = Exports(spark, tables, "user_features")
-    weblogs, root = concurrently(spark, run.weblogs, run.snapshots)
+    weblogs, root = concurrently(spark, run.weblogs, lambda: run.snapshots(newest=1))
     store = SnapshotStore(spark, root)
     if not (versions := store.versions()):
         return empty_table(spark, FIXED_SCHEMA)
@@ -141,17 +175,20 @@ def user_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_time_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """When each user browses, also those whom the feature table leaves out for never having shopped."""
-    return time_profiles(visit_times(load_table(spark, tables, "weblogs")))
+    visits = visit_times(load_table(spark, tables, "weblogs"))
+    return time_profiles(visits.select("uid", _week_hour(), F.expr("1L AS visits")))
 
 
-def save_vocabulary(weblogs: DataFrame, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
+def save_vocabulary(weblogs: DataFrame, path: str, width: int = VECTOR_WIDTH, leading_only: bool = False) -> DataFrame:
     """Choose the vocabulary from browsing histories, store it and return it as stored."""
-    return write_table(choose_vocabulary(with_host_domain(visit_urls(weblogs)), width), path)
+    return write_table(choose_vocabulary(with_host_domain(visit_urls(weblogs), leading_only), width), path)
 
 
-def run_top_domains(spark: SparkSession, weblogs: str, output: str, width: int = VECTOR_WIDTH) -> DataFrame:
+def run_top_domains(
+    spark: SparkSession, weblogs: str, output: str, width: int = VECTOR_WIDTH, leading_only: bool = False
+) -> DataFrame:
     """Choose the domains of the feature vectors and save them as a table."""
-    return save_vocabulary(read_weblogs(spark, weblogs), output, width)
+    return save_vocabulary(read_weblogs(spark, weblogs), output, width, leading_only)
 
 
 def top_domains(spark: SparkSession, tables: str) -> DataFrame:
@@ -159,20 +196,27 @@ def top_domains(spark: SparkSession, tables: str) -> DataFrame:
     return save_vocabulary(load_table(spark, tables, "weblogs", spread=True), work_folder(spark, "top_domains"))
 
 
-def save_domain_vectors(visits: DataFrame, vocabulary: DataFrame, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
+def save_domain_vectors(
+    visits: DataFrame, vocabulary: DataFrame, path: str, width: int = VECTOR_WIDTH, leading_only: bool = False
+) -> DataFrame:
     """Store each user's dense ``domain_features`` under an existing vocabulary, and their ``other_visits``."""
-    placed = with_vocabulary_position(with_host_domain(visits), vocabulary, width)
+    placed = with_vocabulary_position(with_host_domain(visits, leading_only), vocabulary, width)
     vectors = sparse_domain_vectors(placed.groupBy("uid", "position").agg(F.sum("visits").alias("visits")))
     with session_settings(visits.sparkSession, WIDE_TABLE_SETTINGS):
         return write_table(vectors.withColumn("domain_features", dense_array("domain_features", width)), path)
 
 
 def run_domain_vectors(
-    spark: SparkSession, visit_log: str, vocabulary: str, output: str, width: int = VECTOR_WIDTH
+    spark: SparkSession,
+    visit_log: str,
+    vocabulary: str,
+    output: str,
+    width: int = VECTOR_WIDTH,
+    leading_only: bool = False,
 ) -> None:
     """Write domain vectors for the users of a new visit log, in the positions of a saved vocabulary."""
     saved = spark.read.schema(VOCABULARY_SCHEMA).parquet(vocabulary)
-    save_domain_vectors(read_visit_log(spark, visit_log), saved, output, width)
+    save_domain_vectors(read_visit_log(spark, visit_log), saved, output, width, leading_only)
 
 
 def domain_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -182,30 +226,41 @@ def domain_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_topic_to_features(
-    spark: SparkSession, topic: Topic, archive: str, snapshots: str, weblogs: str, output: str
+    spark: SparkSession,
+    topic: Topic,
+    archive: str,
+    snapshots: str,
+    weblogs: str,
+    output: str,
+    offset: OffsetSetting = EARLIEST,
+    days: Collection[str] | None = None,
+    update: bool = True,
+    earlier_only: bool = False,
+    layout: str = WIDE,
+    leading_only: bool = False,
 ) -> str | None:
     """Archive the topic, add that archive to the matrix, and rebuild the feature table from it.
 
     Every stage replaces its own output and nothing else, so after a stop the whole is simply run again.
+    On a later day, either name what is new by ``offset`` or ``days``, or count afresh without ``update``.
     """
-    run_archive(spark, topic, archive)
-    version = run_users_items(spark, archive, snapshots)
+    run_archive(spark, topic, archive, offset)
+    version = run_users_items(spark, archive, snapshots, update, days, earlier_only, layout)
     if version:
-        run_user_features(spark, weblogs, SnapshotStore(spark, snapshots).path(version), output)
+        snapshot = SnapshotStore(spark, snapshots).path(version)
+        run_user_features(spark, weblogs, snapshot, output, layout=layout, leading_only=leading_only)
     return version
 
 
 def _events_under(features: DataFrame, prefix: str) -> Column:
     """The sum of a feature table's item counts whose labels begin with ``prefix``."""
-    if "item_counts" not in features.columns:
-        return row_total([name for name in features.columns if name.startswith(prefix)])
-    return array_total(F.map_values(F.map_filter("item_counts", lambda label, _: label.startswith(prefix))))
+    return row_total([name for name in features.columns if name.startswith(prefix)])
 
 
 def topic_to_features(spark: SparkSession, tables: str) -> DataFrame:
     """A digest of the feature table at the end of the chain from topic to archive to matrix."""
     run = Exports(spark, tables, "topic_to_features")
-    weblogs, root = concurrently(spark, run.weblogs, run.snapshots)
+    weblogs, root = concurrently(spark, run.weblogs, lambda: run.snapshots(newest=2))
     version = run_topic_to_features(spark, run.topic(), run.path("archive"), root, weblogs, run.path("features"))
     if version is None:
         counts = "views bigint, buys bigint, timed_visits bigint"

@@ -5,19 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.measures import age_band
+from clickmill.functions.measures import OLDEST_BAND, age_band
 from clickmill.functions.text import category_label
-from clickmill.operators.events import topic_events
-from clickmill.operators.matrix import (
-    WIDE_TABLE_SETTINGS,
-    WIDTH_SETTING,
-    column_labels,
-    gather_cells,
-    spread_cells,
-    unpivot_cells,
-)
+from clickmill.operators.events import POSITION, parse_messages
+from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, gather_cells, spread_cells, unpivot_cells
 from clickmill.operators.visits import identified, web_category_visits
-from clickmill.plans.scratch import materialize, materialize_with
+from clickmill.plans.scratch import materialize
 from clickmill.session import session_settings
 from clickmill.sources import schemas, stores
 from clickmill.sources.counts import CountTable
@@ -32,9 +25,9 @@ CLIENT_COLUMNS = ("uid", "age_cat", "gender")
 SHOP_COLUMNS = "uid string, category string"
 
 
-def banded_clients(clients: DataFrame) -> DataFrame:
-    """The clients with their age band in place of their age."""
-    return clients.select("uid", age_band("age").alias("age_cat"), "gender")
+def banded_clients(clients: DataFrame, minors: str = OLDEST_BAND) -> DataFrame:
+    """The clients with their age band in place of their age; ``minors`` is the band of those under 18."""
+    return clients.select("uid", age_band("age", minors).alias("age_cat"), "gender")
 
 
 def shop_cells(events: DataFrame) -> DataFrame:
@@ -48,30 +41,42 @@ def web_cells(weblogs: DataFrame, domain_cats: DataFrame) -> DataFrame:
     return web_category_visits(weblogs, domain_cats).selectExpr("uid", "concat('web_', category) AS label", "visits")
 
 
-def build_mart(clients: DataFrame, shop_visits: DataFrame, weblogs: DataFrame, domain_cats: DataFrame) -> DataFrame:
-    """One row per client with the shop columns and then the web columns, empty cells null."""
+def build_mart(
+    clients: DataFrame, shop_visits: DataFrame, weblogs: DataFrame, domain_cats: DataFrame, minors: str = OLDEST_BAND
+) -> DataFrame:
+    """One row per client with the shop columns and then the web columns, empty cells null.
+
+    The rows are stored while they are still sparse, so using the result reads no source again.
+    """
     cells = materialize(shop_cells(shop_visits).unionByName(web_cells(weblogs, domain_cats)))
     labels = column_labels(cells, "label")
-    if labels is None:
-        raise ValueError(f"the categories need more columns than {WIDTH_SETTING} allows")
-    rows = banded_clients(clients).join(gather_cells(cells, "uid", "label", "visits", labels), "uid", "left")
-    return spread_cells(rows, labels, fill=None)
+    rows = banded_clients(clients, minors).join(gather_cells(cells, "uid", "label", "visits", labels), "uid", "left")
+    return spread_cells(materialize(rows), labels, fill=None)
 
 
 def run_client_mart(
-    spark: SparkSession, clients: Store, shop_visits: Store, weblogs: Store, domain_cats: Store, target: Store
+    spark: SparkSession,
+    clients: Store,
+    shop_visits: Store,
+    weblogs: Store,
+    domain_cats: Store,
+    target: Store,
+    minors: str = OLDEST_BAND,
 ) -> dict[str, int]:
-    """Build the client mart from its four stores and load it into the target table."""
+    """Build the client mart from its four stores and load it into the target table.
+
+    The mart is complete before the target is emptied, so a failing source leaves the old one in place.
+    """
     mart = build_mart(
         clients.read(spark, schemas.CLIENT_PROFILES),
         shop_visits.read(spark, SHOP_COLUMNS),
         weblogs.read(spark, schemas.WEBLOGS),
         domain_cats.read(spark, schemas.DOMAIN_CATS),
+        minors,
     )
     with session_settings(spark, WIDE_TABLE_SETTINGS):
-        # Complete before the target is emptied, so that a failing source leaves the old mart in place.
-        mart, report = materialize_with(mart, mart_rows=F.count("*"))
         target.replace_rows(mart)
+        report = {"mart_rows": mart.count()}
     log.info("loaded %d clients into the mart", report["mart_rows"])
     return report
 
@@ -100,9 +105,9 @@ def web_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     return web_cells(load_table(spark, tables, "weblogs", spread=True), load_table(spark, tables, "domain_cats"))
 
 
-def count_demographics(clients: DataFrame) -> DataFrame:
+def count_demographics(clients: DataFrame, minors: str = OLDEST_BAND) -> DataFrame:
     """Clients per gender and age band, in that order."""
-    groups = banded_clients(clients).groupBy("gender", "age_cat").agg(F.count("*").alias("clients"))
+    groups = banded_clients(clients, minors).groupBy("gender", "age_cat").agg(F.count("*").alias("clients"))
     return groups.orderBy("gender", "age_cat")
 
 
@@ -135,9 +140,9 @@ def run_shop_counts_upsert(spark: SparkSession, clients: Store, topic: Topic, ta
     """
     counts = shop_count_table(spark, table)
     version, applied = counts.version, counts.note.get("next_offsets", {})
-    messages, reached = pinned_slice(topic.read(spark, applied))
+    events, reached = pinned_slice(parse_messages(topic.read(spark, applied)).select(*POSITION, "uid", "category"))
     if reached:
-        cells = _client_shop_cells(topic_events(messages), clients).withColumn("added", F.col("visits"))
+        cells = _client_shop_cells(events, clients).withColumn("added", F.col("visits"))
         counts.merge(version + 1, cells, note={"next_offsets": applied | reached})
     return applied | reached
 

@@ -16,7 +16,7 @@ from clickmill.plans.shaping import concurrently
 from clickmill.sources import schemas
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.exports import Exports
-from clickmill.sources.snapshots import SnapshotStore, newest_versions
+from clickmill.sources.snapshots import WIDE, SnapshotStore, newest_versions
 from clickmill.sources.tables import empty_table, load_table
 
 log = logging.getLogger(__name__)
@@ -28,13 +28,13 @@ CATALOG_SCHEMA = (
 
 
 def add_snapshot(
-    events: DataFrame, store: SnapshotStore, update: bool = True, earlier_only: bool = False
+    events: DataFrame, store: SnapshotStore, update: bool = True, earlier_only: bool = False, layout: str = WIDE
 ) -> str | None:
     """Count ``events`` into a snapshot named for their last date, and return that; None if none has a date.
 
     With ``update``, the previous version's counts are added, so the events must be new to it. A
     version of the same date is never the previous one, which makes a rerun harmless. With
-    ``earlier_only``, neither is a later one.
+    ``earlier_only``, neither is a later one. ``layout`` is ``wide`` or ``cells``; see ``Snapshot``.
     """
     # One pass gives the cells and, in rows of their own, the dates.
     groups = item_events(events).groupingSets([["uid", "item_label"], ["date"]], "uid", "item_label", "date")
@@ -44,21 +44,29 @@ def add_snapshot(
         log.info("no dated events, so no snapshot")
         return None
     previous = store.previous(version, earlier_only) if update else None
-    store.write(version, counts.where("uid IS NOT NULL").drop("date"), store.read(previous) if previous else None)
+    base = store.read(previous) if previous else None
+    store.write(version, counts.where("uid IS NOT NULL").drop("date"), base, layout)
     log.info("saved snapshot %s", version)
     return version
 
 
 def run_users_items(
-    spark: SparkSession, archive: str, output: str, update: bool = True, days: Collection[str] | None = None
+    spark: SparkSession,
+    archive: str,
+    output: str,
+    update: bool = True,
+    days: Collection[str] | None = None,
+    earlier_only: bool = False,
+    layout: str = WIDE,
 ) -> str | None:
     """Count the archived events, or those of some days, into a new snapshot of the matrix."""
-    return add_snapshot(EventArchive.existing(spark, archive).read(days), SnapshotStore(spark, output), update)
+    events = EventArchive.existing(spark, archive).read(days)
+    return add_snapshot(events, SnapshotStore(spark, output), update, earlier_only, layout)
 
 
 def _stored_cells(spark: SparkSession, root: str, version: str | None) -> DataFrame:
     cells = SnapshotStore(spark, root).read(version).cells() if version else empty_table(spark, schemas.MATRIX_CELLS)
-    return cells.where("n != 0").select(F.lit(version).cast("string").alias("snapshot_date"), "*")
+    return cells.select(F.lit(version).cast("string").alias("snapshot_date"), "*")
 
 
 def users_items_matrix(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,7 +79,7 @@ def users_items_matrix(spark: SparkSession, tables: str) -> DataFrame:
 def users_items_update(spark: SparkSession, tables: str) -> DataFrame:
     """The filled cells of the snapshot that adds the archive to the last stored one."""
     run = Exports(spark, tables, "users_items_update")
-    archive, root = concurrently(spark, run.archive, run.snapshots)
+    archive, root = concurrently(spark, run.archive, lambda: run.snapshots(newest=2))
     return _stored_cells(spark, root, run_users_items(spark, archive, root))
 
 
@@ -87,7 +95,9 @@ def weeks_of(day_keys: Iterable[str]) -> list[list[str]]:
     return [list(days) for _, days in groupby(sorted(filter(week, day_keys)), week)]
 
 
-def run_users_items_catch_up(spark: SparkSession, archive: str, output: str, until: str | None = None) -> list[str]:
+def run_users_items_catch_up(
+    spark: SparkSession, archive: str, output: str, until: str | None = None, layout: str = WIDE
+) -> list[str]:
     """Add the archived days after the last finished snapshot, a snapshot per week.
 
     Each step opens only its week's folders and the snapshot before. A step that was interrupted
@@ -96,7 +106,7 @@ def run_users_items_catch_up(spark: SparkSession, archive: str, output: str, unt
     folders, store = EventArchive.existing(spark, archive), SnapshotStore(spark, output)
     reached = max(store.versions(), default="")
     backlog = weeks_of(day for day in folders.days() if reached < day and (until is None or day <= until))
-    versions = [add_snapshot(folders.read(days), store, earlier_only=True) for days in backlog]
+    versions = [add_snapshot(folders.read(days), store, earlier_only=True, layout=layout) for days in backlog]
     return [version for version in versions if version]
 
 

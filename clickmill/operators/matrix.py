@@ -6,7 +6,7 @@ label only on the way out, since nearly all of such a table is empty.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.text import json_literal, quoted
@@ -35,23 +35,33 @@ def label_of(column: str) -> str:
     return column.replace("$ {", "${")
 
 
-def column_labels(cells: DataFrame, label: str, also: Sequence[str] = ()) -> list[str] | None:
-    """The labels that occur and ``also`` those, sorted; None if they are more than Spark allows a pivot to have."""
+class TooManyLabels(ValueError):
+    """A table can't have a column for each label."""
+
+
+def column_labels(cells: DataFrame, label: str, also: Sequence[str] = ()) -> list[str]:
+    """The labels that occur and ``also`` those, sorted. More than Spark allows a pivot to have are an error."""
     widest = int(cells.sparkSession.conf.get(WIDTH_SETTING))
     found = cells.select(label).dropna().distinct().orderBy(label).limit(widest + 1).collect()
     labels = sorted({*(row[0] for row in found), *also})
-    return labels if len(labels) <= widest else None
+    if len(labels) > widest:
+        raise TooManyLabels(f"a column per {label} makes over {widest}; raise {WIDTH_SETTING} or store cells instead")
+    return labels
 
 
 def _label_array(labels: Sequence[str]) -> Column:
     return json_literal(list(labels), "array<string>")
 
 
+def label_rows(spark: SparkSession, labels: Sequence[str], label: str) -> DataFrame:
+    """A row for each of a wide table's labels, with its ``position``."""
+    return spark.range(0, 1, 1, 1).select(F.posexplode(_label_array(labels)).alias("position", label))
+
+
 def gather_cells(cells: DataFrame, key: str, label: str, value: str, labels: Sequence[str]) -> DataFrame:
     """One row per key with its ``cells`` in compact form, for ``spread_cells``. No cell may occur twice."""
     # The labels are a list in memory, no longer than a table is wide.
-    positions = cells.sparkSession.range(0, 1, 1, 1).select(F.posexplode(_label_array(labels)).alias("position", label))
-    placed = cells.join(F.broadcast(positions), label, "left")
+    placed = cells.join(F.broadcast(label_rows(cells.sparkSession, labels, label)), label, "left")
     return placed.groupBy(key).agg(sparse_entries("position", value).alias("cells"))
 
 

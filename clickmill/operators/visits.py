@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.text import slug, whole_number
 from clickmill.functions.urls import lowercase_domain
-from clickmill.operators.skew import join_lookup
+from clickmill.operators.skew import Lookup, join_lookup
+from clickmill.plans.scratch import materialize
 from clickmill.plans.shaping import with_column_once
 
 
@@ -55,9 +56,14 @@ def domain_categories(domain_cats: DataFrame) -> DataFrame:
 
 def web_category_visits(weblogs: DataFrame, domain_cats: DataFrame) -> DataFrame:
     """``visits`` per ``uid`` and web ``category``. A visit counts once for each lookup row of its domain."""
-    visits = with_domain(visit_urls(identified(weblogs)))
-    categorised = join_lookup(visits, domain_categories(domain_cats), "domain")
-    return categorised.groupBy("uid", "category").agg(F.sum("listings").alias("visits"))
+    visits, categories = with_domain(visit_urls(identified(weblogs))), Lookup(domain_categories(domain_cats))
+    if categories.is_small:
+        counts = visits.withColumn("count", F.lit(1))
+    else:
+        # The join will shuffle and sample its rows, so they are made few and are parsed only once.
+        counts = materialize(visits.groupBy("uid", "domain").count())
+    by_category = join_lookup(counts, categories, "domain").groupBy("uid", "category")
+    return by_category.agg(F.sum(F.col("count") * F.col("listings")).alias("visits"))
 
 
 def user_domains(visits: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 """The warehouse tables in the file layouts that the jobs read in production.
 
-Exporting changes no row. It lets a job run end to end, through its real readers and writers,
-from nothing but a folder of Parquet tables.
+This lets a job run end to end, through its real readers and writers, from nothing but a folder of
+Parquet tables. JSON and Parquet hold every row as it is. The two line formats hold only what such
+files can: an empty field of the visit log reads back as null, a tab in a value starts another field,
+and a line break another line.
 """
 
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.events import is_view_or_buy
+from clickmill.operators.matrix import WIDE_TABLE_SETTINGS
 from clickmill.plans.scratch import work_folder
+from clickmill.plans.shaping import concurrently
+from clickmill.session import session_settings
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.files import visit_log_line, write_json_lines
-from clickmill.sources.folders import Folder
-from clickmill.sources.snapshots import FINISHED_MARK, SnapshotStore
+from clickmill.sources.snapshots import SnapshotStore, split_versions
 from clickmill.sources.tables import load_table, table_path
 from clickmill.sources.topic import StoredTopic
 
@@ -61,13 +65,11 @@ class Exports:
     def topic(self) -> StoredTopic:
         return StoredTopic(table_path(self.tables, "shop_topic"))
 
-    def snapshots(self) -> str:
-        """A folder per version, each holding its cells as the table does."""
-        split, store = Folder(self.spark, self.path("versions")), SnapshotStore(self.spark, self.path("users_items"))
-        self._load("matrix_snapshots").write.partitionBy("snapshot_date").parquet(split.path)
+    def snapshots(self, newest: int | None = None) -> str:
+        """A wide matrix for each version, or for as many of the ``newest`` as a job can come to read."""
+        store = SnapshotStore(self.spark, self.path("users_items"))
         store.root.create()
-        for name in split.names():
-            version = Folder(self.spark, store.path(unquote(name.partition("=")[2])))
-            (split / name).move_to(version)
-            version.write_text(FINISHED_MARK, "")
+        versions = list(split_versions(self._load("matrix_snapshots")).items())[:newest]
+        with session_settings(self.spark, WIDE_TABLE_SETTINGS):
+            concurrently(self.spark, *(partial(store.write, *version) for version in versions))
         return store.root.path

@@ -5,22 +5,37 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, label_of, pivot_cells, unpivot_cells
+from clickmill.operators.matrix import (
+    WIDE_TABLE_SETTINGS,
+    column_labels,
+    label_of,
+    label_rows,
+    pivot_cells,
+    unpivot_cells,
+)
 from clickmill.plans.scratch import materialize
 from clickmill.session import session_settings
 from clickmill.sources.folders import Folder
 from clickmill.sources.tables import load_table
 
+WIDE, CELLS = "wide", "cells"
 CELL_COLUMNS = ["uid", "item_label", "n"]
 FINISHED_MARK = "_SUCCESS"
 FINISHED_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def is_wide_layout(layout: str) -> bool:
+    if layout not in (WIDE, CELLS):
+        raise ValueError(f"the layout must be {WIDE!r} or {CELLS!r}, not {layout!r}")
+    return layout == WIDE
+
+
 class Snapshot:
-    """One stored version.
+    """One stored version, in the layout that its writer chose.
 
-    It is wide, with a row per ``uid`` and a count column per label. A matrix with more labels than
-    ``spark.sql.pivotMaxValues`` is stored as cells (``uid``, ``item_label``, ``n``) instead.
+    ``wide`` has a row per ``uid`` and a count column per label. ``cells`` has a row of ``uid``,
+    ``item_label`` and ``n`` per filled cell and suits any number of labels. There, a row with a null
+    label or a null user, and a count of 0, keeps a user or a label that may have no filled cell.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,11 +47,19 @@ class Snapshot:
             self.labels = [label_of(name) for name in self.rows.columns if name != "uid"] if self.is_wide else []
             if len({label.lower() for label in self.labels}) < len(self.labels):
                 # Later plans may ignore case, and could not tell these columns apart.
-                self.rows, self.is_wide = materialize(self.cells(keep_users=True)), False
+                self.rows, self.is_wide = materialize(self.entries()), False
+
+    def cells(self) -> DataFrame:
+        """The filled cells."""
+        return unpivot_cells(self.rows, ["uid"], "item_label", "n") if self.is_wide else self.rows.where("n != 0")
 
-    def cells(self, keep_users: bool = False) -> DataFrame:
-        """The filled cells. With ``keep_users``, a user without any has one row with a null label."""
-        return unpivot_cells(self.rows, ["uid"], "item_label", "n", keep_users) if self.is_wide else self.rows
+    def entries(self) -> DataFrame:
+        """The whole matrix in the ``cells`` layout."""
+        if not self.is_wide:
+            return self.rows
+        cells = unpivot_cells(self.rows, ["uid"], "item_label", "n", keep_empty=True)
+        labels = label_rows(self.rows.sparkSession, self.labels, "item_label").drop("position")
+        return cells.unionByName(labels, allowMissingColumns=True).fillna(0, "n")
 
 
 class SnapshotStore:
@@ -65,29 +88,34 @@ class SnapshotStore:
     def read(self, version: str) -> Snapshot:
         return Snapshot(self.spark, self.path(version))
 
-    def write(self, version: str, cells: DataFrame, base: Snapshot | None = None) -> None:
+    def write(self, version: str, cells: DataFrame, base: Snapshot | None = None, layout: str = WIDE) -> None:
         """Store ``cells``, added to those of ``base``, as ``version``, replacing it.
 
-        The cells are read twice, first for their labels. The base's users and columns all stay.
+        The base's users and labels all stay. For a wide matrix the cells are read twice, first for
+        their labels; if those are too many, ``TooManyLabels`` is raised before anything is written.
         """
-        path = self.path(version)
-        named = cells.unionByName(base.cells()) if base and not base.is_wide else cells
-        labels = column_labels(named, "item_label", also=base.labels if base else ())
+        path, wide = self.path(version), is_wide_layout(layout)
+        named = cells.unionByName(base.entries()) if base and not base.is_wide else cells
+        labels = column_labels(named, "item_label", also=base.labels if base else ()) if wide else ()
         if base:
-            both = cells.unionByName(base.cells(keep_users=True))
+            both = cells.unionByName(base.entries())
             # The width bounds a user's cells, so one shuffle by user can serve the sum and the pivot.
-            both = both.repartition("uid") if labels else both
+            both = both.where("uid IS NOT NULL").repartition("uid") if wide else both
             cells = both.groupBy("uid", "item_label").agg(F.sum("n").alias("n"))
         with session_settings(self.spark, WIDE_TABLE_SETTINGS):
-            rows = pivot_cells(cells, *CELL_COLUMNS, labels) if labels else cells.select(*CELL_COLUMNS).dropna()
+            rows = pivot_cells(cells, *CELL_COLUMNS, labels) if wide else cells.select(*CELL_COLUMNS)
             rows.write.option(FINISHED_MARK_OPTION, "true").parquet(path, mode="overwrite")
 
 
+def split_versions(snapshots: DataFrame) -> dict[str, DataFrame]:
+    """The cells of each version in a table of all, newest first."""
+    names = sorted((name for (name,) in snapshots.select("snapshot_date").distinct().collect()), reverse=True)
+    return {name: snapshots.where(F.col("snapshot_date") == name).drop("snapshot_date") for name in names}
+
+
 def newest_versions(snapshots: DataFrame, count: int) -> list[DataFrame]:
     """The cells of the ``count`` greatest versions in a table of all, newest first; empty where it has fewer."""
-    dates = snapshots.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(count).collect()
-    names = [row.snapshot_date for row in dates] + [None] * (count - len(dates))
-    return [snapshots.where(F.col("snapshot_date") == F.lit(name)).drop("snapshot_date") for name in names]
+    return [*split_versions(snapshots).values(), *[snapshots.drop("snapshot_date").limit(0)] * count][:count]
 
 
 def latest_cells(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables in databases, search indexes or files, each described by a Spark format and its options."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,6 +11,8 @@ from clickmill.functions.text import quoted
 from clickmill.sources.folders import Folder
 
 FILE_FORMATS = ("parquet", "orc", "json")
+# JSON lines say nothing of column order or of a column that is null throughout, so a loaded folder gets this file.
+SCHEMA_FILE = "_schema.json"
 
 
 class ColumnMismatch(ValueError):
@@ -39,12 +42,16 @@ class Store:
         """
         fitted = fit_columns(rows, self._columns_for(rows))
         fitted.write.format(self.format).options(**self.options).option("truncate", "true").mode("overwrite").save()
+        if self.format == "json":
+            Folder(rows.sparkSession, self.options["path"]).write_text(SCHEMA_FILE, fitted.schema.json())
 
     def _columns_for(self, rows: DataFrame) -> StructType:
         spark = rows.sparkSession
         if self.format not in FILE_FORMATS:
             rows.limit(0).write.format(self.format).options(**self.options).mode("ignore").save()
-        elif not Folder(spark, self.options["path"]).names():
+        elif ((folder := Folder(spark, self.options["path"])) / SCHEMA_FILE).exists():
+            return StructType.fromJson(json.loads(folder.read_text(SCHEMA_FILE)))
+        elif self.format == "json" or not folder.names():
             return rows.schema
         return spark.read.format(self.format).options(**self.options).load().schema
 

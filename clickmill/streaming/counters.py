@@ -52,7 +52,9 @@ def start_users_items(
 def users_items_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The cells of the newest snapshot with the whole topic streamed into them."""
     exports = Exports(spark, tables, "users_items")
-    replay, snapshots = concurrently(spark, lambda: replay_topic(spark, tables, "users_items"), exports.snapshots)
+    replay, snapshots = concurrently(
+        spark, lambda: replay_topic(spark, tables, "users_items"), lambda: exports.snapshots(newest=1)
+    )
     replay.play(start_users_items(spark, replay.topic, snapshots, replay.path("counts"), replay.checkpoint, AT_ONCE))
     return matrix_table(spark, replay.path("counts")).read()
 

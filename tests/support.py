@@ -2,8 +2,11 @@
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -86,6 +89,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def computed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the plan of everything that is stored, written or collected inside the block."""
+    plans, kind = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows, *arguments):
+            plans.append(physical_plan(rows))
+            return action(rows, *arguments)
+
+        return noted
+
+    spies = {"checkpoint": noting(kind.checkpoint), "collect": noting(kind.collect)}
+    with patch.multiple(kind, write=property(noting(kind.write.fget)), **spies):
+        yield plans
+
+
 def run_sql(sql: str, tables: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a folder of tables."""
     with duckdb.connect() as connection:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from clickmill import cli
+from clickmill.jobs.features import VOCABULARY_FOLDER
 from clickmill.sources.topic import KafkaTopic
-from tests.support import lines_in, message, rows_of
+from tests.support import lines_in, message, rows_of, write_tables
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -44,6 +45,28 @@ def test_jobs_chain_through_their_folders(spark, tmp_path, topic, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/matrix/19700101")) == [("u", 2)]
 
 
+def test_the_alternative_definitions_can_be_chosen(spark, tmp_path, topic):
+    def run(*arguments):
+        cli.main([str(argument) for argument in arguments], spark)
+
+    tables = write_tables(tmp_path, client_profiles=[("u", 12, "F")])
+    sources = {"clients": "client_profiles", "shop-visits": "shop_visits", "weblogs": "weblogs", "domain-cats": "domain_cats"}
+    options = [f"--{option}={tables}/{name}.parquet" for option, name in sources.items()]
+    run("client-mart", *options, "--target", tmp_path / "mart", "--minors", "<18")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/mart")) == [("u", "<18", "F")]
+
+    topic.send(*(message(day, event_type="buy", uid="u", item_id="x", timestamp=day * 86_400_000) for day in range(2)))
+    run("archive", "--topic", topic.path, "--archive", tmp_path / "archive")
+    for day in ("19700102", "19700101"):
+        run("users-items", "--archive", tmp_path / "archive", "--output", tmp_path / "m", "--days", day, "--earlier-only")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/m/19700101")) == [("u", 1)]
+
+    (tmp_path / "weblogs.json").write_text('{"uid": "u", "visits": [{"url": "http://www.awwwx.test"}]}')
+    inputs = ["--weblogs", tmp_path / "weblogs.json", "--snapshot", tmp_path / "m/19700101"]
+    run("user-features", *inputs, "--output", tmp_path / "features", "--leading-only")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/features/{VOCABULARY_FOLDER}")) == [("awwwx.test", 0, 1)]
+
+
 def test_a_stream_runs_to_the_end_of_what_is_available(spark, tmp_path, topic):
     topic.send(message(1, timestamp=0))
     places = ["--topic", topic.path, "--sink", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]

@@ -3,6 +3,9 @@
 import re
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from clickmill.catalog import table_queries
 from clickmill.jobs.features import with_item_counts
@@ -12,7 +15,7 @@ from clickmill.operators.visits import cohort_listings
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.snapshots import SnapshotStore
 from clickmill.sources.tables import load_table
-from tests.support import physical_plan
+from tests.support import computed_plans, physical_plan
 
 
 @pytest.fixture
@@ -21,6 +24,18 @@ def plan_of(spark, awkward):
     return lambda name: physical_plan(table_queries()[name](spark, awkward))
 
 
+@pytest.fixture
+def steps_of(spark, awkward):
+    """Gives the plans of all steps that lead to a query's result."""
+
+    def run(name):
+        with computed_plans(spark) as plans:
+            table_queries()[name](spark, awkward)
+        return plans
+
+    return run
+
+
 def shuffles(plan):
     return re.findall(r"Exchange (?:hash|range)partitioning\((\w+)", plan)
 
@@ -66,3 +81,29 @@ def test_reading_some_days_prunes_the_other_folders(spark, awkward, tmp_path):
     filters = re.findall(r"PartitionFilters: \[(.*?)\]", physical_plan(archive.read(["20240304"])))
     assert len(filters) == 2
     assert all("20240304" in pruning for pruning in filters)
+
+
+def test_the_feature_job_scans_the_histories_once(steps_of):
+    assert "".join(steps_of("user_features")).count("FileScan json") == 1
+
+
+def test_the_mart_is_widened_only_as_it_is_loaded(steps_of):
+    (load,) = [plan for plan in steps_of("client_mart") if "AS shop_" in plan]
+    assert not re.search("FileScan|Exchange", load)
+
+
+@pytest.mark.parametrize("name", ["archive_events", "client_mart_upsert"])
+def test_a_slice_of_the_topic_is_read_once(steps_of, name):
+    assert sum("value:binary" in plan for plan in steps_of(name)) == 1
+
+
+def test_each_archive_writer_reads_only_its_type(steps_of):
+    writers = [plan for plan in steps_of("archive_events") if "p_date" in plan]
+    types = [re.search(r"PartitionFilters: \[.*event_type#\d+ = (\w+)", plan)[1] for plan in writers]
+    assert sorted(types) == ["buy", "view"]
+
+
+def test_the_callers_session_can_still_apply_its_own_models(spark, awkward):
+    table_queries()["domain_relevance"](spark, awkward).collect()
+    examples = spark.range(10).select(array_to_vector(F.array("id")).alias("features"), F.expr("int(id > 4) AS label"))
+    assert LogisticRegression().fit(examples).transform(examples).where("prediction = label").count() == 10

@@ -1,19 +1,22 @@
 """Readers, writers and stored tables."""
 
 import json
-from unittest.mock import MagicMock
+from collections import Counter
+from unittest.mock import MagicMock, call, create_autospec
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from clickmill.plans.scratch import CHECKPOINT_SETTING, shared_root, work_folder
 from clickmill.session import session_settings
 from clickmill.sources import files, schemas, stores
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.counts import CountTable
-from clickmill.sources.folders import Journal
+from clickmill.sources.folders import Folder, Journal
 from clickmill.sources.snapshots import SnapshotStore
-from clickmill.sources.topic import KafkaTopic, StartOffsets, StoredTopic, kafka_messages
-from tests.support import EPOCH, frame, message, rows_of, write_parquet
+from clickmill.sources.topic import KafkaTopic, StartOffsets, StoredTopic, pinned_slice
+from tests.support import EPOCH, frame, lines_in, message, rows_of, write_parquet
 
 
 def test_visit_log_fields_come_through_untouched(spark, tmp_path):
@@ -66,18 +69,51 @@ def test_kafka_is_given_an_offset_for_every_partition():
         topic = KafkaTopic("broker.test:9092", "shop", partitions)
         return topic.read_options(StartOffsets.parse(setting))["startingOffsets"]
 
-    assert seek("earliest", 2) == seek(17, None) == "earliest"
+    assert seek("earliest", 2) == seek("earliest", None) == "earliest"
+    with pytest.raises(ValueError, match="how many partitions"):
+        seek(17, None)
     assert json.loads(seek(17, 2)) == {"shop": {"0": 17, "1": 17}}
     assert json.loads(seek({1: 17}, 2)) == {"shop": {"0": -2, "1": 17}}
     sink = KafkaTopic("broker.test:9092", "out")
     assert sink.write_options() == {"kafka.bootstrap.servers": "broker.test:9092", "topic": "out"}
 
 
-def test_kafka_records_take_the_topic_schema(spark):
+def stub(kind):
+    """Stands in for one of Spark's readers or writers, and refuses calls that the real one would."""
+    builder = create_autospec(kind, instance=True)
+    builder.format.side_effect = builder.options.side_effect = lambda *_, **__: builder
+    return builder
+
+
+def test_kafka_is_read_and_streamed_in_the_topic_schema(spark):
     connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = kafka_messages(frame(spark, [(None, b"{}", "shop", 2, 17, EPOCH)], connector))
-    expected = frame(spark, [message(17, 2)], schemas.SHOP_TOPIC)
-    assert (messages.dtypes, rows_of(messages)) == (expected.dtypes, rows_of(expected))
+    records = frame(spark, [(None, b"{}", "shop", 2, offset, EPOCH) for offset in (16, 17)], connector)
+    session, topic = MagicMock(), KafkaTopic("broker.test:9092", "shop", 3)
+    session.read, session.readStream = stub(DataFrameReader), stub(DataStreamReader)
+    session.read.load.return_value = session.readStream.load.return_value = records
+    read, streamed = topic.read(session, 17), topic.stream(session)
+    expected = frame(spark, [message(16, 2), message(17, 2)], schemas.SHOP_TOPIC)
+    assert read.dtypes == streamed.dtypes == expected.dtypes
+    assert (rows_of(read), rows_of(streamed)) == (rows_of(expected)[1:], rows_of(expected))
+    for reader, start in ((session.read, '{"shop": {"0": 17, "1": 17, "2": 17}}'), (session.readStream, "earliest")):
+        reader.format.assert_called_once_with("kafka")
+        assert reader.options.call_args.kwargs.items() >= {"subscribe": "shop", "startingOffsets": start}.items()
+
+
+def test_kafka_is_sent_the_values():
+    messages = MagicMock()
+    writer = messages.select.return_value.write = stub(DataFrameWriter)
+    KafkaTopic("broker.test:9092", "out").publish(messages, 0)
+    messages.select.assert_called_once_with("value")
+    options = {"kafka.bootstrap.servers": "broker.test:9092", "topic": "out"}
+    assert writer.mock_calls == [call.format("kafka"), call.options(**options), call.save()]
+
+
+def test_a_pinned_slice_needs_its_source_only_once(spark, topic):
+    topic.send(message(4), message(9, 1))
+    messages, reached = pinned_slice(topic.read(spark))
+    assert reached == {"0": 5, "1": 10} and messages.count() == 2
+    assert not any(topic.path in file for file in messages.inputFiles())
 
 
 def test_store_options():
@@ -125,6 +161,42 @@ def test_reloading_keeps_the_tables_columns_and_checks_them_first(spark, tmp_pat
     assert rows_of(spark.read.parquet(str(tmp_path / "mart"))) == [("new", None, 3)]
 
 
+@pytest.mark.parametrize("file_format", stores.FILE_FORMATS)
+def test_reloading_files_keeps_the_column_order_and_an_all_null_column(spark, tmp_path, file_format):
+    target = stores.Store(file_format, {"path": str(tmp_path / "mart")})
+    rows = frame(spark, [("u", "F", None, 2)], "uid string, gender string, web_b bigint, shop_a bigint")
+    for load in (rows, rows, rows.select(*sorted(rows.columns))):
+        target.replace_rows(load)
+    assert rows_of(target.read(spark, rows.schema.toDDL())) == rows_of(rows)
+    if file_format == "json":
+        assert lines_in(tmp_path / "mart") == ['{"uid":"u","gender":"F","shop_a":2}']
+    else:
+        assert spark.read.format(file_format).load(str(tmp_path / "mart")).columns == rows.columns
+    with pytest.raises(stores.ColumnMismatch):
+        target.replace_rows(rows.withColumnRenamed("web_b", "web_c"))
+
+
+def test_a_batch_costs_an_old_journal_no_more_calls_than_a_young_one(spark, tmp_path, monkeypatch):
+    def calls_per_batch(age):
+        (tmp_path / str(age)).mkdir()
+        for number in range(age):
+            (tmp_path / str(age) / f"{number:012d}.json").write_text("{}")
+        journal, calls = Journal(spark, str(tmp_path / str(age))), Counter()
+        journal.latest()
+
+        def counted(name, method):
+            return lambda *arguments: calls.update([name]) or method(*arguments)
+
+        with monkeypatch.context() as patch:
+            for name in ("names", "exists", "read_text", "write_text"):
+                patch.setattr(Folder, name, counted(name, getattr(Folder, name)))
+            journal.record(journal.latest()[0] + 1, {"at": "new"})
+            assert journal.latest() == (age, {"at": "new"})
+        return calls
+
+    assert calls_per_batch(10) == calls_per_batch(10_000) == {"exists": 3, "write_text": 1}
+
+
 def test_journal_refuses_a_second_writer(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() == (-1, {})
@@ -133,6 +205,8 @@ def test_journal_refuses_a_second_writer(spark, tmp_path):
     with pytest.raises(FileExistsError):
         journal.record(10, {"at": "again"})
     assert journal.latest() == (10, {"at": 10})
+    Journal(spark, str(tmp_path / "journal")).record(11, {})
+    assert journal.latest() == (11, {})
 
 
 def test_count_table_applies_each_version_once_and_compacts(spark, tmp_path):

@@ -3,14 +3,22 @@
 import json
 
 import pytest
-
-from clickmill.jobs.features import VOCABULARY_FOLDER, run_domain_vectors, run_topic_to_features, run_user_features
+from pyspark.errors import SparkRuntimeException
+
+from clickmill.jobs.features import (
+    ITEM_CELLS_FOLDER,
+    VOCABULARY_FOLDER,
+    run_domain_vectors,
+    run_topic_to_features,
+    run_user_features,
+    sparse_domain_vectors,
+)
 from clickmill.jobs.users_items import add_snapshot, describe_snapshots, run_users_items_catch_up, weeks_of
-from clickmill.operators.matrix import WIDTH_SETTING
+from clickmill.operators.matrix import WIDTH_SETTING, TooManyLabels
 from clickmill.session import session_settings
 from clickmill.sources import schemas
 from clickmill.sources.archive import EventArchive
-from clickmill.sources.snapshots import SnapshotStore
+from clickmill.sources.snapshots import CELLS, WIDE, SnapshotStore
 from tests.support import files_in, frame, message, ms, rows_of
 
 
@@ -31,8 +39,13 @@ def events(spark):
 
 
 def stored(store, version):
-    rows = store.read(version).rows
-    return rows.columns, rows_of(rows)
+    """The columns and rows of a version as a wide table, whatever its layout."""
+    snapshot = store.read(version)
+    if snapshot.is_wide:
+        return snapshot.rows.columns, rows_of(snapshot.rows)
+    cells = {(uid, label): n for uid, label, n in snapshot.rows.collect()}
+    users, labels = (sorted(set(names) - {None}) for names in zip(*cells, strict=True))
+    return ["uid", *labels], [(uid, *(cells.get((uid, label), 0) for label in labels)) for uid in users]
 
 
 def test_matrix_is_wide_and_named_for_the_last_counted_date(store, events):
@@ -48,16 +61,21 @@ def test_undated_events_alone_give_no_snapshot(store, events):
     assert describe_snapshots(store).count() == 0
 
 
-def test_update_keeps_old_users_and_labels_and_can_be_rerun(spark, tmp_path, store, events):
+@pytest.mark.parametrize("layout", [WIDE, CELLS])
+def test_update_keeps_old_users_and_labels_and_can_be_rerun(spark, tmp_path, store, events, layout):
     old = frame(spark, [("u1", 2, 0), ("idle", 0, 0)], "uid string, view_a bigint, view_retired bigint")
     old.write.parquet(store.path("20200101"))
     before = files_in(tmp_path / "matrix" / "20200101")
     new = events(("u1", "view", "a", "20200102"), ("u1", "buy", "b", "20200102"), ("u2", "buy", "b", "20200102"))
     for _ in range(2):
-        add_snapshot(new, store)
+        add_snapshot(new, store, layout=layout)
+        assert store.read("20200102").is_wide == (layout == WIDE)
         rows = [("idle", 0, 0, 0), ("u1", 1, 3, 0), ("u2", 1, 0, 0)]
         assert stored(store, "20200102") == (["uid", "buy_b", "view_a", "view_retired"], rows)
-    add_snapshot(new, store, update=False)
+    for later in (WIDE, CELLS):
+        add_snapshot(events(("u2", "buy", "b", "20200103")), store, layout=later)
+        assert stored(store, "20200103") == (["uid", "buy_b", "view_a", "view_retired"], [*rows[:2], ("u2", 2, 0, 0)])
+    add_snapshot(new, store, update=False, layout=layout)
     assert stored(store, "20200102") == (["uid", "buy_b", "view_a"], [("u1", 1, 1), ("u2", 1, 0)])
     assert files_in(tmp_path / "matrix" / "20200101") == before
 
@@ -126,15 +144,39 @@ def test_feature_table_and_vectors_for_a_new_log(spark, tmp_path, store, shoppin
     assert rows_of(spark.read.parquet(vectors)) == [("new", [0, 1, 0, 0], 1)]
 
 
-def test_a_matrix_too_wide_for_columns_loses_nothing(spark, tmp_path, store, events, shopping, weblogs):
-    output = str(tmp_path / "features")
+def test_too_many_labels_fail_before_writing_and_fit_as_cells(spark, tmp_path, store, shopping, weblogs):
+    output, snapshot = str(tmp_path / "features"), store.path(add_snapshot(shopping, store, layout=CELLS))
     with session_settings(spark, {WIDTH_SETTING: "1"}):
-        add_snapshot(shopping, store)
-        version = add_snapshot(events(("u1", "buy", "b", "20200102")), store)
-        run_user_features(spark, weblogs, store.path(version), output)
-    assert not store.read(version).is_wide
-    expected = [("u1", {"view_a.1": 1, "buy_b": 1}, 2), ("u2", {"buy_b": 1}, 1)]
-    assert rows_of(spark.read.parquet(output).select("uid", "item_counts", "item_events")) == expected
+        run_user_features(spark, weblogs, snapshot, output, layout=CELLS)
+        before = files_in(tmp_path)
+        with pytest.raises(TooManyLabels):
+            add_snapshot(shopping, store)
+        with pytest.raises(TooManyLabels):
+            run_user_features(spark, weblogs, snapshot, output)
+        with pytest.raises(ValueError, match="layout"):
+            add_snapshot(shopping, store, layout="tall")
+    assert files_in(tmp_path) == before
+    assert rows_of(spark.read.parquet(output).select("uid", "item_events")) == [("u1", 1), ("u2", 1)]
+    assert rows_of(spark.read.parquet(f"{output}/{ITEM_CELLS_FOLDER}")) == [("u1", "view_a.1", 1), ("u2", "buy_b", 1)]
+    run_user_features(spark, weblogs, snapshot, output)
+    assert rows_of(spark.read.parquet(output).select("uid", "buy_b", "`view_a.1`")) == [("u1", 0, 1), ("u2", 1, 0)]
+
+
+def test_a_count_that_overflows_the_vector_is_an_error(spark):
+    schema = "uid string, position int, visits bigint"
+    fitting = sparse_domain_vectors(frame(spark, [("u", 0, 2**31 - 1), ("u", None, 2**31)], schema))
+    assert rows_of(fitting) == [("u", [(0, 2**31 - 1)], 2**31)]
+    with pytest.raises(SparkRuntimeException, match="32-bit"):
+        sparse_domain_vectors(frame(spark, [("u", 0, 2**31)], schema)).collect()
+
+
+@pytest.mark.parametrize("second_run", [{"offset": 2}, {"days": ["20200106"]}, {"update": False}])
+def test_the_chain_counts_each_buy_once_from_day_to_day(spark, tmp_path, store, weblogs, topic, second_run):
+    archive, output = str(tmp_path / "archive"), str(tmp_path / "features")
+    for offset, options in enumerate([{}, second_run], start=1):
+        topic.send(message(offset, event_type="buy", item_id="b", uid="u2", timestamp=ms(f"2020-01-0{4 + offset}")))
+        run_topic_to_features(spark, topic, archive, store.root.path, weblogs, output, **options)
+    assert rows_of(spark.read.parquet(output).select("uid", "buy_b")) == [("u2", 2)]
 
 
 def test_the_whole_chain_can_be_rerun(spark, tmp_path, store, shopping, weblogs, topic):
