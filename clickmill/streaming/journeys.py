@@ -16,13 +16,12 @@ from clickmill.operators.events import (
 )
 from clickmill.operators.ranking import latest_per_key
 from clickmill.operators.sessions import SESSION_GAP_MS, fold_into_spans, with_session_start
-from clickmill.operators.skew import Lookup, join_lookup
+from clickmill.operators.skew import HeavyKeys, Lookup, join_lookup
 from clickmill.operators.timeline import look_back
 from clickmill.operators.visits import identified
-from clickmill.plans.scratch import materialize_with
-from clickmill.plans.shaping import concurrently
+from clickmill.plans.scratch import materialize
 from clickmill.sources.counts import CountTable
-from clickmill.sources.tables import write_table
+from clickmill.sources.folders import Journal
 from clickmill.sources.topic import MessageFolder, MessageSink, Topic
 from clickmill.streaming.replay import AT_ONCE, replay_topic
 from clickmill.streaming.runner import DEFAULT_TRIGGER, start_query
@@ -30,6 +29,8 @@ from clickmill.streaming.runner import DEFAULT_TRIGGER, start_query
 # A batch that touches more weeks than this looks for stored sessions in the whole stretch that they span.
 MAX_PERIODS = 20
 
+MATCH_KEYS = ["uid", "item_id"]
+
 
 def session_table(spark: SparkSession, path: str) -> CountTable:
     """The stored shopping sessions with their numbers of events and purchases."""
@@ -99,12 +100,40 @@ def shop_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
     return session_table(spark, replay.path("sessions")).read()
 
 
-def match_views(events: DataFrame, span_ms: int = HOUR_MS) -> DataFrame:
+def match_views(events: DataFrame, span_ms: int = HOUR_MS, heavy: HeavyKeys | None = None) -> DataFrame:
     """For each buy that follows views of the item by the same user: their number, and the wait since the last."""
-    keys = ["uid", "item_id"]
-    buys, views = events.where(is_buy()).select(*keys, "ms", *POSITION), events.where(is_view()).select(*keys, "ms")
-    matched = look_back(buys, views, keys, span_ms).where("matches > 0")
-    return matched.selectExpr(*POSITION, "matches AS views", "ms - latest.ms AS wait_ms")
+    buys = events.where(is_buy()).select(*MATCH_KEYS, "ms", *POSITION)
+    matched = look_back(buys, events.where(is_view()).select(*MATCH_KEYS, "ms"), MATCH_KEYS, span_ms, heavy)
+    return matched.where("matches > 0").selectExpr(*POSITION, "matches AS views", "ms - latest.ms AS wait_ms")
+
+
+class OpenEvents:
+    """The events of earlier batches that can still match. Each batch's are written once, into a numbered folder.
+
+    A journal lists the folders in use with the times that they span. When all events of a folder are
+    too old to match, it leaves the list and a later batch writes over it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, span_ms: int):
+        self.path = path
+        self.span_ms = span_ms
+        self.journal = Journal(spark, f"{path}/_journal")
+
+    def add(self, batch_id: int, events: Lookup) -> DataFrame:
+        """Store a batch's events, and return those of the earlier batches that come within a span of them."""
+        number, state = self.journal.latest()
+        parts = [part for part in state.get("parts", []) if part["batch"] < batch_id]
+        if number < batch_id:
+            # No event to come lies before the horizon, so older buys are final and views a span older are of no use.
+            horizon = max((part["now"] for part in parts), default=0) - ALLOWED_DELAY_MS
+            parts = [part for part in parts if part["last_ms"] >= horizon - self.span_ms]
+            folder = min(set(range(len(parts) + 1)) - {part["folder"] for part in parts})
+            events.rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+            self.journal.record(batch_id, {"parts": [*parts, {"batch": batch_id, "folder": folder, **events.figures}]})
+        first, last = events.figures["first_ms"] - self.span_ms, events.figures["last_ms"] + self.span_ms
+        near = [part["folder"] for part in parts if part["last_ms"] >= first and part["first_ms"] <= last]
+        reader = events.rows.sparkSession.read.schema(events.rows.schema)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in near)).where(F.col("ms").between(first, last))
 
 
 def start_view_to_buy(
@@ -117,28 +146,23 @@ def start_view_to_buy(
 ) -> StreamingQuery:
     """Publish for each buy the user's views of the item in the hour before, and again if late views add to them.
 
-    A stream-stream join would emit every pair of a buy and a view. Instead, each batch is matched
-    together with the events that the batch before left open, and passes on only what can still match.
+    A stream-stream join would emit every pair of a buy and a view. Instead, a batch is matched together
+    with the open events of just the users and items that it touches, and only what differs is published.
     """
-
-    def left_open_by(batch_id: int) -> str:
-        # Two folders take turns, so a repeated batch still finds what the one before it left.
-        return f"{checkpoint}/open/{batch_id % 2}"
+    open_events = OpenEvents(spark, f"{checkpoint}/open", span_ms)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         events = with_event_time(topic_events(batch).where(is_view_or_buy())).where(is_on_time())
-        events = events.select(*POSITION, "event_type", "uid", "item_id", "ms", "appended_at").dropna()
-        if batch_id:
-            events = events.unionByName(spark.read.schema(events.schema).parquet(left_open_by(batch_id - 1)))
-        events, figures = materialize_with(events, now=F.unix_millis(F.max("appended_at")))
-        # No event to come lies before the horizon, so older buys are final and views a span older are of no use.
-        horizon = F.lit(figures["now"]) - ALLOWED_DELAY_MS
-        still_open = events.where(F.col("ms") >= F.when(is_buy(), horizon).otherwise(horizon - span_ms))
-        concurrently(
-            spark,
-            lambda: sink.publish(match_views(events, span_ms).select(json_message()), batch_id),
-            lambda: write_table(still_open, left_open_by(batch_id)),
-        )
+        events = events.select(*MATCH_KEYS, *POSITION, "event_type", "ms", "appended_at").dropna()
+        fresh = Lookup(events, first_ms=F.min("ms"), last_ms=F.max("ms"), now=F.unix_millis(F.max("appended_at")))
+        if not fresh.count:
+            return
+        touched = fresh if fresh.is_small else fresh.rows.select(*MATCH_KEYS).distinct()
+        earlier = materialize(join_lookup(open_events.add(batch_id, fresh), touched, MATCH_KEYS, "left_semi"))
+        together = earlier.unionByName(fresh.rows)
+        heavy = HeavyKeys(together, *MATCH_KEYS)
+        changed = match_views(together, span_ms, heavy).exceptAll(match_views(earlier, span_ms, heavy))
+        sink.publish(changed.select(json_message()), batch_id)
 
     return start_query(topic.stream(spark), match, checkpoint, trigger, mode="append")
 

@@ -12,7 +12,7 @@ from clickmill.sources.snapshots import SnapshotStore
 from clickmill.sources.topic import MessageFolder
 from clickmill.streaming import counters, hourly, ingest, journeys
 from clickmill.streaming.runner import AVAILABLE_NOW
-from tests.support import frame, lines_in, message, rows_of, write_parquet
+from tests.support import files_in, frame, lines_in, message, rows_of, write_parquet
 
 
 class Runs:
@@ -167,12 +167,26 @@ def test_views_match_a_buy_from_either_side_and_are_then_forgotten(spark, run, t
         [action(1, "view", 0), action(2, "view", -1, appended=0)],
         [action(3, "buy", HOUR_MS, appended=3 * HOUR_MS)],
         [action(4, "view", HOUR_MS, appended=3 * HOUR_MS), action(5, "view", 9 * HOUR_MS)],
+        [action(6, "view", 9 * HOUR_MS)],
+        [action(7, "view", 9 * HOUR_MS)],
     ]
-    for batch in batches:
+    for number, batch in enumerate(batches):
         topic.send(*batch)
         run(journeys.start_view_to_buy, topic, run.sink)
-    run.forget_last_batch()
+        if number == 2:
+            run.forget_last_batch()
+            run(journeys.start_view_to_buy, topic, run.sink)
+    matches = [[(match["views"], match["wait_ms"]) for match in run.published(batch)] for batch in range(5)]
+    assert matches == [[], [(1, HOUR_MS)], [(2, 0)], [], []]
+    stored = spark.read.parquet(*map(str, (run.checkpoint / "open").glob("[0-9]*")))
+    assert rows_of(stored.select("msg_offset")) == [(4,), (5,), (6,), (7,)]
+
+
+def test_a_batch_that_changes_no_match_publishes_and_rewrites_nothing(either_route, run, topic):
+    topic.send(action(1, "view", 10), action(2, "buy", 20))
+    run(journeys.start_view_to_buy, topic, run.sink)
+    before = files_in(run.checkpoint / "open" / "0")
+    topic.send(action(3, "view", 21), action(4, "view", 15, appended=30, item_id="y"), action(5, "buy", 30, uid="v"))
     run(journeys.start_view_to_buy, topic, run.sink)
-    matches = [[(match["views"], match["wait_ms"]) for match in run.published(batch)] for batch in range(3)]
-    assert matches == [[], [(1, HOUR_MS)], [(2, 0)]]
-    assert rows_of(spark.read.parquet(str(run.checkpoint / "open" / "0")).select("msg_offset")) == [(5,)]
+    assert [len(run.published(batch)) for batch in range(2)] == [1, 0]
+    assert files_in(run.checkpoint / "open" / "0") == before
