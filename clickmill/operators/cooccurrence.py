@@ -3,6 +3,9 @@
 A user's things become a sparse 0/1 vector, and the vectors of a thing's users are added up into
 that thing's row of the co-occurrence matrix: the "stripes" method of Lin and Dyer (2010). The
 columns are cut into tiles, so no vector grows with the catalogue or with a user's appetite.
+
+The whole matrix is for things that are few, such as categories or the largest sites. For the closest
+partners of each of many things, see ``neighbours``.
 """
 
 import math
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.vectors import sparse_entries, sparse_vector
-from clickmill.operators.skew import Lookup, join_lookup
+from clickmill.operators.skew import Lookup, join_in_tiles, join_lookup
 from clickmill.plans.scratch import materialize
 
 TILE_WIDTH = 2048
@@ -33,7 +36,7 @@ def shared_users(members: DataFrame, others: DataFrame | None = None, tile_width
     columns = _tiled_columns(rows if within_members else _audiences(others), tile_width)
 
     stripes = materialize(
-        join_lookup(members, _baskets(others, columns), "uid")
+        join_in_tiles(members, materialize(_baskets(others, columns)), "uid")
         .groupBy("name", "tile")
         .agg(vector_to_array(Summarizer.numNonZeros(F.col("basket"))).alias("counts"))
     )

@@ -6,20 +6,23 @@ Three facts narrow the search, and none of them loses a pair:
   that way, which keeps every list short however much one user has seen.
 * With the elements in order of rarity, the first two that similar parts share come early in both
   (prefix filtering; Wang, Li and Feng, 2012). Only parts with such a couple in common meet, so
-  the sites that everybody visits bring nobody together.
+  the sites that everybody visits bring nobody together. A couple that several parts have is
+  lengthened by the third shared element, and so on, so chance meetings stay rare as users multiply.
 * The bits in which two parts' hash bitmaps differ are at most the elements in which they differ.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.measures import jaccard
-from clickmill.operators.skew import Lookup, join_lookup
-from clickmill.plans.scratch import materialize
+from clickmill.operators.skew import Lookup, join_in_tiles, join_lookup
+from clickmill.plans.scratch import materialize, materialize_table
 
 PART_SIZE = 32
+LONGEST_SIGNATURE = 5
 # The columns of a part's 128-bit hash bitmap.
 BITMAP_WORDS = ("low_bits", "high_bits")
 
@@ -38,13 +41,13 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, part_s
     least = Fraction(threshold).limit_denominator(10_000)
     if not 0 < least <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    parts = Lookup(_cut_into_parts(materialize(members), least, min_size, part_size))
-    candidates = materialize(_candidate_pairs(_signatures(parts.rows, least), least))
+    parts = Lookup(cut_into_parts(materialize(members), least, min_size, part_size))
+    candidates = materialize(_candidate_pairs(meetings(parts, least), least))
     similar = _with_overlap(candidates, parts).where(f"shared >= {_share_of('(size_a + size_b - shared)', least)}")
     return similar.select("uid_a", "uid_b", "shared", jaccard("shared", "size_a", "size_b").alias("jaccard"))
 
 
-def _cut_into_parts(members: DataFrame, least: Fraction, min_size: int, part_size: int) -> DataFrame:
+def cut_into_parts(members: DataFrame, least: Fraction, min_size: int, part_size: int) -> DataFrame:
     """Each set in 2 ** ``level`` parts with their ``elements``, rarest first.
 
     A set is ``at_home`` at the level that its size calls for. Two sets meet at the smaller one's,
@@ -78,10 +81,49 @@ def _signatures(parts: DataFrame, least: Fraction) -> DataFrame:
         .selectExpr("*", f"explode(slice(elements, 1, place + int({overlap} < 2))) AS first")
         .withColumn("signature", F.xxhash64("level", "first", "second"))
         .withColumn("as_smaller", F.expr(f"place < size - {overlap_as_smaller} + 2"))
-        .select("signature", "as_smaller", "uid", "level", "size", "at_home", *BITMAP_WORDS)
+        .select("signature", "as_smaller", "place", "uid", "level", "part", "size", "at_home", *BITMAP_WORDS)
     )
 
 
+def _one_longer(signatures: DataFrame, parts: Lookup, least: Fraction, length: int) -> DataFrame:
+    """Each signature of ``length`` elements, now the ``parent``, with every element that could be shared next.
+
+    A part so small that those elements may do also gets the signature with nothing added.
+    """
+    overlap, overlap_as_smaller = _share_of("size", least), _share_of("size", 2 * least / (1 + least))
+    possible = f"at > place AND at <= size - {overlap} + {length} OR at = size AND {overlap} <= {length}"
+    return (
+        join_lookup(signatures, parts.rows.drop("set_size", "at_home"), ["uid", "level", "part"])
+        .withColumn("place", F.expr(f"explode(filter(sequence(0, size), at -> {possible}))"))
+        .withColumn("parent", F.col("signature"))
+        .withColumn("signature", F.xxhash64("parent", F.get("elements", "place")))
+        .withColumn("as_smaller", F.expr(f"as_smaller AND place <= size - {overlap_as_smaller} + {length}"))
+        .select(*signatures.columns, "parent")
+    )
+
+
+def meetings(parts: Lookup, least: Fraction) -> DataFrame:
+    """The pairs of parts that have a signature in common, the columns of the one met as smaller named ``other_``."""
+    pairs = F.expr("(count(*) - 1) * double(count_if(as_smaller)) AS pairs")
+    signatures, settled = materialize_table(_signatures(parts.rows, least)), []
+    for length in range(2, LONGEST_SIGNATURE):
+        crowded = Lookup(signatures.groupBy("signature").agg(pairs).where("pairs > 0"))
+        if not crowded.count:
+            break
+        thronging = join_lookup(signatures, crowded, "signature", "left_semi")
+        longer = materialize_table(_one_longer(thronging, parts, least, length))
+        # Parts that really are alike would only meet more often, so their signature stays as it is.
+        after = longer.groupBy("parent", "signature").agg(pairs).groupBy("parent").sum("pairs")
+        gains = crowded.rows.join(after.toDF("signature", "pairs_after"), "signature").where("pairs_after < pairs")
+        replaced = Lookup(gains.selectExpr("signature", "signature AS parent"))
+        settled.append(join_lookup(signatures, replaced, "signature", "left_anti"))
+        signatures = join_lookup(longer, replaced, "parent", "left_semi").drop("parent")
+    signatures = reduce(DataFrame.unionByName, settled, signatures)
+    details = (f"{name} AS other_{name}" for name in ("uid", "size", "at_home", *BITMAP_WORDS))
+    smaller = signatures.where("as_smaller").selectExpr("signature", *details)
+    return join_in_tiles(signatures, smaller, "signature").where("uid != other_uid")
+
+
 def _bitmap_word(word: int) -> Column:
     """One 64-bit word of the bitmap in which each of the ``elements`` sets the bit that its hash names."""
     bit = f"pmod(hash(element), {64 * len(BITMAP_WORDS)})"
@@ -89,17 +131,14 @@ def _bitmap_word(word: int) -> Column:
     return F.expr(f"aggregate(elements, 0L, (bits, element) -> bits | {mask})")
 
 
-def _candidate_pairs(signatures: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs with a signature in common whose sizes and bitmaps allow them to be similar."""
-    details = (f"{name} AS other_{name}" for name in ("uid", "size", "at_home", *BITMAP_WORDS))
-    smaller = signatures.where("as_smaller").selectExpr("signature", *details)
+def _candidate_pairs(met: DataFrame, least: Fraction) -> DataFrame:
+    """The users in ``meetings`` whose parts' sizes and bitmaps allow them to be similar."""
     differing_bits = " + ".join(f"bit_count({word} ^ other_{word})" for word in BITMAP_WORDS)
     # Similar parts differ in at most this share of their summed sizes.
     slack = (1 - least) / (1 + least)
     allowed = f"(size + other_size) * {slack.numerator} div {slack.denominator}"
     return (
-        join_lookup(signatures, smaller, "signature")
-        .where(f"greatest({differing_bits}, size - other_size) <= {allowed}")
+        met.where(f"greatest({differing_bits}, size - other_size) <= {allowed}")
         .where("(at_home OR other_at_home) AND (other_size < size OR other_size = size AND other_uid < uid)")
         .selectExpr("least(uid, other_uid) AS uid_a", "greatest(uid, other_uid) AS uid_b", "level")
         .distinct()

@@ -16,6 +16,8 @@ HEAVY_SETTING, DEFAULT_HEAVY_ROWS = "spark.clickmill.heavyKeyRows", 50_000
 SAMPLE_HITS = 100
 # A key that misses a list of this length holds less than a ten-thousandth of the rows.
 MAX_HEAVY_KEYS = 10_000
+# A tile of a many-to-many join pairs up about this many rows of each side.
+TILE_ROWS = 1024
 
 
 class HeavyKeys:
@@ -122,6 +124,29 @@ def join_lookup(
     return heavy.salt(facts).join(heavy.repeat(lookup.rows).hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join of many rows with many, whose tasks are sized by the pairs that they make.
+
+    Both sides are counted per key, so they are read twice. A key with more than ``tile_rows`` on either
+    side has its pairs cut into a grid of tiles, each of which may go to another task.
+    """
+    sides = left.selectExpr(key, "1 AS l", "0 AS r").union(right.selectExpr(key, "0", "1")).groupBy(key)
+    grids = sides.agg(F.expr(f"array(sum(l) div {tile_rows}, sum(r) div {tile_rows}) AS last_tile"))
+    grids = Lookup(grids.where("array_max(last_tile) > 0"))
+    if not grids.count:
+        return left.join(right.hint("merge"), key)
+
+    def tiled(rows: DataFrame, own: int, other: int) -> DataFrame:
+        dealt = F.pmod(F.hash(*rows.columns), F.expr(f"nvl(last_tile[{own}], 0) + 1"))
+        repeated = F.expr(f"explode(sequence(0, nvl(last_tile[{other}], 0)))")
+        gridded = join_lookup(rows, grids, key, "left")
+        return gridded.select(*rows.columns, dealt.alias(f"tile_{own}"), repeated.alias(f"tile_{other}"))
+
+    # Spark would merge partitions by the size of their input, which says little about a tile's work.
+    tile, partitions = [key, "tile_0", "tile_1"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiled(left, 0, 1).repartition(partitions, *tile).join(tiled(right, 1, 0).hint("merge"), tile)
+
+
 class RepeatedJoin:
     """Stored facts that meet one lookup after another on the same key, as the edges of a graph do.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from clickmill.functions.measures import jaccard
 from clickmill.operators.cooccurrence import shared_users
 from clickmill.operators.events import cell_actions
-from clickmill.operators.ranking import top_by_score, top_per_group
+from clickmill.operators.neighbours import nearest_by_audience
+from clickmill.operators.ranking import top_by_score
 from clickmill.operators.similarity import similar_sets
 from clickmill.operators.visits import user_domains, visit_urls
 from clickmill.plans.scratch import materialize
@@ -14,14 +15,9 @@ from clickmill.sources.snapshots import latest_cells
 from clickmill.sources.tables import load_table
 
 
-def _audience_overlaps(members: DataFrame) -> DataFrame:
-    return shared_users(materialize(members)).withColumn("jaccard", jaccard("shared_users", "users", "other_users"))
-
-
 def nearest_items(cells: DataFrame, places: int = 10) -> DataFrame:
     """For each item of a matrix, the other items with the highest Jaccard index of users."""
-    overlaps = _audience_overlaps(cell_actions(cells).selectExpr("uid", "item AS name").distinct())
-    nearest = top_per_group(overlaps, ["name"], "jaccard", "other_name", places)
+    nearest = nearest_by_audience(cell_actions(cells).selectExpr("uid", "item AS name").distinct(), places)
     return nearest.selectExpr("name AS item", "place", "other_name AS other_item", "shared_users", "jaccard")
 
 
@@ -35,7 +31,8 @@ def audience_overlap(log: DataFrame, sites: int = 200) -> DataFrame:
     audiences = materialize(user_domains(log))
     largest = top_by_score(audiences.groupBy("domain").count(), "count", "domain", sites)
     members = audiences.join(F.broadcast(largest), "domain", "left_semi").withColumnRenamed("domain", "name")
-    pairs = _audience_overlaps(members).where("name < other_name")
+    pairs = shared_users(materialize(members)).where("name < other_name")
+    pairs = pairs.withColumn("jaccard", jaccard("shared_users", "users", "other_users"))
     return pairs.selectExpr("name AS domain_a", "other_name AS domain_b", "shared_users", "jaccard")
 
 

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.cooccurrence import shared_users
 from clickmill.operators.matrix import column_labels, pivot_cells, unpivot_cells
+from clickmill.operators.neighbours import nearest_by_audience, tiled_pairs
 from clickmill.operators.ranking import order_statistics, with_position
 from clickmill.operators.sessions import browsing_sessions, site_moves
-from clickmill.operators.similarity import similar_sets
-from clickmill.operators.skew import BROADCAST_SETTING, DEFAULT_HEAVY_ROWS, HeavyKeys, Lookup, RepeatedJoin, join_lookup
+from clickmill.operators.similarity import cut_into_parts, meetings, similar_sets
+from clickmill.operators.skew import (
+    BROADCAST_SETTING,
+    DEFAULT_HEAVY_ROWS,
+    HeavyKeys,
+    Lookup,
+    RepeatedJoin,
+    join_in_tiles,
+    join_lookup,
+)
 from clickmill.operators.timeline import look_back, with_row_slices, with_time_slices
 from clickmill.reports.traffic import fast_visitors
 from clickmill.session import session_settings
@@ -159,6 +168,57 @@ def test_similar_sets_misses_no_pair(spark, either_route, threshold, min_size, p
     assert_same_rows(rows_of(found), expected)
 
 
+def test_users_meet_no_more_often_as_their_common_sites_fill_up(spark):
+    def meetings_per_user(users):
+        draw, least = random.Random(6), Fraction(2, 5)
+        sets = {f"u{number}": draw.sample([f"site{n}" for n in range(150)], 8) for number in range(users)}
+        return meetings(Lookup(cut_into_parts(members_frame(spark, sets, "element"), least, 5, 32)), least).count() / users
+
+    # With couples alone, ten times the users would mean ten times the meetings for each.
+    assert meetings_per_user(20_000) < 1.5 * meetings_per_user(2_000)
+
+
+def test_a_many_to_many_join_spreads_a_key_by_its_pairs(spark, either_route):
+    left, right = (spark.range(700).selectExpr("IF(id < 400, 0, id % 50) AS key", f"id AS {name}") for name in "ab")
+    tiled = join_in_tiles(left, right, "key", tile_rows=40).select("key", "a", "b", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in tiled) == rows_of(left.join(right, "key"))
+    assert max(Counter(row[3] for row in tiled).values()) < len(tiled) / 4
+
+
+def nearest_by_hand(sets, names, places):
+    audiences = defaultdict(set)
+    for uid, own in sets.items():
+        for name in own:
+            audiences[name].add(uid)
+    for name in sorted(names):
+        shared = Counter(other for uid in audiences[name] for other in sets[uid] if other != name)
+        index = {other: n / (len(audiences[name]) + len(audiences[other]) - n) for other, n in shared.items()}
+        for place, other in enumerate(sorted(index, key=lambda other: (-index[other], other))[:places], start=1):
+            yield name, place, other, shared[other], index[other]
+
+
+@pytest.mark.parametrize("bundle_names", [256, 100, 3])
+def test_nearest_names_with_no_some_and_too_many_wide_users(spark, either_route, bundle_names):
+    sets = random_sets(7)
+    found = nearest_by_audience(members_frame(spark, sets, "name"), 4, bundle_names)
+    assert rows_of(found) == list(nearest_by_hand(sets, set().union(*sets.values()), 4))
+
+
+def test_nearest_items_of_a_large_catalogue_with_a_shared_machine(spark):
+    draw, items = random.Random(8), [f"item{number}" for number in range(50_000)]
+    sets = {f"u{number}": draw.sample(items, 12) for number in range(10_000)} | {"kiosk": draw.sample(items, 20_000)}
+    found = nearest_by_audience(members_frame(spark, sets, "name"), 10).toPandas()
+    assert set(found.name) == set().union(*sets.values())
+    checked = draw.sample(items, 100)
+    assert sorted(found[found.name.isin(checked)].itertuples(index=False)) == list(nearest_by_hand(sets, checked, 10))
+
+
+def test_a_wide_user_without_a_mask_is_spread_over_all_tasks(spark):
+    members = frame(spark, [("kiosk", name, 2000) for name in range(2000)], "uid string, name int, names bigint")
+    per_task = [pairs for _, pairs in tiled_pairs(members, 100).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2 and max(per_task) < sum(per_task) / 5
+
+
 @pytest.mark.parametrize("tile_width", [2048, 40])
 def test_shared_users(spark, either_route, tile_width):
     sets = random_sets(5)
