@@ -1,5 +1,6 @@
 """Vectors that travel through shuffles as sparse entries and take their final form at the end."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.ml.linalg import VectorUDT
@@ -25,6 +26,24 @@ def array_total(counts: ColumnOrName) -> Column:
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
 
 
+def dot_product(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The dot product of two arrays of equal length; null if either is."""
+    return F.aggregate(F.zip_with(one, other, operator.mul), F.lit(0.0), operator.add)
+
+
+def linear_solution(equations: Column, size: int) -> Column:
+    """Solve ``size`` equations with a positive definite matrix, each an array of coefficients and its right side."""
+
+    def eliminate(rows: Column, pivot: Column) -> Column:
+        def reduced(row: Column, at: Column) -> Column:
+            factor = (row[pivot] - (at == pivot).cast("int")) / rows[pivot][pivot]
+            return F.zip_with(row, rows[pivot], lambda value, above: value - factor * above)
+
+        return F.transform(rows, reduced)
+
+    return F.transform(F.aggregate(F.lit(list(range(size))), equations, eliminate), lambda row: row[size])
+
+
 def dense_array(entries: ColumnOrName, width: int, fill: int | None = 0) -> Column:
     """An array of ``width`` values, ``fill`` wherever ``sparse_entries`` has none."""
     entries = as_column(entries)

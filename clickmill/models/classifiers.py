@@ -1,7 +1,8 @@
 """Logistic regression on what users did.
 
-Its input is signals: rows of ``uid``, ``signal`` and an amount ``n``, with no pair twice. MLlib finds
-the weights. The model is then just a table of them, so scoring is a join and a sum in any engine.
+Its input is signals: rows of ``uid``, ``signal`` and an amount ``n``, with no pair twice. Every signal
+is hashed to a position of a vector of fixed width, so none is left out however many there are. MLlib finds
+the weights. The model is then just a table of them, so scoring is a join and a sum.
 """
 
 from collections.abc import Sequence
@@ -13,72 +14,84 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.text import json_literal
 from clickmill.functions.vectors import sparse_entries, sparse_vector
-from clickmill.operators.ranking import numbered_top
-from clickmill.operators.skew import Lookup, join_lookup
+from clickmill.operators.skew import join_lookup
 from clickmill.plans.scratch import materialize, materialize_with
 from clickmill.plans.shaping import concurrently
 from clickmill.sources.files import read_report, write_report
 from clickmill.sources.tables import write_table
 
-VOCABULARY_SIZE = 50_000
+# Signals that hash alike share a weight. The width also bounds what is broadcast.
+HASH_WIDTH = 1 << 16
 # The L2 penalty is this divided by the number of examples, so it fades as the data grows.
 PENALTY = 1.0
 # Weights are stored as whole millionths; sums of them don't depend on the order of adding.
 WEIGHT_UNIT = 1_000_000
+WEIGHTS_SCHEMA = "position int, weights array<bigint>"
 
-# How amounts become features: the value of one signal, and the aggregate that divides all of a user's.
+# How amounts become features: a signal's value, its mass, and the aggregate that divides all values of a user.
 SCALINGS = {
-    "log": ("log1p(n)", "1"),
-    "log_unit_length": ("log1p(n)", "sqrt(sum(pow(log1p(n), 2)) FILTER (WHERE position IS NOT NULL))"),
+    "log": ("log1p(n)", "0", "1"),
+    # Scaled all the way down, a shared machine's own signals would be so faint that the optimiser stalls on them.
+    "log_unit_length": ("log1p(n)", "IF(signal IS NULL, 0, pow(log1p(n), 2))", "least(sqrt(sum(mass)), 10)"),
     # Linear in the amounts, so here a signal may come in any number of rows, as it does in a stream.
-    "share": ("n", "sum(n) + 1"),
+    "share": ("n", "n", "sum(mass) + 1"),
 }
 
 
+def _hashed(signals: DataFrame, scaling: str, width: int) -> DataFrame:
+    """Add each signal's ``value``, its ``mass`` and its ``position``, which is null for a null signal."""
+    value, mass, _ = SCALINGS[scaling]
+    position = f"IF(signal IS NULL, NULL, pmod(hash(signal), {width})) AS position"
+    return signals.selectExpr("*", f"{value} AS value", f"{mass} AS mass", position)
+
+
 @dataclass
 class UserClassifier:
     """Probabilities of ``classes`` for any user.
 
     ``intercepts`` has an entry for each class that training saw, and ``weights`` has for each of at
-    most ``VOCABULARY_SIZE`` signals an array in the same order. Other classes get probability 0.
+    most ``width`` positions an array in the same order. Other classes get probability 0.
     """
 
     classes: list[str]
     scaling: str
+    width: int
     intercepts: dict[str, float]
     weights: DataFrame
 
     @classmethod
     def fit(
-        cls, signals: DataFrame, labels: DataFrame, classes: Sequence[str], scaling: str = "log_unit_length"
+        cls,
+        signals: DataFrame,
+        labels: DataFrame,
+        classes: Sequence[str],
+        scaling: str = "log_unit_length",
+        width: int = HASH_WIDTH,
     ) -> "UserClassifier":
         """Learn from the users in ``labels`` (``uid``, ``label``); nothing about any other user is used."""
-        known = join_lookup(signals, labels, "uid")
-        shared = known.where("signal IS NOT NULL").groupBy("signal").count().where("count > 1")
-        vocabulary = Lookup(numbered_top(shared, "count", "signal", VOCABULARY_SIZE).drop("count"))
-
-        value, scale = map(F.expr, SCALINGS[scaling])
-        users = join_lookup(known, vocabulary, "signal", "left").groupBy("uid", "label")
-        users = users.agg(sparse_entries("position", value).alias("entries"), scale.alias("scale"))
-        features = sparse_vector("entries", max(vocabulary.count, 1), lambda amount: amount / F.col("scale"))
+        known = _hashed(join_lookup(signals, labels, "uid"), scaling, width).groupBy("uid", "label", "position")
+        cells = known.agg(F.sum("value").alias("value"), F.sum("mass").alias("mass"))
+        scale = F.expr(SCALINGS[scaling][-1]).alias("scale")
+        users = cells.groupBy("uid", "label").agg(sparse_entries("position", "value").alias("entries"), scale)
+        features = sparse_vector("entries", width, lambda amount: amount / F.col("scale"))
         examples, figures = materialize_with(
             users.select("label", features.alias("features")), count=F.count("*"), seen=F.collect_set("label")
         )
 
         seen = [name for name in classes if name in figures["seen"]]
         intercepts, weights = _regress(examples, figures["count"], seen) if len(seen) > 1 else ({}, [])
-        by_position = json_literal(weights, "array<array<bigint>>")
-        table = materialize(vocabulary.rows.withColumn("weights", F.get(by_position, "position")))
-        return cls(list(classes), scaling, intercepts or dict.fromkeys(seen or classes, 0.0), table)
+        rows = F.inline(json_literal(weights, f"array<struct<{WEIGHTS_SCHEMA}>>"))
+        table = materialize(signals.sparkSession.range(0, 1, 1, 1).select(rows))
+        return cls(list(classes), scaling, width, intercepts or dict.fromkeys(seen or classes, 0.0), table)
 
     def predict(self, signals: DataFrame, *further: Column) -> DataFrame:
         """Each user's ``probabilities`` in the order of ``classes``, and any ``further`` aggregates."""
-        value, scale = SCALINGS[self.scaling]
+        scale = SCALINGS[self.scaling][-1]
         margins = [
-            F.expr(f"{intercept!r}D + nvl(try_divide(sum({value} * weights[{at}]), {scale}), 0) / {WEIGHT_UNIT}")
+            F.expr(f"{intercept!r}D + nvl(try_divide(sum(value * weights[{at}]), {scale}), 0) / {WEIGHT_UNIT}")
             for at, intercept in enumerate(self.intercepts.values())
         ]
-        weighted = signals.join(F.broadcast(self.weights), "signal", "left")
+        weighted = _hashed(signals, self.scaling, self.width).join(F.broadcast(self.weights), "position", "left")
         users = weighted.groupBy("uid").agg(*further, F.array(*margins).alias("odds"))
         users = users.withColumn("odds", F.expr("transform(odds, margin -> exp(margin - array_max(odds)))"))
         odds = {name: f"odds[{at}]" for at, name in enumerate(self.intercepts)}
@@ -87,7 +100,7 @@ class UserClassifier:
 
     def save(self, path: str) -> None:
         spark = self.weights.sparkSession
-        settings = {"classes": self.classes, "scaling": self.scaling, "intercepts": self.intercepts}
+        settings = {name: getattr(self, name) for name in ("classes", "scaling", "width", "intercepts")}
         concurrently(
             spark,
             lambda: write_table(self.weights, f"{path}/weights"),
@@ -96,16 +109,17 @@ class UserClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UserClassifier":
-        weights = spark.read.schema("signal string, position int, weights array<bigint>").parquet(f"{path}/weights")
+        weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{path}/weights")
         return cls(**read_report(spark, f"{path}/settings"), weights=weights)
 
 
-def _regress(examples: DataFrame, count: int, classes: list[str]) -> tuple[dict[str, float], list[list[int]]]:
-    """Each class's intercept, and for each position of the vectors a weight per class."""
+def _regress(examples: DataFrame, count: int, classes: list[str]) -> tuple[dict[str, float], list[dict]]:
+    """Each class's intercept, and for each ``position`` that matters its ``weights``, one per class."""
     numbered = examples.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
     regression = LogisticRegression(
         family="multinomial", regParam=PENALTY / count, standardization=False, maxIter=50, tol=1e-4
     )
     model = regression.fit(numbered)
     weights = (model.coefficientMatrix.toArray().T * WEIGHT_UNIT).astype("int64")
-    return dict(zip(classes, model.interceptVector.toArray().tolist(), strict=True)), weights.tolist()
+    used = [{"position": int(at), "weights": weights[at].tolist()} for at in weights.any(axis=1).nonzero()[0]]
+    return dict(zip(classes, model.interceptVector.toArray().tolist(), strict=True)), used

@@ -1,78 +1,81 @@
 """Predicting film ratings: the overall mean, a bias per film and per user, and latent tastes on top."""
 
-import operator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from statistics import fmean
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.vectors import dot_product, linear_solution
 from clickmill.jobs.ratings import RATING_SCALE, valid_ratings
 from clickmill.models.evaluation import report_quality
-from clickmill.operators.ranking import with_position
-from clickmill.operators.skew import Lookup, join_lookup
+from clickmill.operators.skew import Lookup, RepeatedJoin, join_lookup
 from clickmill.plans.scratch import materialize, materialize_with, work_folder
 from clickmill.plans.shaping import concurrently
 from clickmill.sources.files import read_report, write_report
-from clickmill.sources.tables import empty_table, load_table, write_table
+from clickmill.sources.tables import load_table, write_table
 
 # A bias is learned as if this many further ratings said that it is 0.
 BIAS_SHRINKAGE = 3
 TASTES = 4
 TASTE_PENALTY = 0.1
-# ALS solves each film in one task, so a film with more raters is learned in several shards.
-RATERS_PER_SHARD = 1_000_000
-RATINGS_PER_BLOCK = 5_000_000
+ALTERNATIONS = 8
 
 
-def _with_shard(rows: DataFrame) -> DataFrame:
-    """Add the ``shard`` of the row's film that its user belongs to."""
-    return rows.withColumn("shard", F.pmod(F.hash("user_id"), "shards"))
+def _best_tastes(ratings: DataFrame, key: str) -> Lookup:
+    """For each ``key``, the ``tastes`` that best explain the ``rest`` of its ratings, given the other side's.
+
+    The normal equations are sums, so even a film that everybody rates is added up where its ratings lie.
+    """
+    axes = range(TASTES)
+    products = [f"sum(tastes[{i}] * tastes[{j}]) AS a{i}_{j}" for i, j in combinations_with_replacement(axes, 2)]
+    targets = [f"sum(tastes[{i}] * rest) AS b{i}" for i in axes]
+    sums = ratings.groupBy(key).agg(*map(F.expr, [*products, *targets, f"count(*) * {TASTE_PENALTY}D AS penalty"]))
+    rows = ([f"a{min(i, j)}_{max(i, j)}" + " + penalty" * (i == j) for j in axes] + [f"b{i}"] for i in axes)
+    equations = F.array(*(F.expr(f"array({', '.join(row)})") for row in rows))
+    return Lookup(sums.select(key, linear_solution(equations, TASTES).alias("tastes")))
 
 
 @dataclass
 class RatingModel:
-    """``users`` and ``films`` hold biases and taste vectors, the films a row for each of their ``shards``."""
+    """``users`` and ``films`` hold one bias and one vector of tastes each."""
 
     mean: float
     users: DataFrame
     films: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, raters_per_shard: int = RATERS_PER_SHARD) -> "RatingModel":
+    def fit(cls, ratings: DataFrame) -> "RatingModel":
         """Learn from one ``rating`` per ``user_id`` and ``film``. Each step explains the ``rest`` of the one before."""
-        ratings, figures = materialize_with(ratings, count=F.count("*"), mean=F.avg("rating"))
+        ratings, figures = materialize_with(ratings, mean=F.avg("rating"))
         mean = figures["mean"] or fmean(RATING_SCALE)
         bias = F.sum("rest") / (F.count("*") + BIAS_SHRINKAGE)
-        shard_count = F.ceil(F.count("*") / raters_per_shard).cast("int")
 
         centred = ratings.withColumn("rest", F.col("rating") - mean)
-        films = Lookup(centred.groupBy("film").agg(bias.alias("film_bias"), shard_count.alias("shards")))
-        personal = _with_shard(join_lookup(centred, films, "film"))
-        personal = personal.selectExpr("user_id", "film", "shard", "rest - film_bias AS rest")
-
-        users = with_position(personal.groupBy("user_id").agg(bias.alias("user_bias")))
-        shards = with_position(films.rows.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"))
-        users, shards = users.withColumnRenamed("position", "user"), shards.withColumnRenamed("position", "item")
-        numbered = join_lookup(join_lookup(personal, users, "user_id"), shards, ["film", "shard"])
-        residuals = numbered.selectExpr("user", "item", "rest - user_bias AS rating")
-
-        user_tastes, film_tastes = _factorise(residuals, figures["count"])
+        films = Lookup(centred.groupBy("film").agg(bias.alias("film_bias")))
+        personal = join_lookup(centred, films, "film").selectExpr("user_id", "film", "rest - film_bias AS rest")
+        users = Lookup(personal.groupBy("user_id").agg(bias.alias("user_bias")))
+        rest = join_lookup(personal, users, "user_id").selectExpr("user_id", "film", "rest - user_bias AS rest")
+        rest = materialize(rest)
+
+        # Alternating least squares, from film tastes that a hash of the name draws.
+        by_film, by_user = RepeatedJoin(rest, "film"), RepeatedJoin(rest, "user_id")
+        drawn = F.array(*(F.xxhash64("film", F.lit(axis)) / 2.0**63 for axis in range(TASTES)))
+        film_tastes = Lookup(films.rows.select("film", drawn.alias("tastes")))
+        for _ in range(ALTERNATIONS):
+            user_tastes = _best_tastes(by_film.join(film_tastes), "user_id")
+            film_tastes = _best_tastes(by_user.join(user_tastes), "film")
         return cls(
             mean,
-            users.join(user_tastes.toDF("user", "user_tastes"), "user").drop("user"),
-            shards.join(film_tastes.toDF("item", "film_tastes"), "item").drop("item"),
+            users.rows.join(user_tastes.rows.toDF("user_id", "user_tastes"), "user_id"),
+            films.rows.join(film_tastes.rows.toDF("film", "film_tastes"), "film"),
         )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``predicted`` rating to rows of ``user_id`` and ``film``. Unknown biases and tastes count as 0."""
-        biases = self.films.where("shard = 0").select("film", "film_bias", "shards")
-        tastes = self.films.select("film", "shard", "film_tastes")
-        rows = join_lookup(join_lookup(pairs, self.users, "user_id", "left"), biases, "film", "left")
-        rows = join_lookup(_with_shard(rows), tastes, ["film", "shard"], "left")
-
-        liking = F.aggregate(F.zip_with("user_tastes", "film_tastes", operator.mul), F.lit(0.0), operator.add)
+        rows = join_lookup(join_lookup(pairs, self.users, "user_id", "left"), self.films, "film", "left")
+        liking = dot_product("user_tastes", "film_tastes")
         estimate = self.mean + F.zeroifnull("user_bias") + F.zeroifnull("film_bias") + F.zeroifnull(liking)
         on_scale = F.least(F.greatest(estimate, F.lit(RATING_SCALE[0])), F.lit(RATING_SCALE[-1]))
         return rows.select(*pairs.columns, on_scale.alias("predicted"))
@@ -94,17 +97,6 @@ class RatingModel:
         return cls(read_report(spark, f"{path}/settings")["mean"], users, films)
 
 
-def _factorise(residuals: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """The taste vectors of the numbered users and of the numbered film shards."""
-    if not count:
-        nothing = empty_table(residuals.sparkSession, "id int, features array<float>")
-        return nothing, nothing
-    blocks = max(count // RATINGS_PER_BLOCK, 4)
-    als = ALS(rank=TASTES, regParam=TASTE_PENALTY, maxIter=8, numUserBlocks=blocks, numItemBlocks=blocks, seed=0)
-    model = als.fit(materialize(residuals))
-    return model.userFactors, model.itemFactors
-
-
 def predict_ratings(ratings: DataFrame, output: str) -> DataFrame:
     """The ``actual`` and ``predicted`` rating of each held-out user and film: the fifth whose time ends in 0 or 1."""
     spark = ratings.sparkSession

@@ -1,46 +1,62 @@
-"""Recommending items by what the users of a shopper's items also looked at."""
+"""Recommending the popular items of the categories that a shopper favours.
+
+An item's score is the shopper's share of items in its category, smoothed towards everybody's, times the item's
+share of that category's users. The model is one row per item, learnt from every user, and needs no table of pairs.
+Within a category the order is the same for all, so the best new items are found exactly from the tops of charts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.text import slug
 from clickmill.functions.times import WEEK_MS
 from clickmill.models.evaluation import report_quality
-from clickmill.operators.cooccurrence import shared_users
 from clickmill.operators.events import item_actions
 from clickmill.operators.ranking import top_per_group, with_position
-from clickmill.operators.skew import join_lookup
+from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.plans.scratch import materialize, work_folder
 from clickmill.plans.shaping import concurrently
 from clickmill.sources.tables import load_table, write_table
 
-NEIGHBOURS = 30
-# Added to an item's number of users, so that an item with few speaks less firmly for its neighbours.
-SHRINKAGE = 20
-# Weights are whole millionths, which add up to the same score in any order.
-WEIGHT_UNIT = 1_000_000
+# A shopper is taken to have this many further items, spread over the categories as everybody's are.
+SMOOTHING = 5.0
+# Chart positions are listed this many at a time, so that no array grows with a user's history.
+POSITIONS_AT_ONCE = 1024
 
 
-def item_neighbours(seen: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """The model: each ``item``'s nearest ``neighbour`` items, weighted by the share of its users who have them."""
-    pairs = shared_users(seen.withColumnRenamed("item", "name")).selectExpr(
-        "name AS item", "other_name AS neighbour", f"shared_users * {WEIGHT_UNIT} div (users + {SHRINKAGE}) AS weight"
-    )
-    return top_per_group(pairs, ["item"], "weight", "neighbour", neighbours).drop("place")
+def item_popularity(actions: DataFrame, seen: DataFrame) -> DataFrame:
+    """The model: each ``item``'s number of ``users`` and the ``category`` that most of its events name."""
+    named = actions.groupBy("item", "category").count()
+    usual = F.max_by("category", F.struct(F.isnotnull("category"), "count", "category"))
+    categories = named.groupBy("item").agg(F.coalesce(usual, F.lit("")).alias("category"))
+    return seen.groupBy("item").agg(F.count("*").alias("users")).join(categories, "item")
 
 
-def popular_offers(seen: DataFrame, places: int) -> DataFrame:
-    """For each user the items with most users, enough that ``places`` of them are new; scores fall from -1."""
-    charts = with_position(seen.groupBy("item").count().orderBy(F.desc("count"), "item"))
-    depths = seen.groupBy("uid").count().selectExpr("uid", f"explode(sequence(0L, count + {places - 1})) AS position")
-    return join_lookup(depths, charts.drop("count"), "position").selectExpr("uid", "item", "-1 - position AS score")
+def chart_offers(seen: DataFrame, model: DataFrame, places: int) -> DataFrame:
+    """From each category in which a user has items, enough of the most popular that ``places`` are new.
+
+    An offer has the item's ``users`` and the ``affinity``: the user's part of all that is seen in the category.
+    """
+    charts = with_position(model.orderBy("category", F.desc("users"), "item"))
+    extents = charts.groupBy("category").agg(
+        F.min("position").alias("top"), F.max("position").alias("bottom"), F.sum("users").alias("everybody")
+    )
+    owned = join_lookup(seen, model.select("item", "category"), "item").groupBy("uid", "category").count()
+    wanted = (
+        join_lookup(owned, extents, "category")
+        .selectExpr("uid", "count / everybody AS affinity", "top", f"least(top + count + {places - 1}, bottom) AS last")
+        .selectExpr("*", f"explode(sequence(top, last, {POSITIONS_AT_ONCE})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {POSITIONS_AT_ONCE - 1}, last))) AS position")
+    )
+    return join_lookup(wanted, charts.drop("category"), "position").select("uid", "item", "users", "affinity")
 
 
 def best_new_items(offers: DataFrame, seen: DataFrame, places: int) -> DataFrame:
-    """Each user's best offered items among those they haven't seen. Positive scores add up and beat the others."""
+    """Each user's ``places`` offered items with the highest ``score``, among those they haven't seen."""
     rows = offers.unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-    score = F.expr("coalesce(sum(score) FILTER (WHERE score > 0), max(score)) AS score")
-    new = rows.groupBy("uid", "item").agg(score, F.count("seen").alias("seen")).where("seen = 0")
-    return top_per_group(new, ["uid"], "score", "item", places).select("uid", "place", "item")
+    new = rows.groupBy("uid", "item").agg(F.max("score").alias("score"), F.count("seen").alias("seen"))
+    best = top_per_group(new.where("seen = 0"), ["uid"], "score", "item", places)
+    return best.select("uid", "place", "item", "score")
 
 
 def _hit_rates(later: DataFrame, **lists: DataFrame) -> dict:
@@ -55,23 +71,24 @@ def _hit_rates(later: DataFrame, **lists: DataFrame) -> dict:
 
 
 def recommend_items(shop_visits: DataFrame, output: str, places: int = 10, test_ms: int = WEEK_MS) -> DataFrame:
-    """Store and return ``places`` new items per user, learned without the last ``test_ms`` and measured on them.
-
-    Popular items fill up a list for which the neighbours of the user's items don't suffice.
-    """
-    spark, actions = shop_visits.sparkSession, item_actions(shop_visits)
+    """Store and return ``places`` new items per user, learned without the last ``test_ms`` and measured on them."""
+    spark, actions = shop_visits.sparkSession, item_actions(shop_visits, slug("category").alias("category"))
     cutoff = (actions.agg(F.max("ms")).first()[0] or 0) - test_ms
     history = materialize(actions.groupBy("uid", "item").agg((F.min("ms") < cutoff).alias("early")))
     seen, later = history.where("early").drop("early"), history.where("NOT early").drop("early")
+    model = write_table(item_popularity(actions.where(F.col("ms") < cutoff), seen), f"{output}/model")
 
-    model, popular = concurrently(
+    # In categories that a user hasn't touched, only popularity counts: they are one chart of all items.
+    stranger = SMOOTHING / max(seen.count(), 1)
+    general, favoured = concurrently(
         spark,
-        lambda: write_table(item_neighbours(seen), f"{output}/model"),
-        lambda: materialize(best_new_items(popular_offers(seen, places), seen, places)),
+        lambda: chart_offers(seen, model.withColumn("category", F.lit("")), places),
+        lambda: chart_offers(seen, model, places),
     )
-    related = join_lookup(seen, model, "item").selectExpr("uid", "neighbour AS item", "weight AS score")
-    offers = related.unionByName(popular.selectExpr("uid", "item", "-place AS score"))
-    lists = write_table(best_new_items(offers, seen, places), f"{output}/recommendations")
+    popular = materialize(best_new_items(general.withColumn("score", F.col("users") * stranger), seen, places))
+    offers = favoured.select("uid", "item", (F.col("users") * (F.col("affinity") + stranger)).alias("score"))
+    best = best_new_items(offers.unionByName(popular.drop("place")), seen, places)
+    lists = write_table(best.drop("score"), f"{output}/recommendations")
 
     tested = join_lookup(later, lists.where("place = 1").select("uid"), "uid", "left_semi")
     report_quality(spark, _hit_rates(tested, model=lists, popular=popular), output)

@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.vectors import sparse_entries, sparse_vector
-from clickmill.jobs.features import (
-    VECTOR_WIDTH,
-    choose_vocabulary,
-    count_domain_visits,
-    sparse_domain_vectors,
-    with_vocabulary_position,
-)
+from clickmill.jobs.features import VECTOR_WIDTH, choose_vocabulary, count_domain_visits, with_vocabulary_position
 from clickmill.operators.ranking import with_position
 from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.operators.visits import domain_categories, web_category_visits
@@ -21,11 +15,10 @@ from clickmill.plans.scratch import materialize, materialize_with, work_folder
 from clickmill.plans.shaping import concurrently
 from clickmill.sources.tables import empty_table, load_table, write_table
 
-# Online LDA learns from this many random batches. They add up to one pass over the users, or to
-# several if a batch would otherwise have fewer than the given number of users per core.
-TOPIC_BATCHES = 20
-TOPIC_BATCH_USERS_PER_CORE = 250
+# Every pass draws as many users as there are, whatever the size of the data or the cluster.
+TOPIC_PASSES = 20
 TOPIC_USERS_PER_TASK = 200_000
+LEAST_TOPIC_TASKS = 8
 
 
 def segment_users(weblogs: DataFrame, domain_cats: DataFrame, output: str, segments: int = 8) -> DataFrame:
@@ -81,22 +74,17 @@ def learn_topics(
     domain_visits = materialize(count_domain_visits(weblogs))
     vocabulary = Lookup(choose_vocabulary(domain_visits, width))
     placed = with_vocabulary_position(domain_visits, vocabulary.rows, width)
-    users = sparse_domain_vectors(placed).where("size(domain_features) > 0")
-    features = sparse_vector("domain_features", vocabulary.count, lambda visits: F.log2(visits + 1.0))
+    users = placed.dropna().groupBy("uid").agg(sparse_entries("position", "visits").alias("entries"))
+    features = sparse_vector("entries", vocabulary.count, lambda visits: F.log2(visits + 1.0))
     users, figures = materialize_with(users.select("uid", features.alias("features")), count=F.count("*"))
     if not figures["count"]:
         return empty_table(spark, "kind string, topic int, name string, weight double")
 
-    cores = spark.sparkContext.defaultParallelism
     # Inference takes far longer per byte than Spark assumes when it sizes partitions.
-    users = materialize(users.repartition(max(cores, figures["count"] // TOPIC_USERS_PER_TASK), "uid"))
+    tasks = max(LEAST_TOPIC_TASKS, figures["count"] // TOPIC_USERS_PER_TASK)
+    users = materialize(users.repartition(tasks, "uid").sortWithinPartitions("uid"))
     model = LDA(
-        k=topics,
-        maxIter=TOPIC_BATCHES,
-        subsamplingRate=min(max(1 / TOPIC_BATCHES, cores * TOPIC_BATCH_USERS_PER_CORE / figures["count"]), 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=0,
+        k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False, seed=0
     ).fit(users)
 
     terms = "inline(arrays_zip(termIndices, termWeights)) AS (position, weight)"

@@ -62,7 +62,8 @@ def cell_actions(cells: DataFrame) -> DataFrame:
     return counted.selectExpr("uid", "substring_index(item_label, '_', 1) AS event_type", item, "n")
 
 
-def item_actions(shop_visits: DataFrame) -> DataFrame:
-    """The index's views and buys that have a user, an ``item`` and a time ``ms``."""
+def item_actions(shop_visits: DataFrame, *further: Column) -> DataFrame:
+    """The index's views and buys that have a user, an ``item`` and a time ``ms``, with any ``further`` columns."""
     complete = shop_visits.where(is_view_or_buy()).where(all_present("uid", "item_id", "timestamp"))
-    return complete.select("doc_id", "uid", "event_type", slug("item_id").alias("item"), F.col("timestamp").alias("ms"))
+    item, ms = slug("item_id").alias("item"), F.col("timestamp").alias("ms")
+    return complete.select("doc_id", "uid", "event_type", item, ms, *further)
