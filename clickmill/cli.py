@@ -18,8 +18,8 @@ from clickmill.catalog import table_queries
 from clickmill.jobs import archive, features, hourly_sales, mart, ratings, relevance, topic_audit, users_items
 from clickmill.jobs.visit_log import compare_domain_rules, run_visit_log_clean
 from clickmill.jobs.weblogs import run_weblog_flatten, run_weblog_merge
-from clickmill.models import audiences, film_ratings, propensity, recommendations, segments, site_categories
-from clickmill.reports import customers, funnel, interests, overlap, sales, site_graph, traffic
+from clickmill.models import audiences, film_ratings, forecasts, propensity, recommendations, segments, site_categories
+from clickmill.reports import customers, drift, funnel, interests, overlap, prices, sales, site_graph, traffic
 from clickmill.session import build_session
 from clickmill.sources import files, schemas, stores
 from clickmill.sources.archive import EventArchive
@@ -89,6 +89,7 @@ COMMANDS: dict[str, Callable] = {
     "sales-cube": sales.sales_cube,
     "best-sellers": sales.weekly_best_sellers,
     "price-quantiles": sales.price_quantiles,
+    "price-history": prices.price_periods,
     "conversion": funnel.conversion_by_item,
     "attribution": funnel.attribute_purchases,
     "viewed-not-bought": funnel.unbought_views,
@@ -103,6 +104,7 @@ COMMANDS: dict[str, Callable] = {
     "daily-series": traffic.daily_series,
     "reach": traffic.estimate_reach,
     "frequent-urls": traffic.frequent_urls,
+    "feature-drift": drift.measure_drift,
     "uncategorised": interests.missing_from_lookup,
     "category-lift": interests.category_lift,
     "interest-sets": interests.common_category_sets,
@@ -124,6 +126,7 @@ COMMANDS: dict[str, Callable] = {
     "train-site-categories": site_categories.predict_categories,
     "train-segments": segments.segment_users,
     "train-topics": segments.learn_topics,
+    "forecast-sales": forecasts.forecast_sales,
 }
 
 

@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import WEEK_MS
-from clickmill.models import audiences, film_ratings, propensity, recommendations, segments, site_categories
+from clickmill.functions.times import HOUR_MS, WEEK_MS
+from clickmill.models import audiences, film_ratings, forecasts, propensity, recommendations, segments, site_categories
 from clickmill.models.classifiers import UserClassifier
 from clickmill.models.evaluation import is_held_out
 from clickmill.operators.events import topic_events
@@ -116,6 +116,48 @@ def test_a_saved_classifier_scores_new_users(spark, tmp_path, taught):
     assert fan[2] > 0.8 if taught == "ac" else fan == stranger
 
 
+@pytest.mark.parametrize("width", [1, 1 << 16])
+def test_even_a_signal_of_one_user_reaches_the_classifier(spark, width):
+    schema, labels = "uid string, signal string, n bigint", frame(spark, [("u", "a"), ("v", "b")], "uid string, label string")
+    model = UserClassifier.fit(frame(spark, [("u", "x", 1), ("u", "y", 1), ("v", "z", 1)], schema), labels, "ab", width=width)
+    assert model.weights.count() == min(width, 3)
+
+
+def test_recommendations_are_the_best_of_all_items(spark, either_route, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommendations, "POSITIONS_AT_ONCE", 4)
+    draw = np.random.default_rng(0)
+    seen = {f"u{user}": {int(item) % 60 for item in draw.zipf(1.2, 2 + user)} for user in range(40)} | {"all": set(range(58))}
+    events = [(0, f"c{item % 5}", "view", f"{item:02}", 1, 0, uid) for uid, items in seen.items() for item in items]
+    visits = frame(spark, [*events, (0, "later", "view", "01", 1, 2 * WEEK_MS, "u0")], schemas.SHOP_VISITS)
+    users = Counter(item for items in seen.values() for item in items)
+    everybody, expected = Counter(item % 5 for item in users.elements()), []
+    for uid, items in seen.items():
+        own, stranger = Counter(item % 5 for item in items), recommendations.SMOOTHING / users.total()
+        scores = {item: users[item] * (own[item % 5] / everybody[item % 5] + stranger) for item in users.keys() - items}
+        best = sorted(scores, key=lambda item: (-scores[item], item))[:10]
+        expected += [(uid, place, f"{item:02}") for place, item in enumerate(best, start=1)]
+    assert rows_of(recommendations.recommend_items(visits, str(tmp_path))) == sorted(expected)
+
+
+def test_category_sales_forecast(spark, data, tmp_path):
+    rows = forecasts.forecast_sales(load_table(spark, data.tables, "shop_visits"), str(tmp_path)).toPandas()
+    buys = data.sql(f"""
+        SELECT translate(lower(category), ' -', '__'), floor(timestamp / {HOUR_MS})::BIGINT FROM shop_visits
+        WHERE event_type = 'buy' AND category IS NOT NULL AND timestamp IS NOT NULL""")
+    counts, start = Counter(buys), max(hour for _, hour in buys) - 167
+    known = {category for category, hour in buys if hour < start}
+    expected = {(name, hour * 3600): counts[name, hour] for name in known for hour in range(start, start + 168)}
+    assert rows.set_index(["category", "hour_ts"]).actual.to_dict() == expected and (rows.predicted >= 0).all()
+    coming = spark.read.parquet(str(tmp_path / "forecast")).agg(F.min("hour_ts"), F.count_distinct("hour_ts")).first()
+    assert tuple(coming) == ((start + 168) * 3600, 168)
+    if data.learnable:
+        recent = Counter(category for category, hour in buys if start - 504 <= hour < start)
+        rows["baseline"] = rows.category.map(recent) / 504
+        totals = rows.groupby("hour_ts").sum(numeric_only=True)
+        assert math.dist(rows.actual, rows.predicted) < math.dist(rows.actual, rows.baseline)
+        assert math.dist(totals.actual, totals.predicted) < 0.9 * math.dist(totals.actual, totals.baseline)
+
+
 def test_purchase_propensity_model(spark, data):
     rows = rows_of(propensity.purchase_propensity_model(spark, data.tables))
     assert [row[:2] for row in rows] == data.sql(f"""
@@ -170,13 +212,13 @@ def test_film_rating_model(spark, data):
         assert math.dist(actual, predicted) <= 0.72 * math.dist(actual, [mean] * len(rows))
 
 
-def test_a_sharded_rating_model_learns_tastes_and_survives_saving(spark, tmp_path):
+def test_a_film_has_one_taste_vector_however_hot_it_is(spark, either_route, tmp_path):
     ratings = [(f"u{user}", f"f{film}", 5.0 if (user + film) % 2 else 1.0) for user in range(40) for film in range(6)]
     taught = frame(spark, ratings[2:], "user_id string, film string, rating double")
-    film_ratings.RatingModel.fit(taught, raters_per_shard=15).save(str(tmp_path))
+    film_ratings.RatingModel.fit(taught).save(str(tmp_path))
     model = film_ratings.RatingModel.load(spark, str(tmp_path))
     pairs = frame(spark, [("new", "new"), ("u0", "f0"), ("u0", "f1")], "user_id string, film string")
-    assert model.films.count() == 18
+    assert model.films.count() == 6
     assert [row[2] for row in rows_of(model.predict(pairs))] == pytest.approx([3, 1, 5], abs=0.5)
 
 
