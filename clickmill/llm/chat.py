@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.corpus import or_empty
+from clickmill.operators.ranking import with_position
+from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.plans.shaping import with_column_once
 
-# No task collects more turn numbers of one conversation than this.
+# No task collects more turns of one conversation than this.
 TURNS_PER_PART = 256
 
 
@@ -50,6 +52,24 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn's ``conv_id``, its ``place`` and ``text`` to sort by, and a ``part`` that sorts the same way."""
+    turn = F.col("turn").cast("bigint")
+    rows = turns.select(
+        "conv_id",
+        F.expr(f"coalesce(shiftright(bigint(turn), {turns_per_part.bit_length() - 1}), {2**63 - 1}) AS block"),
+        F.struct(F.isnull(turn), turn, or_empty("role").alias("role")).alias("place"),
+        or_empty("text").alias("text"),
+    ).withColumn("key", F.xxhash64("conv_id", "block"))
+    # Turn numbers cut a conversation without a sort, unless very many turns share one.
+    crowded = Lookup(rows.groupBy("key").count().where(F.col("count") > turns_per_part))
+    numbered = rows.withColumn("position", F.lit(0))
+    if crowded.count:
+        tied = with_position(join_lookup(rows, crowded, "key", "left_semi").orderBy("conv_id", "place", "text"))
+        numbered = join_lookup(numbered, crowded, "key", "left_anti").unionByName(tied)
+    return numbered.selectExpr("conv_id", f"(block, position div {turns_per_part}) AS part", "place", "text")
+
+
 def _merged_runs(turns: Column) -> Column:
     """Sorted turns as runs of one ``role``, each with its ``texts``."""
 
@@ -101,7 +121,7 @@ def format_conversations(
 ) -> DataFrame:
     """The rows (``conv_id``, ``turn``, ``role``, ``text``) as formatted ``text`` per ``conv_id`` and ``part``.
 
-    A part holds ``turns_per_part`` consecutive turn numbers, so an ordinary conversation is one row and an endless
+    A part holds at most ``turns_per_part`` turns, so an ordinary conversation is one row, while an endless
     one is spread over many tasks. The parts' texts, in order, are the same whatever that size. ``loss_spans`` are
     the code points of a part (``start``, ``end`` excluded) that hold the trained role's texts and nothing else.
 
@@ -109,13 +129,7 @@ def format_conversations(
     all stay. A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Other columns
     are ignored, and no turns give no rows.
     """
-    turn = F.col("turn").cast("bigint")
-    rows = turns.select(
-        "conv_id",
-        F.expr(f"coalesce(bigint(turn) div {turns_per_part}, {(1 << 63) - 1}) AS part"),
-        F.struct(F.isnull(turn), turn, or_empty("role").alias("role")).alias("place"),
-        or_empty("text").alias("text"),
-    )
+    rows = _in_parts(turns, turns_per_part)
     # What a part must know of its neighbours is worked out without their texts.
     along = Window.partitionBy("conv_id").orderBy("part")
     seams = rows.groupBy("conv_id", "part").agg(F.max("place")["role"].alias("last_role")).select(

@@ -26,7 +26,7 @@ from clickmill.llm.words import (
     slices,
     word_rule,
 )
-from clickmill.plans.scratch import materialize
+from clickmill.plans.scratch import materialize_table
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -152,7 +152,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]
     total = items.agg(F.sum("bytes")).collect()[0][0] or 0
     if total <= block_bytes:
         return [items]
-    items = materialize(with_running_total(items, ["item_id", "text"], weight="bytes"))
+    items = materialize_table(with_running_total(items, ["item_id", "text"], weight="bytes"))
     return [items.where(F.col("before").between(low, low + block_bytes - 1)) for low in range(0, total, block_bytes)]
 
 
@@ -190,12 +190,15 @@ def find_contamination(
         raise ValueError("a window needs at least one word")
     docs = one_row_per_id(docs)
     schema = f"doc_id bigint, n_words bigint, spans {SPANS}, item_ids array<string>"
-    searches = [
-        docs.mapInArrow(partial(_search_batches, BenchmarkIndex(block.toArrow(), window)), schema)
-        for block in _benchmark_blocks(benchmark, block_bytes)
-    ]
-    hits = reduce(DataFrame.union, searches)
-    if len(searches) > 1:
+
+    def search(block: DataFrame) -> DataFrame:
+        return docs.mapInArrow(partial(_search_batches, BenchmarkIndex(block.toArrow(), window)), schema)
+
+    first, *others = _benchmark_blocks(benchmark, block_bytes)
+    # Each further block's hits are stored before the next is indexed, so only one index is held at a time.
+    further = [materialize_table(search(block).where("size(spans) > 0")) for block in others]
+    hits = reduce(DataFrame.union, further, search(first))
+    if further:
         spans, item_ids = (F.flatten(F.collect_list(name)) for name in ("spans", "item_ids"))
         hits = hits.groupBy("doc_id", "n_words").agg(_merged(spans).alias("spans"), item_ids.alias("item_ids"))
     return hits.selectExpr(

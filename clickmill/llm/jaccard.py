@@ -7,7 +7,7 @@ principle any such allocation finds every partner, so each set takes the one wit
 The index is built only as far as some allocation needs it:
 
 1. A set with ``d + 1`` segments that nobody shares has an allocation that costs nothing, and no partner.
-2. Each other set is compared with one likely original. This joins a large group of near copies in linear time.
+2. Each other set is compared with a few likely originals. This joins a large group of near copies in linear time.
 3. A set with ``d + 1`` segments that only its own group shares can't be linked to another group.
 4. The rest get one-deletion neighbourhoods and priced allocations, and meet members of other groups only.
 """
@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from clickmill.llm.corpus import copy_groups, load_corpus_table, one_row_per_id
 from clickmill.llm.segments import BITMAP_WORDS, Shingling, SizeBands, band_of, greatest_difference, segment_count
 from clickmill.operators.graph import connected_components
+from clickmill.operators.ranking import top_per_group
 from clickmill.operators.skew import HeavyKeys, Lookup, join_lookup
 from clickmill.plans.scratch import materialize_table, releasing_shuffles
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# How many likely originals a set tries first. The index finds whatever links these leave out.
+FAVOURITES = 3
 # An index list is read in pages of about this many sets, each of which may go to another task.
 PAGE_SETS = 128
 INDEX_KEY = ["signature", "shortened"]
@@ -65,15 +68,20 @@ def _verified(pairs: DataFrame, suspects: DataFrame, shingling: Shingling) -> Da
 
 
 def _likely_originals(signatures: DataFrame, suspects: DataFrame) -> DataFrame:
-    """For each set ``a``, the set ``b`` that heads most of its index lists.
+    """Pairs (``a``, ``b``) of each set with the few that head a good part of its index lists.
 
-    A list is headed by its most copied set, and then by the one with the least of its own.
+    A list has two heads. One is its most copied set, and then the one with the least of its own. The other is
+    drawn by lot, in case the first lies just outside the group that fills the list.
     """
     standing = suspects.selectExpr("doc_id", "copies + crowding + xxhash64(doc_id) / 1e25 AS standing")
+    heads = F.array_distinct(F.array(F.max_by("doc_id", "standing"), F.max_by("doc_id", F.xxhash64("doc_id"))))
     lists = join_lookup(signatures, standing, "doc_id").groupBy("signature")
-    heads = lists.agg(F.max_by("doc_id", "standing").alias("b"), F.count("*").alias("sets")).where("sets > 1")
-    votes = join_lookup(signatures, heads.drop("sets"), "signature").where("doc_id != b").groupBy("doc_id", "b").count()
-    return votes.groupBy(F.expr("doc_id AS a")).agg(F.max_by("b", "count").alias("b"))
+    lists = lists.agg(heads.alias("heads"), F.count("*").alias("sets")).where("sets > 1")
+    met = join_lookup(signatures, lists.selectExpr("signature", "explode(heads) AS head"), "signature")
+    votes = met.where("doc_id != head").groupBy("doc_id", "head").count()
+    favourites = top_per_group(votes, ["doc_id"], "count", "head", FAVOURITES)
+    strong = favourites.withColumn("strong", F.expr("3 * count >= max(count) OVER (PARTITION BY doc_id)"))
+    return strong.where("strong").selectExpr("least(doc_id, head) AS a", "greatest(doc_id, head) AS b").distinct()
 
 
 def _components(links: DataFrame, members: DataFrame) -> Lookup:

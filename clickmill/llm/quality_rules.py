@@ -17,7 +17,7 @@ SYMBOLS = "[#*$%&|<>]"
 # Shares are taken by their root and lengths by their logarithm, which makes both closer to normal.
 # The number is the least spread that a statistic is taken to have in any group.
 STATISTICS = {
-    "ln((word_chars + 5) / (n_words + 1))": 0.05,
+    "ln((word_chars + 5) / (n_words + 1))": 0.1,
     "sqrt(n_symbols / (word_chars + 1))": 0.025,
     "sqrt(n_capitals / (word_chars + 1))": 0.035,
     "sqrt(n_non_letters / (word_chars + 1))": 0.05,

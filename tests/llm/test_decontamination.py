@@ -49,7 +49,8 @@ def positions(spans):
 @given(st.lists(st.text("ab ", max_size=700), max_size=4), st.lists(st.text("ab ", max_size=40), max_size=5))
 @settings(deadline=None)
 def test_no_shift_skips_an_occurrence(texts, items):
-    table = pa.table({"item_id": pa.array(map(str, range(len(items))), pa.string()), "text": pa.array(items, pa.string())})
+    schema = pa.schema({"item_id": pa.string(), "text": pa.string()})
+    table = pa.table({"item_id": [str(number) for number in range(len(items))], "text": items}, schema)
     spans, found = BenchmarkIndex(table, 6).search(Words(pa.array(texts, pa.string()), WORD_RULE))
     expected = brute_force(dict(enumerate(texts)), enumerate(items), 6)
     assert [positions(row) for row in spans.to_pylist()] == [hit for _, hit, _ in expected.values()]
@@ -71,8 +72,8 @@ def test_odd_rows_against_brute_force(spark, block_bytes):
     rows = [(number, f"{prose(draw, 30)} {text.upper()}--{prose(draw, 9)}") for number, text in items[:11]]
     rows += [(100 + number, f"{text} {items[number + 1][1]}") for number, text in items[:10]]
     rows += [(200, "naïve, word"), (201, " ".join(items[7][1].split()[20:32])), *odd_rows(draw)]
-    found = find_contamination(documents(spark, rows), with_clashes(frame(spark, items, BENCHMARK)), block_bytes=block_bytes)
-    results = found.collect()
+    benchmark = with_clashes(frame(spark, items, BENCHMARK))
+    results = find_contamination(documents(spark, rows), benchmark, block_bytes=block_bytes).collect()
     assert len(results) == len(by_id(rows))
     assert {r.doc_id: (r.n_words, positions(r.spans), r.item_ids) for r in results} == brute_force(by_id(rows), items)
     assert all(row.n_hit == len(positions(row.spans)) for row in results)

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pytest
 
 from clickmill.llm import jaccard
-from clickmill.llm.jaccard import corpus_near_duplicates, near_duplicate_groups, similar_pairs
+from clickmill.llm.jaccard import near_duplicate_groups, similar_pairs
 from clickmill.llm.segments import Shingling
 from clickmill.session import session_settings
-from tests.llm.texts import by_id, documents, edited, odd_rows, prose, sample_rows
+from tests.llm.texts import by_id, documents, edited, odd_rows, prose
 from tests.support import LARGE_DATA_ROUTES, rows_of
 
 
@@ -98,7 +98,19 @@ def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
-def test_the_sample_corpus(spark, sample_tables):
-    tables = sample_tables("sf0.01")
-    expected = brute_force(dict(sample_rows(tables, "documents", "doc_id", "text")), 4, 0.85)
-    assert rows_of(corpus_near_duplicates(spark, tables)) == expected
+def test_a_crowd_of_near_copies_is_joined_without_its_pairs(spark, monkeypatch):
+    draw, verified = random.Random(4), []
+    original = prose(draw, 300)
+    # The decoys are copied most, so they head the crowd's lists, yet they are too far from it to be linked.
+    words = list(enumerate(original.split()))
+    decoys = [" ".join("other" if at % 25 == 5 * number else word for at, word in words) for number in range(5)] * 3
+    rows = list(enumerate([*(edited(draw, original, 2) for _ in range(3000)), *decoys]))
+
+    def counting(pairs, *others, verify=jaccard._verified):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    groups = near_duplicate_groups(documents(spark, rows)).groupBy("component_id").count()
+    assert rows_of(groups) == [(0, 3000), *((first, 3) for first in range(3000, 3005))]
+    assert sum(verified) < 4 * len(rows)

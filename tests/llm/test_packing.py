@@ -48,7 +48,8 @@ def assert_well_packed(rows, capacity):
     return len(filled)
 
 
-FRAGMENTS = st.sampled_from([" ", "\n", " ", "\x1c", "́", "'s", "ΑΣ", "İ", "<|endoftext|>", "a"]) | st.text(max_size=4)
+TRICKY = [" ", "\n", "\u00a0", "\x1c", "\u0301", "'s", "ΑΣ", "İ", "<|endoftext|>", "a"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=4)
 
 
 @given(st.lists(st.none() | st.lists(FRAGMENTS, max_size=12).map("".join), max_size=5))
@@ -107,7 +108,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, encode, either_route):
 
 
 def test_repeated_pieces_each_get_a_place_and_bad_lengths_fail(spark):
-    assert assert_well_packed(pack_pieces(frame(spark, [(1, 0, 4)] * 5 + [(None, None, 4)], PIECES), 8).collect(), 8) == 3
+    pieces = frame(spark, [(1, 0, 4)] * 5 + [(None, None, 4)], PIECES)
+    assert assert_well_packed(pack_pieces(pieces, 8).collect(), 8) == 3
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(frame(spark, [(1, 0, 9), (2, 0, 0), (3, 0, None), (4, 0, 8)], PIECES), 8)
 
@@ -118,8 +120,8 @@ def test_no_documents(spark):
 
 def test_the_sample_corpus_needs_no_spare_sequence(spark, sample_tables, encode):
     tables = sample_tables("sf0.01")
-    placed = packed_corpus(spark, tables).collect()
-    ids = {doc_id: np.array([*encode(text), 1], "<u4") for doc_id, text in sample_rows(tables, "documents", "doc_id", "text")}
+    placed, texts = packed_corpus(spark, tables).collect(), sample_rows(tables, "documents", "doc_id", "text")
+    ids = {doc_id: np.array([*encode(text), 1], "<u4") for doc_id, text in texts}
     total = sum(map(len, ids.values()))
     assert sum(row.length for row in placed) == total
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + 4096]) for row in placed)

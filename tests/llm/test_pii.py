@@ -50,7 +50,7 @@ def tagger(spark):
     return corpus_tagger(documents(spark, [(number, prose(draw, 40)) for number in range(500)] + odd_rows(draw, 5000)))
 
 
-FRAGMENTS = ["@", ".", "a", "_", "-", " ", "+", "0", "25", "256", "1.2.", "b.c", "é", "٣", "4111111111111111", "555 0100"]
+FRAGMENTS = [*"@.a_- +0é٣", "25", "256", "1.2.", "b.c", "4111111111111111", "555 0100"]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from clickmill.llm.__main__ import main
 from tests.llm.texts import DOCUMENTS, documents, edited, odd_rows, prose
 from tests.support import write_parquet
 
@@ -48,3 +49,10 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_runs_to_the_end(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert packed.count() == 0 and "sequence_id" in packed.columns
+
+
+def test_an_operator_runs_from_the_command_line(spark, tmp_path):
+    tables = write_corpus(tmp_path, [(1, "a b", "en", "web", 3), (2, None, None, None, None)], [])
+    main(["pack", "--tables", tables, "--save-to", str(tmp_path / "out")], spark)
+    (sequence,) = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert (len(sequence.ids), sequence.doc_ids, sequence.offsets) == (16, [1, 2], [0, 3])

@@ -45,9 +45,11 @@ def test_a_noisy_band_is_learnt_calibrated_and_independent_of_partitions(spark):
     points = np.pad(draw.normal(size=(6000, 1)), ((0, 0), (0, STATISTICS - 1)))
     truth = np.where(np.abs(points[:, 0]) < 0.7, 0.9, 0.2)
     rows = list(zip(points.tolist(), (draw.random(6000) < truth).astype(float).tolist(), truth.tolist(), strict=True))
-    seen, unseen = (frame(spark, part, "statistics array<float>, label double, truth double") for part in (rows[:5000], rows[5000:]))
+    schema = "statistics array<float>, label double, truth double"
+    seen, unseen = frame(spark, rows[:5000], schema), frame(spark, rows[5000:], schema)
     model = fit_quality_model(seen, width=64)
-    assert np.mean([abs(score - truth) for score, truth in unseen.select(model.score("statistics"), "truth").collect()]) < 0.05
+    scored = unseen.select(model.score("statistics"), "truth").collect()
+    assert np.mean([abs(score - truth) for score, truth in scored]) < 0.05
     assert fit_quality_model(seen.repartition(7), width=64).weights == pytest.approx(model.weights, abs=1e-4)
 
 
@@ -72,7 +74,8 @@ def test_empty_tables_and_a_single_label(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_tables):
     tables = sample_tables("sf0.1")
-    labels, scored = dict(sample_rows(tables, "labels", "doc_id", "quality")), corpus_quality_scores(spark, tables).collect()
+    labels = dict(sample_rows(tables, "labels", "doc_id", "quality"))
+    scored = corpus_quality_scores(spark, tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
     for label in (0, 1):

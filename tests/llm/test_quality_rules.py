@@ -40,7 +40,8 @@ def test_counts_of_odd_rows(spark):
 def test_concentration_reaches_the_smallest_determinant(spark):
     draw = np.random.default_rng(2)
     points = np.vstack([draw.normal(size=(9, 2)) @ [[1, 0.9], [0, 0.3]], draw.normal(size=(6, 2)) * 3 + [6, -6]])
-    scatters = {subset: np.cov(points[list(subset)].T, bias=True) + 1e-4 * np.eye(2) for subset in combinations(range(15), 9)}
+    subsets = combinations(range(15), 9)
+    scatters = {subset: np.cov(points[list(subset)].T, bias=True) + 1e-4 * np.eye(2) for subset in subsets}
     best = min(scatters, key=lambda subset: np.linalg.det(scatters[subset]))
     rows = frame(spark, [(at, 0, point) for at, point in enumerate(points.tolist())], POINTS)
     (estimate,) = RobustScatter(rows, [0.01, 0.01]).concentrated().collect()
@@ -66,7 +67,8 @@ def test_each_source_has_its_own_normal(spark):
         text, source = prose(draw, draw.randrange(60, 300)), "tables" if number < 60 else "news"
         rows.append((number, text.replace(" ", " | ") if (number < 60) != (number % 12 == 0) else text, "en", source))
     rows.append((121, prose(draw, 80).upper(), "de", None))
-    assert rows_of(judge_quality(documents(spark, rows)).select("doc_id", "kept")) == [(n, n % 12 > 0) for n, *_ in rows]
+    verdicts = judge_quality(documents(spark, rows)).select("doc_id", "kept")
+    assert rows_of(verdicts) == [(number, number % 12 > 0) for number, *_ in rows]
 
 
 def test_no_documents(spark):
@@ -75,7 +77,8 @@ def test_no_documents(spark):
 
 def test_the_sample_corpus_loses_its_junk_and_keeps_the_rest(spark, sample_tables):
     tables = sample_tables("sf0.01")
-    texts, labels = (dict(sample_rows(tables, *table)) for table in [("documents", "doc_id", "text"), ("labels", "doc_id", "quality")])
+    texts = dict(sample_rows(tables, "documents", "doc_id", "text"))
+    labels = dict(sample_rows(tables, "labels", "doc_id", "quality"))
     judged = corpus_quality_verdicts(spark, tables).collect()
     assert {row.doc_id: row[1:7] for row in judged} == {doc_id: plain_counts(text) for doc_id, text in texts.items()}
     for label in (0, 1):

@@ -41,7 +41,7 @@ def test_slices_keep_every_row_whole():
 
 
 def test_an_id_keeps_its_greatest_text(spark, either_route):
-    rows = [(1, "a", "en", "x"), (1, "b", None, "y"), (2, None, "de", "z"), (2, None, "de", "z"), (None, "c", "fr", "x")]
+    rows = [(1, "a", "en", "x"), (1, "b", None, "y"), *[(2, None, "de", "z")] * 2, (None, "c", "fr", "x")]
     assert rows_of(one_row_per_id(documents(spark, rows), "source")) == [(1, "b", "y"), (2, None, "z")]
 
 

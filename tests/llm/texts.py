@@ -49,7 +49,7 @@ def odd_rows(draw: random.Random, long_words: int = 200_000) -> list[tuple[int |
         (-3, " \t\n\v\f\r "),
         (-4, "Word"),
         (-5, "wORD"),
-        (-6, "a b c\x1cd\x85e 😀 É é \x00"),
+        (-6, "a\u00a0b\u2003c\x1cd\x85e 😀 É é \x00"),
         (-7, prose(draw, long_words)),
         (-8, "x" * 100_000),
         (-9, twice),
