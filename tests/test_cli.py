@@ -50,15 +50,15 @@ def test_the_alternative_definitions_can_be_chosen(spark, tmp_path, topic):
         cli.main([str(argument) for argument in arguments], spark)
 
     tables = write_tables(tmp_path, client_profiles=[("u", 12, "F")])
-    sources = {"clients": "client_profiles", "shop-visits": "shop_visits", "weblogs": "weblogs", "domain-cats": "domain_cats"}
-    options = [f"--{option}={tables}/{name}.parquet" for option, name in sources.items()]
+    sources = {"clients": "client_profiles"} | {name: name for name in ("shop_visits", "weblogs", "domain_cats")}
+    options = [f"--{option.replace('_', '-')}={tables}/{name}.parquet" for option, name in sources.items()]
     run("client-mart", *options, "--target", tmp_path / "mart", "--minors", "<18")
     assert rows_of(spark.read.parquet(f"{tmp_path}/mart")) == [("u", "<18", "F")]
 
     topic.send(*(message(day, event_type="buy", uid="u", item_id="x", timestamp=day * 86_400_000) for day in range(2)))
     run("archive", "--topic", topic.path, "--archive", tmp_path / "archive")
     for day in ("19700102", "19700101"):
-        run("users-items", "--archive", tmp_path / "archive", "--output", tmp_path / "m", "--days", day, "--earlier-only")
+        run("users-items", f"--archive={tmp_path}/archive", f"--output={tmp_path}/m", "--days", day, "--earlier-only")
     assert rows_of(spark.read.parquet(f"{tmp_path}/m/19700101")) == [("u", 1)]
 
     (tmp_path / "weblogs.json").write_text('{"uid": "u", "visits": [{"url": "http://www.awwwx.test"}]}')

@@ -118,15 +118,16 @@ def test_a_saved_classifier_scores_new_users(spark, tmp_path, taught):
 
 @pytest.mark.parametrize("width", [1, 1 << 16])
 def test_even_a_signal_of_one_user_reaches_the_classifier(spark, width):
-    schema, labels = "uid string, signal string, n bigint", frame(spark, [("u", "a"), ("v", "b")], "uid string, label string")
-    model = UserClassifier.fit(frame(spark, [("u", "x", 1), ("u", "y", 1), ("v", "z", 1)], schema), labels, "ab", width=width)
-    assert model.weights.count() == min(width, 3)
+    signals = frame(spark, [("u", "x", 1), ("u", "y", 1), ("v", "z", 1)], "uid string, signal string, n bigint")
+    labels = frame(spark, [("u", "a"), ("v", "b")], "uid string, label string")
+    assert UserClassifier.fit(signals, labels, "ab", width=width).weights.count() == min(width, 3)
 
 
 def test_recommendations_are_the_best_of_all_items(spark, either_route, tmp_path, monkeypatch):
     monkeypatch.setattr(recommendations, "POSITIONS_AT_ONCE", 4)
     draw = np.random.default_rng(0)
-    seen = {f"u{user}": {int(item) % 60 for item in draw.zipf(1.2, 2 + user)} for user in range(40)} | {"all": set(range(58))}
+    seen = {f"u{user}": {int(item) % 60 for item in draw.zipf(1.2, 2 + user)} for user in range(40)}
+    seen["nearly all"] = set(range(58))
     events = [(0, f"c{item % 5}", "view", f"{item:02}", 1, 0, uid) for uid, items in seen.items() for item in items]
     visits = frame(spark, [*events, (0, "later", "view", "01", 1, 2 * WEEK_MS, "u0")], schemas.SHOP_VISITS)
     users = Counter(item for items in seen.values() for item in items)

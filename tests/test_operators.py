@@ -168,14 +168,12 @@ def test_similar_sets_misses_no_pair(spark, either_route, threshold, min_size, p
     assert_same_rows(rows_of(found), expected)
 
 
-def test_users_meet_no_more_often_as_their_common_sites_fill_up(spark):
-    def meetings_per_user(users):
-        draw, least = random.Random(6), Fraction(2, 5)
-        sets = {f"u{number}": draw.sample([f"site{n}" for n in range(150)], 8) for number in range(users)}
-        return meetings(Lookup(cut_into_parts(members_frame(spark, sets, "element"), least, 5, 32)), least).count() / users
-
-    # With couples alone, ten times the users would mean ten times the meetings for each.
-    assert meetings_per_user(20_000) < 1.5 * meetings_per_user(2_000)
+def test_users_who_crowd_the_same_sites_still_rarely_meet(spark):
+    draw, least, sites = random.Random(6), Fraction(2, 5), [f"site{number}" for number in range(150)]
+    sets = {f"u{number}": draw.sample(sites, 8) for number in range(10_000)}
+    parts = Lookup(cut_into_parts(members_frame(spark, sets, "element"), least, 5, 32))
+    # Signatures of two sites alone would have each user meet dozens of others.
+    assert meetings(parts, least).count() < len(sets) / 2
 
 
 def test_a_many_to_many_join_spreads_a_key_by_its_pairs(spark, either_route):

@@ -53,9 +53,9 @@ def test_daily_sales_count_a_buyer_once_in_every_total(expect):
 
 
 def test_the_cube_has_every_subtotal_of_clients_only(expect):
-    events = indexed(("a", "buy", "x", 5, 0, "Toys"), ("a", "buy", "x", None, 0, None), ("guest", "buy", "x", 9, 0, "t"))
+    events = indexed(("a", "buy", "x", 5, 0, "Toys"), ("a", "buy", "x", None, 0, None), ("b", "buy", "x", 9, 0, "t"))
     by_category = [("toys", 1, 1, 5), ("unknown", 1, 1, 0), (None, 2, 1, 5)]
-    expected = [(gender, band, *rest) for gender in ("unknown", None) for band in (">=55", None) for rest in by_category]
+    expected = [(gender, band, *row) for gender in ("unknown", None) for band in (">=55", None) for row in by_category]
     expect("segment_sales_cube", expected, shop_visits=events, client_profiles=[("a", 17, None)])
 
 
@@ -104,10 +104,11 @@ def test_a_visitor_counts_for_seven_days(expect):
 
 
 def test_uncategorised_domains_point_at_sloppy_lookup_rows(expect):
+    known = [history("u", "a.test", "b.test", "www.B.test", "c.test"), history("v", "b.test")]
     expect(
         "uncategorised_domains",
         [("b.test", 3, 2, True), ("c.test", 1, 1, False)],
-        weblogs=[history("u", "a.test", "b.test", "www.B.test", "c.test"), history("v", "b.test"), history(None, "d.t")],
+        weblogs=[*known, history(None, "d.test")],
         domain_cats=[("a.test", "x"), (" WWW.b.test ", "x"), ("c.test", None)],
     )
 
@@ -137,9 +138,9 @@ def test_changes_are_between_the_two_latest_versions(expect):
 
 def test_delay_bands_include_their_limit(expect):
     delays = [(-1, "view"), (0, "buy"), (MINUTE_MS, "buy"), (MINUTE_MS + 1, "view"), (DAY_MS + 1, "buy")]
-    topic = [message(n, 0, 9 + late, event_type=kind, timestamp=9, item_price=2.5) for n, (late, kind) in enumerate(delays)]
+    topic = [message(10 + late, 0, 9 + late, event_type=kind, timestamp=9, item_price=2.5) for late, kind in delays]
     expected = [("ahead", 1, 0, 0), ("up to 1 minute", 2, 2, 4), ("up to 15 minutes", 1, 0, 0), ("longer", 1, 1, 2)]
-    expect("event_delay_profile", expected, shop_topic=[*topic, message(9, timestamp="never")])
+    expect("event_delay_profile", expected, shop_topic=[*topic, message(0, timestamp="never")])
 
 
 def test_an_event_trends_in_four_windows(expect):
@@ -155,7 +156,8 @@ def test_an_event_trends_in_four_windows(expect):
 def test_a_price_holds_through_days_without_views(expect):
     views = [(1, 10), (1, 10), (1, 99), (3, 10), (5, 7), (5, 8)]
     buys = [(0, 1), (1, 10), (4, 9), (5, 7), (30, 8)]
-    events = [(None, kind, "X", price, day * DAY_MS, None) for kind, rows in (("view", views), ("buy", buys)) for day, price in rows]
+    events = [(None, "view", "X", price, day * DAY_MS, None) for day, price in views]
+    events += [(None, "buy", "X", price, day * DAY_MS, None) for day, price in buys]
     expected = [("x", march(5), march(9), 10, 2, 1), ("x", march(9), None, 8, 2, 1)]
     expect("item_price_history", expected, shop_visits=indexed(*events))
 
