@@ -49,7 +49,8 @@ def _without_free_allocation(shared: DataFrame, sets: DataFrame, bands: SizeBand
 
 def _suspects(docs: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
     """The texts of the distinct sets that may have a partner. No other text is read again."""
-    screened = docs.mapInArrow(shingling.screened, Shingling.SCREENED)
+    # What a task marks depends on the order of its rows, which must be the same if it is run again.
+    screened = docs.sortWithinPartitions("doc_id").mapInArrow(shingling.screened, Shingling.SCREENED)
     holders = F.count("*").over(Window.partitionBy("signature"))
     shared = screened.withColumn("holders", holders).where("shared OR holders > 1")
     firsts = sets.where("doc_id = first_id").select("doc_id", "size", "copies")
