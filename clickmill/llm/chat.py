@@ -124,29 +124,35 @@ def format_conversations(
     A part holds at most ``turns_per_part`` turns, so an ordinary conversation is one row, while an endless
     one is spread over many tasks. The parts' texts, in order, are the same whatever that size. ``loss_spans`` are
     the code points of a part (``start``, ``end`` excluded) that hold the trained role's texts and nothing else.
+    ``previous_role`` is the role that the part before ended with, and ``is_last`` says that none follows.
 
     Turns with equal numbers are ordered by role and then text, and those with no number come last. Repeated rows
     all stay. A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Other columns
     are ignored, and no turns give no rows.
     """
     rows = _in_parts(turns, turns_per_part)
-    # What a part must know of its neighbours is worked out without their texts.
+    # What a part must know of its neighbours is worked out without their texts, and then shuffled with its own.
     along = Window.partitionBy("conv_id").orderBy("part")
     seams = rows.groupBy("conv_id", "part").agg(F.max("place")["role"].alias("last_role")).select(
-        F.col("conv_id").alias("seam_id"),
-        F.col("part").alias("seam"),
+        "conv_id",
+        "part",
         (F.row_number().over(along) - 1).alias("number"),
         F.lag("last_role").over(along).alias("previous_role"),
-        F.when(F.lead("part").over(along).isNull(), template.closing).otherwise("").alias("ending"),
+        F.lead("part").over(along).isNull().alias("is_last"),
     )
-    collected = F.sort_array(F.collect_list(F.struct("place", "place.role", "text")))
-    parts = rows.groupBy("conv_id", "part").agg(_merged_runs(collected).alias("runs"))
-    parts = parts.join(seams, F.expr("conv_id <=> seam_id AND part = seam"))
-    return with_column_once(parts, "entries", _rendered(template)).selectExpr(
+    collected = F.sort_array(F.collect_list(F.when(F.isnull("number"), F.struct("place", "place.role", "text"))))
+    parts = rows.unionByName(seams, allowMissingColumns=True).groupBy("conv_id", "part")
+    parts = parts.agg(collected.alias("turns"), *(F.max(name).alias(name) for name in seams.columns[2:]))
+    merged = with_column_once(parts, "runs", _merged_runs(F.col("turns")))
+    ending = F.when(F.col("is_last"), template.closing).otherwise("")
+    written = F.array_join(F.transform("entries", lambda entry: F.concat(entry["lead"], entry["text"])), "")
+    return with_column_once(merged, "entries", _rendered(template)).select(
         "conv_id",
-        "number AS part",
-        "concat(array_join(transform(entries, entry -> concat(entry.lead, entry.text)), ''), ending) AS text",
-        f"{_LOSS_SPANS} AS loss_spans",
+        F.col("number").alias("part"),
+        F.concat(written, ending).alias("text"),
+        F.expr(_LOSS_SPANS).alias("loss_spans"),
+        "previous_role",
+        "is_last",
     )
 
 
@@ -159,40 +165,35 @@ def read_turns(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     def turns_of(run: Column, number: Column) -> Column:
         # Whatever precedes a part's first opening goes on with the previous part's last role.
-        texts = F.split(run, f"{body}|{next_turn}")
-        role = template.unescape(F.when(number == 0, F.col("open_role")).otherwise(texts[0]))
-        said = F.filter(texts, lambda _, at: at > 0)
+        role = F.when(number == 0, F.col("previous_role")).otherwise(template.unescape(run[0]))
+        said = F.filter(run, lambda _, at: at > 0)
         return F.transform(said, lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")))
 
-    parts = formatted.withColumn("runs", F.split(F.regexp_replace("text", closing, ""), opening))
-    last_role = F.when(F.size("runs") > 1, F.substring_index(F.element_at("runs", -1), template.body, 1))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = F.split(F.regexp_replace("text", closing, ""), opening)
+    turns = F.flatten(F.transform(F.transform(runs, lambda run: F.split(run, f"{body}|{next_turn}")), turns_of))
     masked = F.transform("loss_spans", lambda span: F.substring("text", span["start"] + 1, span["end"] - span["start"]))
-    return parts.withColumn("open_role", F.last(last_role, ignorenulls=True).over(earlier)).select(
-        *formatted.columns,
-        F.flatten(F.transform("runs", turns_of)).alias("turns"),
-        template.unescape(F.array_join(masked, "")).alias("trained_text"),
-    )
+    return formatted.withColumns({"turns": turns, "trained_text": template.unescape(F.array_join(masked, ""))})
 
 
 def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per ``conv_id``, sizes and digests of its turns and its trained text as read back, to compare with the source.
 
-    SHA-256 can't be computed in pieces, so this audit, unlike the formatting, needs a conversation to fit one task.
+    Spark can't carry a SHA-256 from row to row. So this audit, unlike the formatting, brings the parts of a long
+    conversation together and needs them to fit one task. A conversation of one part stays where it is.
     """
     parts = read_turns(formatted, template).selectExpr(
         "conv_id",
-        "size(turns) AS turns",
-        "length(text) AS characters",
-        r"""struct(part, array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS spoken,
-                   trained_text) AS piece""",
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("turns").alias("n_turns"),
-        F.sum("characters").alias("formatted_chars"),
-        F.sort_array(F.collect_list("piece")).alias("pieces"),
+        "bigint(size(turns)) AS n_turns",
+        "bigint(length(text)) AS formatted_chars",
+        r"""array(struct(
+            part,
+            array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS spoken,
+            trained_text)) AS pieces""",
+        "part = 0 AND is_last AS is_whole",
     )
-    return whole.selectExpr(
+    joined = parts.where("NOT is_whole").groupBy("conv_id")
+    joined = joined.agg(F.sum("n_turns"), F.sum("formatted_chars"), F.sort_array(F.flatten(F.collect_list("pieces"))))
+    return parts.where("is_whole").drop("is_whole").union(joined).selectExpr(
         "conv_id",
         "n_turns",
         "sha2(array_join(pieces.spoken, ''), 256) AS turns_sha256",
