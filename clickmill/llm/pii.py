@@ -1,8 +1,7 @@
 """Finding and redacting personal data: standard spellings by pattern, all others by a learned tagger."""
 
-from bisect import bisect_left
+import re
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,11 +57,17 @@ def corpus_tagger(docs: DataFrame, examples: int = TRAINING_EXAMPLES, steps: int
     return train_tagger(weakly_labelled(docs, examples), examples, steps)
 
 
-def _combined(text: str, certain: list[Span], proposed: Sequence[Span]) -> list[Span]:
-    """The patterns' spans, and those of the tagger's that are plausible and overlap none of them."""
-    starts, reaches = [span.start for span in certain], [0, *accumulate((span.end for span in certain), max)]
-    new = (span for span in proposed if reaches[bisect_left(starts, span.end)] <= span.start)
-    return sorted([*certain, *(span for span in new if is_plausible(text, span))])
+def _additions(text: str, certain: Sequence[Span], proposed: Sequence[Span]) -> Iterator[Span]:
+    """What the tagger's spans hold beyond the patterns', where that is plausible on its own."""
+    free = bytearray(b"x" * len(text))
+    for span in certain:
+        free[span.start : span.end] = bytes(span.end - span.start)
+    for span in proposed:
+        for start, end in (piece.span() for piece in re.compile(b"x+").finditer(free, span.start, span.end)):
+            piece = text[start:end]
+            trimmed = span._replace(start=end - len(piece.lstrip()), end=start + len(piece.rstrip()))
+            if is_plausible(text, trimmed):
+                yield trimmed
 
 
 def _located(tagger: Tagger, column: pa.Array) -> Iterator[tuple[str, list[Span]]]:
@@ -73,7 +78,8 @@ def _located(tagger: Tagger, column: pa.Array) -> Iterator[tuple[str, list[Span]
             proposed[row].append(span)
         telling = pc.match_substring_regex(batch["text"], TELLTALE).to_pylist()
         for text, may_match, spans in zip(texts, telling, proposed, strict=True):
-            yield text, _combined(text, pattern_spans(text) if may_match else [], spans)
+            certain = pattern_spans(text) if may_match else []
+            yield text, sorted([*certain, *_additions(text, certain, spans)]) if spans else certain
 
 
 def personal_data(text: ColumnOrName, tagger: Tagger) -> Column:

@@ -78,7 +78,9 @@ def is_plausible(text: str, span: Span) -> bool:
     if text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum():
         return False
     if kind in ("card", "phone"):
-        return bool(GROUPED_DIGITS.fullmatch(value)) and _is_valid_number(kind, value)
+        # Only a check digit can tell a bare run of digits from any other long number.
+        is_number = GROUPED_DIGITS.fullmatch(value) or (kind == "card" and value.isdigit())
+        return bool(is_number) and _is_valid_number(kind, value)
     plain = SPELT_DOT.sub(".", SPELT_AT.sub("@", value))
     if kind == "ip":
         return bool(NUMBER_PATTERNS[kind].fullmatch(plain)) and _is_ip(plain)

@@ -119,6 +119,13 @@ def test_redaction_counts_code_points_and_merges_overlaps(spark, tagger):
     assert clean == ("😀 é [EMAIL], [EMAIL], [PHONE] and [CARD] or [PHONE]",)
 
 
+def test_adjacent_numbers_that_defeat_the_patterns_are_redacted(spark, tagger):
+    texts = ["call +1 (202) 555-0143 4111111111111111 today", "paid 4111111111111111 10.20.30.40 today"]
+    assert [len(pattern_spans(text)) for text in texts] == [0, 1]
+    clean = documents(spark, list(enumerate(texts))).select(redacted("text", tagger))
+    assert rows_of(clean) == [("call [PHONE] [CARD] today",), ("paid [CARD] [IP] today",)]
+
+
 def test_hand_labelled_spans_in_long_texts_can_be_learnt(spark):
     draw = random.Random(4)
     rows = [(None, None), ("short", [("name", 0, 5)])]
