@@ -93,10 +93,15 @@ def _components(links: DataFrame, members: DataFrame) -> Lookup:
     return Lookup(members.join(linked, "doc_id", "left").selectExpr("doc_id", "coalesce(least, doc_id) AS component"))
 
 
+def _mixed_signatures(entries: DataFrame, *conditions: str) -> DataFrame:
+    """The signatures that more than one ``component`` has, and for whose entries the aggregate ``conditions`` hold."""
+    mixed = F.expr(" AND ".join(["min(component) != max(component)", *conditions])).alias("mixed")
+    return entries.groupBy("signature").agg(mixed).where("mixed").select("signature")
+
+
 def _unsettled(signatures: DataFrame, suspects: DataFrame, components: Lookup, bands: SizeBands) -> DataFrame:
     """The suspects that may still have a partner in another component."""
-    lists = join_lookup(signatures, components, "doc_id").groupBy("signature")
-    mixed = lists.agg(F.expr("min(component) != max(component) AS mixed")).where("mixed").select("signature")
+    mixed = _mixed_signatures(join_lookup(signatures, components, "doc_id"))
     shared = join_lookup(signatures, mixed, "signature", "left_semi")
     still_open = _without_free_allocation(shared, suspects.select("doc_id", "size"), bands).select("doc_id")
     return materialize_table(join_lookup(suspects, still_open, "doc_id", "left_semi"))
@@ -137,7 +142,10 @@ def _indexed_pairs(suspects: DataFrame, components: Lookup, shingling: Shingling
     """The pairs (``a``, ``b``) from different components that pass the segment, size and bitmap filters."""
     bands, texts = shingling.bands, suspects.select("doc_id", "text")
     entries = texts.mapInArrow(shingling.neighbourhoods, Shingling.NEIGHBOURHOODS)
-    index = materialize_table(join_lookup(entries, components, "doc_id", heavy=HeavyKeys(texts, "doc_id")))
+    entries = materialize_table(join_lookup(entries, components, "doc_id", heavy=HeavyKeys(texts, "doc_id")))
+    # Every meeting involves a whole segment and two components. Most shortened segments can have none.
+    useful = _mixed_signatures(entries, "NOT bool_and(shortened)")
+    index = materialize_table(join_lookup(entries, useful, "signature", "left_semi"))
     sketches = Lookup(texts.mapInArrow(shingling.sketches, Shingling.SKETCHES))
     probes = materialize_table(_priced_probes(index))
     probes = materialize_table(_cheapest_allocation(probes, suspects.select("doc_id", "size"), bands))
