@@ -16,7 +16,7 @@ from clickmill.plans.shaping import concurrently
 from clickmill.sources import schemas
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.exports import Exports
-from clickmill.sources.snapshots import WIDE, SnapshotStore, newest_versions
+from clickmill.sources.snapshots import CELLS, WIDE, SnapshotStore, newest_versions
 from clickmill.sources.tables import empty_table, load_table
 
 log = logging.getLogger(__name__)
@@ -140,7 +140,7 @@ def run_snapshot_catalog(spark: SparkSession, snapshots: str) -> DataFrame:
 
 def snapshot_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """The stored versions of the matrix, each with its size and its predecessor."""
-    return run_snapshot_catalog(spark, Exports(spark, tables, "snapshot_catalog").snapshots())
+    return run_snapshot_catalog(spark, Exports(spark, tables, "snapshot_catalog").snapshots(layout=CELLS))
 
 
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:

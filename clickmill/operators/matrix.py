@@ -89,10 +89,9 @@ def unpivot_cells(wide: DataFrame, keys: Sequence[str], label: str, value: str,
     labels = [label_of(name) for name in names]
     counts = f"CAST(array({', '.join(map(quoted, names))}) AS array<bigint>)"
     rows = wide.selectExpr(*keys, f"{counts} AS cells")
-    if keep_empty:
-        rows = rows.withColumn("cells", F.expr("IF(array_max(cells) != 0 OR array_min(cells) != 0, cells, NULL)"))
-    cells = rows.select(*keys, F.posexplode_outer("cells").alias("position", value))
-    filled = cells.where(f"{value} != 0 OR position IS NULL" if keep_empty else f"{value} != 0")
+    entries = f"transform(filter(sequence(0, {len(names)}), at -> get(cells, at) != 0), at -> (at, cells[at]))"
+    cells = rows.selectExpr(*keys, f"inline_outer({entries}) AS (position, {value})")
+    filled = cells if keep_empty else cells.where("position IS NOT NULL")
     return filled.select(*keys, F.get(_label_array(labels), "position").alias(label), value)
 
 

@@ -17,7 +17,7 @@ from clickmill.plans.shaping import concurrently
 from clickmill.session import session_settings
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.files import visit_log_line, write_json_lines
-from clickmill.sources.snapshots import SnapshotStore, split_versions
+from clickmill.sources.snapshots import WIDE, SnapshotStore, split_versions
 from clickmill.sources.tables import load_table, table_path
 from clickmill.sources.topic import StoredTopic
 
@@ -65,11 +65,11 @@ class Exports:
     def topic(self) -> StoredTopic:
         return StoredTopic(table_path(self.tables, "shop_topic"))
 
-    def snapshots(self, newest: int | None = None) -> str:
-        """A wide matrix for each version, or for as many of the ``newest`` as a job can come to read."""
+    def snapshots(self, newest: int | None = None, layout: str = WIDE) -> str:
+        """A matrix for each version, or for as many of the ``newest`` as a job can come to read."""
         store = SnapshotStore(self.spark, self.path("users_items"))
         store.root.create()
         versions = list(split_versions(self._load("matrix_snapshots")).items())[:newest]
         with session_settings(self.spark, WIDE_TABLE_SETTINGS):
-            concurrently(self.spark, *(partial(store.write, *version) for version in versions))
+            concurrently(self.spark, *(partial(store.write, *version, layout=layout) for version in versions))
         return store.root.path

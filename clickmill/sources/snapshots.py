@@ -50,8 +50,8 @@ class Snapshot:
                 self.rows, self.is_wide = materialize(self.entries()), False
 
     def cells(self) -> DataFrame:
-        """The filled cells."""
-        return unpivot_cells(self.rows, ["uid"], "item_label", "n") if self.is_wide else self.rows.where("n != 0")
+        """The stored cells. A wide matrix can't tell a cell of 0 from an empty one, so it has none of 0."""
+        return unpivot_cells(self.rows, ["uid"], "item_label", "n") if self.is_wide else self.rows.dropna()
 
     def entries(self) -> DataFrame:
         """The whole matrix in the ``cells`` layout."""

@@ -20,7 +20,7 @@ from clickmill.sources import schemas, stores
 from clickmill.sources.counts import CountTable
 from clickmill.sources.exports import Exports
 from clickmill.sources.files import read_cohort, stream_visit_log, visit_log_line, write_ranked_tsv
-from clickmill.sources.snapshots import SnapshotStore
+from clickmill.sources.snapshots import CELLS, SnapshotStore
 from clickmill.sources.stores import Store
 from clickmill.sources.tables import load_table, table_path
 from clickmill.sources.topic import MessageFolder, MessageSink, Topic
@@ -53,7 +53,7 @@ def users_items_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The cells of the newest snapshot with the whole topic streamed into them."""
     exports = Exports(spark, tables, "users_items")
     replay, snapshots = concurrently(
-        spark, lambda: replay_topic(spark, tables, "users_items"), lambda: exports.snapshots(newest=1)
+        spark, lambda: replay_topic(spark, tables, "users_items"), lambda: exports.snapshots(newest=1, layout=CELLS)
     )
     replay.play(start_users_items(spark, replay.topic, snapshots, replay.path("counts"), replay.checkpoint, AT_ONCE))
     return matrix_table(spark, replay.path("counts")).read()

@@ -14,6 +14,7 @@ from clickmill.models import audiences, film_ratings, forecasts, propensity, rec
 from clickmill.models.classifiers import UserClassifier
 from clickmill.models.evaluation import is_held_out
 from clickmill.operators.events import topic_events
+from clickmill.session import session_settings
 from clickmill.sources import schemas
 from clickmill.sources.snapshots import latest_cells
 from clickmill.sources.tables import load_table
@@ -266,6 +267,14 @@ def test_browsing_topics(spark, awkward):
     assert np.allclose(users.groupby("name").weight.sum(), 1)
 
 
+def test_topics_do_not_depend_on_how_the_input_is_split(spark, awkward, tmp_path):
+    weblogs, results = load_table(spark, awkward, "weblogs"), []
+    for partitions in (2, 11):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            results.append(rows_of(segments.learn_topics(weblogs.repartition(partitions), str(tmp_path), topics=3)))
+    assert_same_rows(*results)
+
+
 def test_topics_recover_planted_interests(spark, tmp_path):
     histories = [
         (f"{theme}{user}", [{"timestamp": None, "url": f"http://{theme}{(user + n) % 6}.test"} for n in range(4)] * 3)
