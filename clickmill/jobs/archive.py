@@ -9,7 +9,7 @@ from clickmill.functions.events import EVENT_FIELDS, is_view_or_buy
 from clickmill.functions.text import whole_number
 from clickmill.functions.times import utc_day
 from clickmill.operators.events import POSITION, parse_messages, topic_events, with_date
-from clickmill.plans.scratch import materialize, materialize_table, materialize_with, work_folder
+from clickmill.plans.scratch import materialize, materialize_table, materialize_with, temporary_steps, work_folder
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.exports import Exports
 from clickmill.sources.folders import Journal
@@ -54,9 +54,10 @@ def run_archive(spark: SparkSession, topic: Topic, archive: str, offset: OffsetS
     The offsets reached are recorded, so that scheduled runs go on from there.
     """
     start, scheduled = StartOffsets.parse(offset), ScheduledArchive(spark, archive)
-    staged = StagedSlice(topic.read(spark, start))
-    scheduled.record(start, "replacing")
-    scheduled.archive.replace(staged.for_few_files().drop(*POSITION))
+    with temporary_steps(spark):
+        staged = StagedSlice(topic.read(spark, start))
+        scheduled.record(start, "replacing")
+        scheduled.archive.replace(staged.for_few_files().drop(*POSITION))
     scheduled.confirm(staged.reached_from(start))
     log.info("archived a slice of %d messages", staged.count)
     return {"messages_read": staged.count}
@@ -109,11 +110,12 @@ class ScheduledArchive:
             raise RuntimeError(f"a full run on {self.archive.root.path} did not finish; repeat it first")
         done = StartOffsets.parse(state.get("next_offsets", {})).by_partition
         start = StartOffsets(state.get("default_offset", 0), done)
-        staged = StagedSlice(topic.read(self.spark, start))
-        if not staged.count:
-            return None
-        self.record(start, "writing")
-        append_slice(self.archive, staged, may_repeat=state.get("writing", False))
+        with temporary_steps(self.spark):
+            staged = StagedSlice(topic.read(self.spark, start))
+            if not staged.count:
+                return None
+            self.record(start, "writing")
+            append_slice(self.archive, staged, may_repeat=state.get("writing", False))
         return staged.reached_from(start)
 
     def confirm(self, offsets: StartOffsets) -> None:

@@ -10,7 +10,7 @@ from clickmill.functions.text import category_label
 from clickmill.operators.events import POSITION, parse_messages
 from clickmill.operators.matrix import WIDE_TABLE_SETTINGS, column_labels, gather_cells, spread_cells, unpivot_cells
 from clickmill.operators.visits import identified, web_category_visits
-from clickmill.plans.scratch import materialize
+from clickmill.plans.scratch import materialize, temporary_steps
 from clickmill.session import session_settings
 from clickmill.sources import schemas, stores
 from clickmill.sources.counts import CountTable
@@ -140,10 +140,11 @@ def run_shop_counts_upsert(spark: SparkSession, clients: Store, topic: Topic, ta
     """
     counts = shop_count_table(spark, table)
     version, applied = counts.version, counts.note.get("next_offsets", {})
-    events, reached = pinned_slice(parse_messages(topic.read(spark, applied)).select(*POSITION, "uid", "category"))
-    if reached:
-        cells = _client_shop_cells(events, clients).withColumn("added", F.col("visits"))
-        counts.merge(version + 1, cells, note={"next_offsets": applied | reached})
+    with temporary_steps(spark):
+        events, reached = pinned_slice(parse_messages(topic.read(spark, applied)).select(*POSITION, "uid", "category"))
+        if reached:
+            cells = _client_shop_cells(events, clients).withColumn("added", F.col("visits"))
+            counts.merge(version + 1, cells, note={"next_offsets": applied | reached})
     return applied | reached
 
 

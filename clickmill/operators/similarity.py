@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.measures import jaccard
 from clickmill.operators.skew import Lookup, join_in_tiles, join_lookup
-from clickmill.plans.scratch import materialize, materialize_table
+from clickmill.plans.scratch import materialize, materialize_table, temporary_steps
 
 PART_SIZE = 32
 LONGEST_SIGNATURE = 5
@@ -42,7 +42,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, part_s
     if not 0 < least <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     parts = Lookup(cut_into_parts(materialize(members), least, min_size, part_size))
-    candidates = materialize(_candidate_pairs(meetings(parts, least), least))
+    with temporary_steps(members.sparkSession):
+        candidates = materialize(_candidate_pairs(meetings(parts, least), least))
     similar = _with_overlap(candidates, parts).where(f"shared >= {_share_of('(size_a + size_b - shared)', least)}")
     return similar.select("uid_a", "uid_b", "shared", jaccard("shared", "size_a", "size_b").alias("jaccard"))
 

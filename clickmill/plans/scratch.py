@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,8 @@ from clickmill.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -59,12 +63,26 @@ def materialize_table(rows: DataFrame, split_by: str | None = None) -> DataFrame
     It also suits loops that join a result with itself. A checkpoint keeps its plan's size estimate,
     which such a loop raises to a power each time.
     """
-    path = work_folder(rows.sparkSession, "step")
+    block = _steps_folder.get()
+    path = f"{block}/{uuid.uuid4().hex}" if block else work_folder(rows.sparkSession, "step")
     rows.write.parquet(path, partitionBy=split_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if split_by else stored
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block whose steps give back their shuffle files as they end, not at some later garbage collection."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """A block that gives its disk space back. Keep whatever must outlive it with ``materialize``.
+
+    Shuffle files go as each step ends, not at some later garbage collection. The block's tables from
+    ``materialize_table`` lie in a fresh folder of its own, which goes when the block ends.
+    """
+    folder = work_folder(spark, "steps")
+    outer = _steps_folder.set(folder)
+    try:
+        with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield
+    finally:
+        _steps_folder.reset(outer)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

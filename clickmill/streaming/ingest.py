@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.functions.events import EVENT_FIELDS, json_message
 from clickmill.jobs.archive import StagedSlice, append_slice
 from clickmill.operators.events import POSITION, topic_events
+from clickmill.plans.scratch import temporary_steps
 from clickmill.sources.archive import EventArchive
 from clickmill.sources.topic import MessageFolder, MessageSink, Topic
 from clickmill.streaming.replay import AT_ONCE, replay_topic
@@ -22,7 +23,8 @@ def start_archiving(
     def append(batch: DataFrame, batch_id: int) -> None:
         # Only the first batch after a start can be one that an earlier run has written in part.
         nonlocal first_batch
-        append_slice(EventArchive(batch.sparkSession, archive), StagedSlice(batch), may_repeat=first_batch)
+        with temporary_steps(batch.sparkSession):
+            append_slice(EventArchive(batch.sparkSession, archive), StagedSlice(batch), may_repeat=first_batch)
         first_batch = False
 
     return start_query(topic.stream(spark), append, checkpoint, trigger, mode="append")

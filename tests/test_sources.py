@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from clickmill.plans.scratch import CHECKPOINT_SETTING, shared_root, work_folder
+from clickmill.plans.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_table,
+    shared_root,
+    temporary_steps,
+    work_folder,
+)
 from clickmill.session import session_settings
 from clickmill.sources import files, schemas, stores
 from clickmill.sources.archive import EventArchive
@@ -253,9 +260,20 @@ def test_work_folders_lie_in_the_sessions_shared_folder(spark, tmp_path):
             assert work_folder(spark, "job").startswith(f"{tmp_path}/")
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host.test:7077", "k8s://https://host.test"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host.test:7077", "k8s://https://host.test", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(session)
+
+
+def test_temporary_steps_remove_their_own_tables_and_nothing_else(spark):
+    earlier = materialize_table(spark.range(3))
+    with temporary_steps(spark):
+        outer = materialize_table(earlier)
+        with temporary_steps(spark):
+            inner = materialize_table(outer)
+        kept = materialize(outer)
+    assert not any(Folder(spark, file).exists() for file in [*inner.inputFiles(), *outer.inputFiles()])
+    assert kept.count() == earlier.count() == materialize_table(kept).count() == 3
