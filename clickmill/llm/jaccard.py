@@ -20,7 +20,7 @@ from clickmill.llm.segments import BITMAP_WORDS, Shingling, SizeBands, band_of,
 from clickmill.operators.graph import connected_components
 from clickmill.operators.ranking import top_per_group
 from clickmill.operators.skew import HeavyKeys, Lookup, join_lookup
-from clickmill.plans.scratch import materialize_table, releasing_shuffles
+from clickmill.plans.scratch import materialize, materialize_table, temporary_steps
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -37,7 +37,7 @@ def _distinct_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
     sets = materialize_table(docs.mapInArrow(shingling.sets, Shingling.SETS))
     marked = sets.join(copy_groups(sets.where("size > 0")), "doc_id", "left")
     columns = ["doc_id", "size", "coalesce(first_id, doc_id) AS first_id", "coalesce(copies, 1) AS copies"]
-    return materialize_table(marked.selectExpr(*columns))
+    return materialize(marked.selectExpr(*columns))
 
 
 def _without_free_allocation(shared: DataFrame, sets: DataFrame, bands: SizeBands) -> DataFrame:
@@ -65,7 +65,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, shingling: Shingling) -> Da
     texts_b = heavy_b.repeat(suspects.selectExpr("doc_id AS b", "text AS other")).hint("merge")
     half = heavy_a.salt(pairs).join(texts_a, ["a", "salt"]).drop("salt")
     whole = heavy_b.salt(half).join(texts_b, ["b", "salt"])
-    return materialize_table(whole.mapInArrow(shingling.links, Shingling.LINKS))
+    return materialize(whole.mapInArrow(shingling.links, Shingling.LINKS))
 
 
 def _likely_originals(signatures: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def near_duplicate_groups(
     ``one_row_per_id``. Other columns are ignored, and no documents give no rows.
     """
     docs, shingling = one_row_per_id(docs), Shingling(shingle_words, threshold)
-    with releasing_shuffles(docs.sparkSession):
+    with temporary_steps(docs.sparkSession):
         sets = _distinct_sets(docs, shingling)
         suspects = _suspects(docs, sets, shingling)
         texts, members = suspects.select("doc_id", "text"), suspects.select("doc_id")
@@ -213,7 +213,7 @@ def similar_pairs(
     links as pairs, so ask for these only if the groups aren't enough.
     """
     docs, shingling = one_row_per_id(docs), Shingling(shingle_words, threshold)
-    with releasing_shuffles(docs.sparkSession):
+    with temporary_steps(docs.sparkSession):
         sets = _distinct_sets(docs, shingling)
         suspects = _suspects(docs, sets, shingling)
         alone = Lookup(suspects.selectExpr("doc_id", "doc_id AS component"))

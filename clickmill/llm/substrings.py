@@ -35,8 +35,8 @@ from clickmill.llm.words import (
     span_lists,
     window_hashes,
 )
-from clickmill.operators.skew import join_lookup
-from clickmill.plans.scratch import materialize_table, releasing_shuffles
+from clickmill.operators.skew import Lookup, join_lookup
+from clickmill.plans.scratch import materialize_table, temporary_steps
 
 WINDOW_WORDS = 50
 LEVELS_BELOW_WINDOW = 2
@@ -218,20 +218,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, longes
     if window < 1:
         raise ValueError("a window needs at least one word")
     docs = one_row_per_id(docs)
-    with releasing_shuffles(docs.sparkSession):
+    with temporary_steps(docs.sparkSession):
         # Later copies of a whole text would survive every level, and their fate is known.
         digests = materialize_table(docs.select("doc_id", text_digest("text").alias("digest")))
         copies = materialize_table(copy_groups(digests).selectExpr("doc_id", "doc_id > first_id AS late_copy"))
         originals = digests.select("doc_id").join(copies.where("late_copy"), "doc_id", "left_anti")
         levels = [level.select("doc_id", "reached", "removed") for level in _levels(docs, originals, window, longest)]
+        findings = reduce(DataFrame.union, levels).where(f"reached >= {window}")
+        by_document = findings.unionByName(copies, allowMissingColumns=True).groupBy("doc_id")
+        removed = F.flatten(F.collect_list("removed")).alias("removed")
+        marks = Lookup(by_document.agg(removed, *(F.max(name).alias(name) for name in ("reached", "late_copy"))))
 
-    findings = reduce(DataFrame.union, levels).where(f"reached >= {window}")
-    by_document = findings.unionByName(copies, allowMissingColumns=True).groupBy("doc_id")
-    marks = by_document.agg(
-        F.max("reached").alias("reached"),
-        F.flatten(F.collect_list("removed")).alias("removed"),
-        F.max("late_copy").alias("late_copy"),
-    )
     marked = join_lookup(docs, marks, "doc_id", "left").withColumns(
         {"has_copy": F.expr("late_copy IS NOT NULL"), "late_copy": F.expr("late_copy IS TRUE")}
     )

@@ -17,7 +17,7 @@ from clickmill.llm.packing import checked_pieces, pack_pieces
 from clickmill.llm.pii import corpus_tagger, redacted
 from clickmill.llm.quality_rules import judge_quality
 from clickmill.operators.skew import join_lookup
-from clickmill.plans.scratch import releasing_shuffles, work_folder
+from clickmill.plans.scratch import temporary_steps, work_folder
 from clickmill.sources.tables import write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -73,7 +73,7 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored in the shared checkpoint folder and read from there."""
     folder, docs = work_folder(spark, "corpus_pipeline"), load_corpus_table(spark, sf_dir)
-    with releasing_shuffles(spark):
-        for name, stage in STAGES:
+    for name, stage in STAGES:
+        with temporary_steps(spark):
             docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
