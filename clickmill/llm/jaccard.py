@@ -10,13 +10,26 @@ The index is built only as far as some allocation needs it:
 2. Each other set is compared with a few likely originals. This joins a large group of near copies in linear time.
 3. A set with ``d + 1`` segments that only its own group shares can't be linked to another group.
 4. The rest get one-deletion neighbourhoods and priced allocations, and meet members of other groups only.
+
+Pages made from one template share many segments without being similar. What rules them out, without a look at
+their pairs, is the number of shingles that each has to itself.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.corpus import copy_groups, load_corpus_table, one_row_per_id
-from clickmill.llm.segments import BITMAP_WORDS, Shingling, SizeBands, band_of, greatest_difference, segment_count
+from clickmill.llm.segments import (
+    BITMAP_WORDS,
+    Shingling,
+    SizeBands,
+    band_of,
+    greatest_difference,
+    screened,
+    segment_count,
+)
 from clickmill.operators.graph import connected_components
 from clickmill.operators.ranking import top_per_group
 from clickmill.operators.skew import HeavyKeys, Lookup, join_lookup
@@ -30,6 +43,9 @@ FAVOURITES = 3
 # An index list is read in pages of about this many sets, each of which may go to another task.
 PAGE_SETS = 128
 INDEX_KEY = ["signature", "shortened"]
+SET_COLUMNS = ["doc_id", "component", "size", "reach"]
+# The larger set of a pair looks up the smaller one, so a set is listed only if it can be the smaller one.
+IS_LISTED = "size <= reach"
 
 
 def _distinct_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
@@ -47,12 +63,18 @@ def _without_free_allocation(shared: DataFrame, sets: DataFrame, bands: SizeBand
     return short.groupBy(*sets.columns).agg(F.max(F.col("count") / segment_count(bands)).alias("crowding"))
 
 
-def _suspects(docs: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
-    """The texts of the distinct sets that may have a partner. No other text is read again."""
+def _shared(texts: DataFrame, signatures_of: Callable) -> DataFrame:
+    """A row with the ``doc_id`` for each of a text's signatures that another text has too."""
     # What a task marks depends on the order of its rows, which must be the same if it is run again.
-    screened = docs.sortWithinPartitions("doc_id").mapInArrow(shingling.screened, Shingling.SCREENED)
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    marked = ordered.mapInArrow(lambda batches: screened(signatures_of(batches)), Shingling.SCREENED)
     holders = F.count("*").over(Window.partitionBy("signature"))
-    shared = screened.withColumn("holders", holders).where("shared OR holders > 1")
+    return marked.withColumn("holders", holders).where("shared OR holders > 1")
+
+
+def _suspects(docs: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
+    """The texts of the distinct sets that may have a partner. No other text is read again."""
+    shared = _shared(docs, shingling.signatures)
     firsts = sets.where("doc_id = first_id").select("doc_id", "size", "copies")
     return materialize_table(join_lookup(docs, _without_free_allocation(shared, firsts, shingling.bands), "doc_id"))
 
@@ -107,23 +129,37 @@ def _unsettled(signatures: DataFrame, suspects: DataFrame, components: Lookup, b
     return materialize_table(join_lookup(suspects, still_open, "doc_id", "left_semi"))
 
 
+def _reaches(suspects: DataFrame, shingling: Shingling) -> DataFrame:
+    """Each set's ``size`` and ``reach``: the size of the largest partner that its shared shingles could suffice for.
+
+    A set that shares too few for any partner is left out.
+    """
+    part, whole = shingling.bands.threshold.as_integer_ratio()
+    counted = _shared(suspects, shingling.shingles).groupBy("doc_id").count().join(suspects, "doc_id")
+    possible = counted.where(f"count * {whole} >= size * {part}")
+    return possible.selectExpr("doc_id", "size", f"count * {whole + part} div {part} - size AS reach")
+
+
 def _priced_probes(index: DataFrame) -> DataFrame:
     """The index lists that each ``unit`` (1 or 2) of a segment would read, if they hold another component's sets.
 
     A list's largest component is its ``main`` one. The ``cost`` is the number of sets that the probe would meet.
     """
-    parts = index.groupBy(*INDEX_KEY, "component").count().groupBy(*INDEX_KEY)
-    lists = parts.agg(
+    extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
+    parts = index.where(IS_LISTED).groupBy(*INDEX_KEY, "component").agg(F.count("*").alias("count"), *extremes)
+    lists = parts.groupBy(*INDEX_KEY).agg(
+        F.struct(*extremes).alias("best"),
         F.max_by("component", "count").alias("main"),
         F.max("count").alias("main_sets"),
         (F.sum("count") - F.max("count")).alias("other_sets"),
     )
     # Equal segments meet whole. Segments one shingle apart meet when the larger is shortened.
     units = "inline(IF(shortened, array((false, 2)), array((false, 1), (true, 2)))) AS (shortened, unit)"
-    probes = index.where("own_band").selectExpr("doc_id", "component", "segment", "signature", units)
+    probes = index.where("own_band").selectExpr(*SET_COLUMNS, "segment", "signature", units)
     heavy = HeavyKeys(index, "signature")
     priced = heavy.salt(probes).join(heavy.repeat(lists).hint("merge"), [*INDEX_KEY, "salt"]).drop("salt")
-    return priced.withColumn("cost", F.expr("other_sets + IF(component = main, 0, main_sets)")).where("cost > 0")
+    in_reach = priced.where("best.size <= least(size, reach) AND size <= best.reach").drop("best")
+    return in_reach.withColumn("cost", F.expr("other_sets + IF(component = main, 0, main_sets)")).where("cost > 0")
 
 
 def _cheapest_allocation(probes: DataFrame, sizes: DataFrame, bands: SizeBands) -> DataFrame:
@@ -140,9 +176,10 @@ def _cheapest_allocation(probes: DataFrame, sizes: DataFrame, bands: SizeBands)
 
 def _indexed_pairs(suspects: DataFrame, components: Lookup, shingling: Shingling) -> DataFrame:
     """The pairs (``a``, ``b``) from different components that pass the segment, size and bitmap filters."""
-    bands, texts = shingling.bands, suspects.select("doc_id", "text")
+    bands, members = shingling.bands, Lookup(_reaches(suspects, shingling).join(components.rows, "doc_id"))
+    texts = materialize_table(join_lookup(suspects.select("doc_id", "text"), members, "doc_id", "left_semi"))
     entries = texts.mapInArrow(shingling.neighbourhoods, Shingling.NEIGHBOURHOODS)
-    entries = materialize_table(join_lookup(entries, components, "doc_id", heavy=HeavyKeys(texts, "doc_id")))
+    entries = materialize_table(join_lookup(entries, members, "doc_id", heavy=HeavyKeys(texts, "doc_id")))
     # Every meeting involves a whole segment and two components. Most shortened segments can have none.
     useful = _mixed_signatures(entries, "NOT bool_and(shortened)")
     index = materialize_table(join_lookup(entries, useful, "signature", "left_semi"))
@@ -155,15 +192,17 @@ def _indexed_pairs(suspects: DataFrame, components: Lookup, shingling: Shingling
     page = f"IF(component = main, -1 - pmod(hash(doc_id), {main_pages}), pmod(hash(doc_id), {other_pages})) AS page"
     pages = f"explode(sequence(IF(component = main, 0, -{main_pages}), {other_pages} - 1)) AS page"
     probed = probes.select(*INDEX_KEY, "main", "main_sets", "other_sets").distinct()
-    listed = join_lookup(join_lookup(index, probed, INDEX_KEY), sketches, "doc_id", heavy=HeavyKeys(index, "doc_id"))
-    listed = listed.selectExpr(*INDEX_KEY, page, "struct(doc_id, component, size, bitmap) AS other")
-    visits = join_lookup(probes, sketches, "doc_id").selectExpr(*INDEX_KEY, pages, *sketches.rows.columns, "component")
+    listed = join_lookup(index.where(IS_LISTED), probed, INDEX_KEY)
+    listed = join_lookup(listed, sketches, "doc_id", heavy=HeavyKeys(index, "doc_id"))
+    listed = listed.select(*INDEX_KEY, F.expr(page), F.struct(*SET_COLUMNS, "bitmap").alias("other"))
+    visits = join_lookup(probes, sketches, "doc_id").selectExpr(*INDEX_KEY, pages, *SET_COLUMNS, "bitmap")
 
     differing_bits = " + ".join(f"bit_count(bitmap[{at}] ^ other.bitmap[{at}])" for at in range(BITMAP_WORDS))
     least_difference = F.expr(f"greatest(size - other.size, {differing_bits})")
     return (
         join_lookup(visits, listed, [*INDEX_KEY, "page"])
         .where("component != other.component AND (size > other.size OR size = other.size AND doc_id > other.doc_id)")
+        .where("other.size <= reach AND size <= other.reach")
         .where(least_difference <= greatest_difference(bands, "other.size"))
         .selectExpr("doc_id AS a", "other.doc_id AS b")
         .distinct()

@@ -121,6 +121,25 @@ class Segmentation:
         return self._signed(self._sums[self.places] - self._values, self._bands[self.places])
 
 
+def screened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``doc_id`` and ``signature``, marked as ``shared`` if this task has seen the signature twice.
+
+    Only the first of those keeps its value, to tell other tasks' rows. The rest get scattered values in the
+    same band, so that even the most common signature has just a few rows per task.
+    """
+    common = np.empty(0, np.int64)
+    for batch in batches:
+        signatures = batch["signature"].to_numpy()
+        distinct, first, which, counts = np.unique_all(signatures)
+        told = np.isin(distinct, common, assume_unique=True)
+        shared = told | (counts > 1)
+        common = np.concatenate([distinct[shared], np.setdiff1d(common, distinct, True)])[:REMEMBERED_SIGNATURES]
+        noise = mix(batch["doc_id"].to_numpy().view(np.uint64) + GOLDEN_RATIO).view(np.int64)
+        scattered = signatures ^ (noise & ~BAND_MASK)
+        scattered[first[~told]] = distinct[~told]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "signature": scattered, "shared": shared[which]})
+
+
 class Shingling:
     """The per-batch steps of a join on shingles of some length, for ``mapInArrow``."""
 
@@ -128,7 +147,7 @@ class Shingling:
     SIGNATURES = "doc_id bigint, signature bigint"
     SCREENED = "doc_id bigint, signature bigint, shared boolean"
     NEIGHBOURHOODS = "doc_id bigint, segment int, signature bigint, shortened boolean, own_band boolean"
-    SKETCHES = "doc_id bigint, size bigint, bitmap array<bigint>"
+    SKETCHES = "doc_id bigint, bitmap array<bigint>"
     LINKS = "a bigint, b bigint, similarity double"
 
     def __init__(self, shingle_words: int, threshold: float):
@@ -153,29 +172,16 @@ class Shingling:
 
     def sketches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in self._sets(batches):
-            yield pa.record_batch({"doc_id": ids, "size": sets.sizes, "bitmap": sets.bitmaps()})
+            yield pa.record_batch({"doc_id": ids, "bitmap": sets.bitmaps()})
 
     def signatures(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, cut, _ in self._cuts(batches):
             yield pa.record_batch({"doc_id": ids.take(cut.rows), "signature": cut.signatures()})
 
-    def screened(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``signatures``, with those marked ``shared`` that this task has seen twice.
-
-        Only the first of these keeps its value, to tell other tasks' rows. The rest get scattered values,
-        so that even the most common signature has just a few rows per task.
-        """
-        common = np.empty(0, np.int64)
-        for batch in self.signatures(batches):
-            signatures = batch["signature"].to_numpy()
-            distinct, first, which, counts = np.unique_all(signatures)
-            told = np.isin(distinct, common, assume_unique=True)
-            shared = told | (counts > 1)
-            common = np.concatenate([distinct[shared], np.setdiff1d(common, distinct, True)])[:REMEMBERED_SIGNATURES]
-            noise = mix(batch["doc_id"].to_numpy().view(np.uint64) + GOLDEN_RATIO).view(np.int64)
-            scattered = signatures ^ (noise & ~BAND_MASK)
-            scattered[first[~told]] = distinct[~told]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "signature": scattered, "shared": shared[which]})
+    def shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every shingle as a signature of its own."""
+        for ids, sets in self._sets(batches):
+            yield pa.record_batch({"doc_id": ids.take(sets.rows), "signature": sets.values.view(np.int64)})
 
     def neighbourhoods(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every segment's signature, and ``shortened`` ones for each way to delete one shingle from it."""

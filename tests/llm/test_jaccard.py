@@ -10,7 +10,7 @@ import pytest
 
 from clickmill.llm import jaccard
 from clickmill.llm.jaccard import near_duplicate_groups, similar_pairs
-from clickmill.llm.segments import Shingling
+from clickmill.llm.segments import Shingling, screened
 from clickmill.session import session_settings
 from tests.llm.texts import by_id, documents, edited, odd_rows, prose
 from tests.support import LARGE_DATA_ROUTES, rows_of
@@ -89,9 +89,9 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 def test_a_task_sends_a_common_signature_once():
     text = prose(random.Random(3), 100)
     batches = [pa.record_batch({"doc_id": range(at, at + 50), "text": [text] * 50}) for at in range(0, 500, 50)]
-    screened = pa.Table.from_batches(Shingling(5, 0.8).screened(batches))
-    assert all(screened["shared"].to_pylist())
-    assert max(Counter(screened["signature"].to_pylist()).values()) == 1
+    sent = pa.Table.from_batches(screened(Shingling(5, 0.8).signatures(batches)))
+    assert all(sent["shared"].to_pylist())
+    assert max(Counter(sent["signature"].to_pylist()).values()) == 1
 
 
 def test_no_documents(spark):
@@ -114,3 +114,21 @@ def test_a_crowd_of_near_copies_is_joined_without_its_pairs(spark, monkeypatch):
     groups = near_duplicate_groups(documents(spark, rows)).groupBy("component_id").count()
     assert rows_of(groups) == [(0, 3000), *((first, 3) for first in range(3000, 3005))]
     assert sum(verified) < 4 * len(rows)
+
+
+def test_pages_from_one_template_are_told_apart_without_their_pairs(spark, monkeypatch):
+    draw, costs = random.Random(5), []
+    template = prose(draw, 204)
+    # Up to 50 words of its own leave a page linked to the bare template, and more leave it alone.
+    own_words = [0, *(draw.randrange(1, 70) for _ in range(3000))]
+    rows = [(page, " ".join([template, *(f"{page}-{n}" for n in range(own))])) for page, own in enumerate(own_words)]
+
+    def counting(*arguments, allocate=jaccard._cheapest_allocation):
+        probes = allocate(*arguments)
+        costs.extend(cost for (cost,) in probes.select("cost").collect())
+        return probes
+
+    monkeypatch.setattr(jaccard, "_cheapest_allocation", counting)
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert rows_of(groups) == [(page, 200 + own, page if own > 50 else 0) for page, own in enumerate(own_words)]
+    assert sum(costs) < len(rows)
