@@ -106,6 +106,8 @@ def _cut_batches(
             }
         )
     shared.value["encoder"] = encoder
+    # Otherwise an idle worker would hold on to the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def token_pieces(
