@@ -33,17 +33,22 @@ LEAST_GROUP = 30
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-_WORDS = r"array_remove(split(text, '[ \\t-\\r]+'), '')"
-_LINES = r"filter(split(text, '\n'), line -> line RLIKE '[^ \\t-\\r]')"
-_WINDOWS = f"""
-    IF(size(words) < {REPEAT_WINDOW}, array(), transform(sequence(0, size(words) - {REPEAT_WINDOW}),
-        at -> concat_ws(' ', {", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW))})))"""
-# Sorting brings equal windows together. Most texts have none and are spared it.
-_SORTED_WINDOWS = """
-    IF(size(array_distinct(windows)) = size(windows), array(),
-        sort_array(transform(windows, (run, at) -> named_struct('key', hash(run), 'run', run, 'at', at))))"""
-_REPEAT_STARTS = """
-    sort_array(filter(sorted, (one, at) -> one.run IN (get(sorted, at - 1).run, get(sorted, at + 1).run)).at)"""
+_WINDOW = ", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW))
+# What the counts are taken from, each step building on those before it.
+_STEPS = {
+    "words": r"array_remove(split(text, '[ \\t-\\r]+'), '')",
+    # Each window as its hash and its start in one number. Only those with equal hashes are spelt out and compared.
+    "keys": f"""
+        IF(size(words) < {REPEAT_WINDOW}, array(), sort_array(transform(sequence(0, size(words) - {REPEAT_WINDOW}),
+            at -> shiftleft(bigint(hash({_WINDOW})), 32) | at)))""",
+    "alike": "filter(keys, (key, n) -> (key >> 32) IN (get(keys, n - 1) >> 32, get(keys, n + 1) >> 32))",
+    "runs": f"""
+        sort_array(transform(transform(alike, key -> int(key & {2**32 - 1})),
+            at -> named_struct('run', concat_ws(' ', {_WINDOW}), 'at', at)))""",
+    "starts": "sort_array(filter(runs, (one, n) -> one.run IN (get(runs, n - 1).run, get(runs, n + 1).run)).at)",
+    "lines": r"filter(split(text, '\n'), line -> line RLIKE '[^ \\t-\\r]')",
+    "marks": r"regexp_replace(text, '[a-z \\t-\\r]+', '')",
+}
 _REPEAT_WORDS = f"""
     aggregate(transform(starts, (start, at) -> least(get(starts, at + 1) - start, {REPEAT_WINDOW})),
         0L, (total, added) -> total + added)"""
@@ -52,19 +57,18 @@ _REPEAT_WORDS = f"""
 def text_counts(docs: DataFrame, *kept: str) -> DataFrame:
     """The columns ``kept`` and the counts of each ``text`` that the rules are made of."""
     rows = docs.select(F.struct(*kept).alias("kept"), or_empty("text").alias("text"))
-    steps = {"words": _WORDS, "lines": _LINES, "windows": _WINDOWS, "sorted": _SORTED_WINDOWS, "starts": _REPEAT_STARTS}
-    for name, expression in steps.items():
+    for name, expression in _STEPS.items():
         rows = with_column_once(rows, name, F.expr(expression))
-    return with_column_once(rows, "solid", F.array_join("words", "")).selectExpr(
+    return rows.selectExpr(
         "kept.*",
         "bigint(size(words)) AS n_words",
-        "bigint(length(solid)) AS word_chars",
-        f"bigint(regexp_count(solid, '{SYMBOLS}')) AS n_symbols",
+        "bigint(length(array_join(words, ''))) AS word_chars",
+        f"bigint(regexp_count(marks, '{SYMBOLS}')) AS n_symbols",
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
         f"{_REPEAT_WORDS} AS n_repeat_words",
         "size(lines) AS n_lines",
-        r"length(regexp_replace(solid, '\\P{Lu}+', '')) AS n_capitals",
-        r"length(regexp_replace(solid, '[\\p{L}\\p{M}\\p{N}]+', '')) AS n_non_letters",
+        r"length(regexp_replace(marks, '\\P{Lu}+', '')) AS n_capitals",
+        r"length(regexp_replace(marks, '[\\p{L}\\p{M}\\p{N}]+', '')) AS n_non_letters",
     )
 
 
