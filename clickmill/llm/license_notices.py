@@ -28,8 +28,6 @@ PHRASINGS = ["Licensed under {}", "Released under {}", "Distributed under {}", "
 PASSAGES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except "
     "in compliance with the License. You may obtain a copy of the License at",
-    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met",
     "BSD-3-Clause": "nor the names of its contributors may be used to endorse or promote products derived from this "
     "software without specific prior written permission",
     "GPL-2.0": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
@@ -39,6 +37,8 @@ PASSAGES = {
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "LicenseRef-All-Rights-Reserved": "All rights reserved",
+    "LicenseRef-BSD-Style": "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files (the Software), to deal in the Software without restriction",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",

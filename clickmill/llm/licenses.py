@@ -1,6 +1,6 @@
 """Finding licence notices anywhere in a text, by banded MinHash over its windows, in Spark expressions alone.
 
-A template is looked for in windows a little over twice its length that overlap by half, so any occurrence lies
+A template is looked for in windows of well over twice its length that overlap by half, so any occurrence lies
 wholly in one of them. Bands of MinHash values retrieve the templates that a window may hold, and their exact
 shingles decide. A shingle that no template has can't add to any containment. It is dropped before windows are
 formed, which only raises a window's similarity to its template and leaves most texts with nothing to shuffle.
@@ -41,9 +41,9 @@ def _shingles(texts: DataFrame, key: str, shingle_words: int) -> DataFrame:
 def _banded(sets: DataFrame, key: str, rows_per_band: int) -> DataFrame:
     """For each set of ``shingles``, one ``bucket`` per band: a hash of that band's MinHash values."""
     minima = (f"array_min(transform(hashes, value -> xxhash64(value, band, {row})))" for row in range(rows_per_band))
-    hashed = sets.selectExpr(key, "stride", "bands", "transform(shingles, shingle -> xxhash64(shingle)) AS hashes")
+    hashed = with_column_once(sets, "hashes", F.expr("transform(shingles, shingle -> xxhash64(shingle))"))
     buckets = f"transform(sequence(1, bands), band -> xxhash64(stride, band, {', '.join(minima)}))"
-    return with_column_once(hashed, "hashes", F.col("hashes")).selectExpr(key, f"explode_outer({buckets}) AS bucket")
+    return hashed.selectExpr(key, f"explode_outer({buckets}) AS bucket")
 
 
 def _prepared(templates: DataFrame, shingle_words: int) -> DataFrame:
