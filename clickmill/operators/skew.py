@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from clickmill.plans.scratch import materialize_sorted, materialize_with
 
@@ -91,11 +91,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _field_bytes(field: StructField) -> Column | int:
-    """What a value takes beyond its fixed slot in the row. Nested values are estimated from their JSON."""
+    """What a value takes beyond its fixed slot in the row. Deeply nested values are estimated from their JSON."""
     if isinstance(field.dataType, StringType | BinaryType):
         return F.coalesce(F.octet_length(field.name), F.lit(0))
     if isinstance(field.dataType, AtomicType):
         return 0
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        width = 4 if field.dataType.elementType.simpleString() in ("int", "float") else 8
+        return F.coalesce(16 + width * F.array_size(field.name).cast("bigint"), F.lit(0))
     return 2 * F.octet_length(F.to_json(F.struct(field.name)))
 
 
@@ -124,6 +127,20 @@ def join_lookup(
     return heavy.salt(facts).join(heavy.repeat(lookup.rows).hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def with_key_figures(rows: DataFrame, heavy: HeavyKeys, **figures: Column) -> DataFrame:
+    """Add aggregates over all rows with the same non-null key.
+
+    An ordinary key's rows are shuffled just once, for a window. A heavy key's are summed up first and looked up.
+    """
+    ordinary, crowded = heavy.split(rows)
+    same_key = Window.partitionBy(*heavy.keys)
+    whole = ordinary.withColumns({name: figure.over(same_key) for name, figure in figures.items()})
+    if not heavy.found:
+        return whole
+    totals = crowded.groupBy(*heavy.keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return whole.unionByName(join_lookup(crowded, totals, heavy.keys, heavy=heavy))
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join of many rows with many, whose tasks are sized by the pairs that they make.
 

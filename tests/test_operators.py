@@ -24,6 +24,7 @@ from clickmill.operators.skew import (
     RepeatedJoin,
     join_in_tiles,
     join_lookup,
+    with_key_figures,
 )
 from clickmill.operators.timeline import look_back, with_row_slices, with_time_slices
 from clickmill.reports.traffic import fast_visitors
@@ -183,6 +184,13 @@ def test_a_many_to_many_join_spreads_a_key_by_its_pairs(spark, either_route):
     assert max(Counter(row[3] for row in tiled).values()) < len(tiled) / 4
 
 
+def test_every_row_gets_its_keys_figures(spark, either_route):
+    keys = [0] * 50 + [1, 1, 2]
+    rows = frame(spark, list(enumerate(keys)), "id int, key int")
+    found = with_key_figures(rows, HeavyKeys(rows, "key"), n=F.count("*"), first=F.min("id"))
+    assert rows_of(found) == [(at, key, keys.count(key), keys.index(key)) for at, key in enumerate(keys)]
+
+
 def nearest_by_hand(sets, names, places):
     audiences = defaultdict(set)
     for uid, own in sets.items():

@@ -260,7 +260,7 @@ def test_work_folders_lie_in_the_sessions_shared_folder(spark, tmp_path):
             assert work_folder(spark, "job").startswith(f"{tmp_path}/")
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host.test:7077", "k8s://https://host.test", "local-cluster[2,1,512]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host.test", "k8s://https://host.test", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
