@@ -17,7 +17,7 @@ their pairs, is the number of shingles that each has to itself.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.corpus import copy_groups, load_corpus_table, one_row_per_id
@@ -32,7 +32,7 @@ from clickmill.llm.segments import (
 )
 from clickmill.operators.graph import connected_components
 from clickmill.operators.ranking import top_per_group
-from clickmill.operators.skew import HeavyKeys, Lookup, join_lookup
+from clickmill.operators.skew import HeavyKeys, Lookup, join_lookup, with_key_figures
 from clickmill.plans.scratch import materialize, materialize_table, temporary_steps
 
 SHINGLE_WORDS = 5
@@ -97,10 +97,13 @@ def _likely_originals(signatures: DataFrame, suspects: DataFrame) -> DataFrame:
     drawn by lot, in case the first lies just outside the group that fills the list.
     """
     standing = suspects.selectExpr("doc_id", "copies + crowding + xxhash64(doc_id) / 1e25 AS standing")
-    heads = F.array_distinct(F.array(F.max_by("doc_id", "standing"), F.max_by("doc_id", F.xxhash64("doc_id"))))
-    lists = join_lookup(signatures, standing, "doc_id").groupBy("signature")
-    lists = lists.agg(heads.alias("heads"), F.count("*").alias("sets")).where("sets > 1")
-    met = join_lookup(signatures, lists.selectExpr("signature", "explode(heads) AS head"), "signature")
+    lists = with_key_figures(
+        join_lookup(signatures, standing, "doc_id"),
+        HeavyKeys(signatures, "signature"),
+        likeliest=F.max_by("doc_id", "standing"),
+        drawn=F.max_by("doc_id", F.xxhash64("doc_id")),
+    )
+    met = lists.selectExpr("doc_id", "explode(IF(likeliest = drawn, array(drawn), array(likeliest, drawn))) AS head")
     votes = met.where("doc_id != head").groupBy("doc_id", "head").count()
     favourites = top_per_group(votes, ["doc_id"], "count", "head", FAVOURITES)
     strong = favourites.withColumn("strong", F.expr("3 * count >= max(count) OVER (PARTITION BY doc_id)"))
@@ -115,16 +118,15 @@ def _components(links: DataFrame, members: DataFrame) -> Lookup:
     return Lookup(members.join(linked, "doc_id", "left").selectExpr("doc_id", "coalesce(least, doc_id) AS component"))
 
 
-def _mixed_signatures(entries: DataFrame, *conditions: str) -> DataFrame:
-    """The signatures that more than one ``component`` has, and for whose entries the aggregate ``conditions`` hold."""
-    mixed = F.expr(" AND ".join(["min(component) != max(component)", *conditions])).alias("mixed")
-    return entries.groupBy("signature").agg(mixed).where("mixed").select("signature")
+def _contested(entries: DataFrame, heavy: HeavyKeys, **figures: Column) -> DataFrame:
+    """The entries whose signature more than one ``component`` has, with further ``figures`` per signature."""
+    spread = with_key_figures(entries, heavy, lowest=F.min("component"), highest=F.max("component"), **figures)
+    return spread.where("lowest != highest").drop("lowest", "highest")
 
 
 def _unsettled(signatures: DataFrame, suspects: DataFrame, components: Lookup, bands: SizeBands) -> DataFrame:
     """The suspects that may still have a partner in another component."""
-    mixed = _mixed_signatures(join_lookup(signatures, components, "doc_id"))
-    shared = join_lookup(signatures, mixed, "signature", "left_semi")
+    shared = _contested(join_lookup(signatures, components, "doc_id"), HeavyKeys(signatures, "signature"))
     still_open = _without_free_allocation(shared, suspects.select("doc_id", "size"), bands).select("doc_id")
     return materialize_table(join_lookup(suspects, still_open, "doc_id", "left_semi"))
 
@@ -181,8 +183,8 @@ def _indexed_pairs(suspects: DataFrame, components: Lookup, shingling: Shingling
     entries = texts.mapInArrow(shingling.neighbourhoods, Shingling.NEIGHBOURHOODS)
     entries = materialize_table(join_lookup(entries, members, "doc_id", heavy=HeavyKeys(texts, "doc_id")))
     # Every meeting involves a whole segment and two components. Most shortened segments can have none.
-    useful = _mixed_signatures(entries, "NOT bool_and(shortened)")
-    index = materialize_table(join_lookup(entries, useful, "signature", "left_semi"))
+    contested = _contested(entries, HeavyKeys(entries, "signature"), all_shortened=F.min("shortened"))
+    index = materialize_table(contested.where("NOT all_shortened").drop("all_shortened"))
     sketches = Lookup(texts.mapInArrow(shingling.sketches, Shingling.SKETCHES))
     probes = materialize_table(_priced_probes(index))
     probes = materialize_table(_cheapest_allocation(probes, suspects.select("doc_id", "size"), bands))
