@@ -1,11 +1,11 @@
 """Finding the passages of test sets in a corpus, with the multi-pattern search of Wu and Manber (1994).
 
 The alphabet is words. The test sets are indexed in blocks of bounded size and every block is searched
-for in all documents where they lie, so no text is ever shuffled.
+for in all documents where they lie, so the search shuffles no text.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ from clickmill.llm.words import (
     slices,
     word_rule,
 )
+from clickmill.operators.skew import join_lookup
 from clickmill.plans.scratch import materialize_table
+from clickmill.plans.shaping import with_column_once
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -138,11 +140,19 @@ class BenchmarkIndex:
         return words.spans(covered(at, lengths, len(words))), item_ids
 
 
-def _search_batches(index: BenchmarkIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+def _searched(block: DataFrame, window: int) -> Column:
+    """A row's ``n_words``, and the ``spans`` and ``item_ids`` that a block of items has in its ``text``."""
+    index = BenchmarkIndex(block.toArrow(), window)
+
+    def search(batch: pa.RecordBatch) -> pa.Array:
         words = Words(batch["text"], WORD_RULE)
-        spans, items = index.search(words)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "spans": spans, "item_ids": items})
+        return pa.StructArray.from_arrays([words.counts, *index.search(words)], ["n_words", "spans", "item_ids"])
+
+    @F.arrow_udf(f"struct<n_words: bigint, spans: {SPANS}, item_ids: array<string>>")
+    def search_benchmark(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([*map(search, slices([pa.record_batch({"text": texts})]))])
+
+    return search_benchmark("text")
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -174,6 +184,7 @@ def find_contamination(
     window: int = WINDOW_WORDS,
     percent: float = CONTAMINATED_PERCENT,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Where each document (``doc_id``, ``text``) quotes the ``benchmark`` (``item_id``, ``text``).
 
@@ -181,6 +192,7 @@ def find_contamination(
     ``window`` consecutive words of an item, or all words of a shorter one. Returns ``doc_id``, ``n_words``,
     the word ``spans`` in which windows occur, their ``n_hit`` words, the ``item_ids`` of those windows as
     sorted strings, and whether the document is ``contaminated``: hit in at least ``percent`` of its words.
+    Columns named in ``carried`` follow ``doc_id``, so that a filter on the verdict needs no join.
 
     A null or empty text has no words, so such a document is clean and such an item matches nothing. A null
     ``item_id`` is reported as the empty string, and repeated items count once. Null and repeated ``doc_id``
@@ -188,24 +200,23 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    docs = one_row_per_id(docs)
-    schema = f"doc_id bigint, n_words bigint, spans {SPANS}, item_ids array<string>"
-
-    def search(block: DataFrame) -> DataFrame:
-        return docs.mapInArrow(partial(_search_batches, BenchmarkIndex(block.toArrow(), window)), schema)
-
+    docs = one_row_per_id(docs, *(name for name in carried if name != "text"))
     first, *others = _benchmark_blocks(benchmark, block_bytes)
-    # Each further block's hits are stored before the next is indexed, so only one index is held at a time.
-    further = [materialize_table(search(block).where("size(spans) > 0")) for block in others]
-    hits = reduce(DataFrame.union, further, search(first))
-    if further:
-        spans, item_ids = (F.flatten(F.collect_list(name)) for name in ("spans", "item_ids"))
-        hits = hits.groupBy("doc_id", "n_words").agg(_merged(spans).alias("spans"), item_ids.alias("item_ids"))
-    return hits.selectExpr(
-        "doc_id",
+    rows = docs.select("doc_id", F.struct("doc_id", *carried).alias("row"), _searched(first, window).alias("found"))
+    hits = rows.select("doc_id", "row", "found.*")
+    if others:
+        # Each further block's hits are stored before the next is indexed, so only one index is held at a time.
+        found = (with_column_once(docs, "found", _searched(block, window)) for block in others)
+        stored = [materialize_table(rows.where("size(found.spans) > 0").select("doc_id", "found")) for rows in found]
+        further = reduce(DataFrame.union, stored).groupBy("doc_id").agg(F.collect_list("found").alias("further"))
+        spans, item_ids = (F.expr(f"{name} || nvl(flatten(further.{name}), array())") for name in ("spans", "item_ids"))
+        hits = join_lookup(hits, further, "doc_id", "left").withColumns({"spans": _merged(spans), "item_ids": item_ids})
+    n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
+    return hits.withColumn("n_hit", n_hit).selectExpr(
+        "row.*",
         "n_words",
         "spans",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_hit",
+        "n_hit",
         "sort_array(array_distinct(item_ids)) AS item_ids",
         f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words AS contaminated",
     )

@@ -22,9 +22,12 @@ from clickmill.sources.tables import write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# The columns of a document beside its id and its text.
+DETAILS = ["lang", "source", "n_chars"]
+
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return one_row_per_id(docs, "lang", "source", "n_chars")
+    return one_row_per_id(docs, *DETAILS)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -45,8 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with under a twentieth of their words in benchmark passages. Wordless ones stay."""
-    docs = _documents(docs)
-    return _without(docs, find_contamination(docs, load_corpus_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    found = find_contamination(docs, load_corpus_table(spark, sf_dir, "benchmark"), carried=["text", *DETAILS])
+    return found.where("NOT contaminated").select("doc_id", "text", *DETAILS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

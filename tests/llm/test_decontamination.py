@@ -85,6 +85,14 @@ def test_exactly_a_twentieth_is_contaminated(spark):
     assert rows_of(found.select("doc_id", "contaminated")) == [(1, True), (2, False), (3, False)]
 
 
+def test_clean_documents_are_kept_in_one_pass(spark):
+    docs = frame(spark, [(1, "a needle", "en"), (2, "hay", None)], "doc_id bigint, text string, lang string")
+    found = find_contamination(docs, frame(spark, [(1, "needle")], BENCHMARK), carried=["text", "lang"])
+    clean = found.where("NOT contaminated").select(*docs.columns)
+    assert physical_plan(clean).count("search_benchmark(") == 1 and "Exchange" not in physical_plan(clean)
+    assert rows_of(clean) == [(2, "hay", None)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, [(1, "a")], BENCHMARK)).count() == 0
     clean = find_contamination(documents(spark, [(1, "a b")]), frame(spark, [], BENCHMARK))
@@ -96,7 +104,7 @@ def test_the_sample_corpus(spark, sample_tables):
     texts = dict(sample_rows(tables, "documents", "doc_id", "text"))
     expected = brute_force(texts, sample_rows(tables, "benchmark", "item_id", "text"))
     result = benchmark_contamination(spark, tables)
-    assert "Exchange" not in physical_plan(result)
+    assert physical_plan(result).count("search_benchmark(") == 1 and "Exchange" not in physical_plan(result)
     assert rows_of(result) == [
         (doc_id, n, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 20 * len(hit) >= n > 0)
         for doc_id, (n, hit, ids) in sorted(expected.items())
