@@ -142,38 +142,42 @@ def _reaches(suspects: DataFrame, shingling: Shingling) -> DataFrame:
     return possible.selectExpr("doc_id", "size", f"count * {whole + part} div {part} - size AS reach")
 
 
-def _priced_probes(index: DataFrame) -> DataFrame:
-    """The index lists that each ``unit`` (1 or 2) of a segment would read, if they hold another component's sets.
-
-    A list's largest component is its ``main`` one. The ``cost`` is the number of sets that the probe would meet.
-    """
+def _index_lists(index: DataFrame) -> DataFrame:
+    """Per index list: its largest or ``main`` component, its sets in and outside that, and its ``best`` bounds."""
     extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
     parts = index.where(IS_LISTED).groupBy(*INDEX_KEY, "component").agg(F.count("*").alias("count"), *extremes)
-    lists = parts.groupBy(*INDEX_KEY).agg(
-        F.struct(*extremes).alias("best"),
+    return parts.groupBy(*INDEX_KEY).agg(
         F.max_by("component", "count").alias("main"),
         F.max("count").alias("main_sets"),
         (F.sum("count") - F.max("count")).alias("other_sets"),
+        F.struct(*extremes).alias("best"),
     )
-    # Equal segments meet whole. Segments one shingle apart meet when the larger is shortened.
-    units = "inline(IF(shortened, array((false, 2)), array((false, 1), (true, 2)))) AS (shortened, unit)"
-    probes = index.where("own_band").selectExpr(*SET_COLUMNS, "segment", "signature", units)
-    heavy = HeavyKeys(index, "signature")
+
+
+def _priced(probes: DataFrame, lists: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """The probes whose list may hold a partner from another component. The ``cost`` is the number of sets met."""
     priced = heavy.salt(probes).join(heavy.repeat(lists).hint("merge"), [*INDEX_KEY, "salt"]).drop("salt")
     in_reach = priced.where("best.size <= least(size, reach) AND size <= best.reach").drop("best")
     return in_reach.withColumn("cost", F.expr("other_sets + IF(component = main, 0, main_sets)")).where("cost > 0")
 
 
-def _cheapest_allocation(probes: DataFrame, sizes: DataFrame, bands: SizeBands) -> DataFrame:
-    """The probes of the units that a set can't do without. It has two units per segment and drops the dearest."""
-    segments = probes.groupBy("doc_id", band_of("signature").alias("band"), "segment")
+def _cheapest_allocation(index: DataFrame, bands: SizeBands) -> DataFrame:
+    """The priced probes of the units that a set can't do without. It has two per segment and drops the dearest."""
+    lists, heavy = materialize_table(_index_lists(index)), HeavyKeys(index, "signature")
+    # Equal segments meet whole. Segments one shingle apart meet when the larger is shortened.
+    targets = "inline(IF(shortened, array((false, 2)), array((false, 1), (true, 2)))) AS (shortened, unit)"
+    probes = index.where("own_band").selectExpr(*SET_COLUMNS, "segment", "popular", "signature", targets)
+
+    # A popular segment's own list dwarfs those around it, which are therefore looked up only if it is chosen.
+    quotes = _priced(probes.where("unit = 1 OR NOT popular"), lists, heavy)
+    segments = quotes.groupBy("doc_id", "size", band_of("signature").alias("band"), "segment")
     # A second unit is priced together with the first, so it is never kept without it.
     costs = segments.agg(F.expr("array((1, sum(IF(unit = 1, cost, 0))), (2, sum(cost))) AS costs"))
-    units = costs.selectExpr("doc_id", "band", "segment", "inline(costs) AS (unit, cost)").join(sizes, "doc_id")
-    dearness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("cost"), F.desc("unit"), "segment"))
+    dearness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("cost"), "segment", F.desc("unit")))
+    units = costs.selectExpr("*", "inline(costs) AS (unit, cost)").withColumn("dearness", dearness)
     spare = 2 * segment_count(bands) - (greatest_difference(bands, partner="size") + 1)
-    needed = units.withColumn("dearness", dearness).where(F.col("dearness") > spare)
-    return probes.join(needed.select("doc_id", "segment", "unit"), ["doc_id", "segment", "unit"], "left_semi")
+    dropped = units.where(F.col("dearness") <= spare)
+    return _priced(probes.join(dropped, ["doc_id", "segment", "unit"], "left_anti"), lists, heavy)
 
 
 def _indexed_pairs(suspects: DataFrame, components: Lookup, shingling: Shingling) -> DataFrame:
@@ -183,11 +187,12 @@ def _indexed_pairs(suspects: DataFrame, components: Lookup, shingling: Shingling
     entries = texts.mapInArrow(shingling.neighbourhoods, Shingling.NEIGHBOURHOODS)
     entries = materialize_table(join_lookup(entries, members, "doc_id", heavy=HeavyKeys(texts, "doc_id")))
     # Every meeting involves a whole segment and two components. Most shortened segments can have none.
-    contested = _contested(entries, HeavyKeys(entries, "signature"), all_shortened=F.min("shortened"))
-    index = materialize_table(contested.where("NOT all_shortened").drop("all_shortened"))
+    contested = _contested(entries, HeavyKeys(entries, "signature"), wholes=F.count_if(~F.col("shortened")))
+    same_segment = Window.partitionBy("doc_id", "own_band", "segment")
+    popular = F.max(~F.col("shortened") & (F.col("wholes") > PAGE_SETS)).over(same_segment)
+    index = materialize_table(contested.where("wholes > 0").withColumn("popular", popular).drop("wholes"))
     sketches = Lookup(texts.mapInArrow(shingling.sketches, Shingling.SKETCHES))
-    probes = materialize_table(_priced_probes(index))
-    probes = materialize_table(_cheapest_allocation(probes, suspects.select("doc_id", "size"), bands))
+    probes = materialize_table(_cheapest_allocation(index, bands))
 
     # The main component's sets fill the pages below 0, which its own members skip.
     main_pages, other_pages = (f"int(ceil({side}_sets / {PAGE_SETS}))" for side in ("main", "other"))

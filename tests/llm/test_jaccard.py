@@ -10,10 +10,10 @@ import pytest
 
 from clickmill.llm import jaccard
 from clickmill.llm.jaccard import near_duplicate_groups, similar_pairs
-from clickmill.llm.segments import Shingling, screened
+from clickmill.llm.segments import Shingling, SizeBands, screened
 from clickmill.session import session_settings
 from tests.llm.texts import by_id, documents, edited, odd_rows, prose
-from tests.support import LARGE_DATA_ROUTES, rows_of
+from tests.support import LARGE_DATA_ROUTES, frame, rows_of
 
 
 def shingle_sets(texts, length):
@@ -94,6 +94,21 @@ def test_a_task_sends_a_common_signature_once():
     assert max(Counter(sent["signature"].to_pylist()).values()) == 1
 
 
+def test_a_set_reads_only_its_shortest_lists(spark):
+    # A set of 8 may differ from a partner in one shingle, so it needs 2 of the 10 units on its 5 segments.
+    bands, lengths = SizeBands(0.8), [5, 2, 9, 7, 6]
+    assert bands.segments[0] == len(lengths)
+    entries = [
+        (doc_id, doc_id, 8, 10, segment, 64 * segment, shortened, doc_id == 0, False)
+        for segment, length in enumerate(lengths)
+        for doc_id, shortened in [*((doc_id, False) for doc_id in range(length)), (99, True)]
+    ]
+    sets = "doc_id bigint, component bigint, size bigint, reach bigint"
+    schema = f"{sets}, segment int, signature bigint, shortened boolean, own_band boolean, popular boolean"
+    probes = jaccard._cheapest_allocation(frame(spark, entries, schema), bands)
+    assert rows_of(probes.select("segment", "unit")) == [(1, 1), (1, 2)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
