@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.corpus import or_empty
 from clickmill.operators.ranking import with_position
-from clickmill.operators.skew import Lookup, join_lookup
+from clickmill.operators.skew import HeavyKeys, Lookup, join_lookup
 from clickmill.plans.shaping import with_column_once
 
 # No task collects more turns of one conversation than this.
@@ -70,6 +70,38 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return numbered.selectExpr("conv_id", f"(block, position div {turns_per_part}) AS part", "place", "text")
 
 
+def _seams_by_window(ends: DataFrame) -> DataFrame:
+    along = Window.partitionBy("conv_id").orderBy("part")
+    return ends.select(
+        "conv_id",
+        "part",
+        (F.row_number().over(along).cast("bigint") - 1).alias("number"),
+        F.lag("last_role").over(along).alias("previous_role"),
+        F.lead("part").over(along).isNull().alias("is_last"),
+    )
+
+
+def _seams_by_position(ends: DataFrame) -> DataFrame:
+    # Inside a struct, a null id joins like any other.
+    placed = with_position(ends.orderBy("conv_id", "part")).withColumn("key", F.struct("conv_id"))
+    bounds = placed.groupBy("key").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    handed_on = placed.selectExpr("key", "position + 1 AS position", "last_role AS previous_role")
+    linked = join_lookup(placed, bounds, "key").join(handed_on, ["key", "position"], "left")
+    return linked.selectExpr(
+        "conv_id", "part", "position - first AS number", "previous_role", "position = last AS is_last"
+    )
+
+
+def _seams(rows: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """Each part's ``number`` in its conversation, the ``previous_role`` that it follows, and whether it ``is_last``.
+
+    The parts of an ordinary conversation meet in one task. Those of a ``heavy`` one are sorted across the cluster.
+    """
+    ordinary, endless = heavy.split(rows.groupBy("conv_id", "part").agg(F.max("place")["role"].alias("last_role")))
+    seams = _seams_by_window(ordinary)
+    return seams.unionByName(_seams_by_position(endless)) if heavy.found else seams
+
+
 def _merged_runs(turns: Column) -> Column:
     """Sorted turns as runs of one ``role``, each with its ``texts``."""
 
@@ -132,14 +164,7 @@ def format_conversations(
     """
     rows = _in_parts(turns, turns_per_part)
     # What a part must know of its neighbours is worked out without their texts, and then shuffled with its own.
-    along = Window.partitionBy("conv_id").orderBy("part")
-    seams = rows.groupBy("conv_id", "part").agg(F.max("place")["role"].alias("last_role")).select(
-        "conv_id",
-        "part",
-        (F.row_number().over(along) - 1).alias("number"),
-        F.lag("last_role").over(along).alias("previous_role"),
-        F.lead("part").over(along).isNull().alias("is_last"),
-    )
+    seams = _seams(rows, HeavyKeys(turns, "conv_id"))
     collected = F.sort_array(F.collect_list(F.when(F.isnull("number"), F.struct("place", "place.role", "text"))))
     parts = rows.unionByName(seams, allowMissingColumns=True).groupBy("conv_id", "part")
     parts = parts.agg(collected.alias("turns"), *(F.max(name).alias(name) for name in seams.columns[2:]))
