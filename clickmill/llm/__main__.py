@@ -15,7 +15,7 @@ from clickmill.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_piec
 from clickmill.llm.pii import corpus_tagger, redacted
 from clickmill.llm.quality_model import score_quality
 from clickmill.llm.quality_rules import judge_quality
-from clickmill.llm.sharding import shard_by_text
+from clickmill.llm.sharding import place_documents, shard_by_text, write_shards
 from clickmill.llm.substrings import remove_repeated_passages
 from clickmill.llm.tokens import token_pieces
 from clickmill.session import build_session
@@ -31,20 +31,24 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "licenses": (lambda docs: scan_licenses(docs, common_notices(docs.sparkSession)), ["documents"]),
     "redact": (lambda docs: docs.select("doc_id", redacted("text", corpus_tagger(docs)).alias("text")), ["documents"]),
     "shard": (shard_by_text, ["documents"]),
+    "write-shards": (lambda docs: place_documents(docs, shard_by_text(docs)), ["documents"]),
     "pack": (lambda docs: assemble_sequences(pack_pieces(token_pieces(docs, SEQUENCE_TOKENS))), ["documents"]),
     "format-chats": (format_conversations, ["conversations"]),
 }
+# The commands whose result isn't one plain table.
+WRITERS = {"write-shards": write_shards}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="clickmill.llm", description=__doc__)
     parser.add_argument("command", choices=COMMANDS)
     parser.add_argument("--tables", required=True, help="the folder with documents.parquet and the other inputs")
-    parser.add_argument("--save-to", required=True, help="the table to write or replace")
+    parser.add_argument("--save-to", required=True, help="the table to write or replace; for shards, a new folder")
     options = parser.parse_args(arguments)
     spark = spark or build_session(f"clickmill {options.command}")
     operator, names = COMMANDS[options.command]
-    write_table(operator(*(load_corpus_table(spark, options.tables, name) for name in names)), options.save_to)
+    write = WRITERS.get(options.command, write_table)
+    write(operator(*(load_corpus_table(spark, options.tables, name) for name in names)), options.save_to)
 
 
 if __name__ == "__main__":

@@ -24,6 +24,7 @@ from clickmill.plans.scratch import materialize, materialize_table
 
 SHARDS = 24
 ITERATIONS = 10
+ROWS_PER_FILE = 50_000
 
 
 def _even_sizes(total: int, shards: int) -> list[int]:
@@ -156,6 +157,34 @@ def shard_by_text(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     return records.drop("digest").join(assign_shards(records, links, shards), "doc_id")
 
 
+def place_documents(docs: DataFrame, assigned: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``text`` and the ``carried`` columns of the documents, with their ``assigned`` shard and slot.
+
+    Null and repeated ``doc_id`` are treated as in ``one_row_per_id``. Documents that have no place are left out.
+    """
+    return join_lookup(one_row_per_id(docs, *carried), assigned.select("doc_id", "shard", "slot"), "doc_id")
+
+
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Store ``place_documents`` in the new folder ``path``, and return a manifest of the files as read back.
+
+    A shard is cut into chunks of ``rows_per_file`` slots, so it is written by as many tasks as it needs. Each chunk
+    is a Parquet file in slot order under ``shard=<n>/chunk=<n>/``. The manifest has its ``rows``, its ``text_bytes``
+    and a ``checksum`` of its slots, ids and texts. A null text stays null, and no documents give no chunks.
+    """
+    if rows_per_file < 1:
+        raise ValueError("a file must hold at least one row")
+    rows = placed.withColumn("chunk", F.expr(f"slot div {rows_per_file}"))
+    ordered = rows.repartition("shard", "chunk").sortWithinPartitions("shard", "chunk", "slot")
+    ordered.write.partitionBy("shard", "chunk").parquet(path)
+    stored = placed.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.groupBy("shard", "chunk").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.octet_length(or_empty("text"))).alias("text_bytes"),
+        F.bit_xor(F.xxhash64("slot", "doc_id", "text")).alias("checksum"),
+    )
+
+
 def corpus_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in 24 shards with equally many rows, copies together."""
     return shard_by_text(load_corpus_table(spark, tables)).selectExpr(

@@ -4,10 +4,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-from clickmill.llm.sharding import assign_shards, corpus_shards, cut_links, shard_by_text
+import pyarrow.parquet as pq
+
+from clickmill.llm.__main__ import main
+from clickmill.llm.sharding import assign_shards, corpus_shards, cut_links, place_documents, shard_by_text, write_shards
 from clickmill.session import session_settings
-from tests.llm.texts import by_id, documents, odd_rows, sample_rows, with_clashes
-from tests.support import LARGE_DATA_ROUTES, frame, rows_of
+from tests.llm.texts import DOCUMENTS, by_id, documents, odd_rows, sample_rows, with_clashes
+from tests.support import LARGE_DATA_ROUTES, frame, rows_of, write_parquet
 
 LINKS = "a bigint, b bigint"
 
@@ -50,6 +53,29 @@ def test_no_documents(spark):
     assert shard_by_text(documents(spark, [])).count() == 0
 
 
+def test_written_shards_hold_every_document_once_in_slot_order(spark, tmp_path):
+    rows = [*odd_rows(random.Random(3)), *((number, f"text {number}") for number in range(1_000, 1_030))]
+    texts = by_id(rows)
+    ids = random.Random(4).sample(sorted(texts), len(texts))
+    places = [(doc_id, at % 2, at // 2) for at, doc_id in enumerate(ids)]
+    placed = place_documents(documents(spark, rows), frame(spark, places, "doc_id bigint, shard bigint, slot bigint"))
+    manifest = write_shards(placed, str(tmp_path / "shards"), rows_per_file=8).collect()
+    for shard, chunk, count, text_bytes, _ in manifest:
+        (file,) = tmp_path.glob(f"shards/shard={shard}/chunk={chunk}/*.parquet")
+        expected = [(doc_id, texts[doc_id]) for doc_id in ids[shard::2][8 * chunk : 8 * chunk + 8]]
+        assert [(row["doc_id"], row["text"] or "") for row in pq.read_table(file).to_pylist()] == expected
+        assert (count, text_bytes) == (len(expected), sum(len(text.encode()) for _, text in expected))
+    assert sum(entry.rows for entry in manifest) == len(texts)
+    assert write_shards(placed.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_shards_are_written_from_the_command_line(spark, tmp_path):
+    write_parquet(tmp_path / "documents.parquet", [(1, "a b", "en", "web", 3), (2, None, None, None, None)], DOCUMENTS)
+    main(["write-shards", "--tables", str(tmp_path), "--save-to", str(tmp_path / "out")], spark)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(written.select("doc_id", "text", "slot")) == [(1, "a b", 0), (2, None, 0)]
+
+
 def test_the_sample_corpus_keeps_its_copies_together(spark, sample_tables):
     tables = sample_tables("sf0.01")
     texts, assigned = dict(sample_rows(tables, "documents", "doc_id", "text")), corpus_shards(spark, tables).collect()
