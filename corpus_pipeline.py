@@ -5,6 +5,7 @@ return the columns of ``documents``; other columns are dropped. Rows without a `
 rows that share one only that with the greatest text goes on. No documents in give no rows out.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from clickmill.llm.pii import corpus_tagger, redacted
 from clickmill.llm.quality_rules import judge_quality
 from clickmill.operators.skew import join_lookup
 from clickmill.plans.scratch import temporary_steps, work_folder
+from clickmill.sources.folders import Journal
 from clickmill.sources.tables import write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -73,10 +75,25 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared checkpoint folder and read from there."""
-    folder, docs = work_folder(spark, "corpus_pipeline"), load_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Apply the stages that no earlier run has finished in ``folder``, and return the last one's result.
+
+    Each result is written to a fresh table there, recorded and then reread, so a run that fails loses only the
+    stage that it was in. The input tables must not change between runs that share a folder.
+    """
+    progress = Journal(spark, f"{folder}/_progress")
+    finished, state = progress.latest()
+    if state and state["tables"] != sf_dir:
+        raise ValueError(f"{folder} holds the stages of {state['tables']}")
+    docs = spark.read.parquet(state["result"]) if state else load_corpus_table(spark, sf_dir)
+    for number, (name, stage) in enumerate(STAGES[finished + 1 :], finished + 1):
+        result = f"{folder}/{name}-{uuid.uuid4().hex}"
         with temporary_steps(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            docs = write_table(stage(spark, docs, sf_dir), result)
+        progress.record(number, {"tables": sf_dir, "stage": name, "result": result})
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, keeping their results in a fresh part of the shared checkpoint folder."""
+    return resume(spark, sf_dir, work_folder(spark, "corpus_pipeline"))

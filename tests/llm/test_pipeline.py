@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from clickmill.llm.__main__ import main
 from tests.llm.texts import DOCUMENTS, documents, edited, odd_rows, prose
@@ -51,6 +53,27 @@ def test_an_empty_corpus_runs_to_the_end(spark, tmp_path):
     assert packed.count() == 0 and "sequence_id" in packed.columns
 
 
+def test_a_failed_run_resumes_at_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
+    tables, folder, begun = write_corpus(tmp_path, [(1, "", "en", "web", 0)], []), str(tmp_path / "stages"), []
+
+    def adding(letter):
+        def stage(spark, docs, tables):
+            begun.append(letter)
+            added = "string(raise_error('stopped'))" if begun == ["a", "b"] else repr(letter)
+            return docs.selectExpr(f"text || {added} AS text")
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(letter, adding(letter)) for letter in "abc"])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.resume(spark, tables, folder)
+    for _ in range(2):
+        assert [row.text for row in corpus_pipeline.resume(spark, tables, folder).collect()] == ["abc"]
+    assert begun == ["a", "b", "b", "c"]
+    with pytest.raises(ValueError, match="holds the stages"):
+        corpus_pipeline.resume(spark, str(tmp_path / "other"), folder)
+
+
 def test_an_operator_runs_from_the_command_line(spark, tmp_path):
     tables = write_corpus(tmp_path, [(1, "a b", "en", "web", 3), (2, None, None, None, None)], [])
     main(["pack", "--tables", tables, "--save-to", str(tmp_path / "out")], spark)
