@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.catalog import table_queries
 from clickmill.jobs import archive, features, hourly_sales, mart, ratings, relevance, topic_audit, users_items
+from clickmill.jobs.compaction import list_superseded, run_archive_compaction
 from clickmill.jobs.visit_log import compare_domain_rules, run_visit_log_clean
 from clickmill.jobs.weblogs import run_weblog_flatten, run_weblog_merge
 from clickmill.models import audiences, film_ratings, forecasts, propensity, recommendations, segments, site_categories
@@ -50,6 +51,8 @@ COMMANDS: dict[str, Callable] = {
     "archive": archive.run_archive,
     "archive-increment": archive.run_archive_increment,
     "archive-merge": archive.run_archive_merge,
+    "archive-compact": run_archive_compaction,
+    "archive-superseded": list_superseded,
     "reconcile": archive.reconcile,
     "quarantine": topic_audit.run_topic_quarantine,
     "backfill-hourly-sales": hourly_sales.run_hourly_sales_backfill,

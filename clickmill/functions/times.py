@@ -3,6 +3,8 @@
 They are plain arithmetic on the epoch, so no result depends on the session's time zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,3 +73,11 @@ def daypart(ms: ColumnOrName) -> Column:
     """``work``, ``evening`` or ``night``. A missing time counts as night."""
     hour = utc_hour(ms)
     return F.when(hour.between(*WORK_HOURS), "work").when(hour.between(*EVENING_HOURS), "evening").otherwise("night")
+
+
+def parse_day_key(key: str) -> date | None:
+    """The day that a folder's ``yyyyMMdd`` names, or None if it names no real one."""
+    try:
+        return date.fromisoformat(key) if len(key) == 8 and key.isdigit() else None
+    except ValueError:
+        return None

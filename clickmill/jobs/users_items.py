@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Collection, Iterable
-from datetime import date
 from functools import reduce
 from itertools import groupby
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.measures import total
+from clickmill.functions.times import parse_day_key
 from clickmill.operators.events import item_events
 from clickmill.plans.scratch import materialize_with
 from clickmill.plans.shaping import concurrently
@@ -85,14 +85,8 @@ def users_items_update(spark: SparkSession, tables: str) -> DataFrame:
 
 def weeks_of(day_keys: Iterable[str]) -> list[list[str]]:
     """The keys that are real ``yyyyMMdd`` dates, grouped into Monday-to-Sunday weeks, oldest first."""
-
-    def week(key: str) -> tuple[int, int] | None:
-        try:
-            return date.fromisoformat(key).isocalendar()[:2] if len(key) == 8 and key.isdigit() else None
-        except ValueError:
-            return None
-
-    return [list(days) for _, days in groupby(sorted(filter(week, day_keys)), week)]
+    real = sorted(filter(parse_day_key, day_keys))
+    return [list(days) for _, days in groupby(real, lambda key: parse_day_key(key).isocalendar()[:2])]
 
 
 def run_users_items_catch_up(

@@ -1,7 +1,10 @@
-"""The event archive: JSON lines under ``<root>/<event type>/p_date=<yyyyMMdd>/``."""
+"""The event archive: JSON lines under ``<root>/<event type>/p_date=<yyyyMMdd>/``, and Parquet for compacted days."""
 
+import json
 import random
+import uuid
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +13,98 @@ from pyspark.sql import functions as F
 from clickmill.functions.events import BUY, VIEW
 from clickmill.plans.shaping import concurrently
 from clickmill.sources import schemas
-from clickmill.sources.folders import Folder
+from clickmill.sources.folders import Folder, Journal
 from clickmill.sources.tables import empty_table
 
 DAY_FOLDER_PREFIX = "p_date="
+STORED_RECORD = f"{schemas.EVENT_ARCHIVE}, msg_partition bigint, msg_offset bigint, p_date string"
+ABSORBED_LIST = "_absorbed.json"
+
+
+@dataclass(frozen=True)
+class DayFiles:
+    """The size of each file that holds a day's records, by path, and the JSON files that no longer count."""
+
+    json: dict[str, int]
+    parquet: dict[str, int]
+    absorbed: list[str]
+
+
+class TypeFolder:
+    """The files of one event type, as they were published when this object was made.
+
+    A compaction writes ``_compacted/<run>/day=<yyyyMMdd>/`` and lists there the JSON files that it absorbed. One
+    journal record then makes ``run`` current for its days, so a reader sees their old files or their new ones.
+    """
+
+    def __init__(self, folder: Folder):
+        self.spark = folder.spark
+        self.folder = folder
+        self.compactions = folder / "_compacted"
+        self.journal = Journal(self.spark, f"{self.compactions.path}/_journal")
+        self.version, self.runs = self.journal.latest()
+
+    def _json_days(self) -> list[str]:
+        return [name.partition("=")[2] for name in self.folder.names() if name.startswith(DAY_FOLDER_PREFIX)]
+
+    def json_folder(self, day: str) -> Folder:
+        return self.folder / f"{DAY_FOLDER_PREFIX}{day}"
+
+    def parquet_folder(self, day: str, run: str) -> Folder:
+        return self.compactions / f"{run}/day={day}"
+
+    def days(self) -> set[str]:
+        return {*self._json_days(), *self.runs}
+
+    def files(self, day: str) -> DayFiles:
+        folder = self.json_folder(day)
+        sizes = folder.sizes()
+        if day not in self.runs:
+            return DayFiles(sizes, {}, [])
+        compacted = self.parquet_folder(day, self.runs[day])
+        absorbed = {f"{folder.path}/{name}" for name in json.loads(compacted.read_text(ABSORBED_LIST))}
+        late = {path: size for path, size in sizes.items() if path not in absorbed}
+        return DayFiles(late, compacted.sizes(), sorted(absorbed & sizes.keys()))
+
+    def scan(self, days: Collection[DayFiles], folders: Sequence[str] = (), mode: str = "PERMISSIVE") -> DataFrame:
+        """The records in the files of ``days`` and in whole JSON ``folders``, and whether each is ``compacted``."""
+        json_paths = [*folders, *(path for files in days for path in files.json)]
+        parquet_paths = [path for files in days for path in files.parquet]
+        parts = []
+        if json_paths:
+            lines = self.spark.read.schema(STORED_RECORD).options(basePath=self.folder.path, mode=mode)
+            parts.append(lines.json(json_paths).withColumn("compacted", F.lit(False)))
+        if parquet_paths:
+            columns = self.spark.read.schema(STORED_RECORD).parquet(*parquet_paths)
+            parts.append(columns.withColumn("compacted", F.lit(True)))
+        return _united(self.spark, parts)
+
+    def read(self, days: Collection[str | None] | None = None) -> DataFrame:
+        """Every record once. Compacted days that aren't among ``days`` are left out without being listed."""
+        if not self.runs:
+            return self.scan([], [self.folder.path])
+        plain = [self.json_folder(day).path for day in self._json_days() if day not in self.runs]
+        return self.scan([self.files(day) for day in self.runs if days is None or day in days], plain)
+
+    def new_run(self) -> str:
+        return f"{self.version + 1:06d}-{uuid.uuid4().hex}"
+
+    def publish(self, run: str, replaced: dict[str, DayFiles]) -> None:
+        """Put a run's days in place of the files that it read. This fails if another run has published meanwhile."""
+        for day, files in replaced.items():
+            names = [path.rpartition("/")[2] for path in (*files.absorbed, *files.json)]
+            self.parquet_folder(day, run).write_text(ABSORBED_LIST, json.dumps(names))
+        self.journal.record(self.version + 1, self.runs | dict.fromkeys(replaced, run))
+
+    def superseded(self) -> list[str]:
+        absorbed = [path for day in self.runs for path in self.files(day).absorbed]
+        runs = [self.compactions / run for run in self.compactions.names()]
+        written = {f"{run.path}/{day}" for run in runs for day in run.names()}
+        return absorbed + sorted(written - {self.parquet_folder(day, run).path for day, run in self.runs.items()})
+
+
+def _united(spark: SparkSession, parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, f"{STORED_RECORD}, compacted boolean")
 
 
 class EventArchive:
@@ -36,27 +127,37 @@ class EventArchive:
             raise FileNotFoundError(f"there is no event archive at {root}")
         return cls(spark, root, folder.names()) if all_types else cls(spark, root)
 
+    def type_folders(self) -> list[TypeFolder]:
+        return [TypeFolder(folder) for event_type in self.types if (folder := self.root / event_type).exists()]
+
     def days(self) -> list[str]:
-        """The names of the day folders, found by listing alone."""
-        names = {name for event_type in self.types for name in (self.root / event_type).names()}
-        return sorted(name.removeprefix(DAY_FOLDER_PREFIX) for name in names if name.startswith(DAY_FOLDER_PREFIX))
+        """The names of the stored days, found without reading a record."""
+        return sorted({day for stored in self.type_folders() for day in stored.days()})
 
-    def read(self, days: Collection[str | None] | None = None, positions: bool = False) -> DataFrame:
+    def read(
+        self, days: Collection[str | None] | None = None, positions: bool = False, storage: bool = False
+    ) -> DataFrame:
         """The archived events with their ``p_date``.
 
         Only the folders of ``days`` are opened, None among them standing for undated events.
         ``positions`` adds the topic partition and offset, which incremental writers store.
+        ``storage`` adds whether a record is ``compacted`` into Parquet.
         """
-        extra = ", msg_partition bigint, msg_offset bigint" if positions else ""
-        schema = f"{schemas.EVENT_ARCHIVE}{extra}, p_date string"
-        folders = [folder for event_type in self.types if (folder := self.root / event_type).exists()]
-        parts = [self.spark.read.schema(schema).json(folder.path) for folder in folders]
-        events = reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, schema)
+        events = _united(self.spark, [stored.read(days) for stored in self.type_folders()])
+        events = events if positions else events.drop("msg_partition", "msg_offset")
+        events = events if storage else events.drop("compacted")
         if days is None:
             return events
         wanted = F.col("p_date").isin([day for day in days if day is not None])
         return events.where(wanted | F.col("p_date").isNull() if None in days else wanted)
 
+    def superseded(self) -> list[str]:
+        """The paths that compactions have replaced or abandoned. Ask while none is running.
+
+        No new read opens them, so the archive's owner can remove them once the reads begun earlier have ended.
+        """
+        return [path for stored in self.type_folders() for path in stored.superseded()]
+
     def replace(self, events: DataFrame) -> None:
         """Make ``events`` the whole archive; days that they lack disappear."""
         self._write(events, "overwrite", {"partitionOverwriteMode": "static"})

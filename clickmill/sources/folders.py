@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+HIDDEN = ("_", ".")
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. It has no way to delete anything."""
@@ -30,7 +32,14 @@ class Folder:
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(HIDDEN))
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file among ``names``, by its path."""
+        if not self.exists():
+            return {}
+        entries = {status.getPath().getName(): status.getLen() for status in self._system.listStatus(self._path)}
+        return {f"{self.path}/{name}": entries[name] for name in sorted(entries) if not name.startswith(HIDDEN)}
 
     def size(self) -> int:
         """The bytes of all files at or under this path."""
