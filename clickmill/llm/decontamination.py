@@ -41,39 +41,53 @@ WORD_RULE = word_rule(bytes(code for code in range(128) if not chr(code).isalnum
 LONGEST_BLOCK = 3
 # A batch is searched by many cursors in step, each responsible for this many positions.
 LANE_WORDS = 128
-COMPARISONS_AT_ONCE = 1 << 20
+# A window that many items share is traced back to about this many of them at a time.
+OWNERS_AT_ONCE = 1 << 20
+
+
+def _hashes(symbols: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """A hash, best in its high bits, of the ``length`` symbols up to each of the ``ends``."""
+    hashes = np.zeros(len(ends), np.uint64)
+    for back in range(length):
+        hashes = (hashes + symbols[ends - back]) * GOLDEN_RATIO
+    return hashes
 
 
 class ShiftTable:
-    """The search tables for patterns of similar length. A pattern is a stretch of ``symbols``."""
+    """The search tables for the patterns of one ``length``. A pattern is a stretch of ``symbols``.
+
+    Items written from a template end in the same words by the thousand. A suffix's bucket is therefore ordered by
+    a hash of its patterns' prefixes, so that a common phrase costs a binary search and not a pass over the bucket.
+    """
 
-    def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, numbers: np.ndarray):
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, length: int, numbers: np.ndarray):
         self.symbols = symbols
-        self.reach = int(lengths.min())
-        self.block = min(LONGEST_BLOCK, max(self.reach // 2, 1))
+        self.length = length
+        self.block = min(LONGEST_BLOCK, max(length // 2, 1))
         self.bits = max(16, (2 * len(starts)).bit_length())
 
-        # A block that ends ``shift`` symbols before some pattern's reach allows no greater jump than that.
-        longest = self.reach - self.block + 1
+        # A block that ends ``shift`` symbols before the end of some pattern allows no greater jump than that.
+        longest, ends = length - self.block + 1, starts + length - 1
         self.shifts = np.full(1 << self.bits, longest, np.min_scalar_type(longest))
         for shift in reversed(range(longest)):
-            self.shifts[self._block_hashes(symbols, starts + self.reach - 1 - shift)] = shift
+            self.shifts[self._block_hashes(symbols, ends - shift)] = shift
 
-        suffixes = self._block_hashes(symbols, starts + self.reach - 1)
-        order = np.argsort(suffixes, kind="stable")
-        self.suffixes, self.starts, self.lengths, self.numbers = (
-            values[order].astype(np.int32) for values in (suffixes, starts, lengths, numbers)
-        )
+        keys = self._keys(symbols, ends)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.starts, self.numbers = starts[order].astype(np.int32), numbers[order].astype(np.int32)
 
     def _block_hashes(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(len(ends), np.uint64)
-        for back in range(self.block):
-            hashes = (hashes + symbols[ends - back]) * GOLDEN_RATIO
-        return (hashes >> (64 - self.bits)).astype(np.int32)
+        return _hashes(symbols, ends, self.block) >> (64 - self.bits)
+
+    def _keys(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The suffix's bucket in the high bits, and the hash of the prefix before it in the others."""
+        prefixes = _hashes(symbols, ends - self.block, self.length - self.block)
+        return self._block_hashes(symbols, ends) << (64 - self.bits) | prefixes >> self.bits
 
     def _possible_ends(self, text: np.ndarray) -> np.ndarray:
         """The positions that the shifts can't skip."""
-        cursors = np.arange(self.reach - 1, len(text), LANE_WORDS)
+        cursors = np.arange(self.length - 1, len(text), LANE_WORDS)
         stops, found = np.minimum(cursors + LANE_WORDS, len(text)), [cursors[:0]]
         while len(cursors):
             shifts = self.shifts[self._block_hashes(text, cursors)]
@@ -82,20 +96,22 @@ class ShiftTable:
             cursors, stops = cursors[cursors < stops], stops[cursors < stops]
         return np.concatenate(found)
 
-    def search(self, text: np.ndarray, left: np.ndarray) -> Iterator[np.ndarray]:
-        """Occurrences as rows of position, length and pattern number. None is longer than what is ``left``."""
+    def candidates(self, text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions to compare and the pattern for each. No pattern is longer than what is ``left`` there."""
         ends = self._possible_ends(text)
-        suffixes = self._block_hashes(text, ends)
-        buckets = np.searchsorted(self.suffixes, suffixes)
-        sizes = np.searchsorted(self.suffixes, suffixes, "right") - buckets
-        for part in even_cuts(sizes, COMPARISONS_AT_ONCE):
-            at, patterns = np.repeat(ends[part] - self.reach + 1, sizes[part]), ranges(buckets[part], sizes[part])
-            equal = self.lengths[patterns] <= left[at]
-            for step in range(self.lengths[patterns].max(initial=0)):
-                at, patterns = at[equal], patterns[equal]
-                offset = np.minimum(step, self.lengths[patterns] - 1)
-                equal = text[at + offset] == self.symbols[self.starts[patterns] + offset]
-            yield np.column_stack([at, self.lengths[patterns], self.numbers[patterns]])[equal]
+        ends = ends[left[ends - self.length + 1] >= self.length]
+        keys = self._keys(text, ends)
+        firsts = np.searchsorted(self.keys, keys)
+        sizes = np.searchsorted(self.keys, keys, "right") - firsts
+        return np.repeat(ends - self.length + 1, sizes), ranges(firsts, sizes)
+
+    def search(self, text: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The ``candidates`` that are equal word for word, as rows of position, length and pattern number."""
+        at, patterns = self.candidates(text, left)
+        for offset in range(self.length):
+            equal = text[at + offset] == self.symbols[self.starts[patterns] + offset]
+            at, patterns = at[equal], patterns[equal]
+        return np.column_stack([at, np.full(len(at), self.length), self.numbers[patterns]])
 
 
 class BenchmarkIndex:
@@ -119,23 +135,29 @@ class BenchmarkIndex:
 
         # The shortest pattern limits every jump, so short items get tables of their own.
         starts, lengths = starts[first], lengths[first]
-        classes = np.log2(lengths).astype(int)
-        groups = (np.flatnonzero(classes == size) for size in np.unique(classes))
-        self.tables = [ShiftTable(symbols, starts[group], lengths[group], group) for group in groups]
+        groups = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
+        self.tables = [ShiftTable(symbols, starts[group], length, group) for length, group in groups.items()]
 
     def _symbols(self, words: Words) -> np.ndarray:
         """Each word's number in the vocabulary, from 1, or 0."""
         return (pc.index_in(words.strings(), self.vocabulary).fill_null(-1).to_numpy() + 1).astype(np.uint32)
 
+    def _owners(self, rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's row and an item, in order, from pairs of a row and a window's number."""
+        rows, numbers = np.divmod(np.unique(rows << 32 | numbers), 1 << 32)
+        firsts, pairs = self.owner_bounds[numbers], [rows[:0]]
+        sizes = self.owner_bounds[numbers + 1] - firsts
+        for part in even_cuts(sizes, OWNERS_AT_ONCE):
+            owners = self.owners[ranges(firsts[part], sizes[part])]
+            pairs.append(np.unique(np.repeat(rows[part], sizes[part]) << 32 | owners))
+        return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+
     def search(self, words: Words) -> tuple[pa.ListArray, pa.ListArray]:
         """For each text, the spans that windows occur in and the ids of those windows' items."""
         text = self._symbols(words)
-        found = [rows for table in self.tables for rows in table.search(text, words.left)]
+        found = [table.search(text, words.left) for table in self.tables]
         at, lengths, numbers = np.concatenate([np.empty((0, 3), np.int64), *found]).T
-        rows, numbers = np.divmod(np.unique(words.rows[at] << 32 | numbers), 1 << 32)
-        sizes = self.owner_bounds[numbers + 1] - self.owner_bounds[numbers]
-        owners = self.owners[ranges(self.owner_bounds[numbers], sizes)]
-        rows, owners = np.divmod(np.unique(np.repeat(rows, sizes) << 32 | owners), 1 << 32)
+        rows, owners = self._owners(words.rows[at], numbers)
         item_ids = list_per_row(self.item_ids.take(owners), rows, len(words.counts))
         return words.spans(covered(at, lengths, len(words))), item_ids
 

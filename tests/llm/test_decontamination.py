@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickmill.llm import decontamination
 from clickmill.llm.decontamination import WORD_RULE, BenchmarkIndex, benchmark_contamination, find_contamination
 from clickmill.llm.words import Words
 from tests.llm.texts import by_id, documents, odd_rows, prose, sample_rows, with_clashes
@@ -64,6 +65,43 @@ def test_shifts_skip_nearly_all_of_a_clean_text():
     assert np.mean(table.shifts) > 9
 
 
+def index_of(items):
+    return BenchmarkIndex(pa.table({"item_id": [str(number) for number in range(len(items))], "text": items}), 13)
+
+
+def assert_searches_like_brute_force(index, texts, items):
+    spans, found = index.search(Words(pa.array(texts), WORD_RULE))
+    expected = brute_force(dict(enumerate(texts)), enumerate(items)).values()
+    assert [positions(row) for row in spans.to_pylist()] == [hit for _, hit, _ in expected]
+    assert [sorted(row) for row in found.to_pylist()] == [ids for *_, ids in expected]
+
+
+def test_a_phrase_that_all_items_share_is_not_compared_with_each():
+    draw = random.Random(3)
+    items = [f"{prose(draw, 15)} which of the following {prose(draw, 5)}" for _ in range(2000)]
+    texts = [f"{prose(draw, 50)} which of the following {prose(draw, 50)}" for _ in range(200)] + items[:3]
+    index, words = index_of(items), Words(pa.array(texts), WORD_RULE)
+    (table,) = index.tables
+    compared, _ = table.candidates(index._symbols(words), words.left)
+    assert len(compared) == 3 * (24 - 12)
+    assert_searches_like_brute_force(index, texts, items)
+
+
+def test_colliding_hashes_change_no_result(monkeypatch):
+    monkeypatch.setattr(decontamination, "_hashes", lambda symbols, ends, length: np.zeros(len(ends), np.uint64))
+    draw = random.Random(4)
+    items = [prose(draw, length) for length in (1, 4, 13, 20, 20)]
+    assert_searches_like_brute_force(index_of(items), [prose(draw, 80), *items[1:4], ""], items)
+
+
+def test_a_preamble_leads_to_all_its_items_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(decontamination, "OWNERS_AT_ONCE", 250)
+    draw = random.Random(5)
+    preamble = prose(draw, 20)
+    items = [f"{preamble} {prose(draw, 5)}" for _ in range(100)]
+    assert_searches_like_brute_force(index_of(items), [preamble, prose(draw, 30), items[7], preamble], items)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 900])
 def test_odd_rows_against_brute_force(spark, block_bytes):
     draw = random.Random(2)
