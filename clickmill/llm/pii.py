@@ -23,13 +23,20 @@ TEXT_BYTES_AT_ONCE = 4 << 20
 FINDINGS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
 
 
-def train_tagger(labelled: DataFrame, examples: int = TRAINING_EXAMPLES, steps: int = TRAINING_STEPS) -> Tagger:
+def train_tagger(
+    labelled: DataFrame,
+    examples: int = TRAINING_EXAMPLES,
+    steps: int = TRAINING_STEPS,
+    further_kinds: Sequence[str] = (),
+) -> Tagger:
     """Fit a tagger to texts with their ``spans`` (``kind``, ``start``, ``end``), on at most ``examples`` excerpts.
 
-    Each span yields an excerpt around it, and a text without spans one from its beginning. Null counts as no text
-    or no spans, and spans of an unknown kind are ignored. Having no rows at all is an error.
+    It learns the standard kinds and the ``further_kinds``, such as names, that no pattern can describe. Each span
+    yields an excerpt around it, and a text without spans one from its beginning. Null counts as no text or no
+    spans, and spans of any other kind are ignored. Having no rows at all is an error.
     """
-    known = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & (span["start"] < span["end"]))
+    tagger = Tagger(further_kinds)
+    known = F.filter("spans", lambda span: span["kind"].isin(*tagger.kinds) & (span["start"] < span["end"]))
     texts = labelled.select(or_empty("text").alias("text"), known.alias("spans"))
     slack = f"greatest({EXAMPLE_CHARACTERS} - (span.end - span.start), 1)"
     excerpts = texts.selectExpr("*", "explode_outer(spans) AS span").selectExpr(
@@ -42,12 +49,11 @@ def train_tagger(labelled: DataFrame, examples: int = TRAINING_EXAMPLES, steps:
     excerpts = materialize(excerpts.drop("skip").withColumn("draw", F.xxhash64("*")))
     likely = excerpts.where(F.pmod("draw", F.lit(max(excerpts.count(), 1))) < 2 * examples)
     sample = [
-        (text, [Span(start, KINDS.index(kind), end) for kind, start, end in spans])
+        (text, [Span(start, tagger.kinds.index(kind), end) for kind, start, end in spans])
         for text, spans, _ in likely.orderBy("draw").limit(examples).collect()
     ]
     if not sample:
         raise ValueError("there are no labelled texts to learn from")
-    tagger = Tagger()
     tagger.fit(sample, steps)
     return tagger
 
@@ -93,7 +99,7 @@ def personal_data(text: ColumnOrName, tagger: Tagger) -> Column:
     @F.arrow_udf(FINDINGS)
     def find_personal_data(texts: pa.Array) -> pa.Array:
         found = [
-            [(KINDS[span.kind], span.start, span.end, span.learned) for span in spans]
+            [(tagger.kinds[span.kind], span.start, span.end, span.learned) for span in spans]
             for _, spans in _located(tagger, texts)
         ]
         return pa.array(found, pa.list_(pa.struct(fields)))
@@ -101,24 +107,24 @@ def personal_data(text: ColumnOrName, tagger: Tagger) -> Column:
     return find_personal_data(or_empty(text))
 
 
-def _redact(text: str, spans: Sequence[Span]) -> str:
+def _redact(text: str, spans: Sequence[Span], kinds: Sequence[str]) -> str:
     parts, done = [], 0
     for span in spans:
         if span.start >= done:
-            parts += text[done : span.start], f"[{KINDS[span.kind].upper()}]"
+            parts += text[done : span.start], f"[{kinds[span.kind].upper()}]"
         done = max(done, span.end)
     return "".join([*parts, text[done:]])
 
 
 def redacted(text: ColumnOrName, tagger: Tagger) -> Column:
-    """The text with its ``personal_data`` replaced by ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``.
+    """The text with its ``personal_data`` replaced by their kinds in capitals, such as ``[EMAIL]``.
 
     Overlapping spans go together, under the first one's kind. A null text stays null.
     """
 
     @F.arrow_udf("string")
     def redact_personal_data(texts: pa.Array) -> pa.Array:
-        clean = pa.array([_redact(*located) for located in _located(tagger, texts)], texts.type)
+        clean = pa.array([_redact(*located, tagger.kinds) for located in _located(tagger, texts)], texts.type)
         return pc.if_else(texts.is_valid(), clean, texts)
 
     return redact_personal_data(as_column(text).cast("string"))

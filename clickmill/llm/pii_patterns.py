@@ -72,11 +72,15 @@ def pattern_spans(text: str) -> list[Span]:
 def is_plausible(text: str, span: Span) -> bool:
     """Whether a span that a model proposes cuts no word, and is valid once it is spelt in the standard way.
 
-    A model sees shapes and context. It can't be expected to work out check digits or ranges.
+    A model sees shapes and context. It can't be expected to work out check digits or ranges. A kind beyond
+    ``KINDS`` has no such rules, so any value with a letter or a digit will do.
     """
-    kind, value = KINDS[span.kind], text[span.start : span.end]
+    value = text[span.start : span.end]
     if text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum():
         return False
+    if span.kind >= len(KINDS):
+        return any(map(str.isalnum, value))
+    kind = KINDS[span.kind]
     if kind in ("card", "phone"):
         # Only a check digit can tell a bare run of digits from any other long number.
         is_number = GROUPED_DIGITS.fullmatch(value) or (kind == "card" and value.isdigit())

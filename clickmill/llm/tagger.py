@@ -4,6 +4,7 @@ Arrays are laid out as time, direction, feature and then the windows that are re
 """
 
 from collections.abc import Iterator, Sequence
+from typing import Any
 
 import numpy as np
 
@@ -14,34 +15,39 @@ EMBEDDING = 8
 HIDDEN = 12
 
 # Tag 0 is outside every span. Kind k begins with tag 2k + 1 and goes on with tag 2k + 2.
-TAGS = 1 + 2 * len(KINDS)
+MOST_KINDS = np.iinfo(np.int8).max // 2
 FORBIDDEN = -1e4
 
 # A window reads a margin on either side of the characters that it answers for.
 CORE, MARGIN = 256, 24
 WINDOWS_AT_ONCE = 768
 
-# One symbol per code point: case, the value of a digit and the kind of a non-ASCII letter don't matter.
+# One symbol per code point: the value of a digit and the kind of a non-ASCII letter don't matter.
 SYMBOLS = 129
-SYMBOL_OF_BYTE = bytes(min(code, 128) for code in bytes.maketrans(b"123456789", b"0" * 9).lower())
+SYMBOL_OF_BYTE = bytes(min(code, 128) for code in bytes.maketrans(b"123456789", b"0" * 9))
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
-def symbols_of(text: str) -> bytes:
-    return text.encode().translate(SYMBOL_OF_BYTE, CONTINUATION_BYTES)
-
-
 def _log_sum(scores: np.ndarray, axis: int) -> np.ndarray:
     top = scores.max(axis)
     return top + np.log(np.exp(scores - np.expand_dims(top, axis)).sum(axis))
 
 
 class Tagger:
-    """The weights, untrained at first. ``fit`` learns them and ``spans`` applies them."""
-
-    def __init__(self, seed: int = 0):
+    """The weights, untrained at first. ``fit`` learns them and ``spans`` applies them.
+
+    Its ``kinds`` are the standard ones and then the ``further_kinds``. Case says nothing about the former, so it
+    is read only if there are further ones, such as names.
+    """
+
+    def __init__(self, further_kinds: Sequence[str] = (), seed: int = 0):
+        self.kinds = tuple(dict.fromkeys([*KINDS, *further_kinds]))
+        if len(self.kinds) > MOST_KINDS:
+            raise ValueError(f"a tagger tells at most {MOST_KINDS} kinds apart")
+        self.tag_count = tags = 1 + 2 * len(self.kinds)
+        self._alphabet = SYMBOL_OF_BYTE.lower() if self.kinds == KINDS else SYMBOL_OF_BYTE
         self._draw = np.random.default_rng(seed)
-        shapes = (EMBEDDING, SYMBOLS), (2, 4 * HIDDEN, HIDDEN + EMBEDDING + 1), (2, TAGS, HIDDEN), (TAGS, TAGS)
+        shapes = (EMBEDDING, SYMBOLS), (2, 4 * HIDDEN, HIDDEN + EMBEDDING + 1), (2, tags, HIDDEN), (tags, tags)
         self.weights = [
             self._draw.normal(0, scale, shape).astype(np.float32)
             for scale, shape in zip((0.5, 0.15, 0.3, 0.0), shapes, strict=True)
@@ -51,9 +57,23 @@ class Tagger:
         self.recurrent[:, HIDDEN : 2 * HIDDEN, -1] = 1
         self.moves[:, 1::2] = -2
 
+    def state(self) -> dict[str, Any]:
+        """What has been learnt, as plain values."""
+        return {"kinds": list(self.kinds), "weights": [weights.tolist() for weights in self.weights]}
+
+    @classmethod
+    def from_state(cls, state: dict[str, Any]) -> "Tagger":
+        tagger = cls(state["kinds"])
+        for weights, stored in zip(tagger.weights, state["weights"], strict=True):
+            weights[...] = stored
+        return tagger
+
+    def _symbols(self, text: str) -> bytes:
+        return text.encode().translate(self._alphabet, CONTINUATION_BYTES)
+
     def _transitions(self) -> np.ndarray:
         """The score of each tag (row) being followed by each other. A span goes on only from its own kind."""
-        before, after = np.indices((TAGS, TAGS))
+        before, after = np.indices(self.moves.shape)
         allowed = (after % 2 == 1) | (after == 0) | (before == after) | (before == after - 1)
         return np.where(allowed, self.moves, np.float32(FORBIDDEN))[:, :, None]
 
@@ -78,7 +98,7 @@ class Tagger:
             yield inputs, gates, memory, hidden
 
     def _emissions(self, steps: Iterator[tuple[np.ndarray, ...]], shape: tuple[int, int]) -> np.ndarray:
-        scores = np.zeros((shape[0], TAGS, shape[1]), np.float32)
+        scores = np.zeros((shape[0], self.tag_count, shape[1]), np.float32)
         for time, (*_, hidden) in enumerate(steps):
             forward, backward = self.output @ hidden
             scores[time] += forward
@@ -97,9 +117,10 @@ class Tagger:
         expected = np.exp(ahead + behind - total)
         expected_moves = np.exp(ahead[:-1, :, None] + moves + (scores + behind - total)[1:, None]).sum((0, 3))
         expected_moves[0] += expected[0].sum(1)
-        seen = tags[:, None] == np.arange(TAGS)[:, None]
+        seen = tags[:, None] == np.arange(self.tag_count)[:, None]
         previous = np.vstack([np.zeros_like(tags[:1]), tags[:-1]])
-        seen_moves = np.bincount((previous * TAGS + tags).ravel(), minlength=TAGS * TAGS).reshape(TAGS, TAGS)
+        steps = (previous * self.tag_count + tags).ravel()
+        seen_moves = np.bincount(steps, minlength=self.moves.size).reshape(self.moves.shape)
         loss = total.sum() - scores[seen].sum() - (seen_moves * moves[:, :, 0]).sum()
         return float(loss), expected - seen, expected_moves - seen_moves
 
@@ -131,7 +152,7 @@ class Tagger:
     def fit(self, examples: Sequence[tuple[str, Sequence[Span]]], steps: int, batch: int = 32, rate: float = 0.04):
         """Learn from short texts and their spans with Adam. Of overlapping spans the first counts."""
         width = max(len(text) for text, _ in examples) + 1
-        symbols = np.array([list(symbols_of(text).ljust(width)) for text, _ in examples]).T
+        symbols = np.array([list(self._symbols(text).ljust(width)) for text, _ in examples]).T
         tags = np.zeros_like(symbols)
         for column, (_, spans) in zip(tags.T, examples, strict=True):
             for span in sorted(spans):
@@ -194,7 +215,7 @@ class Tagger:
         counts = -(-sizes // CORE)
         if not counts.any():
             return
-        padded = (symbols_of(text).ljust(count * CORE + MARGIN) for text, count in zip(texts, counts, strict=True))
+        padded = (self._symbols(text).ljust(count * CORE + MARGIN) for text, count in zip(texts, counts, strict=True))
         stream = np.frombuffer(b" " * MARGIN + b"".join(padded), np.uint8)
         rows, numbers = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
         starts = np.arange(len(rows)) * CORE + rows * MARGIN
@@ -204,7 +225,8 @@ class Tagger:
 
         cores = [scores[MARGIN:-MARGIN].transpose(2, 0, 1) for scores in self._window_scores(stream, starts[found])]
         stretches = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (numbers[found] == 0))
-        tags = self.best_paths(np.concatenate(cores).reshape(-1, TAGS), np.diff(stretches, append=len(found)) * CORE)
+        lengths = np.diff(stretches, append=len(found)) * CORE
+        tags = self.best_paths(np.concatenate(cores).reshape(-1, self.tag_count), lengths)
         breaks = np.append(np.flatnonzero((tags == 0) | (tags % 2 == 1)), len(tags))
         for at in np.flatnonzero(tags % 2 == 1).tolist():
             window, length = found[at // CORE], int(breaks[np.searchsorted(breaks, at) + 1]) - at

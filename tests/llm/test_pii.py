@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from clickmill.llm.pii import corpus_personal_data, corpus_tagger, personal_data, redacted, train_tagger
 from clickmill.llm.pii_examples import LABELLED
 from clickmill.llm.pii_patterns import KINDS, pattern_spans
-from clickmill.llm.tagger import CORE, TAGS, Tagger
+from clickmill.llm.tagger import CORE, Tagger
 from tests.llm.texts import documents, odd_rows, prose, sample_rows
 from tests.support import frame, in_order, physical_plan, rows_of
 
@@ -81,9 +81,9 @@ def test_viterbi_finds_the_best_path_of_every_stretch():
     model, draw = Tagger(), np.random.default_rng(1)
     model.moves += draw.normal(size=model.moves.shape).astype(np.float32)
     moves, lengths = model._transitions()[:, :, 0], np.array([2, 4, 1, 3])
-    scores, expected = 2 * draw.normal(size=(lengths.sum(), TAGS)).astype(np.float32), []
+    scores, expected = 2 * draw.normal(size=(lengths.sum(), model.tag_count)).astype(np.float32), []
     for stretch in np.split(scores, np.cumsum(lengths)[:-1]):
-        paths = np.array(list(product(range(TAGS), repeat=len(stretch))))
+        paths = np.array(list(product(range(model.tag_count), repeat=len(stretch))))
         previous = np.pad(paths, ((0, 0), (1, 0)))[:, :-1]
         expected += paths[(stretch[np.arange(len(stretch)), paths] + moves[previous, paths]).sum(1).argmax()].tolist()
     assert model.best_paths(scores, lengths).tolist() == expected
@@ -141,6 +141,33 @@ def test_hand_labelled_spans_in_long_texts_can_be_learnt(spark):
         train_tagger(frame(spark, [], LABELLED))
 
 
+def test_a_kind_without_a_pattern_is_learnt_and_found_in_unseen_values(spark):
+    draw = random.Random(5)
+
+    def example(letters):
+        front, back = (prose(draw, draw.randrange(5, 40)) for _ in range(2))
+        name = " ".join("".join(draw.choices(letters, k=draw.randrange(4, 9))).title() for _ in range(2))
+        front = f"{front} {draw.choice(['Dr.', 'Prof.', 'signed:'])} "
+        return f"{front}{name}, {back.lower()}", [("name", len(front), len(front) + len(name))]
+
+    rows = [example("aeiklmnorstuv") for _ in range(400)] + [(prose(draw, 30), []) for _ in range(100)]
+    model = train_tagger(frame(spark, rows, LABELLED), steps=120, further_kinds=["name"])
+    unseen = [example("aeiklmnorstuv") for _ in range(100)]
+    docs = documents(spark, [(number, f"{text} ana@mail.example.org") for number, (text, _) in enumerate(unseen)])
+    results = rows_of(docs.select("doc_id", redacted("text", model), personal_data("text", model)["kind"]))
+    expected = [
+        (number, f"{text[:start]}[NAME]{text[end:]} [EMAIL]", ["name", "email"])
+        for number, (text, [(_, start, end)]) in enumerate(unseen)
+    ]
+    assert sum(result in expected for result in results) >= 95
+
+
+def test_too_many_kinds_are_refused():
+    assert Tagger(["name", "email", "name"]).kinds == (*KINDS, "name")
+    with pytest.raises(ValueError, match="at most 63 kinds"):
+        Tagger([f"kind {number}" for number in range(60)])
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert docs.select(personal_data("text", corpus_tagger(docs, examples=8, steps=1))).collect() == []
