@@ -158,10 +158,13 @@ class Tagger:
             for span in sorted(spans):
                 if span.start < span.end and not column[span.start : span.end].any():
                     column[span.start : span.end], column[span.start] = 2 * span.kind + 2, 2 * span.kind + 1
+        blanks = np.array([width - len(text) for text, _ in examples])
         means, squares = ([np.zeros_like(weights) for weights in self.weights] for _ in range(2))
         for step in range(1, steps + 1):
             chosen = self._draw.integers(len(examples), size=batch)
-            _, gradients = self.gradients(symbols[:, chosen], tags[:, chosen])
+            # Some of the padding goes in front, since ``spans`` reads a blank margin before every text.
+            places = (np.arange(width)[:, None] - self._draw.integers(blanks[chosen])) % width
+            _, gradients = self.gradients(symbols[places, chosen], tags[places, chosen])
             norm = max(np.sqrt(sum((gradient**2).sum() for gradient in gradients)), batch)
             size = rate * min(1, 2.5 * (1 - (step - 1) / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for weights, gradient, mean, square in zip(self.weights, gradients, means, squares, strict=True):

@@ -106,6 +106,14 @@ def test_unseen_spellings_are_found_wherever_windows_meet(spark, tagger):
     assert len(spans & expected) >= 0.95 * max(len(spans), len(expected))
 
 
+def test_unseen_spellings_are_found_at_the_start_of_a_text(spark, tagger):
+    values = {"kim [at] postbox [dot] org": "[EMAIL]", "10[.]0[.]3[.]7": "[IP]", "(202) 555-0143": "[PHONE]"}
+    cases = [(indent + value, indent + mark) for value, mark in values.items() for indent in ("", " " * 12)]
+    docs = documents(spark, [(number, f"{text} sa lo") for number, (text, _) in enumerate(cases)])
+    expected = [(number, f"{clean} sa lo") for number, (_, clean) in enumerate(cases)]
+    assert rows_of(docs.select("doc_id", redacted("text", tagger))) == expected
+
+
 def test_harmless_numbers_and_odd_rows_are_left_alone(spark, tagger):
     harmless = ["on 2024-03-04 12:30 it cost $1,299.00", "version 2.0.1 of 999.1.1.1", "order 1234567890123456 [7]"]
     rows = [*enumerate(harmless), *odd_rows(random.Random(3))]
