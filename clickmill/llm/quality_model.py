@@ -8,6 +8,7 @@ import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.corpus import load_corpus_table, or_empty
 from clickmill.llm.words import Words, joined_bytes, mix, slices, window_hashes
+from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.plans.scratch import materialize_table
 
 FOURIER_FEATURES = 256
@@ -85,16 +87,23 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(_statistics_batches, "doc_id bigint, statistics array<float>")
 
 
+@dataclass(frozen=True)
 class FourierFeatures:
     """Features whose dot products approximate a Gaussian kernel over standardised statistics, and a constant."""
 
-    def __init__(self, mean: np.ndarray, spread: np.ndarray, width: int, seed: int = 0):
-        draw = np.random.default_rng(seed)
+    mean: np.ndarray
+    scale: np.ndarray
+    frequencies: np.ndarray
+
+    @classmethod
+    def drawn(cls, mean: np.ndarray, spread: np.ndarray, width: int, seed: int = 0) -> "FourierFeatures":
         # The kernel's bandwidth is the root of the dimension: a typical document's distance from the mean.
-        self.scale = np.maximum(spread, LEAST_SPREAD) * np.sqrt(len(mean))
-        self.mean = mean
-        self.frequencies = draw.normal(size=(len(mean), width // 2))
-        self.width = 2 * (width // 2) + 1
+        scale = np.maximum(spread, LEAST_SPREAD) * np.sqrt(len(mean))
+        return cls(mean, scale, np.random.default_rng(seed).normal(size=(len(mean), width // 2)))
+
+    @property
+    def width(self) -> int:
+        return 2 * self.frequencies.shape[1] + 1
 
     def __call__(self, statistics: pa.Array) -> np.ndarray:
         points = statistics.flatten().to_numpy().reshape(-1, len(self.mean))
@@ -111,6 +120,18 @@ class QualityModel:
     weights: np.ndarray
     curve: tuple[np.ndarray, np.ndarray]
 
+    def state(self) -> dict[str, Any]:
+        """What has been learnt, as plain values. The frequencies are among them, since NumPy's draws may change."""
+        arrays = {name: getattr(self.features, name) for name in ("mean", "scale", "frequencies")}
+        arrays |= {"weights": self.weights, "curve": np.array(self.curve)}
+        return {name: values.tolist() for name, values in arrays.items()}
+
+    @classmethod
+    def from_state(cls, state: dict[str, Any]) -> "QualityModel":
+        arrays = {name: np.array(values) for name, values in state.items()}
+        features = FourierFeatures(arrays["mean"], arrays["scale"], arrays["frequencies"])
+        return cls(features, arrays["weights"], tuple(arrays["curve"]))
+
     def score(self, statistics: str) -> Column:
         @F.arrow_udf("double")
         def quality_score(rows: pa.Array) -> pa.Array:
@@ -171,10 +192,10 @@ def fit_quality_model(examples: DataFrame, width: int = FOURIER_FEATURES) -> Qua
     fold = F.pmod(F.xxhash64("statistics"), F.lit(FOLDS)).alias("fold")
     examples = materialize_table(examples.select("statistics", F.col("label").cast("double"), fold).hint("rebalance"))
     if examples.isEmpty():
-        features = FourierFeatures(np.zeros(STATISTICS), np.ones(STATISTICS), width)
+        features = FourierFeatures.drawn(np.zeros(STATISTICS), np.ones(STATISTICS), width)
         return QualityModel(features, np.zeros(features.width), isotonic_curve([(0, 0.5, 1)]))
     moments = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col("statistics")))
-    features = FourierFeatures(*(vector.toArray() for vector in examples.agg(moments).collect()[0][0]), width)
+    features = FourierFeatures.drawn(*(vector.toArray() for vector in examples.agg(moments).collect()[0][0]), width)
     equations = _normal_equations(examples, features)
     penalty = min(RIDGE_PENALTIES, key=partial(_unseen_error, equations))
     without_fold = np.array([_ridge(equations.sum(0) - fold, penalty) for fold in equations])
@@ -189,6 +210,10 @@ def fit_quality_model(examples: DataFrame, width: int = FOURIER_FEATURES) -> Qua
     return QualityModel(features, _ridge(equations.sum(0), penalty), isotonic_curve(sorted(steps)))
 
 
+def _mean_labels(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("doc_id").agg(F.avg((F.col("quality") == 1).cast("int")).alias("label")).dropna()
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, width: int = FOURIER_FEATURES) -> DataFrame:
     """Each row's ``doc_id`` and its ``score``: the probability that ``labels`` would give its text ``quality`` 1.
 
@@ -198,11 +223,25 @@ def score_quality(docs: DataFrame, labels: DataFrame, width: int = FOURIER_FEATU
     label every score is one half, and no documents give no rows.
     """
     statistics = materialize_table(document_statistics(docs))
-    known = labels.groupBy("doc_id").agg(F.avg((F.col("quality") == 1).cast("int")).alias("label")).dropna()
-    model = fit_quality_model(statistics.join(known, "doc_id"), width)
+    model = fit_quality_model(statistics.join(_mean_labels(labels), "doc_id"), width)
     return statistics.select("doc_id", model.score("statistics").alias("score"))
 
 
+def learn_quality(docs: DataFrame, labels: DataFrame, width: int = FOURIER_FEATURES) -> QualityModel:
+    """The model of ``score_quality``, under its rules for odd rows, for use on other documents.
+
+    Only the labelled texts are measured.
+    """
+    known = Lookup(_mean_labels(labels))
+    labelled = join_lookup(docs.select("doc_id", "text"), known, "doc_id", "left_semi")
+    return fit_quality_model(document_statistics(labelled).join(known.rows, "doc_id"), width)
+
+
+def apply_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``score_quality`` under a model that was learnt earlier, in one pass without a shuffle."""
+    return document_statistics(docs).select("doc_id", model.score("statistics").alias("score"))
+
+
 def corpus_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality, learnt from the labels of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0

@@ -25,7 +25,7 @@ LABELS = "doc_id bigint, quality int"
 
 def test_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(0).normal(size=(30, 4))
-    waves = FourierFeatures(np.zeros(4), np.ones(4), 8000)(pa.array(points.tolist()))[:, :-1]
+    waves = FourierFeatures.drawn(np.zeros(4), np.ones(4), 8000)(pa.array(points.tolist()))[:, :-1]
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(2) / (2 * 4))
     assert np.abs(waves @ waves.T - kernel).max() < 0.05
 
