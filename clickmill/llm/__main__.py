@@ -1,7 +1,9 @@
-"""The corpus operators from the command line: Parquet tables in, a Parquet table out."""
+"""The corpus operators from the command line: Parquet tables in, a Parquet table or a fitted model out."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,45 +12,115 @@ from clickmill.llm.corpus import load_corpus_table
 from clickmill.llm.decontamination import find_contamination
 from clickmill.llm.jaccard import near_duplicate_groups
 from clickmill.llm.license_notices import common_notices
-from clickmill.llm.licenses import scan_licenses
+from clickmill.llm.licenses import CONTAINMENT, scan_licenses
 from clickmill.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_pieces
-from clickmill.llm.pii import corpus_tagger, redacted
-from clickmill.llm.quality_model import score_quality
+from clickmill.llm.pii import corpus_tagger, redacted, train_tagger
+from clickmill.llm.quality_model import QualityModel, apply_quality, learn_quality, score_quality
 from clickmill.llm.quality_rules import judge_quality
-from clickmill.llm.sharding import place_documents, shard_by_text, write_shards
+from clickmill.llm.saved import load_model, save_model
+from clickmill.llm.sharding import ROWS_PER_FILE, SHARDS, assign_shards, place_documents, shard_by_text, write_shards
 from clickmill.llm.substrings import remove_repeated_passages
-from clickmill.llm.tokens import token_pieces
+from clickmill.llm.tagger import Tagger
+from clickmill.llm.tokens import END_OF_DOCUMENT, token_pieces
 from clickmill.session import build_session
 from clickmill.sources.tables import write_table
 
-# Each command's operator and the tables that it takes.
-COMMANDS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
-    "contamination": (find_contamination, ["documents", "benchmark"]),
-    "near-duplicates": (near_duplicate_groups, ["documents"]),
-    "cut-repeats": (remove_repeated_passages, ["documents"]),
-    "quality-rules": (judge_quality, ["documents"]),
-    "quality-scores": (score_quality, ["documents", "labels"]),
-    "licenses": (lambda docs: scan_licenses(docs, common_notices(docs.sparkSession)), ["documents"]),
-    "redact": (lambda docs: docs.select("doc_id", redacted("text", corpus_tagger(docs)).alias("text")), ["documents"]),
-    "shard": (shard_by_text, ["documents"]),
-    "write-shards": (lambda docs: place_documents(docs, shard_by_text(docs)), ["documents"]),
-    "pack": (lambda docs: assemble_sequences(pack_pieces(token_pieces(docs, SEQUENCE_TOKENS))), ["documents"]),
-    "format-chats": (format_conversations, ["conversations"]),
+
+def _apply_quality(docs: DataFrame, model: str) -> DataFrame:
+    return apply_quality(docs, load_model(docs.sparkSession, QualityModel, model))
+
+
+def _licenses(docs: DataFrame, templates: str | None = None, containment: float = CONTAINMENT) -> DataFrame:
+    spark = docs.sparkSession
+    return scan_licenses(docs, spark.read.parquet(templates) if templates else common_notices(spark), containment)
+
+
+def _redact(docs: DataFrame, model: str | None = None) -> DataFrame:
+    tagger = load_model(docs.sparkSession, Tagger, model) if model else corpus_tagger(docs)
+    return docs.select("doc_id", redacted("text", tagger).alias("text"))
+
+
+def _write_shards(docs: DataFrame, save_to: str, shards: int = SHARDS, rows_per_file: int = ROWS_PER_FILE) -> None:
+    manifest = write_shards(place_documents(docs, shard_by_text(docs, shards)), save_to, rows_per_file)
+    manifest.write.parquet(f"{save_to}/_manifest")
+
+
+def _pack(
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_file: str | None = None, end_id: int = END_OF_DOCUMENT
+) -> DataFrame:
+    return assemble_sequences(pack_pieces(token_pieces(docs, capacity, tokenizer_file, end_id), capacity))
+
+
+# A command's DataFrame arguments are read from the folder of tables, and its plain ones are its options.
+COMMANDS: dict[str, tuple[Callable, str]] = {
+    "contamination": (find_contamination, "find passages of the benchmark"),
+    "near-duplicates": (near_duplicate_groups, "group exact and near copies"),
+    "cut-repeats": (remove_repeated_passages, "cut passages that an earlier document has"),
+    "quality-rules": (judge_quality, "reject junk without labels"),
+    "quality-scores": (score_quality, "learn quality from labels and score all documents"),
+    "learn-quality": (learn_quality, "learn quality from labels and store the model"),
+    "apply-quality": (_apply_quality, "score all documents with a stored model"),
+    "licenses": (_licenses, "find common licence notices, or those in a table of templates"),
+    "learn-tagger": (train_tagger, "learn personal data from labelled spans and store the model"),
+    "redact": (_redact, "replace personal data, with a stored model or one fitted to these documents"),
+    "shard": (shard_by_text, "assign even shards that keep copies together"),
+    "shard-linked": (assign_shards, "assign even shards that cut few of the given links"),
+    "write-shards": (_write_shards, "write even shards and their manifest to a new folder"),
+    "pack": (_pack, "pack token ids into training sequences"),
+    "format-chats": (format_conversations, "format conversations with a loss mask"),
+}
+# The tables that aren't named like their arguments.
+TABLE_NAMES = {"docs": "documents", "turns": "conversations", "labelled": "labelled_spans"}
+OPTION_TYPES: dict[Any, dict[str, Any]] = {
+    int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
+    str: {},
+    str | None: {},
+    Sequence[str]: {"nargs": "+"},
 }
-# The commands whose result isn't one plain table.
-WRITERS = {"write-shards": write_shards}
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(function).parameters.values())
+
+
+def _tables(function: Callable) -> dict[str, str]:
+    """The table that each DataFrame argument is read from."""
+    names = (parameter.name for parameter in _parameters(function) if parameter.annotation is DataFrame)
+    return {name: TABLE_NAMES.get(name, name) for name in names}
+
+
+def _options(function: Callable) -> list[inspect.Parameter]:
+    return [parameter for parameter in _parameters(function) if parameter.annotation in OPTION_TYPES]
+
+
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmill.llm", description=__doc__)
-    parser.add_argument("command", choices=COMMANDS)
-    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and the other inputs")
-    parser.add_argument("--save-to", required=True, help="the table to write or replace; for shards, a new folder")
-    options = parser.parse_args(arguments)
-    spark = spark or build_session(f"clickmill {options.command}")
-    operator, names = COMMANDS[options.command]
-    write = WRITERS.get(options.command, write_table)
-    write(operator(*(load_corpus_table(spark, options.tables, name) for name in names)), options.save_to)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (function, summary) in COMMANDS.items():
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(function) or summary)
+        files = " and ".join(f"{table}.parquet" for table in _tables(function).values())
+        command.add_argument("--tables", required=True, help=f"the folder with {files}")
+        command.add_argument("--save-to", required=True, help="the result to write or replace; shards need a new one")
+        for option in _options(function):
+            if option.name != "save_to":
+                optional = {"default": option.default, "help": "default: %(default)s"}
+                settings = {"required": True} if option.default is option.empty else optional
+                command.add_argument(f"--{option.name.replace('_', '-')}", **settings | OPTION_TYPES[option.annotation])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    given = build_parser().parse_args(arguments)
+    spark = spark or build_session(f"clickmill {given.command}")
+    function, _ = COMMANDS[given.command]
+    tables = {name: load_corpus_table(spark, given.tables, table) for name, table in _tables(function).items()}
+    match function(**tables, **{option.name: getattr(given, option.name) for option in _options(function)}):
+        case DataFrame() as rows:
+            write_table(rows, given.save_to)
+        case QualityModel() | Tagger() as model:
+            save_model(spark, model, given.save_to)
 
 
 if __name__ == "__main__":
