@@ -28,6 +28,19 @@ SYMBOL_OF_BYTE = bytes(min(code, 128) for code in bytes.maketrans(b"123456789",
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
+def _squashed(values: np.ndarray) -> np.ndarray:
+    """``x / sqrt(1 + x²)``: the S-curve of tanh from -1 to 1, which would take most of the time of reading a text."""
+    roots = np.square(values)
+    roots += 1
+    return np.divide(values, np.sqrt(roots, out=roots), out=roots)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``_squashed`` where it has these values."""
+    rest = np.maximum(1 - np.square(squashed), 0)
+    return rest * np.sqrt(rest)
+
+
 def _log_sum(scores: np.ndarray, axis: int) -> np.ndarray:
     top = scores.max(axis)
     return top + np.log(np.exp(scores - np.expand_dims(top, axis)).sum(axis))
@@ -78,22 +91,21 @@ class Tagger:
         return np.where(allowed, self.moves, np.float32(FORBIDDEN))[:, :, None]
 
     def _steps(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Both directions' inputs, gates, memory and output at each step. A gate's sigmoid is written as a tanh."""
+        """Both directions' inputs, gates, memory and output at each step. Gates are rescaled to lie from 0 to 1."""
         memory = hidden = np.zeros((2, HIDDEN, symbols.shape[1]), np.float32)
         for pair in zip(symbols, symbols[::-1], strict=True):
             inputs = np.empty((2, HIDDEN + EMBEDDING + 1, symbols.shape[1]), np.float32)
             inputs[:, :HIDDEN], inputs[:, -1] = hidden, 1
             for direction, read in enumerate(pair):
                 self.embedding.take(read, axis=1, out=inputs[direction, HIDDEN:-1], mode="clip")
-            gates = self.recurrent @ inputs
-            np.tanh(gates, out=gates)
+            gates = _squashed(self.recurrent @ inputs)
             sigmoids = gates[:, : 3 * HIDDEN]
             sigmoids += 1
             sigmoids *= 0.5
             write, keep, show, news = gates.reshape(2, 4, HIDDEN, -1).swapaxes(0, 1)
             memory = keep * memory
             memory += write * news
-            hidden = np.tanh(memory)
+            hidden = _squashed(memory)
             hidden *= show
             yield inputs, gates, memory, hidden
 
@@ -136,11 +148,11 @@ class Tagger:
             by_output += by_scores @ hidden.mT
             by_hidden = by_hidden + self.output.mT @ by_scores
             write, keep, show, news = gates.reshape(2, 4, HIDDEN, -1).swapaxes(0, 1)
-            shown, earlier = np.tanh(memory), steps[time - 1][2] if time else 0
-            by_memory = by_memory + by_hidden * show * (1 - shown**2)
+            shown, earlier = _squashed(memory), steps[time - 1][2] if time else 0
+            by_memory = by_memory + by_hidden * show * _slope(shown)
             by_gates = np.concatenate([by_memory * news, by_memory * earlier, by_hidden * shown, by_memory * write], 1)
-            by_gates[:, : 3 * HIDDEN] *= 2 * gates[:, : 3 * HIDDEN] * (1 - gates[:, : 3 * HIDDEN])
-            by_gates[:, 3 * HIDDEN :] *= 1 - news**2
+            by_gates[:, : 3 * HIDDEN] *= _slope(2 * gates[:, : 3 * HIDDEN] - 1) / 2
+            by_gates[:, 3 * HIDDEN :] *= _slope(news)
             by_recurrent += by_gates @ inputs.mT
             by_inputs = self.recurrent.mT @ by_gates
             by_hidden, by_memory = by_inputs[:, :HIDDEN], by_memory * keep
