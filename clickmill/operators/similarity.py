@@ -4,26 +4,35 @@ Three facts narrow the search, and none of them loses a pair:
 
 * If two sets are similar, so are their parts under some one value of a hash. Large sets are cut up
   that way, which keeps every list short however much one user has seen.
-* With the elements in order of rarity, the first two that similar parts share come early in both
-  (prefix filtering; Wang, Li and Feng, 2012). Only parts with such a couple in common meet, so
-  the sites that everybody visits bring nobody together. A couple that several parts have is
-  lengthened by the third shared element, and so on, so chance meetings stay rare as users multiply.
-* The bits in which two parts' hash bitmaps differ are at most the elements in which they differ.
+* With the elements in order of rarity, the first that similar parts share comes early in both
+  (prefix filtering; Wang, Li and Feng, 2012). Only parts with such a signature in common are compared,
+  so the sites that everybody visits bring nobody together. A signature that a crowd of parts has is
+  lengthened by the second shared element, and so on, so a part's comparisons stay few as users multiply.
+* Each bit of a part's bitmap that the other's lacks stands for an element that they don't share.
+
+Signatures far outnumber the elements. They are never stored, and are shuffled a share at a time.
 """
 
 from fractions import Fraction
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.measures import jaccard
-from clickmill.operators.skew import Lookup, join_in_tiles, join_lookup
+from clickmill.operators.ranking import with_position
+from clickmill.operators.skew import HeavyKeys, Lookup, join_in_tiles, join_lookup
 from clickmill.plans.scratch import materialize, materialize_table, temporary_steps
 
 PART_SIZE = 32
 LONGEST_SIGNATURE = 5
-# The columns of a part's 128-bit hash bitmap.
+# Comparing a part's bitmap with this many others costs about as much as shuffling its longer signatures.
+CROWD = 256
+# The search takes one more pass for every so many elements, each over its own share of the signatures.
+PASS_ELEMENTS = 4_000_000
+MOST_PASSES = 8
+# The columns of a part's 128-bit bitmap.
 BITMAP_WORDS = ("low_bits", "high_bits")
 
 
@@ -38,121 +47,131 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, part_s
     ``members`` holds distinct (``uid``, ``element``) rows. Each pair comes with its exact number of
     ``shared`` elements and ``jaccard``. Sets with fewer than ``min_size`` elements take no part.
     """
-    least = Fraction(threshold).limit_denominator(10_000)
+    spark, least = members.sparkSession, Fraction(threshold).limit_denominator(10_000)
     if not 0 < least <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    parts = Lookup(cut_into_parts(materialize(members), least, min_size, part_size))
-    with temporary_steps(members.sparkSession):
-        candidates = materialize(_candidate_pairs(meetings(parts, least), least))
+    with temporary_steps(spark):
+        parts = Lookup(cut_into_parts(materialize_table(members), least, min_size, part_size), elements=F.sum("size"))
+    passes, found = min(ceil((parts.figures["elements"] or 1) / PASS_ELEMENTS), MOST_PASSES), []
+    pair = "least(owner, other_owner) AS owner", "greatest(owner, other_owner) AS other_owner", "level"
+    for share in range(passes):
+        with temporary_steps(spark):
+            found.append(materialize(meetings(parts, least, share, passes).selectExpr(*pair).distinct()))
+    candidates = reduce(DataFrame.union, found).distinct()
     similar = _with_overlap(candidates, parts).where(f"shared >= {_share_of('(size_a + size_b - shared)', least)}")
-    return similar.select("uid_a", "uid_b", "shared", jaccard("shared", "size_a", "size_b").alias("jaccard"))
+    return similar.select(
+        F.least("uid_a", "uid_b").alias("uid_a"),
+        F.greatest("uid_a", "uid_b").alias("uid_b"),
+        "shared",
+        jaccard("shared", "size_a", "size_b").alias("jaccard"),
+    )
 
 
 def cut_into_parts(members: DataFrame, least: Fraction, min_size: int, part_size: int) -> DataFrame:
-    """Each set in 2 ** ``level`` parts with their ``elements``, rarest first.
+    """Each set in 2 ** ``level`` parts with their ``size``, bitmap and ``elements``, numbered from the rarest.
 
     A set is ``at_home`` at the level that its size calls for. Two sets meet at the smaller one's,
-    so a set is also cut at the levels of its possible smaller partners.
+    so a set is also cut at the levels of its possible smaller partners. ``owner`` is a number for its ``uid``.
     """
 
     def level(size: str) -> str:
         return f"int(ceil(log2(ceil({size} / {part_size}))))"
 
     sizes = members.groupBy("uid").agg(F.count("*").alias("set_size")).where(F.col("set_size") >= min_size)
-    holders = members.groupBy("element").agg(F.count("*").alias("holders"))
-    described = join_lookup(join_lookup(members, sizes, "uid"), holders, "element")
+    owners = sizes.withColumn("owner", F.monotonically_increasing_id())
+    rarity = with_position(members.groupBy("element").count().orderBy("count", "element")).drop("count")
+    numbered = join_lookup(members, rarity, "element").drop("element")
+    described = join_lookup(numbered, owners, "uid", heavy=HeavyKeys(members, "uid"))
     levels = f"explode(sequence({level(_share_of('set_size', least))}, {level('set_size')})) AS level"
-    placed = described.selectExpr("*", levels).selectExpr("*", "pmod(xxhash64(element), shiftleft(1L, level)) AS part")
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "element")))["element"]
-    parts = placed.groupBy("uid", "set_size", "level", "part").agg(by_rarity.alias("elements"))
-    return parts.selectExpr("*", f"level = {level('set_size')} AS at_home")
-
+    placed = described.selectExpr("*", levels).withColumn("part", F.expr("pmod(xxhash64(position), 1L << level)"))
+    by_rarity = F.sort_array(F.collect_list("position"))
+    parts = placed.groupBy("uid", "owner", "set_size", "level", "part").agg(by_rarity.alias("elements"))
+    parts = parts.withColumns({name: _bitmap_word(word) for word, name in enumerate(BITMAP_WORDS)})
+    return parts.selectExpr("*", "size(elements) AS size", f"level = {level('set_size')} AS at_home")
 
-def _signatures(parts: DataFrame, least: Fraction) -> DataFrame:
-    """A row for each couple of elements that could be the first two which a part shares with a similar one.
 
-    ``as_smaller`` marks the fewer couples that remain if the other part is at least as large. A part
-    so small that one shared element may do also gets each element coupled with itself.
-    """
-    overlap, overlap_as_smaller = _share_of("size", least), _share_of("size", 2 * least / (1 + least))
-    return (
-        parts.withColumn("size", F.size("elements"))
-        .withColumns({name: _bitmap_word(word) for word, name in enumerate(BITMAP_WORDS)})
-        .selectExpr("*", f"posexplode(slice(elements, 1, size - {overlap} + 2)) AS (place, second)")
-        .selectExpr("*", f"explode(slice(elements, 1, place + int({overlap} < 2))) AS first")
-        .withColumn("signature", F.xxhash64("level", "first", "second"))
-        .withColumn("as_smaller", F.expr(f"place < size - {overlap_as_smaller} + 2"))
-        .select("signature", "as_smaller", "place", "uid", "level", "part", "size", "at_home", *BITMAP_WORDS)
-    )
+def _bitmap_word(word: int) -> Column:
+    """One 64-bit word of the bitmap of the ``elements``. They take its bits in turn, so the commonest never collide."""
+    bit = f"pmod(element, {64 * len(BITMAP_WORDS)})"
+    mask = f"IF({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"
+    return F.expr(f"aggregate(elements, 0L, (bits, element) -> bits | {mask})")
 
 
-def _one_longer(signatures: DataFrame, parts: Lookup, least: Fraction, length: int) -> DataFrame:
+def _one_longer(signed: DataFrame, least: Fraction, length: int) -> DataFrame:
     """Each signature of ``length`` elements, now the ``parent``, with every element that could be shared next.
 
-    A part so small that those elements may do also gets the signature with nothing added.
+    ``as_smaller`` marks the fewer signatures that remain if the other part is at least as large. A part
+    so small that those elements may do also gets the signature with nothing added, at the ``place`` past its end.
     """
     overlap, overlap_as_smaller = _share_of("size", least), _share_of("size", 2 * least / (1 + least))
-    possible = f"at > place AND at <= size - {overlap} + {length} OR at = size AND {overlap} <= {length}"
+    places = f"sequence(least(place + 1, size), least(size - {overlap} + {length}, size))"
     return (
-        join_lookup(signatures, parts.rows.drop("set_size", "at_home"), ["uid", "level", "part"])
-        .withColumn("place", F.expr(f"explode(filter(sequence(0, size), at -> {possible}))"))
+        signed.withColumn("place", F.explode(F.expr(places)))
         .withColumn("parent", F.col("signature"))
         .withColumn("signature", F.xxhash64("parent", F.get("elements", "place")))
         .withColumn("as_smaller", F.expr(f"as_smaller AND place <= size - {overlap_as_smaller} + {length}"))
-        .select(*signatures.columns, "parent")
+        .withColumn("most_shared", F.expr(f"{length} + size - place"))
     )
 
 
-def meetings(parts: Lookup, least: Fraction) -> DataFrame:
-    """The pairs of parts that have a signature in common, the columns of the one met as smaller named ``other_``."""
-    pairs = F.expr("(count(*) - 1) * double(count_if(as_smaller)) AS pairs")
-    signatures, settled = materialize_table(_signatures(parts.rows, least)), []
-    for length in range(2, LONGEST_SIGNATURE):
-        crowded = Lookup(signatures.groupBy("signature").agg(pairs).where("pairs > 0"))
+def signatures(parts: Lookup, least: Fraction, share: int = 0, shares: int = 1) -> DataFrame:
+    """A row for each ``signature`` that could begin what a part shares with a similar one, in one of ``shares``.
+
+    If it does begin that way, the two have no more than ``most_shared`` elements in common.
+    """
+    figures = F.expr("count(*) AS holders"), F.expr("(count(*) - 1) * double(count_if(as_smaller)) AS pairs")
+    # An uncut set can be the smaller of two only at home.
+    blank = parts.rows.selectExpr("*", "-1 AS place", "level AS signature", "at_home OR level > 0 AS as_smaller")
+    signed, settled = _one_longer(blank, least, 0).where(f"pmod(signature, {shares}) = {share}"), []
+    counts = signed.groupBy("signature").agg(*figures)
+    for length in range(1, LONGEST_SIGNATURE):
+        crowded = Lookup(counts.where(f"pairs > {CROWD} * holders").select("signature", "pairs"))
         if not crowded.count:
             break
-        thronging = join_lookup(signatures, crowded, "signature", "left_semi")
-        longer = materialize_table(_one_longer(thronging, parts, least, length))
+        longer = _one_longer(join_lookup(signed, crowded, "signature", "left_semi"), least, length)
+        counts = materialize_table(longer.groupBy("parent", "signature").agg(*figures).where("pairs > 0"))
         # Parts that really are alike would only meet more often, so their signature stays as it is.
-        after = longer.groupBy("parent", "signature").agg(pairs).groupBy("parent").sum("pairs")
-        gains = crowded.rows.join(after.toDF("signature", "pairs_after"), "signature").where("pairs_after < pairs")
+        after = counts.groupBy("parent").sum("pairs").toDF("signature", "pairs_after")
+        gains = crowded.rows.join(after, "signature", "left").where("nvl(pairs_after, 0) < pairs")
         replaced = Lookup(gains.selectExpr("signature", "signature AS parent"))
-        settled.append(join_lookup(signatures, replaced, "signature", "left_anti"))
-        signatures = join_lookup(longer, replaced, "parent", "left_semi").drop("parent")
-    signatures = reduce(DataFrame.unionByName, settled, signatures)
-    details = (f"{name} AS other_{name}" for name in ("uid", "size", "at_home", *BITMAP_WORDS))
-    smaller = signatures.where("as_smaller").selectExpr("signature", *details)
-    return join_in_tiles(signatures, smaller, "signature").where("uid != other_uid")
+        settled.append(join_lookup(signed, replaced, "signature", "left_anti"))
+        signed = _one_longer(join_lookup(signed, replaced, "signature", "left_semi"), least, length)
+        counts = join_lookup(counts, replaced, "parent", "left_semi")
+    columns = "signature", "as_smaller", "most_shared", "owner", "level", "size", "at_home", *BITMAP_WORDS
+    return reduce(DataFrame.unionByName, settled, signed).select(*columns)
 
 
-def _bitmap_word(word: int) -> Column:
-    """One 64-bit word of the bitmap in which each of the ``elements`` sets the bit that its hash names."""
-    bit = f"pmod(hash(element), {64 * len(BITMAP_WORDS)})"
-    mask = f"IF({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"
-    return F.expr(f"aggregate(elements, 0L, (bits, element) -> bits | {mask})")
+def meetings(parts: Lookup, least: Fraction, share: int = 0, shares: int = 1) -> DataFrame:
+    """The pairs of parts with a signature in common whose sizes and bitmaps allow them to be similar.
+
+    The columns of the smaller one are named ``other_``.
+    """
+
+    def enough(shared: str) -> str:
+        return f"({shared}) * {least.numerator + least.denominator}L >= (size + other_size) * {least.numerator}L"
 
+    def unmatched(one: str, other: str) -> str:
+        return " + ".join(f"bit_count({one}{word} & ~{other}{word})" for word in BITMAP_WORDS)
 
-def _candidate_pairs(met: DataFrame, least: Fraction) -> DataFrame:
-    """The users in ``meetings`` whose parts' sizes and bitmaps allow them to be similar."""
-    differing_bits = " + ".join(f"bit_count({word} ^ other_{word})" for word in BITMAP_WORDS)
-    # Similar parts differ in at most this share of their summed sizes.
-    slack = (1 - least) / (1 + least)
-    allowed = f"(size + other_size) * {slack.numerator} div {slack.denominator}"
+    signed = signatures(parts, least, share, shares)
+    details = (f"{name} AS other_{name}" for name in ("most_shared", "owner", "size", "at_home", *BITMAP_WORDS))
+    smaller = signed.where("as_smaller").selectExpr("signature", *details)
     return (
-        met.where(f"greatest({differing_bits}, size - other_size) <= {allowed}")
-        .where("(at_home OR other_at_home) AND (other_size < size OR other_size = size AND other_uid < uid)")
-        .selectExpr("least(uid, other_uid) AS uid_a", "greatest(uid, other_uid) AS uid_b", "level")
-        .distinct()
+        join_in_tiles(signed.drop("as_smaller"), smaller, "signature")
+        .where(enough(f"other_size - ({unmatched('other_', '')})"))
+        .where(enough(f"least(size - ({unmatched('', 'other_')}), most_shared, other_most_shared)"))
+        .where("(at_home OR other_at_home) AND (other_size < size OR other_size = size AND other_owner < owner)")
+        .where("owner != other_owner")
     )
 
 
 def _with_overlap(candidates: DataFrame, parts: Lookup) -> DataFrame:
-    """Each candidate pair's sizes and exact number of ``shared`` elements, counted part by part."""
-    one_side = join_lookup(candidates.withColumnRenamed("uid_a", "uid"), parts, ["uid", "level"]).selectExpr(
-        "uid AS uid_a", "set_size AS size_a", "elements AS elements_a", "uid_b AS uid", "level", "part"
+    """Each candidate pair's users, sizes and exact number of ``shared`` elements, counted part by part."""
+    one_side = join_lookup(candidates, parts, ["owner", "level"]).selectExpr(
+        "uid AS uid_a", "set_size AS size_a", "elements AS elements_a", "other_owner AS owner", "level", "part"
     )
     return (
-        join_lookup(one_side, parts, ["uid", "level", "part"])
+        join_lookup(one_side, parts, ["owner", "level", "part"])
         .groupBy("uid_a", F.col("uid").alias("uid_b"), "size_a", F.col("set_size").alias("size_b"))
         .agg(F.sum(F.size(F.array_intersect("elements_a", "elements"))).alias("shared"))
     )

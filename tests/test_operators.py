@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clickmill.operators import similarity
 from clickmill.operators.cooccurrence import shared_users
 from clickmill.operators.matrix import column_labels, pivot_cells, unpivot_cells
 from clickmill.operators.neighbours import nearest_by_audience, tiled_pairs
@@ -27,6 +28,7 @@ from clickmill.operators.skew import (
     with_key_figures,
 )
 from clickmill.operators.timeline import look_back, with_row_slices, with_time_slices
+from clickmill.plans.scratch import materialize_table
 from clickmill.reports.traffic import fast_visitors
 from clickmill.session import session_settings
 from clickmill.sources.tables import write_table
@@ -177,6 +179,47 @@ def test_users_who_crowd_the_same_sites_still_rarely_meet(spark):
     assert meetings(parts, least).count() < len(sets) / 2
 
 
+def crowded_members(spark, users, sites):
+    draw, names = random.Random(9), [f"site{number}" for number in range(sites)]
+    return members_frame(spark, {f"u{number}": draw.sample(names, 8) for number in range(users)}, "element")
+
+
+def test_similar_sets_stores_little_beyond_its_input(spark, monkeypatch):
+    stored = []
+
+    def counted(rows):
+        table = materialize_table(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity, "materialize_table", counted)
+    members = crowded_members(spark, users=5000, sites=80)
+    assert similar_sets(members, 0.4).count()
+    assert sum(stored) < 1.5 * members.count()
+
+
+def test_a_signature_is_compared_with_few_parts_in_a_crowd(spark):
+    least = Fraction(2, 5)
+    parts = Lookup(cut_into_parts(crowded_members(spark, users=20_000, sites=40), least, 5, 32))
+    smaller = similarity.signatures(parts, least).where("as_smaller").groupBy("signature").count()
+    # Signatures of one site alone would each be held by thousands.
+    assert smaller.agg(F.max("count")).first()[0] < 300
+
+
+@pytest.mark.parametrize(("min_size", "part_size"), [(5, 32), (1, 3)])
+def test_passes_and_long_signatures_miss_no_pair(spark, monkeypatch, min_size, part_size):
+    for name, value in {"CROWD": 0, "PASS_ELEMENTS": 100, "MOST_PASSES": 2}.items():
+        monkeypatch.setattr(similarity, name, value)
+    draw, sites = random.Random(3), [f"site{number}" for number in range(30)]
+    sets = random_sets(3) | {f"v{number}": set(draw.sample(sites, draw.randint(1, 12))) for number in range(300)}
+    expected = [
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(sorted(sets.items()), 2)
+        if min(len(x), len(y)) >= min_size and 5 * len(x & y) >= 2 * len(x | y)
+    ]
+    assert_same_rows(rows_of(similar_sets(members_frame(spark, sets, "element"), 0.4, min_size, part_size)), expected)
+
+
 def test_a_many_to_many_join_spreads_a_key_by_its_pairs(spark, either_route):
     left, right = (spark.range(700).selectExpr("IF(id < 400, 0, id % 50) AS key", f"id AS {name}") for name in "ab")
     tiled = join_in_tiles(left, right, "key", tile_rows=40).select("key", "a", "b", F.spark_partition_id()).collect()
