@@ -1,6 +1,6 @@
 """Structure in browsing that nobody labelled: segments of users and topics of sites."""
 
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.vectors import sparse_entries, sparse_vector
 from clickmill.jobs.features import VECTOR_WIDTH, choose_vocabulary, count_domain_visits, with_vocabulary_position
+from clickmill.models.lda import fit_lda
 from clickmill.operators.ranking import with_position
 from clickmill.operators.skew import Lookup, join_lookup
 from clickmill.operators.visits import domain_categories, web_category_visits
@@ -74,24 +75,23 @@ def learn_topics(
     domain_visits = materialize(count_domain_visits(weblogs))
     vocabulary = Lookup(choose_vocabulary(domain_visits, width))
     placed = with_vocabulary_position(domain_visits, vocabulary.rows, width)
-    users = placed.dropna().groupBy("uid").agg(sparse_entries("position", "visits").alias("entries"))
-    features = sparse_vector("entries", vocabulary.count, lambda visits: F.log2(visits + 1.0))
-    users, figures = materialize_with(users.select("uid", features.alias("features")), count=F.count("*"))
+    entries = sparse_entries("position", F.log2(F.col("visits") + 1.0))
+    users = placed.dropna().groupBy("uid").agg(entries["position"].alias("terms"), entries["value"].alias("counts"))
+    users, figures = materialize_with(users, count=F.count("*"))
     if not figures["count"]:
         return empty_table(spark, "kind string, topic int, name string, weight double")
 
     # Inference takes far longer per byte than Spark assumes when it sizes partitions.
     tasks = max(LEAST_TOPIC_TASKS, figures["count"] // TOPIC_USERS_PER_TASK)
     users = materialize(users.repartition(tasks, "uid").sortWithinPartitions("uid"))
-    model = LDA(
-        k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False, seed=0
-    ).fit(users)
+    model = fit_lda(users, vocabulary.count, topics, TOPIC_PASSES)
 
     terms = "inline(arrays_zip(termIndices, termWeights)) AS (position, weight)"
     leading = join_lookup(model.describeTopics(sites).selectExpr("topic", terms), vocabulary, "position")
     leading = leading.select("topic", "domain", "weight")
     mix = F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "weight")
-    mixes = model.transform(users).select("uid", mix)
+    zipped = F.arrays_zip(F.col("terms").alias("position"), F.col("counts").alias("value"))
+    mixes = model.transform(users.withColumn("features", sparse_vector(zipped, vocabulary.count))).select("uid", mix)
     leading, mixes, *_ = concurrently(
         spark,
         lambda: write_table(leading, f"{output}/topic_sites"),
