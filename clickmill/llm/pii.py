@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.text import ColumnOrName, as_column
 from clickmill.llm.corpus import load_corpus_table, or_empty
 from clickmill.llm.pii_examples import EXAMPLE_CHARACTERS, weakly_labelled
-from clickmill.llm.pii_patterns import KINDS, TELLTALE, Span, is_plausible, pattern_spans
+from clickmill.llm.pii_patterns import KINDS, VALID_OUTLINE, Span, is_plausible, pattern_spans
 from clickmill.llm.tagger import Tagger
 from clickmill.llm.words import slices
 from clickmill.plans.scratch import materialize
@@ -79,10 +79,12 @@ def _additions(text: str, certain: Sequence[Span], proposed: Sequence[Span]) ->
 def _located(tagger: Tagger, column: pa.Array) -> Iterator[tuple[str, list[Span]]]:
     for batch in slices([pa.record_batch({"text": column.fill_null("")})], limit=TEXT_BYTES_AT_ONCE):
         texts = batch["text"].to_pylist()
+        telling = pc.match_substring_regex(batch["text"], VALID_OUTLINE).to_pylist()
+        # In the other texts, any span of a standard kind would be refused. One of a further kind may be anywhere.
+        rows = [row for row, may_match in enumerate(telling) if may_match or tagger.kinds != KINDS]
         proposed = [[] for _ in texts]
-        for row, span in tagger.spans(texts):
-            proposed[row].append(span)
-        telling = pc.match_substring_regex(batch["text"], TELLTALE).to_pylist()
+        for number, span in tagger.spans([texts[row] for row in rows]):
+            proposed[rows[number]].append(span)
         for text, may_match, spans in zip(texts, telling, proposed, strict=True):
             certain = pattern_spans(text) if may_match else []
             yield text, sorted([*certain, *_additions(text, certain, spans)]) if spans else certain

@@ -2,6 +2,7 @@
 
 import re
 import string
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,6 +24,17 @@ SPELT_AT = re.compile(r" ?[\[({]at[\])}] ?| at ", re.IGNORECASE)
 SPELT_DOT = re.compile(r" ?[\[({](?:dot|\.)[\])}] ?| dot ", re.IGNORECASE)
 GROUPED_DIGITS = re.compile(r"[+(]?[0-9]++(?:[ ()./-]++[0-9]++)+")
 
+ANY_AT = rf"(?:@|{SPELT_AT.pattern})"
+ANY_DOT = rf"(?:\.|{SPELT_DOT.pattern})"
+DIGITS_OF_ALL_SCRIPTS = "".join(filter(str.isdigit, map(chr, range(sys.maxunicode + 1))))
+# What a valid value of the ``KINDS`` has in any spelling: a mail domain, four dotted numbers, or ten digits in groups.
+# It must match inside all that ``pattern_spans`` finds or ``is_plausible`` accepts, and suit Arrow's linear search.
+VALID_OUTLINE = (
+    rf"(?i){ANY_AT}[a-z0-9-]+{ANY_DOT}[a-z0-9-]"
+    rf"|[0-9](?:{ANY_DOT}[0-9]+){{3}}"
+    rf"|[0-9](?:[{DIGITS_OF_ALL_SCRIPTS} ()./-]*[0-9]){{9}}"
+)
+
 
 class Span(NamedTuple):
     """Code points from ``start`` up to ``end``. Spans sort by their start and then by the order of ``KINDS``."""

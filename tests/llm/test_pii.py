@@ -6,16 +6,27 @@ All addresses and numbers here are made up for the tests.
 import hashlib
 import random
 import re
-from itertools import product
+from itertools import combinations, product
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickmill.llm.pii import corpus_personal_data, corpus_tagger, personal_data, redacted, train_tagger
+from clickmill.llm.pii import (
+    _additions,
+    _located,
+    corpus_personal_data,
+    corpus_tagger,
+    personal_data,
+    redacted,
+    train_tagger,
+)
 from clickmill.llm.pii_examples import LABELLED
-from clickmill.llm.pii_patterns import KINDS, pattern_spans
+from clickmill.llm.pii_patterns import KINDS, VALID_OUTLINE, Span, is_plausible, pattern_spans
 from clickmill.llm.tagger import CORE, Tagger
 from tests.llm.texts import documents, odd_rows, prose, sample_rows
 from tests.support import frame, in_order, physical_plan, rows_of
@@ -63,6 +74,46 @@ def test_long_runs_do_not_stall_the_patterns():
     assert pattern_spans("a" * 500_000 + " " + "1" * 500_000 + " " + "9" * 5000 + ".1.1.1 " + " @a.b" * 50_000) == []
 
 
+def test_no_valid_value_lacks_the_outline():
+    ats, dots = ["@", " at ", "[at]", " (AT) ", "{At) "], [".", " dot ", "[.]", " (DOT) ", " {dOt]"]
+    values = [f"a{first}{at}B-{dot}9" for first, at, dot in product(["", *dots], ats, dots)]
+    values += ["1{}02{}3{}255".format(*three) for three in product(dots, repeat=3)]
+    gaps = ["", " ", "-", ".", "/", ") (", "٣", "²", "\U00011f50"]
+    values += [sign + gap.join("0" * digits) for sign, gap, digits in product(["", "+"], gaps, [9, 10, 14])]
+    texts = sorted({value[:at] + value[at + 1 :] for value in values for at in range(len(value) + 1)})
+    outlined = pc.match_substring_regex(pa.array(texts), VALID_OUTLINE).to_pylist()
+    assert any(outlined) and not all(outlined)
+    for text in (text for text, has_outline in zip(texts, outlined, strict=True) if not has_outline):
+        pieces = product(combinations(range(len(text) + 1), 2), range(len(KINDS)))
+        assert not pattern_spans(text)
+        assert not any(is_plausible(text, Span(start, kind, end)) for (start, end), kind in pieces), text
+
+
+@pytest.mark.parametrize("further_kinds", [[], ["name"]])
+def test_the_tagger_reads_just_the_texts_that_can_have_a_finding(further_kinds):
+    harmless = [None, "", "we met at noon. It cost $1,299.00 in 2024", "version 2.0.1 by @kim"]
+    telling = ["write to kim [at] postbox [dot] org", "10[.]0[.]3[.]7", "call (202) 555-0143"]
+    model = Tagger(further_kinds)
+    with patch.object(model, "spans", wraps=model.spans) as spans:
+        texts = [text for text, _ in _located(model, pa.array(harmless + telling))]
+    assert texts == [text or "" for text in harmless + telling]
+    spans.assert_called_once_with(texts if further_kinds else telling)
+
+
+def test_findings_equal_those_of_tagging_every_text(tagger):
+    draw = random.Random(6)
+    values = ["", "v2.0.1", "555-0143", "kim(at)box", "kim(at)postbox.de", "10[.]0[.]3[.]7", "202.555.0143", "a@b.c"]
+    given_texts = [f"{prose(draw, draw.randrange(1, 120))} {value} {prose(draw, 20)}" for value in values * 10]
+    given_texts = 2 * (given_texts + [text for _, text in odd_rows(draw)])
+    texts = [text or "" for text in given_texts]
+    proposed, expected = list(tagger.spans(texts)), []
+    for row, text in enumerate(texts):
+        certain, own = pattern_spans(text), [span for number, span in proposed if number == row]
+        expected.append((text, sorted([*certain, *_additions(text, certain, own)])))
+    assert any(span.learned for _, spans in expected for span in spans)
+    assert list(_located(tagger, pa.array(given_texts))) == expected
+
+
 def test_gradients_match_finite_differences():
     model, draw = Tagger(), np.random.default_rng(0)
     symbols, tags = draw.integers(40, 50, (7, 3)), np.tile([[0], [3], [4], [4], [0], [1], [2]], 3)
