Shuffle only the chosen drift features, several to a row

Symptom: feature_drift wrote and read 155 MB of shuffle for 0.06 GB of input.
Evidence: 151 MB were one exchange of 3,437,700 rows. Each repeated a user's id for a single hour, weekday or domain, also for domains outside the vocabulary.
Fix: Choose and number the features before counting, then send a user's counts eight to a row. Only the feature list is broadcast, which the vocabulary's width bounds. Results are the same.
Effect: at 1 GB of input CPU 491 -> 556 s, shuffle 1.80 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.73 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2165 -> 1930 s, shuffle 10.89 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 4.39 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 523 -> 469 s, shuffle 1.72 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.73 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from clickmill.functions.text import whole_number
 from clickmill.functions.times import WEEKDAYS, utc_hour, weekday_name
 from clickmill.functions.urls import host_domain
-from clickmill.jobs.features import VECTOR_WIDTH, choose_vocabulary
+from clickmill.jobs.features import VECTOR_WIDTH, choose_vocabulary, with_host_domain
+from clickmill.operators.ranking import with_position
 from clickmill.operators.visits import flatten_visits, identified
 from clickmill.plans.scratch import materialize, materialize_with
 from clickmill.sources.tables import empty_table, load_table
@@ -14,13 +15,38 @@ from clickmill.sources.tables import empty_table, load_table
 DRIFT_SCHEMA = "kind string, name string, old_mean double, new_mean double, distance double"
 TIME_FEATURES = {"weekday": WEEKDAYS, "hour": [str(hour) for hour in range(24)]}
 
+# A user's counts are shuffled this many to a row, since the id takes far more bytes than a count.
+# Longer rows would be mostly zeros, which cost a task's memory.
+FEATURES_PER_BLOCK = 8
+# Every visit has the one feature of the kind ``user``, which serves to count the users. It follows the hours.
+USER_POSITION = len(TIME_FEATURES["hour"])
 
-def _feature_counts(visits: DataFrame) -> DataFrame:
-    """``visits`` per side, ``uid`` and feature. The kind ``user`` has one row for each user of a side."""
-    names = {"domain": host_domain("url"), "weekday": weekday_name("ms"), "hour": utc_hour("ms"), "user": F.lit("")}
-    features = (F.struct(F.lit(kind).alias("kind"), name.cast("string").alias("name")) for kind, name in names.items())
-    rows = visits.select("is_old", "uid", F.inline(F.array(*features)))
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("visits"))
+
+def _numbered_features(old: DataFrame, width: int) -> DataFrame:
+    """Each feature's ``kind``, ``name`` and ``position``: hours, user, weekdays, then domains from the most visited."""
+    vocabulary, one_row = choose_vocabulary(with_host_domain(old), width), old.sparkSession.range(0, 1, 1, 1)
+    features = vocabulary.selectExpr("'domain' AS kind", "-visits AS place", "domain AS name")
+    for kind, names in {**TIME_FEATURES, "user": [""]}.items():
+        features = features.union(one_row.select(F.lit(kind), F.posexplode(F.lit(list(names)))))
+    # There are at most ``width`` domains beside the 32 others, few enough for one task and for a broadcast.
+    ordered = features.coalesce(1).sortWithinPartitions(F.col("kind") == "domain", "kind", "place", "name")
+    return with_position(ordered.drop("place"))
+
+
+def _feature_counts(visits: DataFrame, features: DataFrame) -> DataFrame:
+    """A row of ``visits`` for each side, user and one of the numbered ``features`` that the user has."""
+    domains = F.broadcast(features.where("kind = 'domain'"))
+    visits = visits.withColumn("name", host_domain("url")).join(domains, "name", "left")
+    weekday = USER_POSITION + F.array_position(F.lit(list(WEEKDAYS)), weekday_name("ms"))
+    positions = F.array(utc_hour("ms"), F.lit(USER_POSITION), weekday, "position")
+    rows = visits.select("is_old", "uid", F.explode(positions).alias("position")).where("position IS NOT NULL")
+
+    slot = F.col("position") % FEATURES_PER_BLOCK
+    by_block = rows.groupBy("is_old", "uid", (F.col("position") - slot).alias("start"))
+    blocks = by_block.agg(F.array(*(F.count_if(slot == at) for at in range(FEATURES_PER_BLOCK))).alias("counts"))
+    counts = blocks.selectExpr("is_old", "start", "posexplode(counts) AS (slot, visits)").where("visits > 0")
+    named = counts.join(F.broadcast(features), F.expr("position = start + slot"))
+    return named.select("is_old", "kind", "name", "visits")
 
 
 def measure_drift(weblogs: DataFrame, log: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
@@ -31,23 +57,18 @@ def measure_drift(weblogs: DataFrame, log: DataFrame, width: int = VECTOR_WIDTH)
     """
     spark, old = log.sparkSession, flatten_visits(weblogs).withColumn("is_old", F.lit(True))
     new = identified(log).select("uid", whole_number("ts").alias("ms"), "url", F.lit(False).alias("is_old"))
-    is_user = "kind = 'user' AND uid IS NOT NULL"
+    features = _numbered_features(old, width)
+    is_user = "kind = 'user'"
     counts, users = materialize_with(
-        _feature_counts(old.unionByName(new)),
+        _feature_counts(identified(old).unionByName(new), features),
         old=F.expr(f"count_if({is_user} AND is_old)"),
         new=F.expr(f"count_if({is_user} AND NOT is_old)"),
     )
     if not all(users.values()):
         return empty_table(spark, DRIFT_SCHEMA)
 
-    domains = counts.where("is_old AND kind = 'domain'").withColumnRenamed("name", "domain")
-    features = choose_vocabulary(domains, width).selectExpr("'domain' AS kind", "domain AS name")
-    for kind, names in TIME_FEATURES.items():
-        features = features.union(spark.range(0, 1, 1, 1).select(F.lit(kind), F.explode(F.lit(list(names)))))
-    # There are at most ``width`` domains beside the 31 times.
-    features = materialize(features)
-    had = identified(counts).join(F.broadcast(features), ["kind", "name"])
-    by_count = had.unionByName(features, allowMissingColumns=True).groupBy("kind", "name", "visits")
+    with_unused = counts.unionByName(features.drop("position"), allowMissingColumns=True)
+    by_count = with_unused.where(f"NOT {is_user}").groupBy("kind", "name", "visits")
     histograms = by_count.agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
 
     downward = Window.partitionBy("kind", "name").orderBy(F.desc("visits"))

@@ -87,6 +87,13 @@ def test_the_feature_job_scans_the_histories_once(steps_of):
     assert "".join(steps_of("user_features")).count("FileScan json") == 1
 
 
+def test_drift_shuffles_only_blocks_of_chosen_features_per_user(steps_of):
+    by_user = r"Exchange hashpartitioning\(([^)]*uid[^)]*)\)(.*)"
+    ((keys, below),) = [found for plan in steps_of("feature_drift") for found in re.findall(by_user, plan, re.DOTALL)]
+    assert "name" not in keys
+    assert "BroadcastHashJoin [name" in below
+
+
 def test_the_mart_is_widened_only_as_it_is_loaded(steps_of):
     (load,) = [plan for plan in steps_of("client_mart") if "AS shop_" in plan]
     assert not re.search("FileScan|Exchange", load)

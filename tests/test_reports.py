@@ -5,8 +5,11 @@ from datetime import date
 import pytest
 
 from clickmill.catalog import table_queries
-from clickmill.functions.times import DAY_MS, MINUTE_MS
-from tests.support import assert_same_rows, message, ms, rows_of, write_tables
+from clickmill.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from clickmill.reports.drift import measure_drift
+from clickmill.sources.tables import load_table
+from clickmill.statements import statement
+from tests.support import assert_matches_sql, assert_same_rows, message, ms, rows_of, write_tables
 
 MONDAY = ms("2024-03-04")
 
@@ -173,3 +176,25 @@ def test_drift_sees_a_changed_spread_under_an_unchanged_mean(spark, tmp_path):
         ("weekday", "mon", 1.0, 0.0, 1.0),
         ("weekday", "tue", 0.0, 1.0, 0.5),
     ]
+
+
+def test_drift_keeps_many_features_apart_among_null_empty_and_repeated_rows(spark, tmp_path):
+    visits = [(MONDAY + 7 * site * HOUR_MS, f"http://s{site}.test/") for site in range(27) for _ in range(site + 1)]
+    weblogs = [("u", visits), ("v", visits[::5]), ("v", visits[::5]), (None, visits[:9]), ("", [None, (None, None)])]
+    log = [(uid, str(time), url) for uid, step in [("u", 3), ("U", 7), (None, 2)] for time, url in visits[::step]]
+    tables = write_tables(tmp_path, weblogs=[*weblogs, ("w", []), ("x", None)], visit_log=[*log, ("y", None, None)])
+    result = table_queries()["feature_drift"](spark, tables)
+    assert assert_matches_sql(result, statement("feature_drift"), tables) == 27 + 7 + 24
+
+
+def test_drift_counts_users_who_have_no_feature(spark, tmp_path):
+    weblogs = [history("u", "a.test", "a.test"), ("v", [{"url": "http://rare.test/"}])]
+    tables = write_tables(tmp_path, weblogs=weblogs, visit_log=[("w", "-", "http://new.test/")])
+    drift = measure_drift(load_table(spark, tables, "weblogs"), load_table(spark, tables, "visit_log"), width=1)
+    assert rows_of(drift.where("kind = 'domain'")) == [("domain", "a.test", 1.0, 0.0, 0.5)]
+
+
+@pytest.mark.parametrize("old, new", [([], ["u"]), ([None], ["u"]), (["u"], [None])])
+def test_there_is_no_drift_without_users_on_both_sides(expect, old, new):
+    weblogs, log = [history(uid, "a.test") for uid in old], [logged(uid, "a.test", 1) for uid in new]
+    expect("feature_drift", [], weblogs=weblogs, visit_log=log)
